@@ -43,9 +43,10 @@ def positions_of(header: Column, names: Iterable[str]) -> Column:
     return F.array(*((F.array_position(header, name) - 1).cast("int") for name in names))
 
 
-def cell_at(cells: Column, index: Column) -> Column:
-    """The text of one cell; null if it is empty or the line has no such cell."""
-    return present(_unquoted(F.get(cells, index)))
+def named_cells(cells: Column, positions: Column, names: Iterable[str]) -> list[Column]:
+    """The text at each position under its name; null if it is empty or the line lacks it."""
+    picked = ((name, F.get(cells, positions[index])) for index, name in enumerate(names))
+    return [present(_unquoted(cell)).alias(name) for name, cell in picked]
 
 
 def _unquoted(cell: Column) -> Column:

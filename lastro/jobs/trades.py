@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from lastro import schemas
 from lastro.jobs.uploads import process_uploads
+from lastro.operators.keyed import overlay
 from lastro.operators.stocks import cost_basis, new_trades, sheets
 from lastro.session import checkpointed, in_parallel
 from lastro.sources import layouts
+from lastro.sources.inputs import Inputs
 from lastro.sources.tables import Load
 from lastro.sources.uploads import numbered_upload_rows
 from lastro.sources.warehouse import Warehouse
@@ -93,6 +95,15 @@ def load_income_sheet(sheet: DataFrame, warehouse: Warehouse) -> Load:
     return load
 
 
+def known_incomes(inputs: Inputs) -> DataFrame:
+    """The income table as loading the current sheet would leave it, without writing it."""
+    typed = sheets.check_income_sheet(inputs.income_sheet).accepted
+    table = inputs.kept(schemas.INCOMES)
+    if not table.version:
+        return typed
+    return overlay([table.read().select(*typed.columns), typed], schemas.INCOME_KEY)
+
+
 def _append_trades(typed: DataFrame, warehouse: Warehouse) -> Load:
     table = warehouse.table(schemas.TRADES)
     stored = table.read()

@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lastro.session import checkpointed
+
 MAX_GROUP_ROWS_SETTING = "spark.lastro.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
@@ -28,6 +31,19 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def numbered(rows: DataFrame, order: str, name: str) -> DataFrame:
+    """Number all rows from 1 by a unique `order` column, without bringing them into one task."""
+    located = {"_part": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    in_order = checkpointed(rows.orderBy(order).withColumns(located))
+    parts = sorted(in_order.groupBy("_part").agg(F.min(name), F.count("*")).collect())
+    starts = accumulate((size for _, _, size in parts), initial=1)
+    shifts = [(part, start - first) for (part, first, _), start in zip(parts, starts)]
+    # One row per partition.
+    per_part = F.broadcast(rows.sparkSession.createDataFrame(shifts, "_part INT, _shift BIGINT"))
+    shifted = in_order.join(per_part, "_part").withColumn(name, F.col(name) + F.col("_shift"))
+    return shifted.drop("_part", "_shift")
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by `keys` and totally ordered within each group by `order`.

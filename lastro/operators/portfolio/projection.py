@@ -1,8 +1,9 @@
 """Long-range projections of stock and crypto worth, from learnt returns and saving habits.
 
-Returns are learnt per asset and saving habits per user, both from month-end values in BRL. A few
-years say little about an asset's average return, so each is pulled toward its class's in
-proportion to how noisy it is (the empirical Bayes estimate for a normal mean).
+Everything is learnt from month-end values in BRL. A few years say little about an asset's average
+return, so each is pulled toward its class's in proportion to how noisy it is (the empirical Bayes
+estimate for a normal mean). A user's habit has two parts: people pay in a sum, but they take out
+a share of what they have.
 """
 
 from __future__ import annotations
@@ -12,20 +13,23 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastro.functions.amounts import SHARE_DECIMALS, exact, exact_sum, or_zero, total
+from lastro.functions.amounts import exact, or_zero
 from lastro.functions.periods import month_number, projection_dates
 from lastro.markets import CRYPTO, STOCKS, USDT
 from lastro.operators.keyed import lookup, union_all, with_group_totals
 from lastro.operators.portfolio.value import trades_through
 from lastro.operators.quotes import prices
-from lastro.operators.timeline import fill_forward
+from lastro.operators.timeline import fill_forward, running_totals
 from lastro.operators.wallet.balances import coin_movements, swaps_through
 from lastro.session import checkpointed
 
-# A saving habit is the average net purchase over this many recent months.
+# Habits are learnt from this many recent months.
 HABIT_MONTHS = 24
 
-# The standard normal quantile that leaves one tenth on each side of the reported range.
+# The withdrawal rate of all users weighs as much as this many of a user's own months.
+_CROWD_MONTHS = 6
+
+# The standard normal quantile that leaves one tenth on each side.
 _RANGE_QUANTILE = 1.2816
 
 _ASSET = ("asset_class", "asset")
@@ -37,34 +41,46 @@ def project_portfolios(
 ) -> DataFrame:
     """Each user's worth per asset class at year end and 3, 5 and 10 years after `as_of`.
 
-    `projected_brl` compounds today's worth and a constant `monthly_saving_brl` at the typical
-    `annual_return` of today's holdings. `low_brl` and `high_brl` do so at the 10th and 90th
-    percentile of the average return until then, taking the holdings to move together. Assets
-    without any price are left out, and worth never falls below 0.
+    In `projected_brl`, each month the worth grows at the typical `annual_return` of the user's
+    recent holdings, loses the `monthly_withdrawal_rate` and gains `monthly_saving_brl`. `low_brl`
+    and `high_brl` put both the average return and the average saving until then at their 10th or
+    90th percentile. Worth never falls below 0. Assets without any price are left out, and so are
+    portfolios that were empty in all the recent months.
     """
-    history = checkpointed(_monthly_prices(quotations, as_of))
-    portfolios = _portfolios(_monthly_purchases(trades, swaps, as_of), history, as_of)
+    market = checkpointed(_with_outlook(_monthly_prices(quotations, as_of)))
+    holdings = lookup(_recent_holdings(trades, swaps, as_of), market, [*_ASSET, "month"], "inner")
+    portfolios = _with_withdrawal_rate(checkpointed(_portfolios(holdings, as_of)))
     targets = portfolios.withColumn("target_date", F.explode(projection_dates(as_of)))
+    targets = targets.withColumn("months", F.months_between("target_date", F.lit(as_of)))
 
-    months = F.months_between("target_date", F.lit(as_of))
-    drift = F.col("drift")
-    margin = or_zero(F.try_divide(_RANGE_QUANTILE * F.col("volatility"), F.sqrt(months)))
+    drift, saving = F.col("drift"), F.col("monthly_saving_brl")
+    drift_margin = _margin("volatility", "market_months")
+    saving_margin = _margin("flow_deviation", "habit_months")
     return targets.select(
         *_PORTFOLIO,
         "target_date",
         "current_brl",
-        "monthly_saving_brl",
+        saving,
+        "monthly_withdrawal_rate",
         F.expm1(12 * drift).alias("annual_return"),
-        _future_value(drift - margin, months).alias("low_brl"),
-        _future_value(drift, months).alias("projected_brl"),
-        _future_value(drift + margin, months).alias("high_brl"),
+        _future_value(drift - drift_margin, saving - saving_margin).alias("low_brl"),
+        _future_value(drift, saving).alias("projected_brl"),
+        _future_value(drift + drift_margin, saving + saving_margin).alias("high_brl"),
     )
 
 
-def _future_value(drift: Column, months: Column) -> Column:
-    """Today's worth plus a saving at each month's end, growing at a monthly log return."""
-    savings = F.coalesce(F.try_divide(F.expm1(drift * months), F.expm1(drift)), months)
-    worth = F.col("current_brl") * F.exp(drift * months) + F.col("monthly_saving_brl") * savings
+def _margin(deviation: str, months_seen: str) -> Column:
+    """How far the average of the months to come may lie from the average of the months seen."""
+    relative = F.try_divide(F.lit(1), "months") + F.try_divide(F.lit(1), months_seen)
+    return or_zero(_RANGE_QUANTILE * F.col(deviation) * F.sqrt(relative))
+
+
+def _future_value(drift: Column, saving: Column) -> Column:
+    """The worth after `months` at a monthly log return, with a saving at each month's end."""
+    factor = F.exp(drift) * (1 - F.col("monthly_withdrawal_rate"))
+    growth = F.pow(factor, "months")
+    annuity = F.when(F.abs(factor - 1) > 1e-9, (growth - 1) / (factor - 1))
+    worth = F.col("current_brl") * growth + saving * annuity.otherwise(F.col("months"))
     return F.greatest(worth, F.lit(0.0))
 
 
@@ -88,8 +104,8 @@ def _monthly_prices(quotations: DataFrame, as_of: date) -> DataFrame:
     return carried.select(*quoted.columns, (F.col("month") == F.col("quoted_in")).alias("is_fresh"))
 
 
-def _asset_outlooks(history: DataFrame) -> DataFrame:
-    """Each asset's `latest_price`, and the `drift` and `volatility` of its monthly log return."""
+def _with_outlook(history: DataFrame) -> DataFrame:
+    """Add the `drift` and `volatility` of each asset's monthly log return to its prices."""
     by_month = Window.partitionBy(*_ASSET).orderBy("month")
     move = F.log("price") - F.log(F.lag("price").over(by_month))
     elapsed = F.col("month") - F.lag("month").over(by_month)
@@ -98,72 +114,88 @@ def _asset_outlooks(history: DataFrame) -> DataFrame:
         .withColumns({"move": move, "elapsed": elapsed})
         .groupBy(*_ASSET)
         .agg(
-            F.max_by("price", "month").alias("latest_price"),
             (F.sum("move") / F.sum("elapsed")).alias("own_drift"),
             F.var_samp(F.col("move") / F.sqrt("elapsed")).alias("variance"),
             F.sum("elapsed").alias("months"),
         )
     )
     own, noise = F.col("own_drift"), F.col("variance") / F.col("months")
-    judged = F.when(noise.isNotNull(), own)
     classed = with_group_totals(
         assets,
         ["asset_class"],
         class_drift=F.sum(own * F.col("months")) / F.sum("months"),
         class_variance=F.avg("variance"),
-        real_spread=F.greatest(F.var_samp(judged) - F.avg(noise), F.lit(0.0)),
+        true_spread=F.var_samp(F.when(noise.isNotNull(), own)) - F.avg(noise),
+        market_months=F.max("months"),
     )
-    trust = or_zero(F.try_divide("real_spread", F.col("real_spread") + noise))
-    drift = F.col("class_drift") + or_zero(trust * (own - F.col("class_drift")))
-    volatility = F.sqrt(F.coalesce("variance", "class_variance"))
-    return classed.select(
+    spread = F.col("true_spread")
+    trust = F.when(spread > 0, spread / (spread + noise))
+    outlooks = classed.select(
         *_ASSET,
-        "latest_price",
-        or_zero("class_drift").alias("class_drift"),
-        or_zero(F.sqrt("class_variance")).alias("class_volatility"),
-        or_zero(drift).alias("drift"),
-        or_zero(volatility).alias("volatility"),
+        (or_zero("class_drift") + or_zero(trust * (own - F.col("class_drift")))).alias("drift"),
+        or_zero(F.sqrt(F.coalesce("variance", "class_variance"))).alias("volatility"),
+        "market_months",
     )
+    return history.drop("is_fresh").join(outlooks, list(_ASSET))
 
 
-def _monthly_purchases(trades: DataFrame, swaps: DataFrame, as_of: date) -> DataFrame:
-    """The net `units` that each user added of each asset per month."""
-    shares = exact(exact("quantity", SHARE_DECIMALS))
+def _recent_holdings(trades: DataFrame, swaps: DataFrame, as_of: date) -> DataFrame:
+    """Per user, asset and recent month: the `quantity` held at its end and the units `added`."""
     movements = [
         trades_through(trades, as_of).select(
-            "user_id", F.lit(STOCKS), "ticker", month_number("trade_date"), shares
+            "user_id", F.lit(STOCKS), "ticker", month_number("trade_date"), "quantity"
         ),
         coin_movements(swaps_through(swaps, as_of)).select(
-            "user_id", F.lit(CRYPTO), "coin", month_number("swap_date"), exact("change")
+            "user_id", F.lit(CRYPTO), "coin", month_number("swap_date"), "change"
         ),
     ]
-    stacked = union_all(rows.toDF("user_id", *_ASSET, "month", "units") for rows in movements)
-    return stacked.groupBy("user_id", *_ASSET, "month").agg(exact_sum("units").alias("units"))
+    holding, month, quantity = ["user_id", *_ASSET], F.col("month"), F.col("quantity")
+    stacked = union_all(rows.toDF(*holding, "month", "units") for rows in movements)
+    before = F.lag(quantity, default=0.0).over(Window.partitionBy(*holding).orderBy(month))
+    changes = (
+        running_totals(stacked, holding, "month", exact("units"), "quantity")
+        .withColumn("quantity", F.greatest(quantity, F.lit(0.0)))
+        .withColumns({"added": quantity - before, "moved_in": month})
+    )
+    is_recent, has_moved = month > month_number(as_of) - HABIT_MONTHS, month == F.col("moved_in")
+    return (
+        fill_forward(changes, holding, "month", month_number(as_of))
+        .where(is_recent & (has_moved | (quantity > 0)))
+        .select(*holding, month, quantity, or_zero(F.when(has_moved, F.col("added"))).alias("added"))
+    )
 
 
-def _portfolios(purchases: DataFrame, history: DataFrame, as_of: date) -> DataFrame:
-    """Per user and class: today's worth, the saving habit and the holdings' weighted outlook.
+def _portfolios(holdings: DataFrame, as_of: date) -> DataFrame:
+    """Per user and class: today's worth, the recent flows and the holdings' weighted outlook.
 
-    Purchases are valued at market prices, not at the typed ones, which are often mistyped.
+    Flows are valued at market prices, not at the typed ones, which are often mistyped. The
+    holdings of one portfolio are taken to move together.
     """
-    age = month_number(as_of) - F.col("month") + 1
-    bought = F.when(age <= HABIT_MONTHS, F.col("units").cast("double") * F.col("price"))
-    per_asset = lookup(purchases, history, [*_ASSET, "month"]).groupBy("user_id", *_ASSET)
-    holdings = per_asset.agg(
-        F.greatest(F.sum("units").cast("double"), F.lit(0.0)).alias("quantity"),
-        total(bought).alias("saved"),
-        F.max(age).alias("age"),
+    value, outlook = F.col("quantity") * F.col("price"), ("drift", "volatility")
+    months = holdings.groupBy(*_PORTFOLIO, "month").agg(
+        F.sum(value).alias("worth"),
+        F.sum(F.col("added") * F.col("price")).alias("flow"),
+        F.max("market_months").alias("market_months"),
+        *(F.sum(value * F.col(name)).alias(name) for name in outlook),
     )
-    value = F.col("quantity") * F.col("latest_price")
-
-    def weighted(name: str) -> Column:
-        of_holdings = F.try_divide(F.sum(value * F.col(name)), F.sum(value))
-        return F.coalesce(of_holdings, F.max(f"class_{name}")).alias(name)
-
-    per_class = lookup(holdings, _asset_outlooks(history), _ASSET, "inner").groupBy(*_PORTFOLIO)
-    return per_class.agg(
-        F.sum(value).alias("current_brl"),
-        (F.sum("saved") / F.least(F.max("age"), F.lit(HABIT_MONTHS))).alias("monthly_saving_brl"),
-        weighted("drift"),
-        weighted("volatility"),
+    worth, flow, age = F.col("worth"), F.col("flow"), month_number(as_of) - F.col("month")
+    seen = F.max(age) + 1
+    paid_in, taken_out = (F.sum(F.greatest(amount, F.lit(0.0))) for amount in (flow, -flow))
+    flow_variance = F.sum(flow * flow) / seen - F.pow(F.sum(flow) / seen, 2)
+    return months.groupBy(*_PORTFOLIO).agg(
+        or_zero(F.max(F.when(age == 0, worth))).alias("current_brl"),
+        (paid_in / seen).alias("monthly_saving_brl"),
+        F.when(F.sum(worth - flow) > 0, taken_out / F.sum(worth - flow)).alias("own_rate"),
+        F.sqrt(F.greatest(flow_variance, F.lit(0.0))).alias("flow_deviation"),
+        seen.alias("habit_months"),
+        F.max("market_months").alias("market_months"),
+        *(or_zero(F.try_divide(F.sum(name), F.sum(worth))).alias(name) for name in outlook),
     )
+
+
+def _with_withdrawal_rate(portfolios: DataFrame) -> DataFrame:
+    """Blend each user's own rate with that of all users, as withdrawals are rare."""
+    classed = with_group_totals(portfolios, ["asset_class"], crowd_rate=or_zero(F.avg("own_rate")))
+    crowd, evidence = F.col("crowd_rate"), F.col("habit_months") - 1
+    pull = or_zero((F.col("own_rate") - crowd) * evidence / (evidence + _CROWD_MONTHS))
+    return classed.withColumn("monthly_withdrawal_rate", F.least(crowd + pull, F.lit(1.0)))

@@ -49,6 +49,12 @@ def positions_at_cutoffs(trades: DataFrame, period: Period) -> DataFrame:
     return trades.where(F.col("trade_date") <= period.last_day).groupBy(*POSITION).agg(*sums)
 
 
+def as_doubles(rows: DataFrame) -> DataFrame:
+    """Turn exact sums into doubles, once nothing more is decided on them."""
+    decimals = [name for name, kind in rows.dtypes if kind.startswith("decimal")]
+    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
+
+
 def tax_holdings(trades: DataFrame, period: Period) -> DataFrame:
     """The positions that changed in the period, each user's largest first.
 
@@ -68,11 +74,8 @@ def tax_holdings(trades: DataFrame, period: Period) -> DataFrame:
         .withColumns({f"profit_{cutoff}": shown_profit(cutoff) for cutoff in _CUTOFFS})
         .where(measures("old") != measures("current"))
     )
-    report = changed.select(
-        *POSITION,
-        holding_label(F.col("ticker"), F.col("quantity_current")).alias("discrimination"),
-        *(F.col(f"{name}_{cutoff}").cast("double") for name in _MEASURES for cutoff in _CUTOFFS),
-    )
+    label = holding_label(F.col("ticker"), F.col("quantity_current")).alias("discrimination")
+    report = as_doubles(changed.select(*POSITION, label, *changed.drop(*POSITION).columns))
     return report.orderBy("user_id", F.desc("quantity_current"), F.desc("quantity_old"), "ticker")
 
 

@@ -23,13 +23,21 @@ from lastro.sources.inputs import Inputs
 from lastro.sources.uploads import numbered_upload_rows, upload_rows
 from lastro.sources.warehouse import Warehouse
 
+_ENTRY = ("line_id", *EVENT, "event_date", *CONTENT)
 
-def _valid_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return entries.valid_entries(Inputs(spark, data_dir).ledger_entries)
+
+def _valid_entries(spark: SparkSession, data_dir: str, *operations: str) -> DataFrame:
+    valid = entries.valid_entries(Inputs(spark, data_dir).ledger_entries)
+    return valid.where(entries.operation_is(*operations)) if operations else valid
 
 
 def _events(spark: SparkSession, data_dir: str, *operations: str) -> DataFrame:
-    return events.summarize_events(_valid_entries(spark, data_dir), only=operations)
+    return events.summarize_events(_valid_entries(spark, data_dir, *operations))
+
+
+def _unresolved(spark: SparkSession, data_dir: str, bucket: str, *operations: str) -> DataFrame:
+    cases = routing.review_cases(_valid_entries(spark, data_dir, *operations))
+    return routing.shown_once(routing.split_buckets(cases)[bucket]).select(*_ENTRY)
 
 
 def _inspected(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
@@ -126,6 +134,31 @@ def ledger_fiat_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.deposits_of(_valid_entries(spark, data_dir))
 
 
+def ledger_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves into flexible savings. They change no balance and are not stored."""
+    return _valid_entries(spark, data_dir, entries.SUBSCRIPTION).select(*_ENTRY)
+
+
+def ledger_withdraw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger's own withdrawal entries. The withdrawal table is fed by other exports."""
+    return _valid_entries(spark, data_dir, entries.WITHDRAW).select(*_ENTRY)
+
+
+def unresolved_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct swap legs that make no clean swap, whether reviewed yet or not."""
+    return _unresolved(spark, data_dir, routing.UNRESOLVED_SWAPS, *entries.SWAP_OPERATIONS)
+
+
+def unresolved_converts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversion legs that are not a pair, whether reviewed yet or not."""
+    return _unresolved(spark, data_dir, routing.UNRESOLVED_CONVERTS, entries.CONVERT)
+
+
+def unclaimed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of events that no rule knows anything about, whether reviewed yet or not."""
+    return _unresolved(spark, data_dir, routing.UNCLAIMED)
+
+
 def review_queue(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Export the entries that no rule resolves and nobody has reviewed, and return them."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
@@ -138,8 +171,7 @@ def split_fill_resolution(
 ) -> DataFrame:
     """Propose and export swaps for review cases that are one order filled in several pieces."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    legs = _valid_entries(spark, data_dir).where(entries.operation_is(*entries.SWAP_OPERATIONS))
-    cases = routing.review_cases(legs)
+    cases = routing.review_cases(_valid_entries(spark, data_dir, *entries.SWAP_OPERATIONS))
     return jobs.export_split_fills(cases, _inspected(inputs, warehouse), warehouse)
 
 

@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lastro.functions.periods import Period
+from lastro.jobs.trades import known_incomes
 from lastro.operators.portfolio.declaration import declaration_lines
 from lastro.operators.stocks import reports
 from lastro.operators.stocks.cost_basis import costed
-from lastro.operators.stocks.sheets import check_income_sheet
 from lastro.operators.wallet.balances import holdings_by_exchange
 from lastro.plans.defaults import AS_OF, FIRST_DAY, LAST_DAY, TAX_YEAR
 from lastro.schemas import POSITION
@@ -19,6 +19,14 @@ from lastro.sources.inputs import Inputs
 from lastro.sources.warehouse import Warehouse
 
 
+def positions_at_cutoff(
+    spark: SparkSession, data_dir: str, *, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
+    """Every position's amount invested, quantity and net cash flow before and after the period."""
+    trades = Inputs(spark, data_dir).stock_trades
+    return reports.as_doubles(reports.positions_at_cutoffs(trades, Period(first_day, last_day)))
+
+
 def tax_holdings_report(
     spark: SparkSession, data_dir: str, *, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
@@ -58,7 +66,7 @@ def monthly_realized_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_income_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dividends and other income per user, year, ticker and type, beside the year-end holding."""
     inputs = Inputs(spark, data_dir)
-    income = reports.yearly_income(check_income_sheet(inputs.income_sheet).accepted)
+    income = reports.yearly_income(known_incomes(inputs))
     return reports.with_year_end_quantity(income, inputs.stock_trades)
 
 
@@ -74,7 +82,7 @@ def annual_tax_declaration(
 ) -> DataFrame:
     """Each user's tax return lines: stocks, coins and accounts before and after, gains, income."""
     inputs = Inputs(spark, data_dir)
-    incomes = check_income_sheet(inputs.income_sheet).accepted
+    incomes = known_incomes(inputs)
     return declaration_lines(
         inputs.stock_trades, incomes, inputs.crypto_swaps, inputs.allocations, tax_year
     )

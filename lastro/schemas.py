@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 POSITION = ("user_id", "ticker")
@@ -48,6 +49,11 @@ class TableSpec:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without rows, in a form that the optimizer knows to be empty."""
+        nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema)
+        return spark.range(0).selectExpr(*nulls).limit(0)
+
 
 # Raw inputs. The first column is unique and gives the order in which rows were loaded.
 

@@ -7,11 +7,16 @@ import re
 from pyspark.sql import SparkSession
 
 
+def glob_literal(path: str) -> str:
+    """A glob that matches only this path. Spark's readers take every path as a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A location on local disk, HDFS or an object store, reached with the session's settings."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.location = location.rstrip("/")
+        self.location = str(location).rstrip("/")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path(self.location).getFileSystem(settings)
@@ -25,9 +30,8 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob; none if the folder is absent."""
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.location)
-        matches = self._files.globStatus(self._path(f"{literal}/{pattern}")) or []
-        return sorted(match.getPath().getName() for match in matches)
+        matches = self._files.globStatus(self._path(f"{glob_literal(self.location)}/{pattern}"))
+        return sorted(match.getPath().getName() for match in matches or [])
 
     def create_marker(self, name: str) -> None:
         """Create an empty file, failing if it is already there."""

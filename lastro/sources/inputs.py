@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from lastro import schemas
 from lastro.schemas import TableSpec
 from lastro.sources.filesystem import Folder
+from lastro.sources.tables import Table
+from lastro.sources.warehouse import Warehouse
 
 # Text tables of this size are too small for Spark to split but take a while to parse.
 _UNSPLIT_BYTES = range(512 * 1024, 16 * 1024 * 1024)
@@ -25,7 +27,11 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder of input tables, read with their declared schemas."""
+    """A folder of input tables, read with their declared schemas.
+
+    If the jobs keep their warehouse in this same folder, the tables that they have loaded stand
+    in for the inputs that those began from, so reports show the latest state.
+    """
 
     spark: SparkSession
     folder: str
@@ -36,6 +42,14 @@ class Inputs:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.spark.read.schema(spec.ddl).parquet(self.path(spec))
 
+    def kept(self, spec: TableSpec) -> Table:
+        """A table of the warehouse in this folder, which may never have been written."""
+        return Warehouse(self.spark, self.folder).table(spec)
+
+    def _read_latest(self, spec: TableSpec, kept_as: TableSpec) -> DataFrame:
+        table = self.kept(kept_as)
+        return table.read().select(*spec.columns) if table.version else self.read(spec)
+
     def _read_checked(self, spec: TableSpec) -> DataFrame:
         """Read a table whose columns people can change, so that a lost one is noticed."""
         return conform(self.spark.read.parquet(self.path(spec)), spec)
@@ -77,19 +91,19 @@ class Inputs:
 
     @property
     def quotations(self) -> DataFrame:
-        return self.read(schemas.QUOTATIONS)
+        return self._read_latest(schemas.QUOTATIONS, schemas.PRICES)
 
     @property
     def stock_trades(self) -> DataFrame:
-        return self.read(schemas.STOCK_TRADES)
+        return self._read_latest(schemas.STOCK_TRADES, schemas.TRADES)
 
     @property
     def crypto_swaps(self) -> DataFrame:
-        return self.read(schemas.CRYPTO_SWAPS)
+        return self._read_latest(schemas.CRYPTO_SWAPS, schemas.SWAPS)
 
     @property
     def inspected_keys(self) -> DataFrame:
-        return self.read(schemas.INSPECTED_KEYS)
+        return self._read_latest(schemas.INSPECTED_KEYS, schemas.REVIEWED_KEYS)
 
     @property
     def allocations(self) -> DataFrame:

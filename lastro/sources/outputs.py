@@ -28,10 +28,10 @@ class RowFolder:
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish `rows` in place of the previous content and return them as written."""
         draft = self.versions.draft(FULL)
-        path = self.versions.path(draft)
-        rows.write.partitionBy(*partition_by).parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(self.versions.path(draft))
         self.versions.publish(draft)
-        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        written = self.spark.read.schema(rows.schema).parquet(self.versions.pattern(draft))
+        return written.select(*rows.columns)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add `rows` to the content, unless a write with this label has been published."""
@@ -41,7 +41,7 @@ class RowFolder:
             self.versions.publish(draft)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(*map(self.versions.path, self.versions.in_force()))
+        return self.spark.read.parquet(*map(self.versions.pattern, self.versions.in_force()))
 
 
 class CsvExport:
@@ -68,4 +68,5 @@ class CsvExport:
 
     def read(self) -> DataFrame:
         """The current export, with every cell as text."""
-        return self.spark.read.options(**self._options, multiLine="true").csv(self.path)
+        reader = self.spark.read.options(**self._options, multiLine="true")
+        return reader.csv(self.versions.pattern(self.versions.published()[-1]))

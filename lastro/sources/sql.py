@@ -13,14 +13,14 @@ from lastro.sources.inputs import Inputs
 from lastro.sources.warehouse import Warehouse
 
 
-def stored_tables(inputs: Inputs, warehouse: Warehouse | None = None) -> dict[str, DataFrame]:
-    """The typed inputs and the warehouse's written tables by name; the warehouse's win."""
-    present = Folder(inputs.spark, str(inputs.folder)).names("*.parquet")
-    specs = [spec for spec in schemas.TYPED_INPUTS if f"{spec.name}.parquet" in present]
-    kept = map(warehouse.table, schemas.KEPT_TABLES) if warehouse else ()
+def stored_tables(inputs: Inputs) -> dict[str, DataFrame]:
+    """By name, the typed inputs and the tables that the jobs have written into their folder."""
+    present = Folder(inputs.spark, inputs.folder).names("*.parquet")
+    given = [spec.name for spec in schemas.TYPED_INPUTS if f"{spec.name}.parquet" in present]
+    kept = Warehouse(inputs.spark, inputs.folder).written_tables()
     return {
-        **{spec.name: inputs.read(spec) for spec in specs},
-        **{table.spec.name: table.read() for table in kept if table.version},
+        **{name: getattr(inputs, name) for name in given},
+        **{table.spec.name: table.read() for table in kept},
     }
 
 

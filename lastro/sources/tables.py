@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from lastro.operators.keyed import overlay
 from lastro.schemas import TableSpec
@@ -114,18 +115,27 @@ class Table:
         return Load(self, draft.number - 1, draft)
 
     def _declared(self, rows: DataFrame) -> list[Column]:
+        """The table's columns in their declared types.
+
+        A null in a required column fails the write. A row that deletes needs only its key.
+        """
         have = set(rows.columns)
-        return [
-            (F.col(c.name) if c.name in have else F.lit(None)).cast(c.dataType).alias(c.name)
-            for c in self.spec.schema.fields
-        ]
+
+        def checked(column: StructField) -> str:
+            value = column.name if column.name in have else "NULL"
+            typed = f"CAST({value} AS {column.dataType.simpleString()})"
+            error = f"raise_error('{self.spec.name}.{column.name} may not be null')"
+            if _DELETED in have and column.name not in self.spec.key:
+                error = f"IF({_DELETED}, NULL, {error})"
+            return typed if column.nullable else f"coalesce({typed}, {error})"
+
+        return [F.expr(f"{checked(column)} AS {column.name}") for column in self.spec.schema]
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:
-            nothing = self.spark.range(0).limit(0).drop("id")
-            return nothing.select(*self._declared(nothing), F.lit(False).alias(_DELETED))
+            return self.spec.empty(self.spark).withColumn(_DELETED, F.lit(False))
         reader = self.spark.read.schema(f"{self.spec.ddl}, {_DELETED} BOOLEAN")
-        return reader.parquet(*map(self.versions.path, versions))
+        return reader.parquet(*map(self.versions.pattern, versions))
 
     def _net_rows(self, increments: Sequence[Version]) -> DataFrame:
         """The rows that a series of increments leaves behind."""

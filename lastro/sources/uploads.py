@@ -79,9 +79,6 @@ def _readable(files: DataFrame, layout: Layout) -> DataFrame:
 def _data_rows(files: DataFrame, layout: Layout, *extra: str) -> DataFrame:
     lines = files.select("*", F.posexplode("lines").alias("line_index", "line"))
     cells = lines.withColumn("cells", delimited.cells_of(F.col("line"), layout.separator))
-    values = [
-        delimited.cell_at(F.col("cells"), F.col("positions")[index]).alias(name)
-        for index, name in enumerate(layout.columns.values())
-    ]
+    values = delimited.named_cells(F.col("cells"), F.col("positions"), layout.columns.values())
     row_no = (F.col("line_index") + 1).alias("row_no")
     return cells.select("file_id", row_no, "user_id", *extra, *values)

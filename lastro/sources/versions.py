@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from lastro.sources.filesystem import Folder
+from lastro.sources.filesystem import Folder, glob_literal
 
 FULL = "full"
 INCREMENT = "increment"
@@ -47,6 +47,10 @@ class VersionedFolder:
     def path(self, version: Version) -> str:
         return self._folder / version.name
 
+    def pattern(self, version: Version) -> str:
+        """The version's path as it must be given to a Spark reader."""
+        return glob_literal(self.path(version))
+
     def published(self) -> list[Version]:
         """All complete versions, oldest first."""
         markers = (name.split(".") for name in self._folder.names(f"*{_MARKER_SUFFIX}"))

@@ -7,8 +7,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.schemas import TableSpec
+from lastro.schemas import KEPT_TABLES, TableSpec
 from lastro.session import work_folder
+from lastro.sources.filesystem import Folder
 from lastro.sources.outputs import CsvExport, RowFolder
 from lastro.sources.tables import Table
 
@@ -24,13 +25,17 @@ class Warehouse:
         self, spark: SparkSession, root: str | None = None, load_time: datetime | None = None
     ) -> None:
         self.spark = spark
-        self.root = (root or work_folder(spark, "warehouse")).rstrip("/")
+        self.root = str(root or work_folder(spark, "warehouse")).rstrip("/")
         moment = load_time or datetime.now(UTC)
         self.load_time = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.root}/tables/{spec.name}", spec)
 
+    def written_tables(self) -> list[Table]:
+        names = Folder(self.spark, f"{self.root}/tables").names("*")
+        return [self.table(spec) for spec in KEPT_TABLES if spec.name in names]
+
     def quarantine(self, name: str) -> RowFolder:
         """Where a job sets aside the rows or files that it cannot use."""
         return RowFolder(self.spark, f"{self.root}/quarantine/{name}")

@@ -12,7 +12,6 @@ from lastro.operators.quotes.prices import latest_value, share_prices
 from lastro.operators.stocks.cost_basis import STATE, continue_in_arrival_order
 from lastro.operators.stocks.holdings import net_quantity
 from lastro.schemas import POSITION
-from lastro.session import cached
 from lastro.sources.warehouse import Warehouse
 from lastro.streaming.runtime import MicroBatch, start_stream
 
@@ -67,22 +66,21 @@ def start_position_values(
     updates = arrivals.groupBy(*POSITION).agg(
         net_quantity(), F.max("quote_date").alias("quote_date"), latest_value()
     )
-    return [start_stream(updates, "position_values", warehouse, _write_position_values, every)]
+    return [start_stream(updates, "position_values", warehouse, _write_values, every, stateful=True)]
 
 
-def _write_position_values(batch: MicroBatch) -> None:
+def _write_values(batch: MicroBatch) -> None:
     prices = batch.warehouse.table(schemas.LIVE_PRICES)
     values = batch.warehouse.table(schemas.POSITION_VALUES)
-    with cached(batch.rows) as updates:
-        is_quote = F.col("user_id").isNull()
-        repriced = prices.upsert(updates.where(is_quote), label=batch.label).loaded()
-        traded = updates.where(~is_quote).select(*POSITION, F.col("quantity").cast("double"))
-        other_holders = (
-            values.read()
-            .join(repriced, "ticker", "left_semi")
-            .join(traded, list(POSITION), "left_anti")
-            .select(*traded.columns)
-        )
-        changed = lookup(traded.unionByName(other_holders), prices.read(), ["ticker"])
-        marked = changed.withColumn("market_value", F.col("quantity") * F.col("quote_value"))
-        values.upsert(marked, delete_where=F.col("quantity") <= 0, label=batch.label)
+    is_quote = F.col("user_id").isNull()
+    repriced = prices.upsert(batch.rows.where(is_quote), label=batch.label).loaded()
+    traded = batch.rows.where(~is_quote).select(*POSITION, F.col("quantity").cast("double"))
+    other_holders = (
+        values.read()
+        .join(repriced, "ticker", "left_semi")
+        .join(traded, list(POSITION), "left_anti")
+        .select(*traded.columns)
+    )
+    changed = lookup(traded.unionByName(other_holders), prices.read(), ["ticker"])
+    marked = changed.withColumn("market_value", F.col("quantity") * F.col("quote_value"))
+    values.upsert(marked, delete_where=F.col("quantity") <= 0, label=batch.label)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lastro.schemas import TableSpec
+from lastro.session import checkpointed
 from lastro.sources.warehouse import Warehouse
 
 _STATE_STORE_DEFAULTS = {
@@ -50,22 +51,29 @@ def start_stream(
     warehouse: Warehouse,
     write: Callable[[MicroBatch], None],
     every: str | None = None,
+    stateful: bool = False,
 ) -> StreamingQuery:
     """Pass each batch of new or updated `rows` to `write`, resuming from the stream's checkpoint.
 
     The stream handles what has landed and ends, or with `every`, such as '1 minute', keeps going.
+    Spark saves a `stateful` stream's state as a side effect of computing the batch. Such a batch is
+    therefore computed up front, exactly once, however often `write` uses or skips it.
     """
     root = warehouse.root
 
     def write_batch(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
+        computed = checkpointed(batch) if stateful else batch
         # Spark turns this off for a stateful stream, but the batch's own joins need it for skew.
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-        write(MicroBatch(batch, Warehouse(spark, root), f"{name}_{number}"))
+        with _settings(spark, {"spark.sql.adaptive.enabled": "true"}):
+            write(MicroBatch(computed, Warehouse(spark, root), f"{name}_{number}"))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    with _default_settings(rows.sparkSession, _STATE_STORE_DEFAULTS):
+    chosen = rows.sparkSession.conf.get
+    state_store = {key: chosen(key, default) for key, default in _STATE_STORE_DEFAULTS.items()}
+    # A stream copies the session's settings when it starts.
+    with _settings(rows.sparkSession, state_store):
         return writer.option("checkpointLocation", warehouse.checkpoint(name)).start()
 
 
@@ -81,13 +89,15 @@ def await_streams(queries: Sequence[StreamingQuery]) -> None:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,0 +1,48 @@
+"""Large groups are spread over tasks, and doing so changes no result."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from lastro.operators.keyed import with_group_totals
+from lastro.operators.ordered import MAX_GROUP_ROWS_SETTING, numbered
+from lastro.plans.catalog import PLANS
+from lastro.plans.sql import equivalent_sql
+from tests.builders import tuples
+from tests.comparison import assert_same_table, physical_plan, run_duckdb
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "average_cost_seeded",
+        "backdated_trade_restatement",
+        "coin_mean_price",
+        "incremental_trade_load",
+        "ledger_csv_scan",
+        "oversold_spells",
+    ],
+)
+def test_cutting_groups_changes_no_result(spark, odd_dir, configure, name):
+    configure(MAX_GROUP_ROWS_SETTING, 8)
+    result = PLANS[name](spark, odd_dir).toArrow()
+    assert_same_table(result, run_duckdb(equivalent_sql(name), odd_dir))
+
+
+def test_joining_totals_back_splits_a_hot_key(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 32)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(90_000, numPartitions=8).withColumn("key", key)
+    totalled = with_group_totals(rows, ["key"], size=F.count("*"))
+    assert max(totalled.toArrow()["size"].to_pylist()) == 30_000
+    assert "skew=true" in physical_plan(totalled)
+
+
+def test_rows_are_numbered_across_partitions(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(1000).select((F.col("id") * 37 % 1000).alias("place"))
+    assert tuples(numbered(rows, "place", "n")) == [(place, place + 1) for place in range(1000)]
