@@ -6,6 +6,8 @@ partitions the rows. Holdings are therefore summed as decimals and turned into d
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,13 +20,21 @@ _PRECISION = 32
 
 def exact(amount: Column | str, decimals: int = COIN_DECIMALS) -> Column:
     """The amount as a decimal, rounded half up."""
-    column = F.col(amount) if isinstance(amount, str) else amount
-    return column.cast(f"decimal({_PRECISION}, {decimals})")
+    return _column(amount).cast(f"decimal({_PRECISION}, {decimals})")
 
 
 def exact_sum(amount: Column | str, decimals: int = COIN_DECIMALS) -> Column:
-    """The exact sum of the rounded amounts; 0 over nothing."""
-    return exact(F.coalesce(F.sum(exact(amount, decimals)), F.lit(0)), decimals)
+    """The exact sum of doubles, each rounded half up, as a decimal; 0 over nothing.
+
+    Wide decimals cost an allocation per row. So the whole parts and the ticks of the last decimal
+    place are summed apart, both as whole numbers, and only the two sums become decimals.
+    """
+    value = _column(amount)
+    fraction = value % 1
+    ticks = (fraction * 10**decimals + F.signum(value) * 0.5).try_cast("long")
+    tick = F.lit(Decimal(1).scaleb(-decimals))
+    joined = exact(F.sum(value - fraction), decimals) + F.sum(ticks) * tick
+    return exact(F.coalesce(joined, F.lit(0)), decimals)
 
 
 def total(amount: Column | str) -> Column:
@@ -40,3 +50,7 @@ def or_zero(amount: Column | str) -> Column:
 def negated(amount: Column) -> Column:
     """The amount with the other sign. Unlike unary minus, it never gives a negative zero."""
     return 0.0 - amount
+
+
+def _column(amount: Column | str) -> Column:
+    return F.col(amount) if isinstance(amount, str) else amount

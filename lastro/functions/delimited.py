@@ -1,4 +1,4 @@
-"""Splitting CSV lines whose columns are known only from their own file's header.
+"""Splitting and joining CSV lines whose columns are known only from their own file's header.
 
 Spark's CSV reader binds all files of a scan to one column order, which silently mixes up exports
 with shuffled headers. A cell may stand in double quotes, with inner quotes doubled, but it may
@@ -13,8 +13,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lastro.functions.parsing import present
-
 
 def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
@@ -43,10 +41,24 @@ def positions_of(header: Column, names: Iterable[str]) -> Column:
     return F.array(*((F.array_position(header, name) - 1).cast("int") for name in names))
 
 
-def named_cells(cells: Column, positions: Column, names: Iterable[str]) -> list[Column]:
+def named_cells(cells: Column, positions: Column, names: Iterable[str]) -> dict[str, Column]:
     """The text at each position under its name; null if it is empty or the line lacks it."""
-    picked = ((name, F.get(cells, positions[index])) for index, name in enumerate(names))
-    return [present(_unquoted(cell)).alias(name) for name, cell in picked]
+
+    def text(cell: Column) -> Column:
+        return F.when((cell != "") & (cell != '""'), _unquoted(cell))
+
+    return {name: text(F.get(cells, positions[index])) for index, name in enumerate(names)}
+
+
+def line_of(cells: Iterable[Column], separator: str) -> Column:
+    """Join text cells into a line, quoting those that need it. A null cell is left empty."""
+
+    def written(cell: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        needs_quotes = cell.rlike(rf'["\r\n{re.escape(separator)}]')
+        return F.coalesce(F.when(needs_quotes, quoted), cell, F.lit(""))
+
+    return F.concat_ws(separator, *map(written, cells))
 
 
 def _unquoted(cell: Column) -> Column:

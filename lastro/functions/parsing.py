@@ -30,8 +30,9 @@ def present(text: Column) -> Column:
 
 def number(text: Column) -> Column:
     """A finite decimal number with a dot, an optional exponent and any spaces around it."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) < float("inf")), value)
+    value = F.when(text.rlike(_NUMBER), text).try_cast("double")
+    # Zero times infinity is NaN. Without a branch, Spark evaluates the repeated value only once.
+    return F.nanvl(value + 0 * value, F.lit(None))
 
 
 def whole_number(text: Column) -> Column:
@@ -74,6 +75,7 @@ def epoch_seconds(text: Column) -> Column:
 
 def day_of_epoch(text: Column, ticks_per_second: int = 1) -> Column:
     """The UTC day of a whole number of ticks since 1970, within the years 1 to 9999."""
-    days = F.floor(whole_number(text) / (SECONDS_PER_DAY * ticks_per_second))
-    in_calendar = days.between((date.min - _EPOCH).days, (date.max - _EPOCH).days)
-    return F.date_from_unix_date(F.when(in_calendar, days.cast("int")))
+    ticks, per_day = text.try_cast("double"), SECONDS_PER_DAY * ticks_per_second
+    first, last = (date.min - _EPOCH).days * per_day, ((date.max - _EPOCH).days + 1) * per_day - 1
+    is_readable = text.rlike(_NUMBER) & (ticks % 1 == 0) & ticks.between(first, last)
+    return F.when(is_readable, F.date_from_unix_date(F.floor(ticks / per_day).cast("int")))

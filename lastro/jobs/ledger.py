@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro import schemas
+from lastro.functions.parsing import day_of_time
 from lastro.jobs.uploads import process_uploads
 from lastro.operators.exchanges import entries, events, manual, routing, withdrawals
 from lastro.operators.validation import Checked
 from lastro.schemas import EVENT, TableSpec
-from lastro.session import in_parallel
+from lastro.session import checkpointed, in_parallel
 from lastro.sources import layouts
 from lastro.sources.tables import Load
+from lastro.sources.uploads import as_uploads
 from lastro.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,7 +62,7 @@ def audit_ledger(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def export_review_queue(routed: DataFrame, inspected: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the CSV export of the review queue and return the queue."""
-    queue = warehouse.dataset("review_queue").replace(routing.review_queue(routed, inspected))
+    queue = checkpointed(routing.review_queue(routed, inspected))
     export = warehouse.export("review_queue")
     rows = export.replace(queue.sortWithinPartitions(*EVENT, "line_id"))
     log.info("%d ledger entries await review in %s", rows, export.path)
@@ -69,10 +71,14 @@ def export_review_queue(routed: DataFrame, inspected: DataFrame, warehouse: Ware
 
 def export_split_fills(routed: DataFrame, inspected: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Export proposed swaps per user, as files that can be uploaded as corrections; return them."""
-    proposals = routing.split_fill_proposals(routed, inspected)
-    proposals = warehouse.dataset("split_fill_proposals").replace(proposals)
-    export = warehouse.export("split_fill_proposals", layouts.CORRECTED_SWAPS.separator)
-    export.replace(manual.as_correction_rows(proposals), partition_by=["user_id"])
+    proposals = checkpointed(routing.split_fill_proposals(routed, inspected))
+    files = as_uploads(
+        manual.as_correction_rows(proposals),
+        layouts.CORRECTED_SWAPS,
+        order="id",
+        segment=day_of_time(F.col("id")),
+    )
+    warehouse.dataset("split_fill_files").replace(files)
     return proposals
 
 

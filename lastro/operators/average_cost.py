@@ -33,16 +33,22 @@ def with_average_cost(
     A row with a non-null `opening_average` brings a saved state forward: its units are the saved
     holding, and the average is set to the saved one whatever the sign of that holding.
     """
-    held = movements.with_columns(_units=exact(units)).running_sum("_held", F.col("_units"))
-    after = F.col("_held").cast("double")
-    before = (F.col("_held") - F.col("_units")).cast("double")
+    held = (
+        movements.with_columns(_units=exact(units))
+        .running_sum("_held", F.col("_units"))
+        .with_columns(_step=F.row_number().over(movements.window))
+        .with_columns(
+            current_quantity=F.col("_held").cast("double"),
+            _before=(F.col("_held") - F.col("_units")).cast("double"),
+        )
+    )
+    before, after = F.col("_before"), F.col("current_quantity")
 
     reset_to = F.when(is_purchase & (after <= 0), 0.0)
     if opening_average is not None:
         reset_to = F.coalesce(opening_average, reset_to)
     averages_in = is_purchase & reset_to.isNull()
     steps = held.with_columns(
-        current_quantity=after,
         _weight=F.when(averages_in, before).when(reset_to.isNull(), 1.0).otherwise(0.0),
         _cost=F.when(averages_in, cost).otherwise(or_zero(reset_to)),
         _fee=F.when(averages_in, fee).otherwise(0.0),
@@ -61,7 +67,7 @@ def with_average_cost(
 def _run_steps(steps: OrderedGroups, start: Column, columns: list[str]) -> DataFrame:
     """Run every whole group or segment from the average `start`; give `columns` and `avg_price`."""
     is_first = F.col("_step") == 1
-    started = steps.with_columns(_step=F.row_number().over(steps.window)).with_columns(
+    started = steps.with_columns(
         _cost=F.when(is_first, start * F.col("_weight") + F.col("_cost")).otherwise(F.col("_cost")),
         _weight=F.when(is_first, 0.0).otherwise(F.col("_weight")),
     )
@@ -82,6 +88,8 @@ def _segment_starts(steps: OrderedGroups) -> DataFrame:
         F.lit(1.0).alias("_divisor"),
     )
     segments = OrderedGroups(summaries, steps.keys, [SEGMENT])
-    linked = segments.with_columns(_next=F.lead(SEGMENT).over(segments.window))
+    linked = segments.with_columns(
+        _step=F.row_number().over(segments.window), _next=F.lead(SEGMENT).over(segments.window)
+    )
     closed = _run_steps(linked, F.lit(0.0), [*steps.keys, "_next"])
     return closed.withColumnsRenamed({"_next": SEGMENT, "avg_price": "_start"})

@@ -35,19 +35,18 @@ def summarize_events(entries: DataFrame, only: Sequence[str] = ()) -> DataFrame:
     """One row per event of the valid `entries`, or of those with the operations in `only`.
 
     `is_clean` says that the event has two or three distinct swap legs, all of different
-    operations. Each swap operation then has one leg, whose amount counts all its copies.
+    operations. Each swap operation then has at most one leg, in any number of copies.
     """
     change, line = F.col("coin_change"), F.col("line_id")
     # A digest stands in for the remark, so that a long one does not bloat the summary.
     content = F.struct("account", "coin", change, F.sha2("remark", 256).alias("remark"))
-    movement = F.struct("coin", change.alias("amount"))
+    movement = _movement(F.col("coin"), change)
 
     legs, are_copies = [], []
     for operation, name in _LEG_COLUMNS.items():
         is_leg = operation_is(operation)
         lowest, highest = F.min(F.when(is_leg, content)), F.max(F.when(is_leg, content))
-        amount = lowest["coin_change"] * F.count_if(is_leg)
-        legs.append(lowest.withField("amount", amount).alias(name))
+        legs += [lowest.alias(name), F.count_if(is_leg).alias(f"{name}_copies")]
         are_copies.append(lowest.eqNullSafe(highest))
 
     is_convert, is_airdrop = operation_is(ledger.CONVERT), operation_is(ledger.AIRDROP)
@@ -73,10 +72,9 @@ def summarize_events(entries: DataFrame, only: Sequence[str] = ()) -> DataFrame:
 
 def account_swaps(events: DataFrame) -> DataFrame:
     """One swap per clean event and account. A side without a leg in that account is null."""
-    accounts = F.array(*(F.col(leg)["account"] for leg in _LEG_COLUMNS.values()))
-    per_account = events.where("is_clean").withColumn("account", F.explode(F.array_distinct(accounts)))
-    swaps = per_account.dropna(subset=["account"]).withColumn("swap", _swap_in(F.col("account")))
-    return swaps.select(*EVENT, "account", *_swap_values())
+    accounts = F.explode(F.array_distinct(F.array(*_accounts(ledger.SWAP_OPERATIONS))))
+    per_account = events.where("is_clean").withColumn("account", accounts).dropna(subset="account")
+    return per_account.withColumns(_trade_sides()).select(*EVENT, "account", *_swap_values())
 
 
 def incomplete_swaps(events: DataFrame) -> DataFrame:
@@ -88,15 +86,15 @@ def incomplete_swaps(events: DataFrame) -> DataFrame:
 
 def converts(events: DataFrame) -> DataFrame:
     """One swap per event with exactly two conversion legs."""
-    paired = events.where(F.col("converts") == 2).withColumn("swap", _convert())
-    return paired.select(*EVENT, *_swap_values())
+    paired = events.where(F.col("converts") == 2)
+    return paired.withColumns(_convert_sides()).select(*EVENT, *_swap_values())
 
 
 def airdrops(entries: DataFrame) -> DataFrame:
     """Every airdrop entry as a swap in which nothing is paid."""
-    gift = _swap(F.struct("coin", F.col("coin_change").alias("amount")))
-    received = entries.where(operation_is(ledger.AIRDROP)).withColumn("swap", gift)
-    return received.select("line_id", *EVENT, *_swap_values())
+    sides = _airdrop_sides(_movement(F.col("coin"), F.col("coin_change")))
+    received = entries.where(operation_is(ledger.AIRDROP))
+    return received.withColumns(sides).select("line_id", *EVENT, *_swap_values())
 
 
 def best_swaps(events: DataFrame) -> DataFrame:
@@ -105,17 +103,20 @@ def best_swaps(events: DataFrame) -> DataFrame:
     `candidates` counts what competed. An event without any stays, with a null `swap_kind`.
     """
     # A clean event has at most three legs, so at most one account has both sides.
-    trades = [_swap_in(F.col(_LEG_COLUMNS[name])["account"]) for name in ledger.RECEIVED_OPERATIONS]
-    tried = events.withColumns({"bought": trades[0], "earned": trades[1]})
-    complete = [F.when(F.col(t)["paid_amount"].isNotNull(), F.col(t)) for t in ("bought", "earned")]
-    with_trade = tried.withColumn("trade", F.when(F.col("is_clean"), F.coalesce(*complete)))
+    payers = _accounts(ledger.PAID_OPERATIONS)
+    two_sided = (F.when(a.isin(payers), a) for a in _accounts(ledger.RECEIVED_OPERATIONS))
+    traded = events.withColumn("account", F.when(F.col("is_clean"), F.coalesce(*two_sided)))
 
     has_airdrop, has_convert = F.col("airdrops") > 0, F.col("converts") == 2
-    has_trade = F.col("trade").isNotNull()
-    swap = F.when(has_airdrop, _swap(F.col("airdrop"))).when(has_convert, _convert())
+    has_trade = F.col("account").isNotNull()
+    airdrop, convert = _airdrop_sides(F.col("airdrop")), _convert_sides()
+    sides = {
+        side: F.when(has_airdrop, airdrop[side]).when(has_convert, convert[side]).otherwise(trade)
+        for side, trade in _trade_sides().items()
+    }
     kind = F.when(has_airdrop, "airdrop").when(has_convert, "convert").when(has_trade, "swap")
     candidates = F.col("airdrops") + has_convert.cast("long") + has_trade.cast("long")
-    return with_trade.withColumn("swap", swap.otherwise(F.col("trade"))).select(
+    return traded.withColumns(sides).select(
         *EVENT, *_swap_values(), kind.alias("swap_kind"), candidates.alias("candidates")
     )
 
@@ -162,37 +163,57 @@ def deposits_of(entries: DataFrame) -> DataFrame:
     return fiat_deposits(summarize_events(entries, only=[ledger.DEPOSIT]))
 
 
-def _swap(received: Column, paid: Column | None = None, fee: Column | None = None) -> Column:
-    """A swap's amounts and currencies from legs with a `coin` and a signed `amount`."""
-    nothing = F.struct(F.lit(None).cast("string").alias("coin"), F.lit(0.0).alias("amount"))
-    paid, fee = (nothing if leg is None else leg for leg in (paid, fee))
-    return F.struct(
-        received["amount"].alias("received_amount"),
-        or_zero(negated(fee["amount"])).alias("paid_taxes_amount"),
-        negated(paid["amount"]).alias("paid_amount"),
-        received["coin"].alias("received_currency"),
-        fee["coin"].alias("paid_taxes_currency"),
-        paid["coin"].alias("paid_currency"),
-    )
+def _movement(coin: Column, amount: Column) -> Column:
+    return F.struct(coin.alias("coin"), amount.alias("amount"))
+
+
+def _no_movement() -> Column:
+    return _movement(F.lit(None).cast("string"), F.lit(0.0))
+
+
+def _accounts(operations: Sequence[str]) -> list[Column]:
+    return [F.col(f"{_LEG_COLUMNS[operation]}.account") for operation in operations]
 
 
-def _swap_in(account: Column) -> Column:
-    def side(*operations: str) -> Column:
-        legs = (F.col(_LEG_COLUMNS[operation]) for operation in operations)
-        return F.coalesce(*(F.when(leg["account"] == account, leg) for leg in legs))
+def _trade_sides() -> dict[str, Column]:
+    """The movements of the swap legs in the row's `account`, with all their copies counted."""
 
-    return _swap(side(*ledger.RECEIVED_OPERATIONS), side(*ledger.PAID_OPERATIONS), side(ledger.FEE))
+    def leg(operation: str) -> Column:
+        name = _LEG_COLUMNS[operation]
+        amount = F.col(f"{name}.coin_change") * F.col(f"{name}_copies")
+        is_here = F.col(f"{name}.account") == F.col("account")
+        return F.when(is_here, _movement(F.col(f"{name}.coin"), amount))
 
+    return {
+        "received": F.coalesce(*map(leg, ledger.RECEIVED_OPERATIONS)),
+        "paid": F.coalesce(*map(leg, ledger.PAID_OPERATIONS)),
+        "charged": leg(ledger.FEE),
+    }
 
-def _convert() -> Column:
+
+def _convert_sides() -> dict[str, Column]:
     """The first leg's sign decides its role; the second leg fills whatever role is left."""
     first, second = F.col("first_convert"), F.col("last_convert")
-    return _swap(
-        received=F.when(first["amount"] > 0, first).otherwise(second),
-        paid=F.when(first["amount"] < 0, first).otherwise(second),
-    )
+    return {
+        "received": F.when(first["amount"] > 0, first).otherwise(second),
+        "paid": F.when(first["amount"] < 0, first).otherwise(second),
+        "charged": _no_movement(),
+    }
+
+
+def _airdrop_sides(received: Column) -> dict[str, Column]:
+    return {"received": received, "paid": _no_movement(), "charged": _no_movement()}
 
 
 def _swap_values() -> list[Column]:
-    exchange = F.lit(ledger.EXCHANGE).alias("exchange_name")
-    return [F.col("event_date").alias("swap_date"), F.col("swap.*"), exchange]
+    """A swap's columns from its signed movements `received`, `paid` and `charged`."""
+    return [
+        F.col("event_date").alias("swap_date"),
+        F.col("received.amount").alias("received_amount"),
+        or_zero(negated(F.col("charged.amount"))).alias("paid_taxes_amount"),
+        negated(F.col("paid.amount")).alias("paid_amount"),
+        F.col("received.coin").alias("received_currency"),
+        F.col("charged.coin").alias("paid_taxes_currency"),
+        F.col("paid.coin").alias("paid_currency"),
+        F.lit(ledger.EXCHANGE).alias("exchange_name"),
+    ]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lastro.session import checkpointed
 
 MAX_GROUP_ROWS_SETTING = "spark.lastro.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 250_000
+DEFAULT_MAX_GROUP_ROWS = 500_000
 
 # With more large groups than this their keys are not listed; every group is cut instead.
 MAX_LISTED_GROUPS = 10_000

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastro.functions.amounts import exact, or_zero
+from lastro.functions.amounts import exact_sum, or_zero
 from lastro.functions.periods import month_number, projection_dates
 from lastro.markets import CRYPTO, STOCKS, USDT
 from lastro.operators.keyed import lookup, union_all, with_group_totals
@@ -153,7 +153,7 @@ def _recent_holdings(trades: DataFrame, swaps: DataFrame, as_of: date) -> DataFr
     stacked = union_all(rows.toDF(*holding, "month", "units") for rows in movements)
     before = F.lag(quantity, default=0.0).over(Window.partitionBy(*holding).orderBy(month))
     changes = (
-        running_totals(stacked, holding, "month", exact("units"), "quantity")
+        running_totals(stacked, holding, "month", exact_sum("units"), "quantity")
         .withColumn("quantity", F.greatest(quantity, F.lit(0.0)))
         .withColumns({"added": quantity - before, "moved_in": month})
     )
@@ -180,11 +180,13 @@ def _portfolios(holdings: DataFrame, as_of: date) -> DataFrame:
     )
     worth, flow, age = F.col("worth"), F.col("flow"), month_number(as_of) - F.col("month")
     seen = F.max(age) + 1
+    # A history starts with a purchase, so the idle month before it belongs to the habit too.
+    saving_months = F.least(seen + 1, F.lit(HABIT_MONTHS))
     paid_in, taken_out = (F.sum(F.greatest(amount, F.lit(0.0))) for amount in (flow, -flow))
     flow_variance = F.sum(flow * flow) / seen - F.pow(F.sum(flow) / seen, 2)
     return months.groupBy(*_PORTFOLIO).agg(
         or_zero(F.max(F.when(age == 0, worth))).alias("current_brl"),
-        (paid_in / seen).alias("monthly_saving_brl"),
+        (paid_in / saving_months).alias("monthly_saving_brl"),
         F.when(F.sum(worth - flow) > 0, taken_out / F.sum(worth - flow)).alias("own_rate"),
         F.sqrt(F.greatest(flow_variance, F.lit(0.0))).alias("flow_deviation"),
         seen.alias("habit_months"),

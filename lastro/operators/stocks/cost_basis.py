@@ -18,15 +18,18 @@ STATE = ("avg_price", "current_quantity")
 COST_INPUTS = (*POSITION, *TRADE_ORDER, "quantity", "price", "taxes")
 
 
-def position_histories(trades: DataFrame, order: Sequence[str] = TRADE_ORDER) -> OrderedGroups:
-    """Trades grouped by position, in an order that ends in the load sequence number.
+def position_histories(
+    trades: DataFrame, order: Sequence[str] = TRADE_ORDER, states: DataFrame | None = None
+) -> OrderedGroups:
+    """Trades grouped by position, each after its saved state if `states` are given.
 
-    A very large position is cut by the leading order columns and by ranges of that number. The
-    number is unique within a position, so no segment can exceed the row limit.
+    The order ends in the load sequence number. A very large position is cut by the leading order
+    columns and by ranges of that number, which is unique, so no segment exceeds the row limit.
     """
     *leading, sequence = order
     stretch = F.floor(F.col(sequence) / max_group_rows(trades.sparkSession)).alias("stretch")
-    return OrderedGroups.of(trades, POSITION, order, segment=F.struct(*leading, stretch))
+    rows = trades if states is None else _with_opening_rows(trades, states)
+    return OrderedGroups.of(rows, POSITION, order, F.struct(*leading, stretch), sized_by=trades)
 
 
 def with_cost_basis(trades: DataFrame) -> DataFrame:
@@ -39,19 +42,22 @@ def costed(trades: DataFrame) -> DataFrame:
     return with_cost_basis(trades.select(*COST_INPUTS))
 
 
-def continue_cost_basis(trades: DataFrame, states: DataFrame) -> DataFrame:
+def continue_cost_basis(
+    trades: DataFrame, states: DataFrame, show_start: bool = False
+) -> DataFrame:
     """`with_cost_basis` from saved `states`, one per position, instead of from the beginning.
 
-    Also adds the state started from, as `start_avg_price` and `start_quantity`.
+    `show_start` also adds the state started from, as `start_avg_price` and `start_quantity`.
     """
-    saved = F.col("_saved_average")
-    histories = (
-        position_histories(_with_opening_rows(trades, states.select(*POSITION, *STATE)))
-        .running_max("start_avg_price", saved)
-        .running_max("start_quantity", F.when(saved.isNotNull(), F.col("quantity")))
-    )
-    starts = {name: or_zero(name) for name in ("start_avg_price", "start_quantity")}
-    return _continue(histories).withColumns(starts)
+    histories = position_histories(trades, states=states.select(*POSITION, *STATE))
+    if not show_start:
+        return _continue(histories)
+    saved = F.when(F.col("_saved_average").isNotNull(), F.struct("_saved_average", "quantity"))
+    starts = {
+        "start_avg_price": or_zero("_saved._saved_average"),
+        "start_quantity": or_zero("_saved.quantity"),
+    }
+    return _continue(histories.running_max("_saved", saved)).withColumns(starts).drop("_saved")
 
 
 def continue_in_arrival_order(trades: DataFrame, states: DataFrame) -> DataFrame:
@@ -61,7 +67,7 @@ def continue_in_arrival_order(trades: DataFrame, states: DataFrame) -> DataFrame
     position's `latest_trade_date` for that.
     """
     dated = states.select(*POSITION, *STATE, F.col("latest_trade_date").alias("trade_date"))
-    histories = position_histories(_with_opening_rows(trades, dated), order=["trade_seq"])
+    histories = position_histories(trades, ["trade_seq"], dated)
     histories = histories.running_max("back_dated", F.col("trade_date"))
     return _continue(histories.with_columns(back_dated=F.col("back_dated") > F.col("trade_date")))
 

@@ -112,8 +112,11 @@ def fill_forward(
 def running_totals(
     movements: DataFrame, keys: Sequence[str], period: str, change: Column, name: str
 ) -> DataFrame:
-    """Each key's sum of `change` through every period in which it has a movement, as a double."""
-    per_period = movements.groupBy(*keys, period).agg(F.sum(change).alias(name))
+    """Each key's total, as a double, after every period in which it has a movement.
+
+    `change` is the aggregate that sums one period's movements.
+    """
+    per_period = movements.groupBy(*keys, period).agg(change.alias(name))
     so_far = Window.partitionBy(*keys).orderBy(period)
     return per_period.withColumn(name, F.sum(name).over(so_far).cast("double"))
 

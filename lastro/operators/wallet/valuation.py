@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions.amounts import exact, exact_sum, total
+from lastro.functions.amounts import exact_sum, total
 from lastro.functions.periods import month_end, month_number
 from lastro.markets import BRL, BTC, USD
 from lastro.operators.exchanges import entries as ledger
@@ -79,7 +79,7 @@ def monthly_coins(swaps: DataFrame, as_of: date) -> DataFrame:
     """Each user's `quantity` of every coin held at the end of each numbered `month`."""
     movements = balances.coin_movements(balances.swaps_through(swaps, as_of))
     dated = movements.withColumn("month", month_number("swap_date"))
-    return held_per_period(dated, HOLDING, "month", exact("change"), month_number(as_of))
+    return held_per_period(dated, HOLDING, "month", exact_sum("change"), month_number(as_of))
 
 
 def monthly_wallet_values(swaps: DataFrame, quotations: DataFrame, as_of: date) -> DataFrame:

@@ -67,7 +67,7 @@ def average_cost_seeded(
     trades = Inputs(spark, data_dir).stock_trades.select(*cost_basis.COST_INPUTS)
     snapshot = jobs.write_position_snapshot(trades, snapshot_day, Warehouse(spark, output_dir))
     later = trades.where(F.col("trade_date") > snapshot_day)
-    return cost_basis.continue_cost_basis(later, snapshot).select(
+    return cost_basis.continue_cost_basis(later, snapshot, show_start=True).select(
         "trade_seq", *POSITION, "trade_date", "start_avg_price", "start_quantity", *STATE
     )
 

@@ -47,26 +47,25 @@ class RowFolder:
 class CsvExport:
     """CSV files with a header. Each export replaces the previous one once it is complete."""
 
-    def __init__(self, spark: SparkSession, location: str, separator: str = ",") -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.versions = VersionedFolder(spark, location)
-        self._options = {**_CSV_OPTIONS, "sep": separator}
 
     @property
     def path(self) -> str:
         """The folder of the current export."""
         return self.versions.path(self.versions.published()[-1])
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+    def replace(self, rows: DataFrame) -> int:
         """Publish `rows` as the current export and return their number."""
         draft = self.versions.draft(FULL)
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer.options(**self._options).partitionBy(*partition_by).csv(self.versions.path(draft))
+        writer.options(**_CSV_OPTIONS).csv(self.versions.path(draft))
         self.versions.publish(draft)
         return written.get["rows"]
 
     def read(self) -> DataFrame:
         """The current export, with every cell as text."""
-        reader = self.spark.read.options(**self._options, multiLine="true")
+        reader = self.spark.read.options(**_CSV_OPTIONS, multiLine="true")
         return reader.csv(self.versions.pattern(self.versions.published()[-1]))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro.functions import delimited
@@ -10,8 +10,10 @@ from lastro.operators.ordered import OrderedGroups, max_group_rows
 from lastro.operators.validation import computed_once
 from lastro.sources.layouts import Layout
 
+MAX_ROWS_PER_FILE = 3_000
+
 # For sizing a task, one file weighs as much as this many rows.
-_ROWS_PER_FILE = 100
+_TYPICAL_ROWS = 100
 
 
 def upload_rows(files: DataFrame, layout: Layout) -> DataFrame:
@@ -28,7 +30,7 @@ def numbered_upload_rows(files: DataFrame, layout: Layout) -> DataFrame:
 
     The running count goes over files, not rows, and is spread out for a user with very many.
     """
-    max_files = max(max_group_rows(files.sparkSession) // _ROWS_PER_FILE, 1)
+    max_files = max(max_group_rows(files.sparkSession) // _TYPICAL_ROWS, 1)
     per_user = OrderedGroups.of(
         _readable(files, layout),
         keys=["user_id"],
@@ -52,6 +54,36 @@ def refused_uploads(files: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def as_uploads(rows: DataFrame, layout: Layout, order: str, segment: Column) -> DataFrame:
+    """Pack each user's text rows into whole files of a layout, the reverse of `upload_rows`.
+
+    The files are rows like those of `export_files`, because a real file for each of millions of
+    users would swamp a file system. A user with very many rows gets several files. `order` is
+    unique per user, and `segment` cuts it into stretches as `OrderedGroups` needs.
+    """
+    per_user = OrderedGroups.of(rows, ["user_id"], [order], segment)
+    counted = per_user.running_sum("position", F.lit(1).cast("long")).rows
+    cells = map(F.col, layout.columns.values())
+    lines = counted.select(
+        "user_id",
+        F.ceil(F.col("position") / MAX_ROWS_PER_FILE).alias("part"),
+        F.struct("position", delimited.line_of(cells, layout.separator).alias("text")).alias("line"),
+    )
+    header = F.lit(layout.separator.join(layout.columns))
+    body = F.concat_ws("\n", header, F.sort_array(F.collect_list("line"))["text"], F.lit(""))
+    return (
+        lines.groupBy("user_id", "part")
+        .agg(body.alias("body"))
+        .select(
+            F.xxhash64("user_id", "part").alias("file_id"),
+            "user_id",
+            F.lit(layout.kind).alias("kind"),
+            F.format_string(f"{layout.kind}_%d.csv", "part").alias("file_name"),
+            "body",
+        )
+    )
+
+
 def _opened(files: DataFrame, layout: Layout) -> DataFrame:
     """Each file with its data `lines`, its `header` and its `missing_headers`."""
     of_kind = files.where(F.col("kind") == layout.kind)
@@ -81,4 +113,4 @@ def _data_rows(files: DataFrame, layout: Layout, *extra: str) -> DataFrame:
     cells = lines.withColumn("cells", delimited.cells_of(F.col("line"), layout.separator))
     values = delimited.named_cells(F.col("cells"), F.col("positions"), layout.columns.values())
     row_no = (F.col("line_index") + 1).alias("row_no")
-    return cells.select("file_id", row_no, "user_id", *extra, *values)
+    return computed_once(cells, values).select("file_id", row_no, "user_id", *extra, *values)

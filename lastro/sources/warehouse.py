@@ -44,8 +44,8 @@ class Warehouse:
         """Where a job leaves an intermediate result for other jobs."""
         return RowFolder(self.spark, f"{self.root}/datasets/{name}")
 
-    def export(self, name: str, separator: str = ",") -> CsvExport:
-        return CsvExport(self.spark, f"{self.root}/exports/{name}", separator)
+    def export(self, name: str) -> CsvExport:
+        return CsvExport(self.spark, f"{self.root}/exports/{name}")
 
     def checkpoint(self, name: str) -> str:
         """Where a stream records its progress."""

@@ -130,7 +130,7 @@ def test_a_price_range_ignores_its_own_day_and_later_ones(inputs):
 
 
 def test_a_steady_saver_in_a_steady_market_is_projected_exactly(spark):
-    months = [(f"2024-{month:02d}-15", 10 * 1.01**month) for month in range(1, 13)]
+    months = [(f"{2023 + n // 12}-{n % 12 + 1:02d}-15", 10 * 1.01**n) for n in range(24)]
     projected = project_portfolios(
         trades(spark, *((day, "AAA", 100 / price, 0, 0) for day, price in months)),
         swaps(spark, ("2024-01-01", 5, "BRL", 1, "UNQUOTED")),
@@ -138,10 +138,10 @@ def test_a_steady_saver_in_a_steady_market_is_projected_exactly(spark):
         date(2024, 12, 31),
     )
     worth = [0.0]
-    for _ in range(132):
+    for _ in range(144):
         worth.append(worth[-1] * 1.01 + 100)
     assert tuples(projected, "asset_class", "target_date", "projected_brl") == [
-        ("Stocks", date(2024 + years, 12, 31), pytest.approx(worth[12 + 12 * years], rel=1e-6))
+        ("Stocks", date(2024 + years, 12, 31), pytest.approx(worth[24 + 12 * years], rel=1e-6))
         for years in (0, 3, 5, 10)
     ]
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -127,8 +126,7 @@ def test_a_proposal_can_be_uploaded_as_a_correction_and_leaves_the_queue(spark,
     assert ledger_jobs.export_review_queue(cases, reviewed.read(), warehouse).count() == 3
 
     proposals = ledger_jobs.export_split_fills(cases, reviewed.read(), warehouse)
-    (file,) = Path(warehouse.export("split_fill_proposals").path).glob("user_id=1/*.csv")
-    load = swap_jobs.apply_corrections(uploads(spark, "corrected_swaps", file.read_text()), warehouse)
+    load = swap_jobs.apply_corrections(warehouse.dataset("split_fill_files").read(), warehouse)
     assert tuples(load.after(), *schemas.SWAP_COLUMNS) == tuples(proposals, *schemas.SWAP_COLUMNS)
 
     swap_jobs.append_reviewed_keys(uploads(spark, "reviewed_ids", f"id\n{event_id(0)}"), warehouse)

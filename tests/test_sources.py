@@ -5,14 +5,16 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from lastro import schemas
 from lastro.functions.parsing import day_first_date
 from lastro.jobs.imports import import_files
+from lastro.operators.ordered import MAX_GROUP_ROWS_SETTING
 from lastro.plans import ledger, quotes, trades
 from lastro.sources import layouts, payloads
 from lastro.sources.inputs import Inputs, conform
-from lastro.sources.uploads import refused_uploads, upload_rows
+from lastro.sources.uploads import as_uploads, refused_uploads, upload_rows
 from lastro.sources.warehouse import Warehouse
 from tests.builders import LOAD_TIME, frame, tuples, uploads
 from tests.comparison import physical_plan
@@ -43,6 +45,16 @@ def test_each_upload_is_read_by_its_own_header(spark):
     ]
 
 
+def test_packed_uploads_read_back_the_same(spark, configure, monkeypatch):
+    configure(MAX_GROUP_ROWS_SETTING, 10)
+    monkeypatch.setattr("lastro.sources.uploads.MAX_ROWS_PER_FILE", 8)
+    cells = [(n % 2, f"{n:02d}", [None, ' a,"b" ', "1"][n % 3]) for n in range(40)]
+    rows = frame(spark, "user_id BIGINT, time_text STRING, credit_text STRING", cells)
+    files = as_uploads(rows, layouts.DEPOSIT_POSTINGS, "time_text", F.substring("time_text", 1, 1))
+    assert files.count() == 6
+    assert tuples(upload_rows(files, layouts.DEPOSIT_POSTINGS), *rows.columns) == tuples(rows)
+
+
 def payload_table(spark, provider, *bodies):
     rows = [(n, provider, "X", LOAD_TIME, body) for n, body in enumerate(bodies)]
     return frame(spark, schemas.QUOTE_PAYLOADS.ddl, rows)
