@@ -11,7 +11,7 @@ from lastro import schemas
 from lastro.jobs.uploads import process_uploads
 from lastro.operators.keyed import overlay
 from lastro.operators.stocks import cost_basis, new_trades, sheets
-from lastro.session import checkpointed, in_parallel
+from lastro.session import in_parallel
 from lastro.sources import layouts
 from lastro.sources.inputs import Inputs
 from lastro.sources.tables import Load
@@ -72,13 +72,13 @@ def restate_backdated_trades(sheet: DataFrame, warehouse: Warehouse) -> Load:
     """
     table = warehouse.table(schemas.TRADES)
     stored = table.read()
-    unseen = checkpointed(new_trades.unseen_trades(sheets.check_trade_sheet(sheet).accepted, stored))
+    unseen = new_trades.unseen_trades(sheets.check_trade_sheet(sheet).accepted, stored)
     return table.upsert(warehouse.stamp(new_trades.restated_trades(unseen, stored)))
 
 
 def write_position_snapshot(trades: DataFrame, day: date, warehouse: Warehouse) -> DataFrame:
     """Save every position's state after its trades through `day`, and return the saved table."""
-    states = cost_basis.latest_states(cost_basis.costed(trades.where(F.col("trade_date") <= day)))
+    states = cost_basis.final_states(trades.where(F.col("trade_date") <= day))
     table = warehouse.table(schemas.POSITION_SNAPSHOT)
     table.replace(warehouse.stamp(states.withColumn("snapshot_date", F.lit(day))))
     return table.read()
@@ -107,5 +107,5 @@ def known_incomes(inputs: Inputs) -> DataFrame:
 def _append_trades(typed: DataFrame, warehouse: Warehouse) -> Load:
     table = warehouse.table(schemas.TRADES)
     stored = table.read()
-    unseen = checkpointed(new_trades.unseen_trades(typed, stored))
+    unseen = new_trades.unseen_trades(typed, stored)
     return table.upsert(warehouse.stamp(new_trades.appended_trades(unseen, stored)))

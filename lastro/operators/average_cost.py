@@ -30,12 +30,14 @@ def with_average_cost(
 ) -> DataFrame:
     """Add `avg_price` and `current_quantity`, the state after each movement.
 
+    Also adds `movement_no`, which counts the movements of a group from 1.
+
     A row with a non-null `opening_average` brings a saved state forward: its units are the saved
     holding, and the average is set to the saved one whatever the sign of that holding.
     """
     held = (
         movements.with_columns(_units=exact(units))
-        .running_sum("_held", F.col("_units"))
+        .running_sum(_held=F.col("_units"), movement_no=F.lit(1).cast("long"))
         .with_columns(_step=F.row_number().over(movements.window))
         .with_columns(
             current_quantity=F.col("_held").cast("double"),
@@ -59,7 +61,7 @@ def with_average_cost(
     if steps.is_split:
         steps = steps.with_segment_values(_segment_starts(steps.cut_groups()))
         start = or_zero("_start")
-    columns = [name for name in movements.rows.columns if name != SEGMENT]
+    columns = [*(name for name in movements.rows.columns if name != SEGMENT), "movement_no"]
     averaged = _run_steps(steps, start, [*columns, "current_quantity"])
     return averaged.select(*columns, "avg_price", "current_quantity")
 
@@ -79,11 +81,11 @@ def _run_steps(steps: OrderedGroups, start: Column, columns: list[str]) -> DataF
 def _segment_starts(steps: OrderedGroups) -> DataFrame:
     """The average that each segment starts from, found by treating each as one big step."""
     scaled = steps.with_columns(_scale=F.col("_weight") / F.col("_divisor"))
-    from_zero = _run_steps(scaled, F.lit(0.0), [*steps.parts, *steps.order, "_scale"])
+    from_zero = _run_steps(scaled, F.lit(0.0), [*steps.parts, "_step", "_scale"])
     forgets_start = F.bool_or(F.col("_scale") == 0)
     summaries = from_zero.groupBy(*steps.parts).agg(
         F.when(forgets_start, 0.0).otherwise(F.product("_scale")).alias("_weight"),
-        F.max_by("avg_price", F.struct(*steps.order)).alias("_cost"),
+        F.max_by("avg_price", "_step").alias("_cost"),
         F.lit(0.0).alias("_fee"),
         F.lit(1.0).alias("_divisor"),
     )

@@ -6,6 +6,8 @@ the second, and that time as written is the event's id.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +47,7 @@ REWARD_OPERATIONS = (STAKING_REWARD, *SAVINGS_REWARDS)
 CONTENT = ("account", "operation", "coin", "coin_change", "remark")
 
 
+@cache
 def operation_is(*names: str) -> Column:
     return F.col("operation").isin(*names)
 

@@ -8,7 +8,7 @@ late leg simply updates its event. Everything else here is a projection of that
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
@@ -37,37 +37,9 @@ def summarize_events(entries: DataFrame, only: Sequence[str] = ()) -> DataFrame:
     `is_clean` says that the event has two or three distinct swap legs, all of different
     operations. Each swap operation then has at most one leg, in any number of copies.
     """
-    change, line = F.col("coin_change"), F.col("line_id")
-    # A digest stands in for the remark, so that a long one does not bloat the summary.
-    content = F.struct("account", "coin", change, F.sha2("remark", 256).alias("remark"))
-    movement = _movement(F.col("coin"), change)
-
-    legs, are_copies = [], []
-    for operation, name in _LEG_COLUMNS.items():
-        is_leg = operation_is(operation)
-        lowest, highest = F.min(F.when(is_leg, content)), F.max(F.when(is_leg, content))
-        legs += [lowest.alias(name), F.count_if(is_leg).alias(f"{name}_copies")]
-        are_copies.append(lowest.eqNullSafe(highest))
-
-    is_convert, is_airdrop = operation_is(ledger.CONVERT), operation_is(ledger.AIRDROP)
-    is_reward = operation_is(*ledger.REWARD_OPERATIONS)
-    reward = movement.withField("source", ledger.reward_source())
     chosen = entries.where(operation_is(*only)) if only else entries
-    events = chosen.groupBy(*EVENT).agg(
-        F.min("event_date").alias("event_date"),
-        *legs,
-        reduce(and_, are_copies).alias("is_clean"),
-        F.count_if(is_convert).alias("converts"),
-        F.min_by(movement, F.when(is_convert, line)).alias("first_convert"),
-        F.max_by(movement, F.when(is_convert, line)).alias("last_convert"),
-        F.count_if(is_airdrop).alias("airdrops"),
-        F.max_by(movement, F.when(is_airdrop, line)).alias("airdrop"),
-        F.count_if(is_reward).alias("rewards"),
-        F.max_by(reward, F.when(is_reward, line)).alias("reward"),
-        F.max_by(change, F.when(ledger.is_fiat_deposit(), line)).alias("deposit"),
-    )
-    operations = reduce(add, (F.col(leg).isNotNull().cast("int") for leg in _LEG_COLUMNS.values()))
-    return events.withColumn("is_clean", F.col("is_clean") & operations.between(2, 3))
+    by_kind = chosen.select(*EVENT, "event_date", *_column_per_kind())
+    return by_kind.groupBy(*EVENT).agg(*_event_aggregates())
 
 
 def account_swaps(events: DataFrame) -> DataFrame:
@@ -97,10 +69,11 @@ def airdrops(entries: DataFrame) -> DataFrame:
     return received.withColumns(sides).select("line_id", *EVENT, *_swap_values())
 
 
-def best_swaps(events: DataFrame) -> DataFrame:
+def best_swaps(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every event's strongest swap: an airdrop beats a conversion, which beats a trade.
 
-    `candidates` counts what competed. An event without any stays, with a null `swap_kind`.
+    `candidates` counts what competed. An event without any stays, with a null `swap_kind`. The
+    summary's columns named in `keep` come along.
     """
     # A clean event has at most three legs, so at most one account has both sides.
     payers = _accounts(ledger.PAID_OPERATIONS)
@@ -117,7 +90,7 @@ def best_swaps(events: DataFrame) -> DataFrame:
     kind = F.when(has_airdrop, "airdrop").when(has_convert, "convert").when(has_trade, "swap")
     candidates = F.col("airdrops") + has_convert.cast("long") + has_trade.cast("long")
     return traded.withColumns(sides).select(
-        *EVENT, *_swap_values(), kind.alias("swap_kind"), candidates.alias("candidates")
+        *EVENT, *_swap_values(), kind.alias("swap_kind"), candidates.alias("candidates"), *keep
     )
 
 
@@ -163,6 +136,47 @@ def deposits_of(entries: DataFrame) -> DataFrame:
     return fiat_deposits(summarize_events(entries, only=[ledger.DEPOSIT]))
 
 
+@cache
+def _column_per_kind() -> list[Column]:
+    """An entry's `movement`, and for each kind of entry a column that is null for other kinds."""
+    # A digest stands in for the remark, so that a long one does not bloat the summary.
+    content = F.struct("account", "coin", "coin_change", F.sha2("remark", 256).alias("remark"))
+    kinds = {
+        "convert_line": operation_is(ledger.CONVERT),
+        "airdrop_line": operation_is(ledger.AIRDROP),
+        "reward_line": operation_is(*ledger.REWARD_OPERATIONS),
+        "deposit_line": ledger.is_fiat_deposit(),
+    }
+    return [
+        _movement(F.col("coin"), F.col("coin_change")).alias("movement"),
+        ledger.reward_source().alias("source"),
+        *(F.when(operation_is(op), content).alias(leg) for op, leg in _LEG_COLUMNS.items()),
+        *(F.when(is_kind, F.col("line_id")).alias(name) for name, is_kind in kinds.items()),
+    ]
+
+
+@cache
+def _event_aggregates() -> list[Column]:
+    legs = _LEG_COLUMNS.values()
+    are_copies = reduce(and_, (F.min(leg).eqNullSafe(F.max(leg)) for leg in legs))
+    operations = reduce(add, (F.signum(F.count(leg)) for leg in legs))
+    reward = F.struct("movement.coin", "movement.amount", "source")
+    return [
+        F.min("event_date").alias("event_date"),
+        *(F.min(leg).alias(leg) for leg in legs),
+        *(F.count(leg).alias(f"{leg}_copies") for leg in legs),
+        (are_copies & operations.between(2, 3)).alias("is_clean"),
+        F.count("convert_line").alias("converts"),
+        F.min_by("movement", "convert_line").alias("first_convert"),
+        F.max_by("movement", "convert_line").alias("last_convert"),
+        F.count("airdrop_line").alias("airdrops"),
+        F.max_by("movement", "airdrop_line").alias("airdrop"),
+        F.count("reward_line").alias("rewards"),
+        F.max_by(reward, "reward_line").alias("reward"),
+        F.max_by("movement.amount", "deposit_line").alias("deposit"),
+    ]
+
+
 def _movement(coin: Column, amount: Column) -> Column:
     return F.struct(coin.alias("coin"), amount.alias("amount"))
 

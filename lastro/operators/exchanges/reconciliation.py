@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from lastro.functions.amounts import exact, exact_sum, negated
 from lastro.functions.parsing import epoch_seconds, with_century
-from lastro.markets import BRL
 from lastro.operators.exchanges import entries as ledger
-from lastro.operators.exchanges import events
+from lastro.operators.exchanges.events import summarize_events
 from lastro.operators.keyed import lookup, union_all
 from lastro.operators.timeline import nearest_in_time
-from lastro.operators.wallet.balances import swap_movements
+from lastro.operators.wallet.balances import recorded_movements
+from lastro.session import checkpointed_together
 
 
 def reconcile_coins(entries: DataFrame) -> DataFrame:
@@ -22,12 +22,8 @@ def reconcile_coins(entries: DataFrame) -> DataFrame:
     raw = entries.select(
         "user_id", "coin", change.alias("ledger"), F.when(is_transfer, change).alias("transfer")
     )
-    recorded = [
-        swap_movements(events.swaps_of(entries)).select("user_id", "coin", "change"),
-        events.earnings_of(entries).select("user_id", "currency", "earning_amount"),
-        events.deposits_of(entries).select("user_id", F.lit(BRL), "value_brl"),
-    ]
-    movements = union_all([raw, *(rows.toDF("user_id", "coin", "recorded") for rows in recorded)])
+    recorded = recorded_movements(summarize_events(entries))
+    movements = union_all([raw, recorded.withColumnRenamed("change", "recorded")])
 
     sums = {f"{name}_total": exact_sum(name) for name in ("ledger", "recorded", "transfer")}
     sums["unexplained"] = sums["ledger_total"] - sums["recorded_total"] - sums["transfer_total"]
@@ -57,6 +53,7 @@ def reconcile_withdrawals(
         F.col("event_id").alias("withdrawal_id"),
         (F.col("amount") + F.col("tax")).alias("export_amount"),
     )
+    debits, exported = checkpointed_together(debits, exported)
     picks = nearest_in_time(debits, exported, owner, "second", tolerance_seconds)
     picked = ["user_id", "withdrawal_id"]
     unpicked = exported.join(picks.select(*picked), picked, "left_anti")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -15,24 +17,24 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's last row by `order`. Each task forwards only its own best row of a key."""
-    return _one_per_key(rows, keys, order, F.max_by)
+    """Keep each key's last row by a unique `order`. A task forwards one row per key at most."""
+    return _one_per_key(rows, keys, order, "max_by")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's first row by `order`."""
-    return _one_per_key(rows, keys, order, F.min_by)
+    """Keep each key's first row by a unique `order`."""
+    return _one_per_key(rows, keys, order, "min_by")
 
 
-def _one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    pick: Callable[[Column, Column], Column],
-) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_picked"))
-    return picked.select(*(name if name in keys else f"_picked.{name}" for name in rows.columns))
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+    values = {name: kind for name, kind in rows.dtypes if name not in keys}
+    if len(order) == 1 and set(values.values()) <= _FIXED_WIDTH_TYPES:
+        # Without a struct in its buffer, the aggregation hashes rows instead of sorting them.
+        picks = (F.expr(f"{pick}({name}, {order[0]}) AS {name}") for name in values)
+        return rows.groupBy(*keys).agg(*picks).select(*rows.columns)
+    row = F.expr(f"{pick}(struct({', '.join(values)}), struct({', '.join(order)})) AS _picked")
+    columns = (name if name in keys else f"_picked.{name}" for name in rows.columns)
+    return rows.groupBy(*keys).agg(row).selectExpr(*columns)
 
 
 def overlay(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -50,7 +52,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Spark still broadcasts the table when its size is below the broadcast threshold.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 

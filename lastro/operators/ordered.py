@@ -8,7 +8,7 @@ side by side. When no group is that large, the plan is one plain window.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
@@ -97,17 +97,17 @@ class OrderedGroups:
     def with_columns(self, **columns: Column) -> OrderedGroups:
         return replace(self, rows=self.rows.withColumns(columns))
 
-    def running_sum(self, name: str, value: Column) -> OrderedGroups:
-        """Add the sum of `value` up to and including each row, in the type of `value`."""
-        return self._running(name, value, F.sum, lambda a, b: F.coalesce(a + b, a, b))
+    def running_sum(self, **values: Column) -> OrderedGroups:
+        """Add the sum of each value up to and including each row, in the value's own type."""
+        return self._running(values, F.sum, lambda a, b: F.coalesce(a + b, a, b))
 
-    def running_min(self, name: str, value: Column) -> OrderedGroups:
-        """Add the lowest non-null `value` up to and including each row."""
-        return self._running(name, value, F.min, F.least)
+    def running_min(self, **values: Column) -> OrderedGroups:
+        """Add the lowest of each value up to and including each row, passing over nulls."""
+        return self._running(values, F.min, F.least)
 
-    def running_max(self, name: str, value: Column) -> OrderedGroups:
-        """Add the highest non-null `value` up to and including each row."""
-        return self._running(name, value, F.max, F.greatest)
+    def running_max(self, **values: Column) -> OrderedGroups:
+        """Add the highest of each value up to and including each row, passing over nulls."""
+        return self._running(values, F.max, F.greatest)
 
     def cut_groups(self) -> OrderedGroups:
         """Only the groups that were cut into segments."""
@@ -130,22 +130,28 @@ class OrderedGroups:
 
     def _running(
         self,
-        name: str,
-        value: Column,
-        aggregate: Callable[[str], Column],
+        values: Mapping[str, Column],
+        aggregate: Callable[[Column | str], Column],
         combine: Callable[[Column, Column], Column],
     ) -> OrderedGroups:
-        groups = self.with_columns(**{name: value})
-        kind = groups.rows.schema[name].dataType
+        groups = self.with_columns(**values)
+        kinds = {name: groups.rows.schema[name].dataType for name in values}
         so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        within = aggregate(name).over(so_far).cast(kind)
+        within = {name: aggregate(name).over(so_far).cast(kind) for name, kind in kinds.items()}
         if not self.is_split:
-            return groups.with_columns(**{name: within})
+            return groups.with_columns(**within)
 
-        summaries = groups.cut_groups().rows.groupBy(*self.parts).agg(aggregate(name).alias(name))
         segments = Window.partitionBy(*self.keys).orderBy(SEGMENT)
-        earlier = aggregate(name).over(segments.rowsBetween(Window.unboundedPreceding, -1))
-        carried = summaries.select(*self.parts, earlier.cast(kind).alias("_carried"))
+        earlier = segments.rowsBetween(Window.unboundedPreceding, -1)
+        per_segment = groups.cut_groups().rows.groupBy(*self.parts)
+        carried = per_segment.agg(*(aggregate(name).alias(name) for name in values)).select(
+            *self.parts,
+            F.struct(
+                *(aggregate(name).over(earlier).cast(kinds[name]).alias(name) for name in values)
+            ).alias("_carried"),
+        )
+        totals = {
+            name: combine(within[name], F.col("_carried")[name]).cast(kinds[name]) for name in values
+        }
         rows = groups.with_segment_values(carried).rows
-        rows = rows.withColumn(name, combine(within, F.col("_carried")).cast(kind))
-        return replace(self, rows=rows.drop("_carried"))
+        return replace(self, rows=rows.withColumns(totals).drop("_carried"))

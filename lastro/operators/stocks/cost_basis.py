@@ -57,7 +57,7 @@ def continue_cost_basis(
         "start_avg_price": or_zero("_saved._saved_average"),
         "start_quantity": or_zero("_saved.quantity"),
     }
-    return _continue(histories.running_max("_saved", saved)).withColumns(starts).drop("_saved")
+    return _continue(histories.running_max(_saved=saved)).withColumns(starts).drop("_saved")
 
 
 def continue_in_arrival_order(trades: DataFrame, states: DataFrame) -> DataFrame:
@@ -68,13 +68,19 @@ def continue_in_arrival_order(trades: DataFrame, states: DataFrame) -> DataFrame
     """
     dated = states.select(*POSITION, *STATE, F.col("latest_trade_date").alias("trade_date"))
     histories = position_histories(trades, ["trade_seq"], dated)
-    histories = histories.running_max("back_dated", F.col("trade_date"))
+    histories = histories.running_max(back_dated=F.col("trade_date"))
     return _continue(histories.with_columns(back_dated=F.col("back_dated") > F.col("trade_date")))
 
 
-def latest_states(costed_trades: DataFrame) -> DataFrame:
-    """Each position's last trade by date and load order, with the state that it left."""
-    return last_per_key(costed_trades.select(*POSITION, *TRADE_ORDER, *STATE), POSITION, TRADE_ORDER)
+def final_states(trades: DataFrame) -> DataFrame:
+    """Each position's last trade by date and load order, with the state that it leaves."""
+    states = costed(trades).select(*POSITION, *TRADE_ORDER, *STATE, "movement_no")
+    return last_per_key(states, POSITION, ["movement_no"]).drop("movement_no")
+
+
+def stored_states(stored: DataFrame) -> DataFrame:
+    """`final_states` read off trades that already carry their states."""
+    return last_per_key(stored.select(*POSITION, *TRADE_ORDER, *STATE), POSITION, TRADE_ORDER)
 
 
 def position_at_cost() -> Column:

@@ -50,7 +50,7 @@ def oversold_spells(trades: DataFrame) -> DataFrame:
     is_short = F.col("holding") < 0
     was_short = F.col("holding") < exact("quantity", SHARE_DECIMALS)
     spell_start = F.when(is_short & ~was_short, F.struct(*TRADE_ORDER))
-    labelled = _with_holding(trades).running_max("spell", spell_start).rows
+    labelled = _with_holding(trades).running_max(spell=spell_start).rows
     spells = labelled.where(is_short | was_short).groupBy(
         F.col("spell.trade_seq").alias("start_trade_seq"),
         *POSITION,
@@ -84,4 +84,4 @@ def off_market_trades(
 
 def _with_holding(trades: DataFrame) -> OrderedGroups:
     histories = position_histories(trades.select(*POSITION, *TRADE_ORDER, "quantity"))
-    return histories.running_sum("holding", exact("quantity", SHARE_DECIMALS))
+    return histories.running_sum(holding=exact("quantity", SHARE_DECIMALS))

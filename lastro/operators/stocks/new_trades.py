@@ -9,6 +9,7 @@ from lastro.operators.keyed import last_per_key, lookup, union_all
 from lastro.operators.stocks import cost_basis
 from lastro.operators.stocks.cost_basis import COST_INPUTS, STATE
 from lastro.schemas import POSITION, TRADE_KEY
+from lastro.session import checkpointed
 
 
 def unseen_trades(typed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -16,16 +17,16 @@ def unseen_trades(typed: DataFrame, stored: DataFrame) -> DataFrame:
 
     `typed` is ordered by `line_id`. Skipping stored keys is what makes a load repeatable.
     """
-    last_stored = stored.agg(F.coalesce(F.max("trade_seq"), F.lit(0))).scalar()
-    first_line = typed.agg(F.min("line_id")).scalar()
-    unseen = typed.join(stored.select(*TRADE_KEY), list(TRADE_KEY), "left_anti")
-    numbered = unseen.withColumn("trade_seq", F.col("line_id") - first_line + last_stored + 1)
-    return numbered.select(*COST_INPUTS)
+    unseen = checkpointed(typed.join(stored.select(*TRADE_KEY), list(TRADE_KEY), "left_anti"))
+    numbers = union_all([stored.select("trade_seq"), unseen.select("line_id")])
+    last_stored, first_line = numbers.agg(F.max("trade_seq"), F.min("line_id")).first()
+    shift = (last_stored or 0) + 1 - (first_line or 0)
+    return unseen.withColumn("trade_seq", F.col("line_id") + shift).select(*COST_INPUTS)
 
 
 def appended_trades(unseen: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows to store when new trades continue their position's newest stored state."""
-    continued = cost_basis.continue_cost_basis(unseen, cost_basis.latest_states(stored))
+    continued = cost_basis.continue_cost_basis(unseen, cost_basis.stored_states(stored))
     return _one_per_key(continued)
 
 
@@ -43,7 +44,8 @@ def restated_trades(unseen: DataFrame, stored: DataFrame) -> DataFrame:
         .drop("last_stored_date")
     )
     together = union_all([stored.select(*COST_INPUTS), unseen.withColumn("is_new", F.lit(True))])
-    replayed = cost_basis.with_cost_basis(lookup(together, disturbed, POSITION, "inner"))
+    histories = checkpointed(lookup(together, disturbed, POSITION, "inner"))
+    replayed = cost_basis.with_cost_basis(histories)
     is_affected = F.col("trade_date") > F.col("first_new_date")
     return _one_per_key(replayed.where(F.col("is_new") | is_affected))
 

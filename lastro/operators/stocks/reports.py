@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lastro.functions.amounts import SHARE_DECIMALS, exact_sum, or_zero, total
 from lastro.functions.periods import Period
-from lastro.operators.stocks.cost_basis import TRADE_ORDER, costed, position_at_cost
+from lastro.operators.stocks.cost_basis import costed, position_at_cost
 from lastro.operators.stocks.holdings import cash_paid, net_quantity
 from lastro.operators.timeline import fill_forward, valid_until
 from lastro.schemas import POSITION
@@ -89,7 +89,7 @@ def period_report(trades: DataFrame, period: Period, by_load_order: bool = False
     held, sequence = F.col("current_quantity"), F.col("trade_seq")
     state = F.struct("quantity", held, position_at_cost().alias("current_position"))
     if by_load_order:
-        closing = F.max_by(state, F.struct(*TRADE_ORDER))
+        closing = F.max_by(state, "movement_no")
     else:
         lowest = F.max_by(state, F.struct("trade_date", -held, -sequence))
         highest = F.max_by(state, F.struct("trade_date", held, -sequence))
@@ -125,15 +125,14 @@ def monthly_profit(costed_trades: DataFrame) -> DataFrame:
 
 def yearly_statements(costed_trades: DataFrame, last_year: int) -> DataFrame:
     """Opening and closing state, fees and profit for each year a position is traded or held."""
-    state = F.struct(F.col("current_quantity").alias("quantity"), position_at_cost().alias("cost"))
+    closing = F.struct(
+        F.max_by("current_quantity", "movement_no").alias("quantity"),
+        F.max_by(position_at_cost(), "movement_no").alias("cost"),
+    )
     traded_years = (
         costed_trades.where(F.year("trade_date") <= last_year)
         .groupBy(*POSITION, F.year("trade_date").alias("tax_year"))
-        .agg(
-            F.max_by(state, F.struct(*TRADE_ORDER)).alias("closing"),
-            F.sum("taxes").alias("taxes"),
-            realized_profit(),
-        )
+        .agg(closing.alias("closing"), F.sum("taxes").alias("taxes"), realized_profit())
     )
     previous = F.lag("closing").over(Window.partitionBy(*POSITION).orderBy("tax_year"))
     linked = traded_years.withColumns({"previous": previous, "traded_year": F.col("tax_year")})

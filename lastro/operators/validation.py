@@ -28,10 +28,16 @@ class Field:
     parse: Parser = present
     required: bool = True
 
-    def violation(self, value: Column) -> Column:
-        """'not_null' or 'bad_type' if the parsed `value` is not acceptable, else null."""
-        problem = F.when(F.col(self.source) != "", "bad_type")
-        return F.when(value.isNull(), problem.otherwise("not_null") if self.required else problem)
+    @property
+    def parsed(self) -> str:
+        """The working column that holds the parsed value beside its text."""
+        return f"_parsed_{self.name}"
+
+    @property
+    def violation(self) -> str:
+        """SQL that gives 'bad_type' or 'not_null' if the parsed value is unacceptable, else null."""
+        if_missing = "'not_null'" if self.required else "NULL"
+        return f"IF({self.parsed} IS NULL, IF({self.source} != '', 'bad_type', {if_missing}), NULL)"
 
 
 class Checked(NamedTuple):
@@ -47,8 +53,9 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expressions into it. It
     does not push one through a generator, and this generator yields exactly one row per row.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.withColumns(dict(columns)).select(*others, F.inline(F.array(F.struct(*columns))))
+    names = ", ".join(columns)
+    computed = rows.withColumns(dict(columns))
+    return computed.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
 
 
 def validate(rows: DataFrame, fields: Sequence[Field]) -> Checked:
@@ -56,17 +63,15 @@ def validate(rows: DataFrame, fields: Sequence[Field]) -> Checked:
 
     Accepted rows have the typed fields in place of their sources. Other columns pass through.
     """
-    typed = {field: f"_typed_{field.name}" for field in fields}
-    parsed = computed_once(rows, {typed[f]: f.parse(F.col(f.source)) for f in fields})
-    reason = F.coalesce(
-        *(F.concat(f.violation(F.col(typed[f])), F.lit(f":{f.name}")) for f in fields)
-    )
+    parsed = _parse(rows, fields)
+    reasons = ", ".join(f"{field.violation} || ':{field.name}'" for field in fields)
+    reason = f"coalesce({reasons})"
     sources = {field.source for field in fields}
     passed = [name for name in rows.columns if name not in sources]
-    values = [F.col(typed[field]).alias(field.name) for field in fields]
+    values = [f"{field.parsed} AS {field.name}" for field in fields]
     return Checked(
-        accepted=parsed.where(reason.isNull()).select(*passed, *values),
-        rejected=parsed.where(reason.isNotNull()).select(*rows.columns, reason.alias("reason")),
+        parsed.where(f"{reason} IS NULL").selectExpr(*passed, *values),
+        parsed.where(f"{reason} IS NOT NULL").selectExpr(*rows.columns, f"{reason} AS reason"),
     )
 
 
@@ -93,14 +98,19 @@ def with_violations(rows: DataFrame, fields: Sequence[Field], key: Sequence[str]
     """
     sources = {field.name: field.source for field in fields}
     key_columns = [sources.get(name, name) for name in key]
-    counts = rows.dropna(subset=key_columns).groupBy(*key_columns).agg(F.count("*").alias("_uses"))
+    per_key = rows.dropna(subset=key_columns).groupBy(*key_columns)
+    shared = per_key.agg(F.count("*").alias("_uses")).where("_uses > 1")
 
     def finding(field: Field) -> Column:
-        violation = field.violation(field.parse(F.col(field.source)))
+        violation = F.expr(field.violation)
         if field.name in key:
             violation = F.coalesce(violation, F.when(F.col("_uses") > 1, "duplicate_key"))
         return F.struct(F.lit(field.source).alias("column_name"), violation.alias("violation"))
 
     findings = F.filter(F.array(*map(finding, fields)), lambda f: f["violation"].isNotNull())
-    counted = lookup(rows, counts.where(F.col("_uses") > 1), key_columns)
+    counted = _parse(lookup(rows, shared, key_columns), fields)
     return counted.select(*rows.columns, findings.alias("violations"))
+
+
+def _parse(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    return computed_once(rows, {field.parsed: field.parse(F.col(field.source)) for field in fields})

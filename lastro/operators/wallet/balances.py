@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from lastro.functions.amounts import exact_sum
 from lastro.functions.periods import Period
 from lastro.markets import BRL
-from lastro.operators.keyed import union_all
+from lastro.operators.exchanges.events import best_swaps
+from lastro.schemas import EVENT, SWAP_COLUMNS
 
 HOLDING = ("user_id", "coin")
 
@@ -24,18 +25,35 @@ def swaps_through(swaps: DataFrame, last_day: date) -> DataFrame:
     return swaps.where(F.col("swap_date") <= last_day)
 
 
-def swap_movements(swaps: DataFrame) -> DataFrame:
+def swap_movements(swaps: DataFrame, *more: Column) -> DataFrame:
     """Repeat each swap for every `coin` that it moves, with the `role` and signed `change`."""
-
-    def movement(role: str, coin: str, change: Column) -> Column:
-        return F.struct(F.lit(role).alias("role"), F.col(coin).alias("coin"), change.alias("change"))
-
     movements = F.array(
-        movement(RECEIVED, "received_currency", F.col("received_amount")),
-        movement(PAID, "paid_currency", -F.col("paid_amount")),
-        movement(FEE, "paid_taxes_currency", -F.col("paid_taxes_amount")),
+        _movement(RECEIVED, "received_currency", "received_amount"),
+        _movement(PAID, "paid_currency", "-paid_amount"),
+        _movement(FEE, "paid_taxes_currency", "-paid_taxes_amount"),
+        *more,
     )
-    return swaps.select("*", F.inline(movements)).dropna(subset=["coin"])
+    return swaps.select("*", F.inline(movements)).where("coin IS NOT NULL")
+
+
+def recorded_movements(summaries: DataFrame, stored_swaps: DataFrame | None = None) -> DataFrame:
+    """The movements that the swap, earning and deposit tables record once events are loaded.
+
+    One of the `stored_swaps` counts unless its event gives a swap that replaces it.
+    """
+    records = best_swaps(summaries, keep=["reward", "deposit"])
+    if stored_swaps is not None:
+        values = F.struct(*(name for name in SWAP_COLUMNS if name not in EVENT))
+        both = records.join(stored_swaps.select(*EVENT, values.alias("stored")), list(EVENT), "full")
+        swap = F.when(F.col("candidates") > 0, values).otherwise(F.col("stored"))
+        records = both.withColumn("swap", swap).select("user_id", "swap.*", "reward", "deposit")
+    earned = _movement("earned", "reward.coin", "reward.amount")
+    deposited = _movement("deposited", f"IF(deposit IS NULL, NULL, '{BRL}')", "deposit")
+    return swap_movements(records, earned, deposited).select(*HOLDING, "role", "change")
+
+
+def _movement(role: str, coin: str, change: str) -> Column:
+    return F.expr(f"struct('{role}' AS role, {coin} AS coin, {change} AS change)")
 
 
 def coin_movements(swaps: DataFrame) -> DataFrame:
@@ -60,20 +78,13 @@ def held_coins(swaps: DataFrame, as_of: date) -> DataFrame:
     return balances.where(F.col("quantity") > 0)
 
 
-def balances_by_cause(
-    swaps: DataFrame, earnings: DataFrame, deposits: DataFrame, withdrawals: DataFrame
-) -> DataFrame:
+def balances_by_cause(recorded: DataFrame, withdrawals: DataFrame) -> DataFrame:
     """Each user's balance per currency, with what added to it and what took from it.
 
-    A withdrawal goes to the user's own wallet, so only its fee lowers the balance.
+    A withdrawal goes to the user's own wallet, so only its fee joins the `recorded` movements.
     """
-    causes = [
-        swap_movements(swaps).select("user_id", "coin", "role", "change"),
-        earnings.select("user_id", "currency", F.lit("earned"), "earning_amount"),
-        deposits.select("user_id", F.lit(BRL), F.lit("deposited"), "value_brl"),
-        withdrawals.select("user_id", "currency_tax", F.lit("withdrawal_fees"), -F.col("tax")),
-    ]
-    movements = union_all(rows.toDF("user_id", "currency", "role", "change") for rows in causes)
+    fees = withdrawals.select("user_id", "currency_tax", F.lit("withdrawal_fees"), -F.col("tax"))
+    movements = recorded.union(fees).withColumnRenamed("coin", "currency")
     role = F.col("role")
     sums = {
         **{name: change_where(role == name) for name in (RECEIVED, "earned", "deposited")},

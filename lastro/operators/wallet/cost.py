@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lastro.functions.amounts import exact, or_zero, total
 from lastro.markets import BRL, USDT
 from lastro.operators.average_cost import with_average_cost
-from lastro.operators.keyed import last_per_key, lookup, union_all
+from lastro.operators.keyed import lookup, union_all
 from lastro.operators.ordered import OrderedGroups
 from lastro.operators.quotes.prices import coin_prices, dollar_rates
 from lastro.operators.timeline import values_as_of
@@ -38,10 +38,9 @@ def mean_prices(swaps: DataFrame, quotations: DataFrame) -> DataFrame:
         cost=F.col("worth"),
         fee=F.lit(0.0),
     )
-    return last_per_key(costed, HOLDING, _LEG_ORDER).select(
-        *HOLDING,
-        F.col("current_quantity").alias("quantity"),
-        F.col("avg_price").alias("mean_price_usd"),
+    return costed.groupBy(*HOLDING).agg(
+        F.max_by("current_quantity", "movement_no").alias("quantity"),
+        F.max_by("avg_price", "movement_no").alias("mean_price_usd"),
     )
 
 
@@ -117,9 +116,9 @@ def _with_held_before(legs: OrderedGroups) -> DataFrame:
 
     Such a holding is the plain running sum less the lowest point that sum has reached.
     """
-    summed = legs.with_columns(units=exact("units")).running_sum("net", F.col("units"))
+    summed = legs.with_columns(units=exact("units")).running_sum(net=F.col("units"))
     net_before = exact(F.col("net") - F.col("units"))
-    floored = summed.running_min("lowest", net_before).rows
+    floored = summed.running_min(lowest=net_before).rows
     return floored.withColumn("held_before", exact(net_before - F.col("lowest")))
 
 

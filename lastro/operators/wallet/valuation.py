@@ -17,6 +17,7 @@ from lastro.operators.quotes.prices import dollar_price
 from lastro.operators.timeline import asof_join, held_per_period, periods_since_first, values_as_of
 from lastro.operators.wallet import balances
 from lastro.operators.wallet.balances import HOLDING, RECEIVED
+from lastro.session import checkpointed
 
 
 def priced_coins(swaps: DataFrame, quotations: DataFrame, as_of: date) -> DataFrame:
@@ -109,7 +110,7 @@ def monthly_wallet_values(swaps: DataFrame, quotations: DataFrame, as_of: date)
 def reward_values(entries: DataFrame, quotations: DataFrame) -> DataFrame:
     """Rewards per user, year and coin, valued in BRL at the prices of the day each was received."""
     rewards = entries.where(ledger.operation_is(*ledger.REWARD_OPERATIONS))
-    rewards = rewards.select(*HOLDING, "event_date", "coin_change")
+    rewards = checkpointed(rewards.select(*HOLDING, "event_date", "coin_change"))
     days = rewards.select(F.lit(USD).alias("asset"), "event_date")
     rates = values_as_of(days, prices.dollar_rates(quotations), ["asset"], "event_date", "quote_date")
     # One row per day, so its size is bounded by the calendar.

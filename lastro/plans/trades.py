@@ -31,7 +31,7 @@ SALES_WITH_CLOSING_PRICE = """
 
 def latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each user holds in each ticker now, and at what average cost."""
-    states = cost_basis.latest_states(cost_basis.costed(Inputs(spark, data_dir).stock_trades))
+    states = cost_basis.final_states(Inputs(spark, data_dir).stock_trades)
     renamed = {"trade_date": "last_trade_date", "trade_seq": "last_trade_seq"}
     at_cost = states.withColumn("current_position", cost_basis.position_at_cost())
     return at_cost.withColumnsRenamed(renamed)

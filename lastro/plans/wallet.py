@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastro.operators.exchanges import entries, events
 from lastro.operators.exchanges.withdrawals import check_withdrawals
-from lastro.operators.keyed import overlay
 from lastro.operators.wallet import balances, cost, valuation
 from lastro.plans.defaults import AS_OF
-from lastro.schemas import EVENT, SWAP_COLUMNS
 from lastro.sources import layouts
 from lastro.sources.inputs import Inputs
 from lastro.sources.uploads import upload_rows
@@ -20,13 +18,10 @@ from lastro.sources.uploads import upload_rows
 def coin_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's balance per currency as it will be once the pending ledger is loaded."""
     inputs = Inputs(spark, data_dir)
-    valid = entries.valid_entries(inputs.ledger_entries)
-    return balances.balances_by_cause(
-        swaps=overlay([inputs.crypto_swaps.select(*SWAP_COLUMNS), events.swaps_of(valid)], EVENT),
-        earnings=events.earnings_of(valid),
-        deposits=events.deposits_of(valid),
-        withdrawals=check_withdrawals(upload_rows(inputs.export_files, layouts.WITHDRAWALS)).accepted,
-    )
+    summaries = events.summarize_events(entries.valid_entries(inputs.ledger_entries))
+    recorded = balances.recorded_movements(summaries, inputs.crypto_swaps)
+    withdrawals = check_withdrawals(upload_rows(inputs.export_files, layouts.WITHDRAWALS))
+    return balances.balances_by_cause(recorded, withdrawals.accepted)
 
 
 def coin_allocation_shares(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

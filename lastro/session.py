@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from functools import cache, partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,6 +16,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording each expression's Python line more than doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -63,6 +65,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_together(*frames: DataFrame) -> list[DataFrame]:
+    """`checkpointed` for independent frames, computed side by side."""
+    return in_parallel(frames[0].sparkSession, *(partial(checkpointed, rows) for rows in frames))
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order.
 

@@ -31,7 +31,7 @@ class RowFolder:
         rows.write.partitionBy(*partition_by).parquet(self.versions.path(draft))
         self.versions.publish(draft)
         written = self.spark.read.schema(rows.schema).parquet(self.versions.pattern(draft))
-        return written.select(*rows.columns)
+        return written.select(*rows.columns) if partition_by else written
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add `rows` to the content, unless a write with this label has been published."""

@@ -39,7 +39,7 @@ def numbered_upload_rows(files: DataFrame, layout: Layout) -> DataFrame:
         max_rows=max_files,
     )
     size = F.size("lines").cast("long")
-    counted = per_user.running_sum("rows_through", size).rows
+    counted = per_user.running_sum(rows_through=size).rows
     counted = counted.withColumn("rows_before", F.col("rows_through") - size)
     rows = _data_rows(counted, layout, "rows_before")
     return rows.withColumn("entry_no", F.col("rows_before") + F.col("row_no")).drop("rows_before")
@@ -62,7 +62,7 @@ def as_uploads(rows: DataFrame, layout: Layout, order: str, segment: Column) ->
     unique per user, and `segment` cuts it into stretches as `OrderedGroups` needs.
     """
     per_user = OrderedGroups.of(rows, ["user_id"], [order], segment)
-    counted = per_user.running_sum("position", F.lit(1).cast("long")).rows
+    counted = per_user.running_sum(position=F.lit(1).cast("long")).rows
     cells = map(F.col, layout.columns.values())
     lines = counted.select(
         "user_id",

@@ -117,7 +117,7 @@ def test_a_snapshot_and_the_later_trades_give_the_full_history(odd, configure, m
     configure(MAX_GROUP_ROWS_SETTING, max_rows)
     everything, cutoff = odd.stock_trades, date(2024, 6, 30)
     is_early = F.col("trade_date") <= cutoff
-    snapshot = cost_basis.latest_states(cost_basis.costed(everything.where(is_early)))
+    snapshot = cost_basis.final_states(everything.where(is_early))
     continued = cost_basis.continue_cost_basis(
         everything.where(~is_early), odd.spark.createDataFrame(snapshot.toArrow())
     )
