@@ -1,3 +1,3 @@
-"""Investment bookkeeping on Apache Spark: ledgers, cost basis, prices, tax and portfolio reports."""
+"""Investment bookkeeping on Apache Spark: ledgers, cost basis, prices and reports."""
 
 __version__ = "0.1.0"

@@ -8,7 +8,6 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +19,13 @@ from lastro.sources.sql import run_sql, stored_tables
 from lastro.sources.warehouse import Warehouse
 from lastro.streaming.catalog import STREAMS, run_stream
 
-_READERS = {"date": date.fromisoformat, "datetime": datetime.fromisoformat, "int": int, "str": str}
+_OPTION_TYPES = {
+    "bool": {"action": "store_true"},
+    "date": {"type": date.fromisoformat},
+    "datetime": {"type": datetime.fromisoformat},
+    "int": {"type": int},
+    "str": {"type": str},
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -70,8 +75,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_keyword_options(parser: argparse.ArgumentParser, plan: Callable) -> None:
     for option in inspect.signature(plan).parameters.values():
         if option.kind is option.KEYWORD_ONLY:
-            kind = option.annotation.removesuffix(" | None")
-            how: dict[str, Any] = {"action": "store_true"} if kind == "bool" else {"type": _READERS[kind]}
+            how = _OPTION_TYPES[option.annotation.removesuffix(" | None")]
             flag = "--" + option.name.replace("_", "-")
             parser.add_argument(flag, default=option.default, help="default: %(default)s", **how)
 

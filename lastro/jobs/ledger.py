@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from lastro.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+LEDGER_ORIGIN = "ledger"
+
 
 def validate_ledger(raw: DataFrame, warehouse: Warehouse) -> Checked:
     """Write valid entries, typed, and invalid ones, raw, to separate folders; return both.
@@ -38,19 +41,26 @@ def validate_ledger(raw: DataFrame, warehouse: Warehouse) -> Checked:
     )
 
 
+def count_reasons(rejected: DataFrame) -> dict[str, int]:
+    """Log and return how many entries were rejected for each of the few reasons."""
+    counts = dict(sorted(rejected.groupBy("reason").count().collect()))
+    log.info("Invalid ledger entries by reason: %s", counts)
+    return counts
+
+
 def route_ledger(raw: DataFrame, warehouse: Warehouse) -> Checked:
     """Write each bucket's entries to a folder of its own; return them and the invalid entries.
 
     Raises `CoverageError` if the written buckets do not hold exactly the ledger's events.
     """
     valid, invalid = entries.check_entries(raw)
-    routed, invalid = in_parallel(
-        warehouse.spark,
-        lambda: warehouse.dataset("routed_entries").replace(routing.route_entries(valid), ["bucket"]),
-        lambda: _quarantine_entries(invalid, warehouse),
+    return Checked(
+        *in_parallel(
+            warehouse.spark,
+            lambda: _write_buckets(valid, warehouse),
+            lambda: _quarantine_entries(invalid, warehouse),
+        )
     )
-    routing.verify_coverage(valid, routed)
-    return Checked(routed, invalid)
 
 
 def audit_ledger(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -109,21 +119,19 @@ def load_ledger(
     """
     spark = warehouse.spark
     valid = validate_ledger(raw, warehouse).accepted
-
-    def route() -> DataFrame:
-        routed = warehouse.dataset("routed_entries").replace(routing.route_entries(valid), ["bucket"])
-        routing.verify_coverage(valid, routed)
-        return routed
+    routed, summaries = in_parallel(
+        spark,
+        lambda: _write_buckets(valid, warehouse),
+        lambda: warehouse.dataset("events").replace(events.summarize_events(valid)),
+    )
 
     def upsert(spec: TableSpec, rows: DataFrame) -> Callable[[], Load]:
         return lambda: warehouse.table(spec).upsert(warehouse.stamp(rows), label=label)
 
-    routed, summaries = in_parallel(
-        spark, route, lambda: warehouse.dataset("events").replace(events.summarize_events(valid))
-    )
+    swaps = events.unified_swaps(summaries).withColumn("origin", F.lit(LEDGER_ORIGIN))
     *loads, _, _ = in_parallel(
         spark,
-        upsert(schemas.SWAPS, events.unified_swaps(summaries).withColumn("origin", F.lit("ledger"))),
+        upsert(schemas.SWAPS, swaps),
         upsert(schemas.EARNINGS, events.earnings(summaries)),
         upsert(schemas.BRL_DEPOSITS, events.fiat_deposits(summaries)),
         lambda: load_withdrawals(files, warehouse, label),
@@ -133,12 +141,11 @@ def load_ledger(
     return loads
 
 
-def _quarantine_entries(invalid: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return warehouse.quarantine("invalid_entries").replace(invalid)
+def _write_buckets(valid: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return warehouse.dataset("routed_entries").replace(
+        routing.route_entries(valid), ["bucket"], verify=partial(routing.verify_coverage, valid)
+    )
 
 
-def count_reasons(rejected: DataFrame) -> dict[str, int]:
-    """Log and return how many entries were rejected for each of the few reasons."""
-    counts = dict(sorted(rejected.groupBy("reason").count().collect()))
-    log.info("Invalid ledger entries by reason: %s", counts)
-    return counts
+def _quarantine_entries(invalid: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return warehouse.quarantine("invalid_entries").replace(invalid)

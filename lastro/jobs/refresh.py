@@ -35,7 +35,9 @@ def load_held_tickers(inputs: Inputs, warehouse: Warehouse, as_of: date, label:
 def load_ledger(inputs: Inputs, warehouse: Warehouse, label: str = "") -> list[Load]:
     swaps.adopt_swaps(inputs.crypto_swaps, warehouse)
     inspected = warehouse.table(schemas.REVIEWED_KEYS).read_or(inputs.inspected_keys)
-    return ledger.load_ledger(inputs.ledger_entries, inputs.export_files, inspected, warehouse, label)
+    return ledger.load_ledger(
+        inputs.ledger_entries, inputs.export_files, inspected, warehouse, label
+    )
 
 
 def run_daily_refresh(

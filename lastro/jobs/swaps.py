@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro import schemas
+from lastro.jobs.ledger import LEDGER_ORIGIN
 from lastro.jobs.uploads import process_uploads, report_refused
 from lastro.operators.exchanges import entries, events, fills, manual
 from lastro.operators.validation import Checked
@@ -56,7 +57,8 @@ def insert_hand_swaps(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Insert the hand-written swaps whose key is free; return all, each with its `outcome`."""
 
     def insert(typed: DataFrame) -> DataFrame:
-        judged = checkpointed(manual.with_insert_outcome(typed, warehouse.table(schemas.SWAPS).read()))
+        stored = warehouse.table(schemas.SWAPS).read()
+        judged = checkpointed(manual.with_insert_outcome(typed, stored))
         is_new = F.col("outcome") == "inserted"
         conflicts = judged.where(~is_new).withColumnRenamed("outcome", "reason")
         in_parallel(
@@ -97,7 +99,9 @@ def screen_corrections(files: DataFrame, warehouse: Warehouse) -> Checked:
     is_sound = F.size("violations") == 0
     sound, violating, _ = in_parallel(
         warehouse.spark,
-        lambda: warehouse.dataset("sound_corrections").replace(rows.where(is_sound).drop("violations")),
+        lambda: warehouse.dataset("sound_corrections").replace(
+            rows.where(is_sound).drop("violations")
+        ),
         lambda: warehouse.quarantine("violating_corrections").replace(rows.where(~is_sound)),
         lambda: report_refused(files, layouts.CORRECTED_SWAPS, warehouse),
     )
@@ -118,7 +122,7 @@ def consolidate_swaps(
     swaps = manual.strongest_swaps(
         {
             "correction": warehouse.stamp(corrections.accepted),
-            "ledger": warehouse.stamp(events.swaps_of(entries.valid_entries(ledger))),
+            LEDGER_ORIGIN: warehouse.stamp(events.swaps_of(entries.valid_entries(ledger))),
             "stored": stored,
             "fills": warehouse.stamp(from_fills.accepted),
             "hand": warehouse.stamp(manual.first_hand_swaps(by_hand.accepted)),

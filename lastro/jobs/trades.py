@@ -11,6 +11,7 @@ from lastro import schemas
 from lastro.jobs.uploads import process_uploads
 from lastro.operators.keyed import overlay
 from lastro.operators.stocks import cost_basis, new_trades, sheets
+from lastro.schemas import TableSpec
 from lastro.session import in_parallel
 from lastro.sources import layouts
 from lastro.sources.inputs import Inputs
@@ -39,22 +40,20 @@ def load_trade_sheet(sheet: DataFrame, warehouse: Warehouse) -> Load:
     typed, rejected = sheets.check_trade_sheet(sheet)
     load, _ = in_parallel(
         warehouse.spark,
-        lambda: _append_trades(typed, warehouse),
+        lambda: _add_trades(typed, schemas.TRADES, warehouse),
         lambda: warehouse.quarantine("trade_sheet_rows").replace(rejected),
     )
     return load
 
 
-def load_legacy_trades(files: DataFrame, warehouse: Warehouse) -> Load:
-    """Add the trades of headerless Brazilian-format files to the trade table, in file order."""
-    return process_uploads(
-        files,
-        layouts.LEGACY_TRADES,
-        sheets.check_legacy_trades,
-        lambda typed: _append_trades(typed.withColumnRenamed("entry_no", "line_id"), warehouse),
-        warehouse,
-        read=numbered_upload_rows,
-    )
+def load_legacy_trades(files: DataFrame, spec: TableSpec, warehouse: Warehouse) -> Load:
+    """Add the trades of headerless Brazilian-format files to a trade table, in file order."""
+
+    def add(typed: DataFrame) -> Load:
+        return _add_trades(typed.withColumnRenamed("entry_no", "line_id"), spec, warehouse)
+
+    layout, check = layouts.LEGACY_TRADES, sheets.check_legacy_trades
+    return process_uploads(files, layout, check, add, warehouse, read=numbered_upload_rows)
 
 
 def cleanse_legacy_sheets(files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -104,8 +103,8 @@ def known_incomes(inputs: Inputs) -> DataFrame:
     return overlay([table.read().select(*typed.columns), typed], schemas.INCOME_KEY)
 
 
-def _append_trades(typed: DataFrame, warehouse: Warehouse) -> Load:
-    table = warehouse.table(schemas.TRADES)
+def _add_trades(typed: DataFrame, spec: TableSpec, warehouse: Warehouse) -> Load:
+    table = warehouse.table(spec)
     stored = table.read()
     unseen = new_trades.unseen_trades(typed, stored)
     return table.upsert(warehouse.stamp(new_trades.appended_trades(unseen, stored)))

@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
+_BYTES_PER_CELL = 24
 _FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
 
 
@@ -26,7 +29,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, "min_by")
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str
+) -> DataFrame:
     values = {name: kind for name, kind in rows.dtypes if name not in keys}
     if len(order) == 1 and set(values.values()) <= _FIXED_WIDTH_TYPES:
         # Without a struct in its buffer, the aggregation hashes rows instead of sorting them.
@@ -39,10 +44,20 @@ def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pic
 
 def overlay(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """One row per key, whole, from the last of the keyed `layers` that has the key."""
+    if len(layers) == 1:
+        return layers[0]
     stacked = union_all(rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers))
     return last_per_key(stacked, keys, ["_layer"]).drop("_layer")
 
 
+def key_set(keys: DataFrame) -> DataFrame:
+    """The distinct rows of `keys`, marked for broadcast if measuring them shows that they fit."""
+    distinct = keys.distinct()
+    size = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_CELL * len(keys.columns)
+    fits = (distinct.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return F.broadcast(distinct) if fits else distinct
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, which may have hot keys, with a table that has one row per key.
 

@@ -75,10 +75,10 @@ class OrderedGroups:
         spark = rows.sparkSession
         sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
         large = sizes.where(F.col("count") > (max_rows or max_group_rows(spark))).select(*keys)
-        listed = large.take(MAX_LISTED_GROUPS + 1)
-        if not listed:
+        listed = large.limit(MAX_LISTED_GROUPS + 1).toArrow()
+        if not listed.num_rows:
             return cls(rows, keys, order)
-        if len(listed) > MAX_LISTED_GROUPS:
+        if listed.num_rows > MAX_LISTED_GROUPS:
             return cls(rows.withColumn(SEGMENT, segment), keys, order, is_split=True)
         marks = spark.createDataFrame(listed, large.schema).withColumn("_large", F.lit(True))
         marked = rows.join(F.broadcast(marks), list(keys), "left")
@@ -151,7 +151,8 @@ class OrderedGroups:
             ).alias("_carried"),
         )
         totals = {
-            name: combine(within[name], F.col("_carried")[name]).cast(kinds[name]) for name in values
+            name: combine(within[name], F.col("_carried")[name]).cast(kind)
+            for name, kind in kinds.items()
         }
         rows = groups.with_segment_values(carried).rows
         return replace(self, rows=rows.withColumns(totals).drop("_carried"))

@@ -20,7 +20,13 @@ from lastro.operators.stocks.cost_basis import costed
 from lastro.operators.wallet.cost import carried_costs
 from lastro.session import checkpointed, in_parallel
 
-_FIGURES = ("quantity_before", "quantity_after", "value_before_brl", "value_after_brl", "amount_brl")
+_FIGURES = (
+    "quantity_before",
+    "quantity_after",
+    "value_before_brl",
+    "value_after_brl",
+    "amount_brl",
+)
 
 
 def declaration_lines(
@@ -107,7 +113,9 @@ def _coin_lines(coins: DataFrame) -> DataFrame:
 def _coin_gain_lines(coins: DataFrame) -> DataFrame:
     gain = F.col("realized_brl_after") - F.col("realized_brl_before")
     text = F.format_string("Resultado das vendas de %s: %s", "coin", format_brl(gain))
-    return _lines(coins.where(F.round(gain, 2) != 0), item="coin", description=text, amount_brl=gain)
+    return _lines(
+        coins.where(F.round(gain, 2) != 0), item="coin", description=text, amount_brl=gain
+    )
 
 
 def _account_lines(allocations: DataFrame, year: int) -> DataFrame:
@@ -121,7 +129,10 @@ def _account_lines(allocations: DataFrame, year: int) -> DataFrame:
     )
     per_account = recorded.where(is_hand_kept()).groupBy("user_id", "macroallocation")
     balances = per_account.agg(
-        *(total(F.when(month == F.col(end), F.col("amount"))).alias(end) for end in ("before", "after"))
+        *(
+            total(F.when(month == F.col(end), F.col("amount"))).alias(end)
+            for end in ("before", "after")
+        )
     )
     text = F.format_string("Saldo em %s: %s", "macroallocation", format_brl(F.col("after")))
     return _lines(

@@ -161,7 +161,9 @@ def _recent_holdings(trades: DataFrame, swaps: DataFrame, as_of: date) -> DataFr
     return (
         fill_forward(changes, holding, "month", month_number(as_of))
         .where(is_recent & (has_moved | (quantity > 0)))
-        .select(*holding, month, quantity, or_zero(F.when(has_moved, F.col("added"))).alias("added"))
+        .select(
+            *holding, month, quantity, or_zero(F.when(has_moved, F.col("added"))).alias("added")
+        )
     )
 
 

@@ -58,7 +58,9 @@ def cross_rate_paths(quotations: DataFrame, as_of: date, target: str = BRL) -> D
             (F.col("value") * F.col("rate")).alias("value"),
             F.lit(hops).alias("hops"),
         )
-        priced = checkpointed(priced.unionByName(first_per_key(chains, ["asset"], ["next_currency"])))
+        priced = checkpointed(
+            priced.unionByName(first_per_key(chains, ["asset"], ["next_currency"]))
+        )
         frontier = priced.where(F.col("hops") == hops)
 
     value = F.col("value").alias(f"value_{target.lower()}")

@@ -17,6 +17,9 @@ from lastro.sources.payloads import ARRIVAL_ORDER
 DEFAULT_START = date(2020, 1, 2)
 INTERBANK_RATE_START = date(2000, 1, 1)
 
+# The most daily values that a provider returns in one answer.
+MAX_REQUEST_DAYS = 1_000
+
 # A reloaded value this close to the stored one, relative to its size, is the same price.
 _SAME_PRICE_TOLERANCE = 1e-9
 
@@ -25,8 +28,8 @@ _SOURCE = ("provider", "symbol")
 
 def request_symbol() -> Column:
     """A series' symbol as its provider spells it."""
-    shouting = [provider.name for provider in decoding.PROVIDERS if provider.upper_case_symbols]
-    return F.when(F.col("provider").isin(shouting), F.upper("symbol")).otherwise(F.col("symbol"))
+    upper = [provider.name for provider in decoding.PROVIDERS if provider.upper_case_symbols]
+    return F.when(F.col("provider").isin(upper), F.upper("symbol")).otherwise(F.col("symbol"))
 
 
 def high_water_marks(quotations: DataFrame) -> DataFrame:
@@ -57,6 +60,23 @@ def fetch_windows(
     )
 
 
+def requests(windows: DataFrame) -> DataFrame:
+    """The requests that cover the windows: each symbol once, in pages that no provider cuts off."""
+    wanted = windows.where(F.col("window_days") > 0).groupBy("provider", "request_symbol")
+    spans = wanted.agg(F.min("window_start").alias("start"), F.max("window_end").alias("end"))
+    offsets = F.sequence(F.lit(0), F.datediff("end", "start"), F.lit(MAX_REQUEST_DAYS))
+    first_day = F.date_add("start", "offset")
+    last_day = F.least(F.date_add(first_day, MAX_REQUEST_DAYS - 1), "end")
+    return spans.withColumn("offset", F.explode(offsets)).select(
+        "provider",
+        "request_symbol",
+        first_day.alias("first_day"),
+        last_day.alias("last_day"),
+        decoding.request_date(first_day).alias("start_parameter"),
+        decoding.request_date(last_day).alias("end_parameter"),
+    )
+
+
 def open_windows(series: DataFrame, as_of: date) -> DataFrame:
     """Windows that take every day through `as_of`, so that old days can be corrected too."""
     bounds = {"window_start": F.lit("0001-01-01").cast("date"), "window_end": F.lit(as_of)}

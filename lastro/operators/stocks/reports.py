@@ -112,7 +112,9 @@ def period_report(trades: DataFrame, period: Period, by_load_order: bool = False
 def monthly_profit(costed_trades: DataFrame) -> DataFrame:
     """Each user's sales, fees and realised profit per month, with the year's running profit."""
     is_sale = F.col("quantity") < 0
-    per_month = costed_trades.groupBy("user_id", F.trunc("trade_date", "month").alias("month_start"))
+    per_month = costed_trades.groupBy(
+        "user_id", F.trunc("trade_date", "month").alias("month_start")
+    )
     months = per_month.agg(
         F.count_if(is_sale).alias("sales"),
         total(F.when(is_sale, -F.col("quantity") * F.col("price"))).alias("sales_value"),

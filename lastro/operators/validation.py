@@ -35,7 +35,7 @@ class Field:
 
     @property
     def violation(self) -> str:
-        """SQL that gives 'bad_type' or 'not_null' if the parsed value is unacceptable, else null."""
+        """SQL that gives 'bad_type' or 'not_null' for an unacceptable value, else null."""
         if_missing = "'not_null'" if self.required else "NULL"
         return f"IF({self.parsed} IS NULL, IF({self.source} != '', 'bad_type', {if_missing}), NULL)"
 

@@ -44,7 +44,9 @@ def recorded_movements(summaries: DataFrame, stored_swaps: DataFrame | None = No
     records = best_swaps(summaries, keep=["reward", "deposit"])
     if stored_swaps is not None:
         values = F.struct(*(name for name in SWAP_COLUMNS if name not in EVENT))
-        both = records.join(stored_swaps.select(*EVENT, values.alias("stored")), list(EVENT), "full")
+        both = records.join(
+            stored_swaps.select(*EVENT, values.alias("stored")), list(EVENT), "full"
+        )
         swap = F.when(F.col("candidates") > 0, values).otherwise(F.col("stored"))
         records = both.withColumn("swap", swap).select("user_id", "swap.*", "reward", "deposit")
     earned = _movement("earned", "reward.coin", "reward.amount")

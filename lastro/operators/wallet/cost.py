@@ -105,7 +105,9 @@ def _with_dollar_worth(swaps: DataFrame, quotations: DataFrame) -> DataFrame:
     for side in _SIDES:
         currency, price = f"{side}_currency", f"{side}_price"
         side_prices = on_the_day.select("coin", "swap_date", "quote_value")
-        swaps = lookup(swaps, side_prices.toDF(currency, "swap_date", price), [currency, "swap_date"])
+        swaps = lookup(
+            swaps, side_prices.toDF(currency, "swap_date", price), [currency, "swap_date"]
+        )
         dollars = F.when(F.col(currency) == USDT, 1.0).otherwise(F.col(price))
         worths.append(F.col(f"{side}_amount") * dollars)
     return swaps.withColumn("worth", F.coalesce(*worths))

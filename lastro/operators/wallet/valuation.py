@@ -112,10 +112,14 @@ def reward_values(entries: DataFrame, quotations: DataFrame) -> DataFrame:
     rewards = entries.where(ledger.operation_is(*ledger.REWARD_OPERATIONS))
     rewards = checkpointed(rewards.select(*HOLDING, "event_date", "coin_change"))
     days = rewards.select(F.lit(USD).alias("asset"), "event_date")
-    rates = values_as_of(days, prices.dollar_rates(quotations), ["asset"], "event_date", "quote_date")
+    rates = values_as_of(
+        days, prices.dollar_rates(quotations), ["asset"], "event_date", "quote_date"
+    )
     # One row per day, so its size is bounded by the calendar.
     dollar = F.broadcast(rates.select("event_date", F.col("quote_value").alias("dollar")))
-    quoted = asof_join(rewards, prices.coin_prices(quotations), ["coin"], "event_date", "quote_date")
+    quoted = asof_join(
+        rewards, prices.coin_prices(quotations), ["coin"], "event_date", "quote_date"
+    )
 
     price = F.when(F.col("coin") == BRL, 1.0).otherwise(dollar_price() * F.col("dollar"))
     return (

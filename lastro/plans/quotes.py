@@ -11,6 +11,7 @@ from lastro import schemas
 from lastro.jobs import quotes as jobs
 from lastro.jobs.refresh import run_daily_refresh
 from lastro.markets import BRL
+from lastro.operators.keyed import union_all
 from lastro.operators.quotes import loading
 from lastro.operators.stocks.holdings import held_tickers
 from lastro.plans.defaults import AS_OF, FIRST_DAY
@@ -22,7 +23,8 @@ from lastro.sources.warehouse import Warehouse
 
 def fx_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated bid price in the exchange-rate payloads."""
-    return readable_quotes(Inputs(spark, data_dir).quote_payloads, [EXCHANGE_RATES]).drop("provider")
+    payloads = Inputs(spark, data_dir).quote_payloads
+    return readable_quotes(payloads, [EXCHANGE_RATES]).drop("provider")
 
 
 def candle_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,8 @@ def payload_rejects(
 ) -> DataFrame:
     """Quarantine the payloads that give no quotes or lose some, and list them with the reason."""
     payloads = Inputs(spark, data_dir).quote_payloads
-    return jobs.quarantine_payloads(payloads, Warehouse(spark, output_dir)).drop("landed_at", "body")
+    rejects = jobs.quarantine_payloads(payloads, Warehouse(spark, output_dir))
+    return rejects.drop("landed_at", "body")
 
 
 def quote_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +82,14 @@ def quote_fetch_windows(spark: SparkSession, data_dir: str, *, as_of: date = AS_
     )
 
 
+def quote_requests(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """For fetchers: the paged requests that bring registered series and held tickers up to date."""
+    inputs = Inputs(spark, data_dir)
+    held = loading.held_ticker_series(held_tickers(inputs.stock_trades))
+    series = union_all([inputs.quote_series, held])
+    return loading.requests(loading.fetch_windows(series, inputs.quotations, as_of))
+
+
 def incremental_quote_load(
     spark: SparkSession,
     data_dir: str,
@@ -132,7 +143,9 @@ def quote_backfill(
     """Reload all registered series from a start date and list the prices that changed."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir, load_time)
     jobs.adopt_prices(inputs.quotations, warehouse)
-    load = jobs.load_series(inputs.quote_series, inputs.quote_payloads, warehouse, as_of, start_date)
+    load = jobs.load_series(
+        inputs.quote_series, inputs.quote_payloads, warehouse, as_of, start_date
+    )
     return loading.price_changes(load.before(), load.loaded())
 
 

@@ -53,6 +53,8 @@ def self_contained(statement: str) -> str:
             parts[name] = part
 
     include(statement)
-    tables = ",\n".join(f"{name} AS (\n{text}\n)" for name, text in {**parts, "result": statement}.items())
+    tables = ",\n".join(
+        f"{name} AS (\n{text}\n)" for name, text in {**parts, "result": statement}.items()
+    )
     whole = f"WITH {tables}\nSELECT * FROM result"
     return re.sub(r"\{(\w+): ([^{}]+)\}", lambda m: _EXPRESSIONS[m[1]].replace("@", m[2]), whole)

@@ -35,8 +35,8 @@ def fill_report_swaps(
     load_time: datetime | None = None,
 ) -> DataFrame:
     """Turn the second exchange's fills into one swap per order, append them and return them."""
-    report, warehouse = Inputs(spark, data_dir).fill_reports, Warehouse(spark, output_dir, load_time)
-    load = jobs.load_fill_report(report, warehouse, sales_by_instrument)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir, load_time)
+    load = jobs.load_fill_report(inputs.fill_reports, warehouse, sales_by_instrument)
     return load.loaded().select(*SWAP_COLUMNS)
 
 

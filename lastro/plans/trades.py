@@ -123,12 +123,19 @@ def legacy_csv_load(
     spark: SparkSession,
     data_dir: str,
     *,
+    with_stored_trades: bool = False,
     output_dir: str | None = None,
     load_time: datetime | None = None,
 ) -> DataFrame:
-    """Load headerless Brazilian-format trade files and return the trade table."""
-    files = Inputs(spark, data_dir).export_files
-    load = jobs.load_legacy_trades(files, Warehouse(spark, output_dir, load_time))
+    """Load headerless Brazilian-format trade files and return the table that they went into.
+
+    That is a table of their own, or the main trade table if `with_stored_trades` is set.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir, load_time)
+    if with_stored_trades:
+        jobs.adopt_trades(inputs.stock_trades, warehouse)
+    spec = schemas.TRADES if with_stored_trades else schemas.LEGACY_TRADES
+    load = jobs.load_legacy_trades(inputs.export_files, spec, warehouse)
     return load.after().select(*TRADE_KEY, "taxes", *STATE)
 
 

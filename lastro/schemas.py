@@ -146,6 +146,7 @@ TRADES = TableSpec(
     f"{STOCK_TRADES.ddl}, avg_price DOUBLE NOT NULL, current_quantity DOUBLE NOT NULL",
     TRADE_KEY,
 )
+LEGACY_TRADES = TableSpec("legacy_trades", TRADES.ddl, TRADE_KEY)
 POSITION_SNAPSHOT = TableSpec(
     "position_snapshot",
     """user_id BIGINT NOT NULL, ticker STRING NOT NULL, snapshot_date DATE NOT NULL,
@@ -233,6 +234,7 @@ REVIEW_BACKLOG = TableSpec(
 KEPT_TABLES = (
     PRICES,
     TRADES,
+    LEGACY_TRADES,
     POSITION_SNAPSHOT,
     INCOMES,
     SWAPS,

@@ -24,9 +24,9 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def size(self) -> int:
-        """The bytes of all files at or below the location."""
-        return self._files.getContentSummary(self._path(self.location)).getLength()
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a subfolder."""
+        return self._files.getContentSummary(self._path(self / name)).getLength()
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob; none if the folder is absent."""

@@ -14,7 +14,7 @@ from lastro.sources.tables import Table
 from lastro.sources.warehouse import Warehouse
 
 # Text tables of this size are too small for Spark to split but take a while to parse.
-_UNSPLIT_BYTES = range(512 * 1024, 16 * 1024 * 1024)
+_UNSPLIT_BYTES = range(512 * 1024, 8 * 1024 * 1024)
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -57,7 +57,7 @@ class Inputs:
     def _read_spread(self, spec: TableSpec, *by: str) -> DataFrame:
         """Read a table of text to parse, on all cores even if it is one small file."""
         rows = self.read(spec)
-        if Folder(self.spark, self.path(spec)).size() in _UNSPLIT_BYTES:
+        if Folder(self.spark, self.folder).size(f"{spec.name}.parquet") in _UNSPLIT_BYTES:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, *by)
         return rows
 

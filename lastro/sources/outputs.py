@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.sources.versions import FULL, INCREMENT, VersionedFolder
+from lastro.sources.versions import VersionedFolder
 
 # Standard CSV quoting, with spaces around a value kept as they are.
 _CSV_OPTIONS = {
@@ -25,18 +25,28 @@ class RowFolder:
         self.spark = spark
         self.versions = VersionedFolder(spark, location)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Publish `rows` in place of the previous content and return them as written."""
-        draft = self.versions.draft(FULL)
+    def replace(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        verify: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """Publish `rows` in place of the previous content and return them as written.
+
+        `verify` sees the written rows first and can raise to keep them from being published.
+        """
+        draft = self.versions.draft(since=1)
         rows.write.partitionBy(*partition_by).parquet(self.versions.path(draft))
-        self.versions.publish(draft)
         written = self.spark.read.schema(rows.schema).parquet(self.versions.pattern(draft))
-        return written.select(*rows.columns) if partition_by else written
+        if verify:
+            verify(written)
+        self.versions.publish(draft)
+        return written
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add `rows` to the content, unless a write with this label has been published."""
         if not self.versions.labelled(label):
-            draft = self.versions.draft(INCREMENT, label)
+            draft = self.versions.draft(label=label)
             rows.write.parquet(self.versions.path(draft))
             self.versions.publish(draft)
 
@@ -58,7 +68,7 @@ class CsvExport:
 
     def replace(self, rows: DataFrame) -> int:
         """Publish `rows` as the current export and return their number."""
-        draft = self.versions.draft(FULL)
+        draft = self.versions.draft(since=1)
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write
         writer.options(**_CSV_OPTIONS).csv(self.versions.path(draft))

@@ -10,7 +10,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions.parsing import day_of_epoch, leading_iso_date, number, present
+from lastro.functions.parsing import (
+    SECONDS_PER_DAY,
+    day_of_epoch,
+    leading_iso_date,
+    number,
+    present,
+)
 from lastro.operators.validation import computed_once
 
 # Among quotes for one day, the last in this order is the provider's final word.
@@ -19,12 +25,25 @@ ARRIVAL_ORDER = ("payload_id", "element_no")
 _END_OF_BODY = "lastro:end-of-body"
 
 
+def _iso_text(day: Column) -> Column:
+    return day.cast("string")
+
+
+def _compact_text(day: Column) -> Column:
+    return F.translate(_iso_text(day), "-", "")
+
+
+def _epoch_milliseconds_text(day: Column) -> Column:
+    return (F.unix_date(day).cast("long") * (SECONDS_PER_DAY * 1000)).cast("string")
+
+
 @dataclass(frozen=True)
 class Provider:
     """Where the day and the value stand in each element of a provider's JSON array.
 
     `symbols` limits a provider to the series whose format is known. A provider with
-    `upper_case_symbols` answers under the upper-cased symbol.
+    `upper_case_symbols` answers under the upper-cased symbol. `write_date` gives a day as the
+    provider expects it in a request.
     """
 
     name: str
@@ -33,6 +52,7 @@ class Provider:
     value_path: str
     symbols: tuple[str, ...] = ()
     upper_case_symbols: bool = False
+    write_date: Callable[[Column], Column] = _iso_text
 
     @property
     def sent_payload(self) -> Column:
@@ -40,9 +60,14 @@ class Provider:
         return sent & F.col("symbol").isin(*self.symbols) if self.symbols else sent
 
 
-EXCHANGE_RATES = Provider("awesome", "$.timestamp", day_of_epoch, "$.bid")
+EXCHANGE_RATES = Provider("awesome", "$.timestamp", day_of_epoch, "$.bid", write_date=_compact_text)
 CANDLES = Provider(
-    "binance", "$[0]", partial(day_of_epoch, ticks_per_second=1000), "$[4]", upper_case_symbols=True
+    "binance",
+    "$[0]",
+    partial(day_of_epoch, ticks_per_second=1000),
+    "$[4]",
+    upper_case_symbols=True,
+    write_date=_epoch_milliseconds_text,
 )
 EQUITIES = Provider("yfinance", "$.Date", leading_iso_date, "$.Close")
 INTEREST_RATES = Provider(
@@ -111,6 +136,11 @@ def unusable_payloads(payloads: DataFrame, providers: Sequence[Provider] = PROVI
     return counted.select(*payloads.columns, reason.alias("reason"), *counts)
 
 
+def request_date(day: Column, providers: Sequence[Provider] = PROVIDERS) -> Column:
+    """A day as the row's `provider` expects it in a request; null for an unknown provider."""
+    return _by_provider(providers, lambda provider: provider.write_date(day))
+
+
 def _is_known(providers: Sequence[Provider]) -> Column:
     return reduce(or_, (provider.sent_payload for provider in providers))
 

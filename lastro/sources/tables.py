@@ -1,8 +1,8 @@
 """Parquet tables with atomic replace, append and upsert.
 
-An upsert writes only the rows that it loads, so its cost follows the batch and not the table.
-Reading lays those increments over the last full version, and a table is written out in full again
-once enough of them have piled up.
+Parquet has no MERGE, and rewriting a large table for every small batch is too slow. An upsert
+therefore writes only its own rows as a new layer, and reading lays the layers over each other.
+When layers pile up the small ones are merged, so a large one is rewritten only rarely.
 """
 
 from __future__ import annotations
@@ -14,13 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from lastro.operators.keyed import overlay
+from lastro.operators.keyed import key_set, overlay, union_all
 from lastro.schemas import TableSpec
-from lastro.sources.versions import FULL, INCREMENT, Version, VersionedFolder
+from lastro.sources.versions import Version, VersionedFolder
 
-MAX_INCREMENTS = 16
+MAX_LAYERS = 12
+
+# A layer takes part in a merge unless it is this many times larger than all newer ones together.
+MERGE_RATIO = 10
 
 _DELETED = "_deleted"
+_IS_LIVE = f"{_DELETED} IS NOT TRUE"
 
 
 class Table:
@@ -41,18 +45,24 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at `version`. Later writes don't affect it."""
-        versions = self.versions.in_force(version)
-        increments = [v for v in versions if v.kind == INCREMENT]
-        if not (self.spec.key and increments):
-            return self._scan(versions).drop(_DELETED)
-        base = self._scan([v for v in versions if v.kind == FULL])
-        untouched = base.join(self._scan(increments), list(self.spec.key), "left_anti")
-        return untouched.select(*self.spec.columns).unionByName(self._net_rows(increments))
+        return self.read_layers(self.versions.in_force(version))
 
     def read_or(self, default: DataFrame) -> DataFrame:
         """The table, or `default` if it has never been written."""
         return self.read() if self.version else default
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of `keys`, which has some or all of the key columns.
+
+        While the keys are few, the table is only scanned and never shuffled.
+        """
+        layers = self.versions.in_force()
+        return self.read_layers(layers, key_set(keys) if layers else None)
+
+    def read_layers(self, layers: Sequence[Version], keys: DataFrame | None = None) -> DataFrame:
+        """The rows that some consecutive writes leave behind."""
+        return self._merged(layers, keys).where(_IS_LIVE).drop(_DELETED)
+
     def start_from(self, rows: Callable[[], DataFrame]) -> None:
         """Write the table's first version from `rows()`, unless it already has one."""
         if not self.version:
@@ -60,15 +70,13 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. Columns that they lack are null."""
-        draft = self.versions.draft(FULL)
-        rows.select(*self._declared(rows)).write.parquet(self.versions.path(draft))
-        self.versions.publish(draft)
+        self._write(rows, self.versions.draft(since=1))
 
     def append(self, rows: DataFrame, label: str = "") -> Load:
         """Add rows to a keyless table without touching the stored ones."""
         if self.spec.key:
             raise ValueError(f"{self.spec.name} has a key; upsert into it")
-        return self._add_increment(rows.select(*self._declared(rows)), label)
+        return self.finished_load(label) or self._write(rows, self.versions.draft(label=label))
 
     def upsert(
         self,
@@ -77,7 +85,7 @@ class Table:
         delete_where: Column | None = None,
         label: str = "",
     ) -> Load:
-        """Insert or update by key, from a batch with one row per key.
+        """Insert or update by key, from a batch with one row per key (see `last_per_key`).
 
         The `supplied` columns, by default all that the batch has, overwrite stored values even
         with null. The others keep their stored values and are null in new rows. Batch rows that
@@ -86,36 +94,32 @@ class Table:
         key = list(self.spec.key)
         if not key:
             raise ValueError(f"{self.spec.name} has no key; append to it")
+        if finished := self.finished_load(label):
+            return finished
         given = {*key, *(batch.columns if supplied is None else supplied)}
-        omitted = [name for name in self.spec.columns if name not in given]
-        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        rows = batch.select(*(c for c in self.spec.columns if c in given), deleted.alias(_DELETED))
-        if omitted:
-            rows = rows.join(self.read().select(*key, *omitted), key, "left")
-        load = self._add_increment(rows.select(*self._declared(rows), _DELETED), label)
-        if len(self.versions.in_force()) > MAX_INCREMENTS:
-            self.replace(self.read())
+        rows = batch if delete_where is None else batch.withColumn(_DELETED, delete_where)
+        if omitted := [name for name in self.spec.columns if name not in given]:
+            rows = rows.drop(*omitted).join(self.read().select(*key, *omitted), key, "left")
+        load = self._write(rows, self.versions.draft(label=label))
+        self._merge_small_layers()
         return load
 
     def finished_load(self, label: str) -> Load | None:
         """The write with this label, if it has been published."""
         version = self.versions.labelled(label)
-        return Load(self, version.number - 1, version) if version else None
+        return Load(self, version.number - 1, (version,)) if version else None
 
     def skipped_load(self) -> Load:
         """The outcome of a load that had nothing to write."""
-        return Load(self, self.version, None)
+        return Load(self, self.version, ())
 
-    def _add_increment(self, rows: DataFrame, label: str) -> Load:
-        if finished := self.finished_load(label):
-            return finished
-        draft = self.versions.draft(INCREMENT, label)
-        rows.write.parquet(self.versions.path(draft))
+    def _write(self, rows: DataFrame, draft: Version) -> Load:
+        rows.selectExpr(*self._declared(rows)).write.parquet(self.versions.path(draft))
         self.versions.publish(draft)
-        return Load(self, draft.number - 1, draft)
+        return Load(self, draft.number - 1, (draft,))
 
-    def _declared(self, rows: DataFrame) -> list[Column]:
-        """The table's columns in their declared types.
+    def _declared(self, rows: DataFrame) -> list[str]:
+        """SQL for the table's columns in their declared types.
 
         A null in a required column fails the write. A row that deletes needs only its key.
         """
@@ -129,30 +133,43 @@ class Table:
                 error = f"IF({_DELETED}, NULL, {error})"
             return typed if column.nullable else f"coalesce({typed}, {error})"
 
-        return [F.expr(f"{checked(column)} AS {column.name}") for column in self.spec.schema]
+        return [*(f"{checked(c)} AS {c.name}" for c in self.spec.schema), *(have & {_DELETED})]
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        if not versions:
+    def _scan(self, layers: Sequence[Version], keys: DataFrame | None) -> DataFrame:
+        if not layers:
             return self.spec.empty(self.spark).withColumn(_DELETED, F.lit(False))
         reader = self.spark.read.schema(f"{self.spec.ddl}, {_DELETED} BOOLEAN")
-        return reader.parquet(*map(self.versions.pattern, versions))
-
-    def _net_rows(self, increments: Sequence[Version]) -> DataFrame:
-        """The rows that a series of increments leaves behind."""
-        if len(increments) > 1:
-            rows = overlay([self._scan([version]) for version in increments], self.spec.key)
-        else:
-            rows = self._scan(increments)
-        return rows.where(~F.col(_DELETED).eqNullSafe(True)).select(*self.spec.columns)
+        rows = reader.parquet(*map(self.versions.pattern, layers))
+        if keys is None:
+            return rows
+        return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+
+    def _merged(self, layers: Sequence[Version], keys: DataFrame | None = None) -> DataFrame:
+        """Each key's row from the newest layer that has one, deletions included."""
+        if len(layers) < 2 or not self.spec.key:
+            return self._scan(layers, keys)
+        oldest, *newer = (self._scan([layer], keys) for layer in layers)
+        untouched = oldest.join(union_all(newer), list(self.spec.key), "left_anti")
+        return overlay(newer, self.spec.key).unionByName(untouched)
+
+    def _merge_small_layers(self) -> None:
+        layers = self.versions.in_force()
+        if len(layers) <= MAX_LAYERS:
+            return
+        sizes = [self.versions.size(layer) for layer in layers]
+        small = (n for n, size in enumerate(sizes) if size <= MERGE_RATIO * sum(sizes[n + 1 :]))
+        merging = layers[next(small, len(layers) - 2) :]
+        rows = self.read_layers(layers) if merging == layers else self._merged(merging)
+        self._write(rows.hint("rebalance"), self.versions.draft(since=merging[0].since))
 
 
 @dataclass(frozen=True)
 class Load:
-    """What one append or upsert did. `written` is None if the write was skipped."""
+    """What one append or upsert did. `written` holds its layer, or none if it was skipped."""
 
     table: Table
     version_before: int
-    written: Version | None
+    written: tuple[Version, ...]
 
     def before(self) -> DataFrame:
         """The table as the load found it."""
@@ -160,29 +177,37 @@ class Load:
 
     def after(self) -> DataFrame:
         """The table as the load left it."""
-        return self.table.read(self.written.number if self.written else self.version_before)
+        return self.table.read(self.version_before + len(self.written))
 
     def loaded(self) -> DataFrame:
         """The rows that the load inserted or updated."""
-        return self.table._net_rows([self.written] if self.written else [])
+        return self.table.read_layers(self.written)
 
     def with_actions(self) -> DataFrame:
-        """The table after an upsert, with an `action` of 'inserted', 'updated' or 'kept'."""
-        key = list(self.table.spec.key)
+        """The table after an upsert that deleted nothing, with each row's `action`.
+
+        It is 'inserted' for a new key, 'updated' for a stored key loaded again, else 'kept'.
+        """
         before = self.before()
-        touched = self.table._scan([self.written] if self.written else [])
-        kept = before.join(touched, key, "left_anti").withColumn("action", F.lit("kept"))
-        known = before.select(*key, F.lit("updated").alias("action"))
-        loaded = self.loaded().join(known, key, "left").fillna("inserted", ["action"])
-        return kept.unionByName(loaded).select(*before.columns, "action")
+        kept = before.join(self.loaded(), list(self.table.spec.key), "left_anti")
+        rows = self._loaded_with_actions().unionByName(kept.withColumn("action", F.lit("kept")))
+        return rows.select(*before.columns, "action")
 
     def counts(self) -> DataFrame:
-        """One row that counts the table's rows around an upsert that deleted none."""
-        inserted = F.count_if(F.col("action") == "inserted")
-        return self.with_actions().agg(
+        """One row that counts the table's rows around an upsert that deleted nothing."""
+        actions = self._loaded_with_actions().select("action")
+        stored, inserted, updated = (
+            F.count_if(F.col("action") == action) for action in ("stored", "inserted", "updated")
+        )
+        return actions.union(self.before().select(F.lit("stored"))).agg(
             F.lit(self.table.spec.name).alias("table_name"),
-            (F.count("*") - inserted).alias("rows_before"),
+            stored.alias("rows_before"),
             inserted.alias("rows_inserted"),
-            F.count_if(F.col("action") == "updated").alias("rows_updated"),
-            F.count("*").alias("rows_after"),
+            updated.alias("rows_updated"),
+            (stored + inserted).alias("rows_after"),
         )
+
+    def _loaded_with_actions(self) -> DataFrame:
+        key = list(self.table.spec.key)
+        known = self.before().select(*key, F.lit("updated").alias("action"))
+        return self.loaded().join(known, key, "left").fillna("inserted", ["action"])

@@ -63,11 +63,11 @@ def as_uploads(rows: DataFrame, layout: Layout, order: str, segment: Column) ->
     """
     per_user = OrderedGroups.of(rows, ["user_id"], [order], segment)
     counted = per_user.running_sum(position=F.lit(1).cast("long")).rows
-    cells = map(F.col, layout.columns.values())
+    text = delimited.line_of(map(F.col, layout.columns.values()), layout.separator)
     lines = counted.select(
         "user_id",
         F.ceil(F.col("position") / MAX_ROWS_PER_FILE).alias("part"),
-        F.struct("position", delimited.line_of(cells, layout.separator).alias("text")).alias("line"),
+        F.struct("position", text.alias("text")).alias("line"),
     )
     header = F.lit(layout.separator.join(layout.columns))
     body = F.concat_ws("\n", header, F.sort_array(F.collect_list("line"))["text"], F.lit(""))

@@ -16,26 +16,23 @@ from pyspark.sql import SparkSession
 
 from lastro.sources.filesystem import Folder, glob_literal
 
-FULL = "full"
-INCREMENT = "increment"
-
 _MARKER_SUFFIX = ".published"
 
 
 class Version(NamedTuple):
-    """One write. A `FULL` one supersedes all before it and an `INCREMENT` builds on them.
+    """One write, which stands for all versions from `since` through its own `number`.
 
     The label names the piece of work, so that a restarted job can tell that it is done.
     """
 
     number: int
-    kind: str
+    since: int
     label: str
     attempt: str
 
     @property
     def name(self) -> str:
-        return f"{self.number:08d}.{self.kind}.{self.label}.{self.attempt}"
+        return f"{self.number:08d}.{self.since:08d}.{self.label}.{self.attempt}"
 
 
 class VersionedFolder:
@@ -51,27 +48,36 @@ class VersionedFolder:
         """The version's path as it must be given to a Spark reader."""
         return glob_literal(self.path(version))
 
+    def size(self, version: Version) -> int:
+        return self._folder.size(version.name)
+
     def published(self) -> list[Version]:
         """All complete versions, oldest first."""
         markers = (name.split(".") for name in self._folder.names(f"*{_MARKER_SUFFIX}"))
-        return [Version(int(number), *details) for number, *details, _ in markers]
+        return [Version(int(number), int(since), *rest) for number, since, *rest, _ in markers]
 
     def in_force(self, through: int | None = None) -> list[Version]:
-        """The newest full version and the increments after it, up to the number `through`."""
-        versions = [v for v in self.published() if through is None or v.number <= through]
-        start = max((i for i, version in enumerate(versions) if version.kind == FULL), default=0)
-        return versions[start:]
+        """The versions that make up the content now, or as of number `through`, oldest first."""
+        needed: list[Version] = []
+        for version in reversed(self.published()):
+            if through is None or version.number <= through:
+                needed.append(version)
+                through = version.since - 1
+        return needed[::-1]
 
     def labelled(self, label: str) -> Version | None:
         """The published version with this label, if the label is not empty and there is one."""
         return next((v for v in self.published() if v.label == label), None) if label else None
 
-    def draft(self, kind: str, label: str = "") -> Version:
-        """The next version, to be written at its `path` and then published."""
+    def draft(self, since: int | None = None, label: str = "") -> Version:
+        """The next version, to be written at its `path` and then published.
+
+        It adds to the earlier ones, or takes the place of those from `since` on: 1 replaces all.
+        """
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"A label takes only letters, digits, '_' and '-', not {label!r}")
-        latest = max((version.number for version in self.published()), default=0)
-        return Version(latest + 1, kind, label, uuid.uuid4().hex[:8])
+        number = max((version.number for version in self.published()), default=0) + 1
+        return Version(number, since or number, label, uuid.uuid4().hex[:8])
 
     def publish(self, version: Version) -> None:
         """Make a written draft visible, unless another job has published in the meantime."""
@@ -80,6 +86,7 @@ class VersionedFolder:
         self._folder.create_marker(version.name + _MARKER_SUFFIX)
 
     def superseded(self) -> list[str]:
-        """The paths that the current version no longer needs, for a retention policy to expire."""
+        """The paths that the current content no longer needs, for a retention policy to expire."""
+        published = self.published()
         needed = self.in_force()
-        return [self.path(v) for v in self.published() if v.number < needed[0].number]
+        return [self.path(version) for version in published if version not in needed]

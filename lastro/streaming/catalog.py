@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from lastro import schemas
 from lastro.jobs.quotes import adopt_prices
+from lastro.jobs.swaps import adopt_swaps
 from lastro.sources.inputs import Inputs
 from lastro.sources.warehouse import Warehouse
 from lastro.streaming import ledger, positions, quotes
@@ -22,10 +23,15 @@ STREAMS = {
 def run_stream(
     name: str, landing_dir: str, inputs: Inputs, warehouse: Warehouse, every: str | None = None
 ) -> None:
-    """Run a stream over the files in `<landing_dir>/<table>` and wait for it to end."""
+    """Run a stream over the files in `<landing_dir>/<table>` and wait for it to end.
+
+    Tables that a stream shares with the batch jobs start from the inputs, as they do there.
+    """
     start, *landing = STREAMS[name]
     frames = [read_landing(inputs.spark, f"{landing_dir}/{spec.name}", spec) for spec in landing]
     if start is quotes.start_quotes:
         adopt_prices(inputs.quotations, warehouse)
         frames.append(inputs.quote_series)
+    elif start is ledger.start_ledger:
+        adopt_swaps(inputs.crypto_swaps, warehouse)
     await_streams(start(*frames, warehouse=warehouse, every=every))

@@ -12,6 +12,7 @@ from lastro.operators.quotes.prices import latest_value, share_prices
 from lastro.operators.stocks.cost_basis import STATE, continue_in_arrival_order
 from lastro.operators.stocks.holdings import net_quantity
 from lastro.schemas import POSITION
+from lastro.session import checkpointed
 from lastro.sources.warehouse import Warehouse
 from lastro.streaming.runtime import MicroBatch, start_stream
 
@@ -37,7 +38,7 @@ def _write_costed_trades(batch: MicroBatch) -> None:
     """Write the trades first and derive the states from them, so a stop in between is harmless."""
     positions = batch.warehouse.table(schemas.LIVE_POSITIONS)
     arrived = batch.warehouse.table(schemas.ARRIVED_TRADES)
-    states = positions.read()
+    states = checkpointed(positions.read_matching(batch.rows.select(*POSITION)))
     costed = arrived.append(continue_in_arrival_order(batch.rows, states), batch.label).loaded()
 
     moved = costed.groupBy(*POSITION).agg(
@@ -66,7 +67,9 @@ def start_position_values(
     updates = arrivals.groupBy(*POSITION).agg(
         net_quantity(), F.max("quote_date").alias("quote_date"), latest_value()
     )
-    return [start_stream(updates, "position_values", warehouse, _write_values, every, stateful=True)]
+    return [
+        start_stream(updates, "position_values", warehouse, _write_values, every, stateful=True)
+    ]
 
 
 def _write_values(batch: MicroBatch) -> None:
@@ -75,12 +78,8 @@ def _write_values(batch: MicroBatch) -> None:
     is_quote = F.col("user_id").isNull()
     repriced = prices.upsert(batch.rows.where(is_quote), label=batch.label).loaded()
     traded = batch.rows.where(~is_quote).select(*POSITION, F.col("quantity").cast("double"))
-    other_holders = (
-        values.read()
-        .join(repriced, "ticker", "left_semi")
-        .join(traded, list(POSITION), "left_anti")
-        .select(*traded.columns)
-    )
+    holders = values.read_matching(repriced.select("ticker")).select(*traded.columns)
+    other_holders = holders.join(traded, list(POSITION), "left_anti")
     changed = lookup(traded.unionByName(other_holders), prices.read(), ["ticker"])
     marked = changed.withColumn("market_value", F.col("quantity") * F.col("quote_value"))
     values.upsert(marked, delete_where=F.col("quantity") <= 0, label=batch.label)

@@ -1,7 +1,8 @@
 """What all streams share: landing folders, checkpoints and writes that happen exactly once.
 
 Spark may run a batch again after a stop. Every write of a batch is therefore labelled with the
-stream and the batch number, and a table ignores a label that it has already published.
+stream and the batch number, and a table ignores a label that it has already published. The
+checkpoints lie in the warehouse beside the tables, and the two must be kept or dropped together.
 
 No stream sets a watermark: exports land months late and must still count. State thus never
 expires, and it is kept in RocksDB, off the heap, unless the session names another state store.
@@ -16,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lastro.operators import kernels
 from lastro.schemas import TableSpec
 from lastro.session import checkpointed
 from lastro.sources.warehouse import Warehouse
@@ -45,6 +47,15 @@ def read_landing(
     return reader.parquet(folder)
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """A stream's distinct rows, each when it first arrives.
+
+    On a stream, Spark sends every copy of a row to the one task that holds its state. Copies are
+    therefore thinned out before that shuffle.
+    """
+    return rows.mapInArrow(kernels.drop_copies, rows.schema.toNullable()).dropDuplicates()
+
+
 def start_stream(
     rows: DataFrame,
     name: str,

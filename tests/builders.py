@@ -57,7 +57,7 @@ def quotations(spark: SparkSession, *rows: tuple) -> DataFrame:
 
 
 def swaps(spark: SparkSession, *rows: tuple) -> DataFrame:
-    """One user's feeless swaps from (day, paid amount, paid currency, received amount, currency)."""
+    """One user's feeless swaps from (day, amount paid, in coin, amount received, in coin)."""
     full = (
         (1, f"{n:04d}", day(when), got, 0, paid, got_in, None, paid_in, "binance")
         for n, (when, paid, paid_in, got, got_in) in enumerate(rows)

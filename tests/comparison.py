@@ -35,7 +35,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     for name in actual.column_names:
         left, right = actual[name], expected[name]
         if pa.types.is_floating(left.type):
-            same = np.isclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-7, equal_nan=True)
+            same = np.isclose(
+                left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-7, equal_nan=True
+            )
             same &= left.is_null().to_numpy() == right.is_null().to_numpy()
         elif left.equals(right):
             continue

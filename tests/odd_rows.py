@@ -33,10 +33,42 @@ EDGE_DAYS = [
     date(2025, 8, 1),
     date(2026, 3, 1),
 ]
-BAD_NUMBERS = [None, "", " ", "1,5", "NaN", "Infinity", "1e999", "1d", "0x10", "1\n", "١", "1.2.3", "-"]
-BAD_TIMES = [None, "", "2024-02-30 10:00:00", "2024-01-05T10:00:00", "2024-01-05 24:00:00", "2024-1-5"]
+BAD_NUMBERS = [
+    None,
+    "",
+    " ",
+    "1,5",
+    "NaN",
+    "Infinity",
+    "1e999",
+    "1d",
+    "0x10",
+    "1\n",
+    "١",
+    "1.2.3",
+    "-",
+]
+BAD_TIMES = [
+    None,
+    "",
+    "2024-02-30 10:00:00",
+    "2024-01-05T10:00:00",
+    "2024-01-05 24:00:00",
+    "2024-1-5",
+]
 BAD_DATES = [None, "", "31/02/2024", "5/1/24", "2024-1-5", "2024-13-01", " 1/1/2024", "01/01/0000"]
-MONEY = ["R$ 1.234,50", "R$ 1,234.50", "12,5", "12.5", "(100)", "-R$ 5,00", "R$ -", "1.2.3", "8", None]
+MONEY = [
+    "R$ 1.234,50",
+    "R$ 1,234.50",
+    "12,5",
+    "12.5",
+    "(100)",
+    "-R$ 5,00",
+    "R$ -",
+    "1.2.3",
+    "8",
+    None,
+]
 OPERATIONS = [
     *ledger.SWAP_OPERATIONS,
     *ledger.REWARD_OPERATIONS,
@@ -77,7 +109,9 @@ class Dice(Random):
         return self.mostly(self.choice([0.125, 1.0, 2.5, 40.0]), [0.0, -1.0])
 
     def number(self, sign: int = 1) -> str | None:
-        return self.mostly(self.choice(["{}", " {} ", "{:E}"]).format(sign * self.amount()), BAD_NUMBERS)
+        return self.mostly(
+            self.choice(["{}", " {} ", "{:E}"]).format(sign * self.amount()), BAD_NUMBERS
+        )
 
     def time(self) -> str | None:
         clock = self.choice(["00:00:00", "00:05:00", "00:10:00", "23:55:00"])
@@ -143,7 +177,13 @@ def _ledger(dice: Dice) -> list[tuple]:
         for operation in dice.choice(shapes + mixed * 2):
             account = dice.mostly("Spot", ["Earn", "Earn", "", None])
             remark = dice.mostly(None, ["", ' say "no",\r\nthen go '])
-            entry = (account, operation, dice.name(COINS), dice.number(dice.choice([1, -1])), remark)
+            entry = (
+                account,
+                operation,
+                dice.name(COINS),
+                dice.number(dice.choice([1, -1])),
+                remark,
+            )
             rows += [(user, time, *entry)] * dice.mostly(1, [2, 3, 4])
     dice.shuffle(rows)
     return [(n, *row, dice.choice(["a.csv", "b.csv"]), LOAD_TIME) for n, row in enumerate(rows)]

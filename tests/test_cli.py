@@ -27,7 +27,9 @@ def test_a_plan_takes_typed_options_and_saves_its_result(spark, odd_dir, tmp_pat
 
 
 def test_sql(odd_dir, capsys):
-    cli.main(["sql", odd_dir, "SELECT DISTINCT ticker FROM stock_trades WHERE ticker = :t", "t=BBB4"])
+    cli.main(
+        ["sql", odd_dir, "SELECT DISTINCT ticker FROM stock_trades WHERE ticker = :t", "t=BBB4"]
+    )
     assert "BBB4" in capsys.readouterr().out
 
 

@@ -15,7 +15,10 @@ from tests.builders import frame, trades, tuples
 # (quantity, price, taxes) of each trade, and the (average, holding) after each.
 HISTORIES = {
     "buys only": ([(10, 5, 1), (5, 6, 0.5)], [(5.1, 10), (81.5 / 15, 15)]),
-    "buy, sell, buy": ([(10, 5, 1), (-4, 0, 0), (6, 7, 0.5)], [(5.1, 10), (5.1, 6), (73.1 / 12, 12)]),
+    "buy, sell, buy": (
+        [(10, 5, 1), (-4, 0, 0), (6, 7, 0.5)],
+        [(5.1, 10), (5.1, 6), (73.1 / 12, 12)],
+    ),
     "buy, sell": ([(8, 10, 2), (-3, 0, 0)], [(10.25, 8), (10.25, 5)]),
     "zero quantity": ([(0, 10, 0)], [(0, 0)]),
     "close and reopen": ([(10, 5, 0), (-10, 8, 3), (4, 7, 2)], [(5, 10), (5, 0), (7.5, 4)]),
@@ -96,7 +99,9 @@ def test_an_overflow_stays_within_its_position(spark, configure):
 
 
 @pytest.mark.parametrize(("max_rows", "listed"), [(10_000, 100), (12, 100), (12, 1)])
-def test_states_do_not_depend_on_how_positions_are_cut(odd, configure, monkeypatch, max_rows, listed):
+def test_states_do_not_depend_on_how_positions_are_cut(
+    odd, configure, monkeypatch, max_rows, listed
+):
     configure(MAX_GROUP_ROWS_SETTING, max_rows)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     monkeypatch.setattr(ordered, "MAX_LISTED_GROUPS", listed)

@@ -54,7 +54,9 @@ def test_trade_size_quantiles_hold_their_rank(inputs):
         for ticker in (trade.ticker, None):
             sizes[trade.trade_date.year, ticker].append(abs(trade.price * trade.quantity))
     groups = activity.trade_size_quantiles(inputs.stock_trades.repartition(5)).collect()
-    assert {(g.trade_year, g.ticker): g.trades for g in groups} == {k: len(v) for k, v in sizes.items()}
+    assert {(g.trade_year, g.ticker): g.trades for g in groups} == {
+        k: len(v) for k, v in sizes.items()
+    }
     for group in groups:
         ranked = sorted(sizes[group.trade_year, group.ticker])
         slack = 0.005 * len(ranked) + 1
@@ -74,7 +76,9 @@ def test_few_active_users_are_counted_exactly(inputs):
 
 
 def test_many_active_users_are_estimated_closely_and_repeats_change_nothing(spark):
-    entries = spark.range(300_000).selectExpr("id user_id", "'BTC' coin", "DATE '2024-01-05' event_date")
+    entries = spark.range(300_000).selectExpr(
+        "id user_id", "'BTC' coin", "DATE '2024-01-05' event_date"
+    )
     (estimate,) = set(tuples(activity.active_users(entries), "active_users"))
     assert estimate[0] == pytest.approx(300_000, rel=0.03)
     repeated = entries.union(entries.where("user_id % 7 = 0")).repartition(3)
@@ -99,13 +103,17 @@ def test_the_net_worth_forecast_ignores_later_months(inputs):
 
     known = forecasts(inputs.allocations)
     assert known and all(math.isfinite(row[-1]) for row in known)
-    assert forecasts(inputs.allocations.where(F.col("year_month") < TEST_START).repartition(3)) == known
+    assert forecasts(
+        inputs.allocations.where(F.col("year_month") < TEST_START).repartition(3)
+    ) == known
 
 
 def test_only_users_with_six_known_months_are_forecast(spark):
     steady = [(1, date(2024, month, 1), "Cash", 100 + 2 * month) for month in (1, 2, 4, 7, 9, 10)]
     short = [(2, date(2024, month, 1), "Cash", 5 if month < 6 else None) for month in range(1, 9)]
-    forecasts = forecast_net_worth(frame(spark, schemas.ALLOCATIONS.ddl, steady + short), TEST_START)
+    forecasts = forecast_net_worth(
+        frame(spark, schemas.ALLOCATIONS.ddl, steady + short), TEST_START
+    )
     expected = [(1, pytest.approx(100 + 2 * month)) for month in range(13, 25)]
     assert tuples(forecasts, "user_id", "forecast_total") == expected
 
@@ -126,7 +134,9 @@ def test_a_price_range_ignores_its_own_day_and_later_ones(inputs):
     factor = F.when(F.col("quote_date") >= TEST_START, 50).otherwise(1)
     known = ranges(inputs.quotations)
     assert known and all(0 < low <= high < math.inf for _, _, low, high in known)
-    assert ranges(inputs.quotations.withColumn("quote_value", F.col("quote_value") * factor)) == known
+    assert ranges(
+        inputs.quotations.withColumn("quote_value", F.col("quote_value") * factor)
+    ) == known
 
 
 def test_a_steady_saver_in_a_steady_market_is_projected_exactly(spark):
@@ -148,11 +158,15 @@ def test_a_steady_saver_in_a_steady_market_is_projected_exactly(spark):
 
 def test_a_projection_made_in_january_beats_standing_still(sample):
     def at_year_end(as_of):
-        rows = project_portfolios(sample.stock_trades, sample.crypto_swaps, sample.quotations, as_of)
+        rows = project_portfolios(
+            sample.stock_trades, sample.crypto_swaps, sample.quotations, as_of
+        )
         return {row[:2]: row for row in rows.where("target_date = '2024-12-31'").collect()}
 
     early, actual = at_year_end(date(2024, 1, 31)), at_year_end(date(2024, 12, 31))
-    pairs = [(early[k], row.current_brl) for k, row in actual.items() if k in early and row.current_brl]
+    pairs = [
+        (early[k], row.current_brl) for k, row in actual.items() if k in early and row.current_brl
+    ]
     assert all(0 <= row.low_brl <= row.projected_brl <= row.high_brl for row, _ in pairs)
     projected = median(abs(row.projected_brl - worth) / worth for row, worth in pairs)
     standing = median(abs(row.current_brl - worth) / worth for row, worth in pairs)

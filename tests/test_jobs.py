@@ -32,7 +32,7 @@ def run(spark, odd_dir, warehouse):
     ("plan", "spec", "quarantines"),
     [
         (trades.incremental_trade_load, schemas.TRADES, ["trade_sheet_rows"]),
-        (trades.legacy_csv_load, schemas.TRADES, ["legacy_trades_rows"]),
+        (trades.legacy_csv_load, schemas.LEGACY_TRADES, ["legacy_trades_rows"]),
         (trades.dividend_load, schemas.INCOMES, ["income_sheet_rows"]),
         (ledger.withdrawal_load, schemas.WITHDRAWS, ["withdrawals_rows", "withdrawals_files"]),
         (ledger.ledger_load, schemas.SWAPS, ["invalid_entries", "incomplete_swaps"]),
@@ -85,7 +85,7 @@ def test_a_stopped_refresh_ends_like_an_unbroken_one(odd, warehouse, monkeypatch
     as_of = date(2025, 7, 31)
     unbroken = Warehouse(odd.spark, load_time=LOAD_TIME)
     expected = tuples(run_daily_refresh(odd, unbroken, as_of))
-    write = Table._add_increment
+    write = Table._write
 
     def failing(table, *arguments):
         if table.spec.name == stop_at:
@@ -93,7 +93,7 @@ def test_a_stopped_refresh_ends_like_an_unbroken_one(odd, warehouse, monkeypatch
         return write(table, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_add_increment", failing)
+        patch.setattr(Table, "_write", failing)
         run_daily_refresh(odd, warehouse, as_of)
     for _ in range(2):
         assert tuples(run_daily_refresh(odd, warehouse, as_of)) == expected
@@ -120,8 +120,12 @@ def test_restating_and_then_loading_equals_a_rebuild(spark, warehouse):
 
 
 def test_a_proposal_can_be_uploaded_as_a_correction_and_leaves_the_queue(spark, warehouse):
-    legs = ledger_rows((0, BUY, "BTC", 1.2e-7), (0, BUY, "BTC", 0.5), (0, SPEND, "BRL", -12345678.5))
-    cases = routing.review_cases(entries.valid_entries(frame(spark, schemas.LEDGER_ENTRIES.ddl, legs)))
+    legs = ledger_rows(
+        (0, BUY, "BTC", 1.2e-7), (0, BUY, "BTC", 0.5), (0, SPEND, "BRL", -12345678.5)
+    )
+    cases = routing.review_cases(
+        entries.valid_entries(frame(spark, schemas.LEDGER_ENTRIES.ddl, legs))
+    )
     reviewed = warehouse.table(schemas.REVIEWED_KEYS)
     assert ledger_jobs.export_review_queue(cases, reviewed.read(), warehouse).count() == 3
 
@@ -139,7 +143,9 @@ def test_a_sale_can_be_recorded_by_its_instrument(spark):
     typed = fills.check_fills(frame(spark, schemas.FILL_REPORTS.ddl, [sale])).accepted
     sides = ("received_amount", "received_currency", "paid_amount", "paid_currency")
     assert tuples(fills.fill_swaps(typed), *sides) == [(2, "BRL", 100, "DOGE")]
-    assert tuples(fills.fill_swaps(typed, sales_by_instrument=True), *sides) == [(100, "BRL", 2, "LINK")]
+    assert tuples(fills.fill_swaps(typed, sales_by_instrument=True), *sides) == [
+        (100, "BRL", 2, "LINK")
+    ]
 
 
 def test_reports_see_what_jobs_loaded_into_the_data_folder(spark, tmp_path):

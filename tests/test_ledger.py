@@ -62,7 +62,9 @@ def by_event(rows, *columns):
 
 
 def test_swaps(valid):
-    sides = [f"{s}_{part}" for s in ("received", "paid", "paid_taxes") for part in ("amount", "currency")]
+    sides = [
+        f"{s}_{part}" for s in ("received", "paid", "paid_taxes") for part in ("amount", "currency")
+    ]
     assert by_event(events.swaps_of(valid), *sides) == [
         (0, 2, "BTC", 100, "BRL", 0.25, "BTC"),
         (1, 80, "USDT", 4, "ETH", 0.5, "USDT"),
@@ -79,7 +81,9 @@ def test_swaps(valid):
 
 
 def test_a_missing_fee_is_not_a_negative_zero(valid):
-    assert "-0.0" not in {str(fee) for (fee,) in tuples(events.swaps_of(valid), "paid_taxes_amount")}
+    assert "-0.0" not in {
+        str(fee) for (fee,) in tuples(events.swaps_of(valid), "paid_taxes_amount")
+    }
 
 
 def test_one_sided_swaps_are_set_aside(valid):
@@ -119,7 +123,9 @@ def test_buckets(valid):
 
 def test_the_queue_shows_swap_copies_once_and_omits_inspected_events(spark, valid):
     keys = [(1, event_id(6)), (1, event_id(6)), (2, event_id(4))]
-    queue = routing.review_queue(routing.review_cases(valid), frame(spark, schemas.INSPECTED_KEYS.ddl, keys))
+    queue = routing.review_queue(
+        routing.review_cases(valid), frame(spark, schemas.INSPECTED_KEYS.ddl, keys)
+    )
     assert [n for (n,) in by_event(queue)] == [4, 4, 4, 9, 9, 9, 14]
 
 
@@ -135,4 +141,6 @@ def test_removing_overlaps_twice_drops_nothing_more(odd):
     once = entries.without_overlaps(valid)
     twice = entries.without_overlaps(once.drop("dropped_copies"))
     assert once.count() < valid.count()
-    assert tuples(twice, "line_id", "dropped_copies") == [(n, 0) for (n,) in tuples(once, "line_id")]
+    assert tuples(twice, "line_id", "dropped_copies") == [
+        (n, 0) for (n,) in tuples(once, "line_id")
+    ]

@@ -21,15 +21,22 @@ CASES = {
         "12.": 12.0,
         "+.5": 0.5,
         " 1.2E-07  ": 1.2e-07,
-        **unreadable("1,5", "NaN", "Infinity", "1e999", "1d", "0x1p3", "1\n", "\t1", "١", ".", "1 2"),
+        **unreadable(
+            "1,5", "NaN", "Infinity", "1e999", "1d", "0x1p3", "1\n", "\t1", "١", ".", "1 2"
+        ),
     },
     parsing.whole_number: {"-12": -12, "1e3": 1000, **unreadable("1.5", "1e30")},
     parsing.iso_date: {
         "2024-02-29": date(2024, 2, 29),
         "0001-01-01": date.min,
-        **unreadable("2023-02-29", "2024-1-5", "2024", "2024-01-05 ", "2024-01-05T10", "0000-01-01"),
+        **unreadable(
+            "2023-02-29", "2024-1-5", "2024", "2024-01-05 ", "2024-01-05T10", "0000-01-01"
+        ),
+    },
+    parsing.leading_iso_date: {
+        "2024-03-01T22:00:00-03:00": date(2024, 3, 1),
+        **unreadable("24-03"),
     },
-    parsing.leading_iso_date: {"2024-03-01T22:00:00-03:00": date(2024, 3, 1), **unreadable("24-03")},
     parsing.day_first_date: {
         "5/1/2024": date(2024, 1, 5),
         "05/01/2024": date(2024, 1, 5),

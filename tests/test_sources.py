@@ -38,7 +38,9 @@ def test_each_upload_is_read_by_its_own_header(spark):
         (2, 1, 'say "x", ' * 3000, "1,5"),
         (2, 2, " c ", None),
     ]
-    assert tuples(refused_uploads(files, layouts.DEPOSIT_POSTINGS), "file_id", "missing_headers") == [
+    assert tuples(
+        refused_uploads(files, layouts.DEPOSIT_POSTINGS), "file_id", "missing_headers"
+    ) == [
         (3, ["CR"]),
         (4, ["PostingDatetime", "CR"]),
         (5, ["PostingDatetime", "CR"]),
@@ -109,8 +111,11 @@ def test_files_are_imported_in_path_order_whatever_their_size(spark, tmp_path, c
         "ledger_entries/user_id=7/c.csv": "Change,Coin\n1,BRL\n",
         "export_files/kind=withdrawals/user_id=7/w.csv": "Date(UTC+0);Coin;Amount;Fee;Address\n"
         "24-01-05 10:00:00;BTC;1;0.5;home\n",
-        "quote_payloads/provider=yfinance/symbol=%5EBVSP/1.json": '[{"Date": "2024-01-05", "Close": 3}]',
-        "quote_series/series.csv": ",".join(schemas.QUOTE_SERIES.columns) + "\n1,yfinance,^BVSP,IBOV,BRL,,0\n",
+        "quote_payloads/provider=yfinance/symbol=%5EBVSP/1.json": (
+            '[{"Date": "2024-01-05", "Close": 2, "Close": 3}]'
+        ),
+        "quote_series/series.csv": ",".join(schemas.QUOTE_SERIES.columns)
+        + "\n1,yfinance,^BVSP,IBOV,BRL,,0\n",
     }
     for name, text in files.items():
         (tmp_path / "files" / name).parent.mkdir(parents=True, exist_ok=True)

@@ -5,13 +5,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from lastro.operators import keyed
 from lastro.schemas import TableSpec
 from lastro.session import SHARED_FOLDER_SETTING, shared_folder
 from lastro.sources import tables
 from lastro.sources.tables import Table
-from lastro.sources.versions import FULL
 from lastro.sources.warehouse import Warehouse
 from tests.builders import frame, tuples
+from tests.comparison import physical_plan
 
 KEYED = TableSpec("keyed", "k INT NOT NULL, a STRING, b STRING", ("k",))
 LOG = TableSpec("log", KEYED.ddl)
@@ -34,7 +35,11 @@ def test_supplied_nulls_overwrite_and_omitted_columns_are_kept(table, rows):
     load = table.upsert(batch, supplied=["a"])
     merged = [(1, None, "p"), (2, "y", "q"), (3, "z", None)]
     assert tuples(table.read()) == merged
-    assert tuples(load.with_actions(), "k", "action") == [(1, "updated"), (2, "kept"), (3, "inserted")]
+    assert tuples(load.with_actions(), "k", "action") == [
+        (1, "updated"),
+        (2, "kept"),
+        (3, "inserted"),
+    ]
     assert tuples(load.counts()) == [("keyed", 2, 1, 1, 3)]
     assert tuples(table.upsert(batch.drop("b")).after()) == merged
 
@@ -74,18 +79,37 @@ def test_a_labelled_write_happens_once(warehouse, rows):
     assert tuples(log.read(), "a") == [("first",), ("second",)]
 
 
-def test_increments_are_folded_into_a_full_version(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_INCREMENTS", 2)
-    for n in range(3):
-        table.upsert(rows((n, f"v{n}")), label=f"batch_{n}")
+def test_small_layers_are_merged_and_a_large_one_is_left_alone(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LAYERS", 3)
+    table.replace(table.spark.range(20_000).selectExpr("id AS k", "sha1(string(id)) AS a"))
+    large = table.versions.in_force()[0]
+    for n in range(4):
+        batch = rows((n, f"v{n}"), (n + 4, "gone"))
+        table.upsert(batch, delete_where=F.col("a") == "gone", label=f"batch_{n}")
     table.upsert(rows((0, "replayed")), label="batch_0")
-    assert len(table.versions.in_force()) == 2
-    assert len(table.versions.superseded()) == 3
-    assert tuples(table.read(), "a") == [("v0",), ("v1",), ("v2",)]
+    expected = [(n, f"v{n}") for n in range(4)]
+    assert tuples(table.read().where("k < 8"), "k", "a") == expected
+    assert table.versions.in_force()[0] == large and len(table.versions.in_force()) == 3
+
+    monkeypatch.setattr(tables, "MERGE_RATIO", 10**6)
+    table.upsert(rows((0, "v0")))
+    assert tuples(table.read().where("k < 8"), "k", "a") == expected
+    assert table.read().count() == 19_996 and len(table.versions.in_force()) == 1
+    assert table.versions.path(large) in table.versions.superseded()
+
+
+@pytest.mark.parametrize("limit", [1, 1000])
+def test_keys_are_broadcast_only_while_they_are_few(table, rows, configure, monkeypatch, limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", limit)
+    table.upsert(rows((2, "new"), (3, "new")))
+    matching = table.read_matching(rows((2,), (2,), (1,), (9,)).select("k"))
+    assert tuples(matching, "k", "a") == [(1, "x"), (2, "new")]
+    assert ("Broadcast" in physical_plan(matching)) == (limit == 1000)
 
 
 def test_a_second_writer_is_noticed(table, rows):
-    slow = table.versions.draft(FULL)
+    slow = table.versions.draft()
     table.upsert(rows((3, "z")))
     with pytest.raises(RuntimeError, match="Another job"):
         table.versions.publish(slow)

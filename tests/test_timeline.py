@@ -35,7 +35,9 @@ def test_nearest_in_time_matches_a_search_of_all_pairs_across_midnight(spark):
     random = Random(4)
 
     def moments(count):
-        return {random.choice([0, 86_400]) + random.randrange(-4000, 4000, 100) for _ in range(count)}
+        return {
+            random.choice([0, 86_400]) + random.randrange(-4000, 4000, 100) for _ in range(count)
+        }
 
     probes, candidates = moments(400), moments(14)
     found = timeline.nearest_in_time(
