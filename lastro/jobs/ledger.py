@@ -27,10 +27,7 @@ LEDGER_ORIGIN = "ledger"
 
 
 def validate_ledger(raw: DataFrame, warehouse: Warehouse) -> Checked:
-    """Write valid entries, typed, and invalid ones, raw, to separate folders; return both.
-
-    Later steps read the written entries, so the text is parsed only here.
-    """
+    """Write valid entries, typed, and invalid ones, raw, to separate folders; return both."""
     valid, invalid = entries.check_entries(raw)
     return Checked(
         *in_parallel(
@@ -54,10 +51,11 @@ def route_ledger(raw: DataFrame, warehouse: Warehouse) -> Checked:
     Raises `CoverageError` if the written buckets do not hold exactly the ledger's events.
     """
     valid, invalid = entries.check_entries(raw)
+    buckets, verify = warehouse.dataset("routed_entries"), partial(routing.verify_coverage, valid)
     return Checked(
         *in_parallel(
             warehouse.spark,
-            lambda: _write_buckets(valid, warehouse),
+            lambda: buckets.replace(routing.route_entries(valid), ["bucket"], verify),
             lambda: _quarantine_entries(invalid, warehouse),
         )
     )
@@ -118,12 +116,14 @@ def load_ledger(
     the stopped run finished are not written again.
     """
     spark = warehouse.spark
-    valid = validate_ledger(raw, warehouse).accepted
-    routed, summaries = in_parallel(
+    valid, invalid = entries.check_entries(raw)
+    summaries, _ = in_parallel(
         spark,
-        lambda: _write_buckets(valid, warehouse),
         lambda: warehouse.dataset("events").replace(events.summarize_events(valid)),
+        lambda: _quarantine_entries(invalid, warehouse),
     )
+    cases = checkpointed(routing.shown_once(routing.review_cases(valid, summaries)))
+    routing.verify_review_covers_the_rest(summaries, cases)
 
     def upsert(spec: TableSpec, rows: DataFrame) -> Callable[[], Load]:
         return lambda: warehouse.table(spec).upsert(warehouse.stamp(rows), label=label)
@@ -136,16 +136,10 @@ def load_ledger(
         upsert(schemas.BRL_DEPOSITS, events.fiat_deposits(summaries)),
         lambda: load_withdrawals(files, warehouse, label),
         lambda: quarantine_incomplete_swaps(summaries, warehouse),
-        lambda: export_review_queue(routed, inspected, warehouse),
+        lambda: export_review_queue(cases, inspected, warehouse),
     )
     return loads
 
 
-def _write_buckets(valid: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return warehouse.dataset("routed_entries").replace(
-        routing.route_entries(valid), ["bucket"], verify=partial(routing.verify_coverage, valid)
-    )
-
-
 def _quarantine_entries(invalid: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.quarantine("invalid_entries").replace(invalid)

@@ -41,6 +41,7 @@ NEVER_REVIEWED = (
 RECEIVED_OPERATIONS = (BUY, REVENUE)
 PAID_OPERATIONS = (SPEND, SOLD)
 SWAP_OPERATIONS = (*RECEIVED_OPERATIONS, *PAID_OPERATIONS, FEE)
+TRANSFER_OPERATIONS = (WITHDRAW, SUBSCRIPTION)
 REWARD_OPERATIONS = (STAKING_REWARD, *SAVINGS_REWARDS)
 
 # Entries of one event that agree in these columns are copies of each other.

@@ -146,6 +146,7 @@ def _column_per_kind() -> list[Column]:
         "airdrop_line": operation_is(ledger.AIRDROP),
         "reward_line": operation_is(*ledger.REWARD_OPERATIONS),
         "deposit_line": ledger.is_fiat_deposit(),
+        "transfer_line": operation_is(*ledger.TRANSFER_OPERATIONS),
     }
     return [
         _movement(F.col("coin"), F.col("coin_change")).alias("movement"),
@@ -165,6 +166,7 @@ def _event_aggregates() -> list[Column]:
         F.min("event_date").alias("event_date"),
         *(F.min(leg).alias(leg) for leg in legs),
         *(F.count(leg).alias(f"{leg}_copies") for leg in legs),
+        (operations > 0).alias("has_swap_legs"),
         (are_copies & operations.between(2, 3)).alias("is_clean"),
         F.count("convert_line").alias("converts"),
         F.min_by("movement", "convert_line").alias("first_convert"),
@@ -174,6 +176,7 @@ def _event_aggregates() -> list[Column]:
         F.count("reward_line").alias("rewards"),
         F.max_by(reward, "reward_line").alias("reward"),
         F.max_by("movement.amount", "deposit_line").alias("deposit"),
+        F.count("transfer_line").alias("transfers"),
     ]
 
 

@@ -18,7 +18,7 @@ from lastro.session import checkpointed_together
 def reconcile_coins(entries: DataFrame) -> DataFrame:
     """Per user and coin, what the valid entries moved and how much of it the tables explain."""
     change = F.col("coin_change")
-    is_transfer = ledger.operation_is(ledger.WITHDRAW, ledger.SUBSCRIPTION)
+    is_transfer = ledger.operation_is(*ledger.TRANSFER_OPERATIONS)
     raw = entries.select(
         "user_id", "coin", change.alias("ledger"), F.when(is_transfer, change).alias("transfer")
     )

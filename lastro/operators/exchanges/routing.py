@@ -26,6 +26,12 @@ RESOLVED_BUCKETS = (SWAPS, CONVERTS, REWARDS, AIRDROPS, DEPOSITS, SUBSCRIPTIONS,
 REVIEW_BUCKETS = (UNRESOLVED_SWAPS, UNRESOLVED_CONVERTS, UNCLAIMED)
 BUCKETS = (*RESOLVED_BUCKETS, *REVIEW_BUCKETS)
 
+# On an event's summary: some entry of it is in a resolved bucket.
+_IS_RESOLVED = (
+    "(is_clean OR converts = 2 OR airdrops + rewards + transfers > 0 OR deposit IS NOT NULL)"
+)
+_IS_TROUBLED = "unclean OR unpaired OR unclaimed"
+
 
 class CoverageError(RuntimeError):
     """The buckets do not hold exactly the events of the ledger."""
@@ -82,15 +88,22 @@ def verify_coverage(entries: DataFrame, routed: DataFrame) -> None:
         routed.dropna(subset=["bucket"]).select(*EVENT, F.lit(1).alias("side")),
     ]
     one_sided = (F.min("side") == F.max("side")).alias("one_sided")
-    examples = union_all(sides).groupBy(*EVENT).agg(one_sided).where("one_sided").take(5)
-    if examples:
-        events = ", ".join(f"{row.event_id} of user {row.user_id}" for row in examples)
-        raise CoverageError(f"The ledger and its buckets differ in events such as {events}")
+    _require_none(union_all(sides).groupBy(*EVENT).agg(one_sided).where("one_sided"))
+
 
+def verify_review_covers_the_rest(summaries: DataFrame, cases: DataFrame) -> None:
+    """Raise `CoverageError` if an event is neither resolved by a rule nor among the `cases`."""
+    unresolved = summaries.where(f"NOT {_IS_RESOLVED}")
+    _require_none(unresolved.join(cases.select(*EVENT).distinct(), list(EVENT), "left_anti"))
 
-def review_cases(entries: DataFrame) -> DataFrame:
-    """The entries of `route_entries` that no rule resolves, without routing the others."""
-    routed = _with_bucket(lookup(entries, _troubled_events(entries), EVENT, "inner"))
+
+def review_cases(entries: DataFrame, summaries: DataFrame | None = None) -> DataFrame:
+    """The entries of `route_entries` that no rule resolves, without routing the others.
+
+    A caller that already has the entries' event `summaries` saves a pass by giving them.
+    """
+    troubled = _troubled_events(entries) if summaries is None else _troubled_among(summaries)
+    routed = _with_bucket(lookup(entries, troubled, EVENT, "inner"))
     return routed.where(F.col("bucket").isin(*REVIEW_BUCKETS))
 
 
@@ -163,7 +176,25 @@ def _troubled_events(entries: DataFrame) -> DataFrame:
         (unresolved_convert_legs(convert_legs) > 0).alias("unpaired"),
         (F.count(claiming_bucket()) == 0).alias("unclaimed"),
     )
-    return events.where("unclean OR unpaired OR unclaimed")
+    return events.where(_IS_TROUBLED)
+
+
+def _troubled_among(summaries: DataFrame) -> DataFrame:
+    """`_troubled_events`, read off event summaries."""
+    unclean, unpaired = "(has_swap_legs AND NOT is_clean)", "converts NOT IN (0, 2)"
+    flags = summaries.selectExpr(
+        *EVENT,
+        f"{unclean} AS unclean",
+        f"{unpaired} AS unpaired",
+        f"NOT ({unclean} OR {unpaired} OR {_IS_RESOLVED}) AS unclaimed",
+    )
+    return flags.where(_IS_TROUBLED)
+
+
+def _require_none(uncovered: DataFrame) -> None:
+    if examples := uncovered.select(*EVENT).take(5):
+        events = ", ".join(f"{row.event_id} of user {row.user_id}" for row in examples)
+        raise CoverageError(f"The ledger and its buckets differ in events such as {events}")
 
 
 def _with_bucket(flagged: DataFrame) -> DataFrame:

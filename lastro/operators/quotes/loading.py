@@ -116,11 +116,12 @@ def closing_prices(payloads: DataFrame) -> DataFrame:
 
 
 def share_price_updates(payloads: DataFrame) -> DataFrame:
-    """The last word on each local share and day, kept even when it says there is no price."""
+    """Every dated element on a local share, also those that say there is no price."""
     local = payloads.where(F.col("symbol").endswith(SHARE_SYMBOL_SUFFIX))
     dated = decoding.payload_elements(local, [decoding.EQUITIES]).dropna(subset=["quote_date"])
     ticker = F.left("symbol", F.length("symbol") - len(SHARE_SYMBOL_SUFFIX))
-    return _last_word(dated.withColumns({"asset": ticker, "currency": F.lit(BRL)}), QUOTE_KEY)
+    tagged = dated.withColumns({"asset": ticker, "currency": F.lit(BRL)})
+    return tagged.select(*QUOTE_KEY, "quote_value", *ARRIVAL_ORDER)
 
 
 def interbank_rates(payloads: DataFrame, first_day: date, last_day: date) -> DataFrame:

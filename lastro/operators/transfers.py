@@ -2,47 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lastro.operators import kernels
 from lastro.operators.ordered import SEGMENT, OrderedGroups
 
+# A very large group is shortened this often, with this many segments joined between the passes.
+_PASSES = 2
+_FAN_IN = 32
+
 _TRANSFER = ("source", "target", "fraction", "deposit")
+_SHORTENED = "_place BIGINT, source STRING, target STRING, fraction DOUBLE, deposit DOUBLE"
 _CLOSING = "pot STRING, value DOUBLE"
-_TRACE = "pot STRING, origins ARRAY<STRING>, weights ARRAY<DOUBLE>"
 
 
 def closing_values(transfers: OrderedGroups) -> DataFrame:
     """The `value` left in each `pot` of each group after all its transfers.
 
     A transfer moves `fraction` of what is in the `source` pot to the `target` pot and adds
-    `deposit` there. Pots start empty. Transfers are linear in the pots' values, so each segment
-    of a very large group is first reduced to a table of weights, whose size depends only on the
-    number of pots, and only those tables are chained in order.
+    `deposit` there. Pots start empty.
+
+    Transfers are linear in the pots' values, so any number of them among k pots does the same as
+    about k * k others. The segments of a very large group, which must be numbered, are shortened
+    like that in parallel, and only what remains is applied in order.
     """
-    settled = _reduce_in_order(transfers.whole_groups(), _TRANSFER, kernels.settle, _CLOSING)
+    settled = _reduce_in_order(transfers.whole_groups(), kernels.settle, _CLOSING)
     if not transfers.is_split:
         return settled
-    traces = _reduce_in_order(transfers.cut_groups(), _TRANSFER, kernels.trace, _TRACE)
-    chained = _reduce_in_order(
-        OrderedGroups(traces, transfers.keys, [SEGMENT]),
-        (SEGMENT, "pot", "origins", "weights"),
-        kernels.settle_traced,
-        _CLOSING,
-    )
-    return settled.unionByName(chained)
+
+    groups = transfers.cut_groups()
+    for _ in range(_PASSES):
+        joined = {"_part": F.col(SEGMENT), SEGMENT: F.floor(F.col(SEGMENT) / _FAN_IN)}
+        shortened = _reduce_in_order(groups, kernels.shorten, _SHORTENED).withColumns(joined)
+        groups = OrderedGroups(shortened, transfers.keys, ["_part", "_place"], is_split=True)
+    remaining = OrderedGroups(groups.rows, groups.keys, groups.order)
+    return settled.unionByName(_reduce_in_order(remaining, kernels.settle, _CLOSING))
 
 
-def _reduce_in_order(
-    groups: OrderedGroups, inputs: Sequence[str], reducer: Callable, outputs: str
-) -> DataFrame:
+def _reduce_in_order(groups: OrderedGroups, reducer: Callable, outputs: str) -> DataFrame:
     width = len(groups.parts)
-    rows = groups.in_task_order().select(*groups.parts, *inputs)
+    rows = groups.in_task_order().select(*groups.parts, *_TRANSFER)
     schema = StructType(rows.schema.fields[:width] + StructType.fromDDL(outputs).fields)
     task = partial(
         kernels.map_runs, reducer=reducer, key_width=width, schema=to_arrow_schema(schema)

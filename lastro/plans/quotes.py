@@ -17,7 +17,7 @@ from lastro.operators.stocks.holdings import held_tickers
 from lastro.plans.defaults import AS_OF, FIRST_DAY
 from lastro.schemas import QUOTE_KEY, SERIES
 from lastro.sources.inputs import Inputs
-from lastro.sources.payloads import CANDLES, EXCHANGE_RATES, readable_quotes
+from lastro.sources.payloads import ARRIVAL_ORDER, CANDLES, EXCHANGE_RATES, readable_quotes
 from lastro.sources.warehouse import Warehouse
 
 
@@ -157,7 +157,8 @@ def keyed_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     jobs.adopt_prices(inputs.quotations, warehouse)
     updates = loading.share_price_updates(inputs.quote_payloads)
-    load = warehouse.table(schemas.PRICES).upsert(updates, supplied=["quote_value", "payload_id"])
+    table = warehouse.table(schemas.PRICES)
+    load = table.upsert(updates, supplied=["quote_value", "payload_id"], order=ARRIVAL_ORDER)
     processed_date = F.col("processed_at").cast("date").alias("processed_date")
     return load.with_actions().select(*QUOTE_KEY, "quote_value", processed_date, "action")
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from lastro.operators.keyed import key_set, overlay, union_all
+from lastro.operators.keyed import key_set, last_per_key, overlay, union_all
 from lastro.schemas import TableSpec
 from lastro.sources.versions import Version, VersionedFolder
 
@@ -82,10 +82,11 @@ class Table:
         self,
         batch: DataFrame,
         supplied: Sequence[str] | None = None,
+        order: Sequence[str] = (),
         delete_where: Column | None = None,
         label: str = "",
     ) -> Load:
-        """Insert or update by key, from a batch with one row per key (see `last_per_key`).
+        """Insert or update by key. A batch that repeats keys needs an `order`; the last row wins.
 
         The `supplied` columns, by default all that the batch has, overwrite stored values even
         with null. The others keep their stored values and are null in new rows. Batch rows that
@@ -97,7 +98,9 @@ class Table:
         if finished := self.finished_load(label):
             return finished
         given = {*key, *(batch.columns if supplied is None else supplied)}
-        rows = batch if delete_where is None else batch.withColumn(_DELETED, delete_where)
+        rows = last_per_key(batch, key, order) if order else batch
+        if delete_where is not None:
+            rows = rows.withColumn(_DELETED, delete_where)
         if omitted := [name for name in self.spec.columns if name not in given]:
             rows = rows.drop(*omitted).join(self.read().select(*key, *omitted), key, "left")
         load = self._write(rows, self.versions.draft(label=label))

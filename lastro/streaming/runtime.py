@@ -10,8 +10,7 @@ expires, and it is kept in RocksDB, off the heap, unless the session names anoth
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lastro.operators import kernels
 from lastro.schemas import TableSpec
-from lastro.session import checkpointed
+from lastro.session import checkpointed, session_settings
 from lastro.sources.warehouse import Warehouse
 
 _STATE_STORE_DEFAULTS = {
@@ -76,7 +75,7 @@ def start_stream(
         spark = batch.sparkSession
         computed = checkpointed(batch) if stateful else batch
         # Spark turns this off for a stateful stream, but the batch's own joins need it for skew.
-        with _settings(spark, {"spark.sql.adaptive.enabled": "true"}):
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
             write(MicroBatch(computed, Warehouse(spark, root), f"{name}_{number}"))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -84,7 +83,7 @@ def start_stream(
     chosen = rows.sparkSession.conf.get
     state_store = {key: chosen(key, default) for key, default in _STATE_STORE_DEFAULTS.items()}
     # A stream copies the session's settings when it starts.
-    with _settings(rows.sparkSession, state_store):
+    with session_settings(rows.sparkSession, state_store):
         return writer.option("checkpointLocation", warehouse.checkpoint(name)).start()
 
 
@@ -97,18 +96,3 @@ def await_streams(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from lastro.session import SHARED_FOLDER_SETTING, build_session
+from lastro.session import SHARED_FOLDER_SETTING, build_session, session_settings
 from lastro.sources.inputs import Inputs
 from lastro.sources.warehouse import Warehouse
 from tests import odd_rows
@@ -57,15 +58,5 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change a session setting for one test."""
-    before: dict[str, str | None] = {}
-
-    def change(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(session_settings(spark, {name: str(value)}))

@@ -61,13 +61,20 @@ def test_valid_and_invalid_entries_make_up_the_ledger(odd, warehouse):
 
 
 def test_no_table_is_loaded_if_an_event_is_in_no_bucket(odd, warehouse, monkeypatch):
-    route = routing.route_entries
-    monkeypatch.setattr(routing, "route_entries", lambda rows: route(rows).where("user_id != 2"))
+    find = routing.review_cases
+    monkeypatch.setattr(routing, "review_cases", lambda *rows: find(*rows).where("user_id != 2"))
     with pytest.raises(routing.CoverageError):
         ledger_jobs.load_ledger(odd.ledger_entries, odd.export_files, odd.inspected_keys, warehouse)
     assert warehouse.written_tables() == []
 
 
+def test_the_ledger_load_exports_the_review_queue(spark, odd_dir, run, warehouse):
+    run(ledger.ledger_load)
+    queue = ledger.review_queue(spark, odd_dir)
+    exported = warehouse.export("review_queue").read()
+    assert tuples(exported) == tuples(queue.selectExpr(*(f"string({c})" for c in queue.columns)))
+
+
 def test_nothing_is_written_when_no_ticker_has_new_quotes(run, warehouse):
     assert run(quotes.held_ticker_quote_load).where("is_new").count()
     version = warehouse.table(schemas.PRICES).version
@@ -80,21 +87,23 @@ def test_one_series_can_be_loaded_alone(spark, sample_dir):
     assert len(set(tuples(loaded, "asset", "currency"))) == 1
 
 
-@pytest.mark.parametrize("stop_at", ["refresh_stages", "earnings"])
-def test_a_stopped_refresh_ends_like_an_unbroken_one(odd, warehouse, monkeypatch, stop_at):
+def test_a_refresh_stopped_in_each_stage_ends_like_an_unbroken_one(odd, warehouse, monkeypatch):
     as_of = date(2025, 7, 31)
     unbroken = Warehouse(odd.spark, load_time=LOAD_TIME)
     expected = tuples(run_daily_refresh(odd, unbroken, as_of))
     write = Table._write
+    stops = [("refresh_stages", "1"), ("quotations", "2"), ("earnings", "3")]
 
-    def failing(table, *arguments):
-        if table.spec.name == stop_at:
+    def failing(table, rows, draft):
+        if (table.spec.name, draft.label[-1:]) in stops:
+            stops.remove((table.spec.name, draft.label[-1:]))
             raise InterruptedError
-        return write(table, *arguments)
+        return write(table, rows, draft)
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_write", failing)
-        run_daily_refresh(odd, warehouse, as_of)
+    monkeypatch.setattr(Table, "_write", failing)
+    for _ in range(len(stops)):
+        with pytest.raises(InterruptedError):
+            run_daily_refresh(odd, warehouse, as_of)
     for _ in range(2):
         assert tuples(run_daily_refresh(odd, warehouse, as_of)) == expected
     for table in unbroken.written_tables():

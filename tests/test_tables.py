@@ -31,8 +31,8 @@ def table(warehouse, rows):
 
 
 def test_supplied_nulls_overwrite_and_omitted_columns_are_kept(table, rows):
-    batch = rows((1, None, "ignored"), (3, "z", "ignored"))
-    load = table.upsert(batch, supplied=["a"])
+    batch = rows((1, "m", "first"), (1, None, "second"), (3, "z", "third"))
+    load = table.upsert(batch, supplied=["a"], order=["b"])
     merged = [(1, None, "p"), (2, "y", "q"), (3, "z", None)]
     assert tuples(table.read()) == merged
     assert tuples(load.with_actions(), "k", "action") == [
@@ -41,7 +41,7 @@ def test_supplied_nulls_overwrite_and_omitted_columns_are_kept(table, rows):
         (3, "inserted"),
     ]
     assert tuples(load.counts()) == [("keyed", 2, 1, 1, 3)]
-    assert tuples(table.upsert(batch.drop("b")).after()) == merged
+    assert tuples(table.upsert(batch.where("b != 'first'").drop("b")).after()) == merged
 
 
 def test_a_deleted_key_can_come_back(table, rows):

@@ -2,9 +2,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from decimal import Decimal
+from random import Random
 
 import pytest
 
+from lastro.operators import kernels
 from lastro.operators.ordered import MAX_GROUP_ROWS_SETTING
 from lastro.operators.wallet.cost import carried_costs
 from tests.builders import swaps, tuples
@@ -29,17 +31,20 @@ def follow_the_money(rows):
     return coins
 
 
-@pytest.mark.parametrize(("data", "max_rows"), [("odd", 10_000), ("odd", 9), ("sample", 100)])
-def test_carried_costs_match_a_plain_loop(request, configure, data, max_rows):
-    configure(MAX_GROUP_ROWS_SETTING, max_rows)
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
-    table = request.getfixturevalue(data).crypto_swaps
+def assert_matches_a_plain_loop(table):
     assert tuples(carried_costs(table)) == [
         (*key, float(quantity), pytest.approx(cost, abs=1e-7), pytest.approx(gain, abs=1e-7))
         for key, (quantity, cost, gain) in sorted(follow_the_money(table.collect()).items())
     ]
 
 
+@pytest.mark.parametrize(("data", "max_rows"), [("odd", 10_000), ("odd", 9), ("sample", 100)])
+def test_carried_costs_match_a_plain_loop(request, configure, data, max_rows):
+    configure(MAX_GROUP_ROWS_SETTING, max_rows)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
+    assert_matches_a_plain_loop(request.getfixturevalue(data).crypto_swaps)
+
+
 @pytest.mark.parametrize("max_rows", [10_000, 1])
 def test_an_emptied_coin_costs_exactly_nothing(spark, configure, max_rows):
     configure(MAX_GROUP_ROWS_SETTING, max_rows)
@@ -52,3 +57,34 @@ def test_an_emptied_coin_costs_exactly_nothing(spark, configure, max_rows):
         ("2024-01-04", 9, "ETH", 1.8, "BRL"),
     )
     assert tuples(carried_costs(chain)) == [(1, "BTC", 0, 0, 0), (1, "ETH", 0, 0, pytest.approx(1))]
+
+
+def test_shortened_transfers_do_the_same_as_the_originals():
+    random = Random(6)
+
+    def transfers(count):
+        fractions = [0.0, 1.0, 0.01, 0.3]
+        return [
+            (*random.choices("abcde", k=2), random.choice(fractions), n % 3) for n in range(count)
+        ]
+
+    def shortened(steps):
+        return [step[1:] for step in kernels.shorten(steps)]
+
+    opening, days = transfers(20), [transfers(60) for _ in range(5)]
+    short = shortened(step for steps in days for step in shortened(steps))
+    assert len(short) <= 5 * 5 + 2 * 5
+    expected = dict(kernels.settle(opening + sum(days, [])))
+    assert dict(kernels.settle(opening + short)) == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_very_busy_wallet_matches_a_plain_loop(spark, configure):
+    configure(MAX_GROUP_ROWS_SETTING, 500)
+    random, coins = Random(7), ["BRL", "BTC", "ETH", "SOL"]
+
+    def side():
+        return random.randrange(1, 10**6) / 10**4, random.choice(coins)
+
+    days = [f"2024-0{month}-1{day}" for month in (1, 3) for day in range(5)]
+    table = swaps(spark, *((random.choice(days), *side(), *side()) for _ in range(4000)))
+    assert_matches_a_plain_loop(table)
