@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import csv
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -124,9 +126,13 @@ def test_a_location_may_hold_glob_characters(spark, tmp_path, rows):
 def test_an_export_replaces_the_last_and_keeps_awkward_text(warehouse, rows):
     export = warehouse.export("notes")
     export.replace(rows((1, "old"), (2, "old")))
-    awkward = ' say "no",\nthen \\" go '
-    assert export.replace(rows((3, awkward))) == 1
-    assert tuples(export.read()) == [("3", awkward, None)]
+    awkward = [' say "no",\nthen \\" go ', "bare\rreturn", "two\r\nlines", "#", "x" * 20_000]
+    assert export.replace(rows(*enumerate(awkward))) == len(awkward)
+    written = []
+    for path in Path(export.path).glob("*.csv"):
+        with path.open(newline="") as file:
+            written += [(int(row["k"]), row["a"]) for row in csv.DictReader(file)]
+    assert sorted(written) == list(enumerate(awkward))
     assert export.replace(rows()) == 0
 
 
