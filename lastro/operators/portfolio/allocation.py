@@ -7,11 +7,19 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lastro.functions.periods import month_end, month_number
 from lastro.markets import CRYPTO, STOCKS
-from lastro.operators.keyed import union_all, with_group_totals
+from lastro.operators.keyed import lookup, union_all, with_group_totals
+from lastro.operators.portfolio.performance import monthly_holdings
 from lastro.operators.portfolio.value import market_values
-from lastro.operators.quotes.prices import latest_dollar_rate
-from lastro.operators.wallet.valuation import priced_coins
+from lastro.operators.quotes.prices import (
+    dollar_rates,
+    latest_dollar_rate,
+    month_end_prices,
+    share_prices,
+)
+from lastro.operators.timeline import fill_forward
+from lastro.operators.wallet.valuation import monthly_wallet_values, priced_coins
 
 
 def monthly_shares(allocations: DataFrame) -> DataFrame:
@@ -49,7 +57,41 @@ def net_worth(
         crypto.select("user_id", F.lit(CRYPTO), in_brl),
         hand_kept.select("user_id", "macroallocation", "amount"),
     ]
-    classes = union_all(part.toDF("user_id", "macroallocation", "value_brl") for part in parts)
+    return _with_shares(parts, ["user_id"])
+
+
+def monthly_net_worth(
+    trades: DataFrame, swaps: DataFrame, allocations: DataFrame, quotations: DataFrame, as_of: date
+) -> DataFrame:
+    """`net_worth` as of every month end. Hand-kept balances stand until the next recorded month."""
+    closes = month_end_prices(share_prices(quotations, as_of), ["ticker"], as_of)
+    positions = lookup(monthly_holdings(trades, as_of), closes, ["ticker", "month"], "inner")
+    stocks = positions.groupBy("user_id", "month").agg(
+        F.expr("sum(quantity * quote_value) AS value")
+    )
+
+    dollar = month_end_prices(dollar_rates(quotations, as_of), ["asset"], as_of)
+    dollar = dollar.select(month_end("month", as_of).alias("month_end"), "quote_value")
+    # One row per month, so its size is bounded by the calendar.
+    wallets = monthly_wallet_values(swaps, quotations, as_of).join(F.broadcast(dollar), "month_end")
+
+    recorded = allocations.where(F.col("year_month") <= as_of)
+    per_month = recorded.groupBy("user_id", month_number("year_month").alias("month"))
+    latest = per_month.agg(F.max("year_month").alias("year_month"))
+    in_force = fill_forward(latest, ["user_id"], "month", month_number(as_of))
+    hand_kept = recorded.where(is_hand_kept()).join(in_force, ["user_id", "year_month"])
+
+    parts = [
+        stocks.select("user_id", month_end("month", as_of), F.lit(STOCKS), "value"),
+        wallets.select("user_id", "month_end", F.lit(CRYPTO), F.expr("value_usd * quote_value")),
+        hand_kept.select("user_id", month_end("month", as_of), "macroallocation", "amount"),
+    ]
+    return _with_shares(parts, ["user_id", "month_end"])
+
+
+def _with_shares(parts: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Stack (keys, class, value) rows and give each value above 0 its share of the keys' total."""
+    classes = union_all(part.toDF(*keys, "macroallocation", "value_brl") for part in parts)
     owned = classes.where(F.col("value_brl") > 0)
-    totalled = with_group_totals(owned, ["user_id"], total_brl=F.sum("value_brl"))
+    totalled = with_group_totals(owned, keys, total_brl=F.sum("value_brl"))
     return totalled.withColumn("share", F.col("value_brl") / F.col("total_brl"))

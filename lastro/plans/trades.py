@@ -37,6 +37,25 @@ def latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return at_cost.withColumnsRenamed(renamed)
 
 
+def average_cost(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ticker: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Trades with the average cost and holding after each: all, or those of a ticker or period."""
+    trades = Inputs(spark, data_dir).stock_trades
+    if ticker is not None:
+        trades = trades.where(F.col("ticker") == ticker)
+    if last_day:
+        trades = trades.where(F.col("trade_date") <= last_day)
+    history = cost_basis.costed(trades).select("trade_seq", *TRADE_KEY, "taxes", *STATE)
+    # Earlier trades shape the average, so only this filter has to wait until it is known.
+    return history.where(F.col("trade_date") >= first_day) if first_day else history
+
+
 def running_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade with the holding that it leaves."""
     return holdings.running_holdings(Inputs(spark, data_dir).stock_trades)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.sources.versions import VersionedFolder
@@ -19,11 +19,16 @@ _CSV_OPTIONS = {
 
 
 class RowFolder:
-    """Parquet rows of any shape, such as a quarantine. Earlier versions stay on disk."""
+    """Parquet rows of any shape, such as a quarantine. Earlier versions stay on disk.
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    `sparse` rows are a few out of a large scan. They are gathered before they are written, as
+    there would otherwise be one tiny file for every piece of the input.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, sparse: bool = False) -> None:
         self.spark = spark
         self.versions = VersionedFolder(spark, location)
+        self._sparse = sparse
 
     def replace(
         self,
@@ -36,7 +41,7 @@ class RowFolder:
         `verify` sees the written rows first and can raise to keep them from being published.
         """
         draft = self.versions.draft(since=1)
-        rows.write.partitionBy(*partition_by).parquet(self.versions.path(draft))
+        self._writer(rows).partitionBy(*partition_by).parquet(self.versions.path(draft))
         written = self.spark.read.schema(rows.schema).parquet(self.versions.pattern(draft))
         if verify:
             verify(written)
@@ -47,12 +52,15 @@ class RowFolder:
         """Add `rows` to the content, unless a write with this label has been published."""
         if not self.versions.labelled(label):
             draft = self.versions.draft(label=label)
-            rows.write.parquet(self.versions.path(draft))
+            self._writer(rows).parquet(self.versions.path(draft))
             self.versions.publish(draft)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(*map(self.versions.pattern, self.versions.in_force()))
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return (rows.hint("rebalance") if self._sparse else rows).write
+
 
 class CsvExport:
     """CSV files with a header. Each export replaces the previous one once it is complete."""

@@ -38,7 +38,7 @@ class Warehouse:
 
     def quarantine(self, name: str) -> RowFolder:
         """Where a job sets aside the rows or files that it cannot use."""
-        return RowFolder(self.spark, f"{self.root}/quarantine/{name}")
+        return RowFolder(self.spark, f"{self.root}/quarantine/{name}", sparse=True)
 
     def dataset(self, name: str) -> RowFolder:
         """Where a job leaves an intermediate result for other jobs."""

@@ -10,6 +10,7 @@ from lastro.operators import ordered
 from lastro.operators.ordered import MAX_GROUP_ROWS_SETTING, SEGMENT
 from lastro.operators.stocks import cost_basis
 from lastro.operators.stocks.cost_basis import STATE
+from lastro.plans.trades import average_cost
 from tests.builders import frame, trades, tuples
 
 # (quantity, price, taxes) of each trade, and the (average, holding) after each.
@@ -129,3 +130,10 @@ def test_a_snapshot_and_the_later_trades_give_the_full_history(odd, configure, m
     rows = sorted(everything.collect())
     expected = [state for trade, state in zip(rows, replay(rows)) if trade.trade_date > cutoff]
     assert states(continued) == close_to(expected)
+
+
+def test_a_period_of_one_ticker_still_reflects_its_earlier_trades(spark, odd_dir):
+    period = {"first_day": date(2024, 1, 1), "last_day": date(2024, 12, 31)}
+    chosen = (F.col("ticker") == "AAA3") & F.col("trade_date").between(*period.values())
+    expected = tuples(average_cost(spark, odd_dir).where(chosen))
+    assert tuples(average_cost(spark, odd_dir, ticker="AAA3", **period)) == expected != []
