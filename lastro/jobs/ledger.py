@@ -51,14 +51,10 @@ def route_ledger(raw: DataFrame, warehouse: Warehouse) -> Checked:
     Raises `CoverageError` if the written buckets do not hold exactly the ledger's events.
     """
     valid, invalid = entries.check_entries(raw)
-    buckets, verify = warehouse.dataset("routed_entries"), partial(routing.verify_coverage, valid)
-    return Checked(
-        *in_parallel(
-            warehouse.spark,
-            lambda: buckets.replace(routing.route_entries(valid), ["bucket"], verify),
-            lambda: _quarantine_entries(invalid, warehouse),
-        )
-    )
+    set_aside = _quarantine_entries(invalid, warehouse)
+    verify = partial(routing.verify_coverage, valid_entries=raw.count() - set_aside.count())
+    buckets = warehouse.dataset("routed_entries")
+    return Checked(buckets.replace(routing.route_entries(valid), ["bucket"], verify), set_aside)
 
 
 def audit_ledger(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -122,7 +118,7 @@ def load_ledger(
         lambda: warehouse.dataset("events").replace(events.summarize_events(valid)),
         lambda: _quarantine_entries(invalid, warehouse),
     )
-    cases = checkpointed(routing.shown_once(routing.review_cases(valid, summaries)))
+    cases = checkpointed(routing.review_cases(valid, summaries))
     routing.verify_review_covers_the_rest(summaries, cases)
 
     def upsert(spec: TableSpec, rows: DataFrame) -> Callable[[], Load]:

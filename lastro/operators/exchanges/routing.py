@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lastro.functions.amounts import negated, total
 from lastro.operators.exchanges import entries as ledger
 from lastro.operators.exchanges.entries import CONTENT, operation_is
-from lastro.operators.keyed import lookup, union_all
+from lastro.operators.keyed import key_set, lookup, union_all
 from lastro.schemas import EVENT
 
 SWAPS = "default_swaps"
@@ -81,14 +81,20 @@ def split_buckets(routed: DataFrame) -> dict[str, DataFrame]:
     return {bucket: routed.where(F.col("bucket") == bucket) for bucket in BUCKETS}
 
 
-def verify_coverage(entries: DataFrame, routed: DataFrame) -> None:
-    """Raise `CoverageError` unless the buckets hold exactly the events of the valid `entries`."""
-    sides = [
-        entries.select(*EVENT, F.lit(0).alias("side")),
-        routed.dropna(subset=["bucket"]).select(*EVENT, F.lit(1).alias("side")),
-    ]
-    one_sided = (F.min("side") == F.max("side")).alias("one_sided")
-    _require_none(union_all(sides).groupBy(*EVENT).agg(one_sided).where("one_sided"))
+def verify_coverage(routed: DataFrame, valid_entries: int) -> None:
+    """Raise `CoverageError` unless the buckets hold exactly the events of the valid entries.
+
+    They do if every entry was routed and each entry without a bucket shares its event with one
+    that has a bucket. Those entries are few, so the check need not shuffle the ledger.
+    """
+    if (count := routed.count()) != valid_entries:
+        raise CoverageError(f"{count} entries were routed, but {valid_entries} are valid")
+    is_lost = F.col("bucket").isNull()
+    doubtful = routed.where(is_lost).select(*EVENT)
+    claimed = routed.where(~is_lost).select(*EVENT).join(
+        key_set(doubtful), list(EVENT), "left_semi"
+    )
+    _require_none(doubtful.distinct().join(claimed.distinct(), list(EVENT), "left_anti"))
 
 
 def verify_review_covers_the_rest(summaries: DataFrame, cases: DataFrame) -> None:
