@@ -37,10 +37,10 @@ _WHOLE_FILE_FOLDERS = {
 
 
 def import_files(source_dir: str, inputs: Inputs) -> None:
-    """Write every input table, empty if it has no files, into a folder that has none yet.
+    """Replace each input table that has files by their content, in path order.
 
-    Load order is path order. Files refused for their headers are listed in that folder's
-    quarantine `<table>_files`.
+    A table without files stays as it is, or starts empty. Files refused for their headers are
+    listed in the data folder's quarantine `<table>_files`.
     """
     spark = inputs.spark
     source, warehouse = Folder(spark, source_dir), Warehouse(spark, inputs.folder)
@@ -49,11 +49,10 @@ def import_files(source_dir: str, inputs: Inputs) -> None:
         raise FileNotFoundError(f"There is nothing to import in {source_dir}")
 
     def write(spec: TableSpec) -> None:
-        if spec.name in present:
-            rows = conform(_read(spec, source / spec.name, warehouse), spec)
-        else:
-            rows = spec.empty(spark)
-        rows.write.parquet(inputs.path(spec))
+        if spec.name in present and source.size(spec.name):
+            inputs.imports(spec).replace(conform(_read(spec, source / spec.name, warehouse), spec))
+        elif not inputs.has(spec):
+            inputs.imports(spec).replace(spec.empty(spark))
 
     specs = (*_CSV_LAYOUTS, *_WHOLE_FILE_FOLDERS, *schemas.TYPED_INPUTS)
     in_parallel(spark, *(partial(write, spec) for spec in specs))

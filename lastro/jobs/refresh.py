@@ -19,7 +19,7 @@ from lastro.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def load_registered_series(
+def _load_registered_series(
     inputs: Inputs, warehouse: Warehouse, as_of: date, label: str
 ) -> list[Load]:
     quotes.adopt_prices(inputs.quotations, warehouse)
@@ -27,12 +27,13 @@ def load_registered_series(
     return [quotes.load_series(series, payloads, warehouse, as_of, label=label)]
 
 
-def load_held_tickers(inputs: Inputs, warehouse: Warehouse, as_of: date, label: str) -> list[Load]:
+def _load_held_tickers(inputs: Inputs, warehouse: Warehouse, as_of: date, label: str) -> list[Load]:
     trades = warehouse.table(schemas.TRADES).read_or(inputs.stock_trades)
     return [quotes.load_held_tickers(trades, inputs.quote_payloads, warehouse, as_of, label=label)]
 
 
 def load_ledger(inputs: Inputs, warehouse: Warehouse, label: str = "") -> list[Load]:
+    """The ledger stage, which can also be run by itself."""
     swaps.adopt_swaps(inputs.crypto_swaps, warehouse)
     inspected = warehouse.table(schemas.REVIEWED_KEYS).read_or(inputs.inspected_keys)
     return ledger.load_ledger(
@@ -51,8 +52,8 @@ def run_daily_refresh(
     """
     run_id = run_id or as_of.isoformat()
     stages: list[Callable[[str], list[Load]]] = [
-        lambda label: load_registered_series(inputs, warehouse, as_of, label),
-        lambda label: load_held_tickers(inputs, warehouse, as_of, label),
+        lambda label: _load_registered_series(inputs, warehouse, as_of, label),
+        lambda label: _load_held_tickers(inputs, warehouse, as_of, label),
         lambda label: load_ledger(inputs, warehouse, label),
     ]
     record = warehouse.table(schemas.REFRESH_STAGES)
@@ -64,4 +65,5 @@ def run_daily_refresh(
         counts = union_all(load.counts() for load in stage(label))
         named = counts.withColumns({"run_id": F.lit(run_id), "stage": F.lit(number)})
         record.append(warehouse.stamp(named), label)
-    return record.read().where(F.col("run_id") == run_id).drop("run_id", "processed_at")
+    report = record.read().where(F.col("run_id") == run_id).drop("run_id", "processed_at")
+    return report.orderBy("stage", "table_name")

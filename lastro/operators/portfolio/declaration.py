@@ -20,13 +20,9 @@ from lastro.operators.stocks.cost_basis import costed
 from lastro.operators.wallet.cost import carried_costs
 from lastro.session import checkpointed, in_parallel
 
-_FIGURES = (
-    "quantity_before",
-    "quantity_after",
-    "value_before_brl",
-    "value_after_brl",
-    "amount_brl",
-)
+_TEXTS = ("section", "item", "detail", "description")
+_QUANTITIES = ("quantity_before", "quantity_after")
+_MONEY = ("value_before_brl", "value_after_brl", "amount_brl")
 
 
 def declaration_lines(
@@ -52,7 +48,8 @@ def declaration_lines(
     }
     lines = union_all(rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
     tax_year = F.lit(year).alias("tax_year")
-    return lines.select("user_id", tax_year, "section", "item", "detail", "description", *_FIGURES)
+    in_cents = ((F.round(name, 2) + 0.0).alias(name) for name in _MONEY)
+    return lines.select("user_id", tax_year, *_TEXTS, *_QUANTITIES, *in_cents)
 
 
 def _lines(rows: DataFrame, **columns: Column | str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Swaps and deposits from the other exchanges and from people, and the swap table as a whole."""
+"""Swaps and deposits from the other exchanges and from people, and the swap table as a whole.
+
+The plans that append would add their rows again on a second run, unless both runs give one `label`.
+"""
 
 from __future__ import annotations
 
@@ -16,9 +19,9 @@ from lastro.sources.tables import Load
 from lastro.sources.warehouse import Warehouse
 
 
-def _record_reviews(inputs: Inputs, warehouse: Warehouse) -> Load:
+def _record_reviews(inputs: Inputs, warehouse: Warehouse, label: str = "") -> Load:
     jobs.adopt_reviewed_keys(inputs.inspected_keys, warehouse)
-    return jobs.append_reviewed_keys(inputs.export_files, warehouse)
+    return jobs.append_reviewed_keys(inputs.export_files, warehouse, label)
 
 
 def _correct_swaps(inputs: Inputs, warehouse: Warehouse) -> Load:
@@ -31,12 +34,13 @@ def fill_report_swaps(
     data_dir: str,
     *,
     sales_by_instrument: bool = False,
+    label: str = "",
     output_dir: str | None = None,
     load_time: datetime | None = None,
 ) -> DataFrame:
     """Turn the second exchange's fills into one swap per order, append them and return them."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir, load_time)
-    load = jobs.load_fill_report(inputs.fill_reports, warehouse, sales_by_instrument)
+    load = jobs.load_fill_report(inputs.fill_reports, warehouse, sales_by_instrument, label)
     return load.loaded().select(*SWAP_COLUMNS)
 
 
@@ -44,12 +48,13 @@ def posting_deposits(
     spark: SparkSession,
     data_dir: str,
     *,
+    label: str = "",
     output_dir: str | None = None,
     load_time: datetime | None = None,
 ) -> DataFrame:
     """Turn the second exchange's account postings into deposits, append them and return them."""
     files = Inputs(spark, data_dir).export_files
-    load = jobs.load_deposit_postings(files, Warehouse(spark, output_dir, load_time))
+    load = jobs.load_deposit_postings(files, Warehouse(spark, output_dir, load_time), label)
     return load.loaded().drop("processed_at")
 
 
@@ -80,11 +85,12 @@ def reviewed_keys_append(
     spark: SparkSession,
     data_dir: str,
     *,
+    label: str = "",
     output_dir: str | None = None,
     load_time: datetime | None = None,
 ) -> DataFrame:
     """Append newly reviewed event ids and return the whole table of them."""
-    load = _record_reviews(Inputs(spark, data_dir), Warehouse(spark, output_dir, load_time))
+    load = _record_reviews(Inputs(spark, data_dir), Warehouse(spark, output_dir, load_time), label)
     return load.after().drop("processed_at")
 
 

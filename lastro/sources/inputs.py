@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro import schemas
 from lastro.schemas import TableSpec
-from lastro.sources.filesystem import Folder
+from lastro.sources.filesystem import Folder, glob_literal
+from lastro.sources.outputs import RowFolder
 from lastro.sources.tables import Table
 from lastro.sources.warehouse import Warehouse
 
+_IMPORTED = "imported"
+
 # Text tables of this size are too small for Spark to split but take a while to parse.
 _UNSPLIT_BYTES = range(512 * 1024, 8 * 1024 * 1024)
 
@@ -36,28 +40,44 @@ class Inputs:
     spark: SparkSession
     folder: str
 
+    def imports(self, spec: TableSpec) -> RowFolder:
+        """Where imported files are written. The latest import supersedes `<table>.parquet`."""
+        return RowFolder(self.spark, f"{self.folder}/{_IMPORTED}/{spec.name}")
+
+    def has(self, spec: TableSpec) -> bool:
+        return bool(self._files.names(self._name(spec)))
+
     def path(self, spec: TableSpec) -> str:
-        return f"{str(self.folder).rstrip('/')}/{spec.name}.parquet"
+        return self._files / self._name(spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.ddl).parquet(self.path(spec))
+        return self.spark.read.schema(spec.ddl).parquet(glob_literal(self.path(spec)))
 
     def kept(self, spec: TableSpec) -> Table:
         """A table of the warehouse in this folder, which may never have been written."""
         return Warehouse(self.spark, self.folder).table(spec)
 
+    @cached_property
+    def _files(self) -> Folder:
+        return Folder(self.spark, self.folder)
+
+    def _name(self, spec: TableSpec) -> str:
+        if imported := self.imports(spec).versions.published():
+            return f"{_IMPORTED}/{spec.name}/{imported[-1].name}"
+        return f"{spec.name}.parquet"
+
     def _read_latest(self, spec: TableSpec, kept_as: TableSpec) -> DataFrame:
         table = self.kept(kept_as)
         return table.read().select(*spec.columns) if table.version else self.read(spec)
 
     def _read_checked(self, spec: TableSpec) -> DataFrame:
         """Read a table whose columns people can change, so that a lost one is noticed."""
-        return conform(self.spark.read.parquet(self.path(spec)), spec)
+        return conform(self.spark.read.parquet(glob_literal(self.path(spec))), spec)
 
     def _read_spread(self, spec: TableSpec, *by: str) -> DataFrame:
         """Read a table of text to parse, on all cores even if it is one small file."""
         rows = self.read(spec)
-        if Folder(self.spark, self.folder).size(f"{spec.name}.parquet") in _UNSPLIT_BYTES:
+        if self._files.size(self._name(spec)) in _UNSPLIT_BYTES:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, *by)
         return rows
 

@@ -8,15 +8,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from lastro import schemas
-from lastro.sources.filesystem import Folder
 from lastro.sources.inputs import Inputs
 from lastro.sources.warehouse import Warehouse
 
 
 def stored_tables(inputs: Inputs) -> dict[str, DataFrame]:
     """By name, the typed inputs and the tables that the jobs have written into their folder."""
-    present = Folder(inputs.spark, inputs.folder).names("*.parquet")
-    given = [spec.name for spec in schemas.TYPED_INPUTS if f"{spec.name}.parquet" in present]
+    given = [spec.name for spec in schemas.TYPED_INPUTS if inputs.has(spec)]
     kept = Warehouse(inputs.spark, inputs.folder).written_tables()
     return {
         **{name: getattr(inputs, name) for name in given},

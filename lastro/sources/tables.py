@@ -104,9 +104,20 @@ class Table:
         if omitted := [name for name in self.spec.columns if name not in given]:
             rows = rows.drop(*omitted).join(self.read().select(*key, *omitted), key, "left")
         load = self._write(rows, self.versions.draft(label=label))
-        self._merge_small_layers()
+        self.compact()
         return load
 
+    def compact(self) -> None:
+        """Merge the small layers if there are many. Upserts do this by themselves."""
+        layers = self.versions.in_force()
+        if len(layers) <= MAX_LAYERS:
+            return
+        sizes = [self.versions.size(layer) for layer in layers]
+        small = (n for n, size in enumerate(sizes) if size <= MERGE_RATIO * sum(sizes[n + 1 :]))
+        merging = layers[next(small, len(layers) - 2) :]
+        rows = self.read_layers(layers) if merging == layers else self._merged(merging)
+        self._write(rows.hint("rebalance"), self.versions.draft(since=merging[0].since))
+
     def finished_load(self, label: str) -> Load | None:
         """The write with this label, if it has been published."""
         version = self.versions.labelled(label)
@@ -155,16 +166,6 @@ class Table:
         untouched = oldest.join(union_all(newer), list(self.spec.key), "left_anti")
         return overlay(newer, self.spec.key).unionByName(untouched)
 
-    def _merge_small_layers(self) -> None:
-        layers = self.versions.in_force()
-        if len(layers) <= MAX_LAYERS:
-            return
-        sizes = [self.versions.size(layer) for layer in layers]
-        small = (n for n, size in enumerate(sizes) if size <= MERGE_RATIO * sum(sizes[n + 1 :]))
-        merging = layers[next(small, len(layers) - 2) :]
-        rows = self.read_layers(layers) if merging == layers else self._merged(merging)
-        self._write(rows.hint("rebalance"), self.versions.draft(since=merging[0].since))
-
 
 @dataclass(frozen=True)
 class Load:

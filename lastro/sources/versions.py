@@ -27,12 +27,12 @@ class Version(NamedTuple):
 
     number: int
     since: int
-    label: str
     attempt: str
+    label: str = ""
 
     @property
     def name(self) -> str:
-        return f"{self.number:08d}.{self.since:08d}.{self.label}.{self.attempt}"
+        return f"{self.number:08d}.{self.since:08d}.{self.attempt}.{self.label}".rstrip(".")
 
 
 class VersionedFolder:
@@ -77,7 +77,7 @@ class VersionedFolder:
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"A label takes only letters, digits, '_' and '-', not {label!r}")
         number = max((version.number for version in self.published()), default=0) + 1
-        return Version(number, since or number, label, uuid.uuid4().hex[:8])
+        return Version(number, since or number, uuid.uuid4().hex[:8], label)
 
     def publish(self, version: Version) -> None:
         """Make a written draft visible, unless another job has published in the meantime."""
@@ -86,7 +86,12 @@ class VersionedFolder:
         self._folder.create_marker(version.name + _MARKER_SUFFIX)
 
     def superseded(self) -> list[str]:
-        """The paths that the current content no longer needs, for a retention policy to expire."""
+        """The markers and folders that the current content no longer needs.
+
+        A retention policy may expire those that are older than any running reader and any run
+        that might still be restarted.
+        """
         published = self.published()
         needed = self.in_force()
-        return [self.path(version) for version in published if version not in needed]
+        folders = [self.path(version) for version in published if version not in needed]
+        return [folder + _MARKER_SUFFIX for folder in folders] + folders

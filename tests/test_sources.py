@@ -16,7 +16,7 @@ from lastro.sources import layouts, payloads
 from lastro.sources.inputs import Inputs, conform
 from lastro.sources.uploads import as_uploads, refused_uploads, upload_rows
 from lastro.sources.warehouse import Warehouse
-from tests.builders import LOAD_TIME, frame, tuples, uploads
+from tests.builders import LOAD_TIME, frame, tuples, uploads, write_tables
 from tests.comparison import physical_plan
 
 
@@ -120,13 +120,16 @@ def test_files_are_imported_in_path_order_whatever_their_size(spark, tmp_path, c
     for name, text in files.items():
         (tmp_path / "files" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "files" / name).write_bytes(text.encode())
-    inputs = Inputs(spark, str(tmp_path / "data"))
+    (tmp_path / "files/fill_reports/user_id=7").mkdir(parents=True)
+    earlier = {schemas.LEDGER_ENTRIES: [], schemas.INSPECTED_KEYS: [(7, "kept")]}
+    inputs = Inputs(spark, write_tables(tmp_path / "data", earlier))
     import_files(str(tmp_path / "files"), inputs)
 
     assert tuples(inputs.ledger_entries, "line_id", "coin_change", "export_file", "remark") == [
         *((n + 1, str(n), "a 1+.csv", None) for n in range(300)),
         (301, "300", "b.csv", "a,b"),
     ]
+    assert inputs.fill_reports.isEmpty() and inputs.inspected_keys.count() == 1
     refused = Warehouse(spark, inputs.folder).quarantine("ledger_entries_files").read().collect()
     assert [row.file_path[-5:] for row in refused] == ["c.csv"]
     assert tuples(ledger.withdrawal_load(spark, inputs.folder), "user_id", "tax") == [(7, 0.5)]

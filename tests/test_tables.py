@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import csv
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -81,6 +82,19 @@ def test_a_labelled_write_happens_once(warehouse, rows):
     assert tuples(log.read(), "a") == [("first",), ("second",)]
 
 
+def test_a_log_keeps_every_row_when_compacted_and_expired(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LAYERS", 2)
+    log = warehouse.table(LOG)
+    for _ in range(3):
+        log.append(rows((1, "again")))
+    log.compact()
+    for path in map(Path, log.versions.superseded()):
+        remove = shutil.rmtree if path.is_dir() else Path.unlink
+        remove(path)
+    assert log.append(rows((1, "again"))).after().count() == 4
+    assert len(log.versions.published()) == 2
+
+
 def test_small_layers_are_merged_and_a_large_one_is_left_alone(table, rows, monkeypatch):
     monkeypatch.setattr(tables, "MAX_LAYERS", 3)
     table.replace(table.spark.range(20_000).selectExpr("id AS k", "sha1(string(id)) AS a"))
