@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 
 def without_byte_order_mark(text: Column) -> Column:
-    return F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def lines_of(text: Column) -> Column:

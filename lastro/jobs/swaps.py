@@ -57,7 +57,7 @@ def insert_hand_swaps(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Insert the hand-written swaps whose key is free; return all, each with its `outcome`."""
 
     def insert(typed: DataFrame) -> DataFrame:
-        stored = warehouse.table(schemas.SWAPS).read()
+        stored = warehouse.table(schemas.SWAPS).read_for_join(typed.select(*schemas.EVENT))
         judged = checkpointed(manual.with_insert_outcome(typed, stored))
         is_new = F.col("outcome") == "inserted"
         conflicts = judged.where(~is_new).withColumnRenamed("outcome", "reason")

@@ -15,7 +15,7 @@ from lastro.schemas import TableSpec
 from lastro.session import in_parallel
 from lastro.sources import layouts
 from lastro.sources.inputs import Inputs
-from lastro.sources.tables import Load
+from lastro.sources.tables import Load, Table
 from lastro.sources.uploads import numbered_upload_rows
 from lastro.sources.warehouse import Warehouse
 
@@ -70,8 +70,7 @@ def restate_backdated_trades(sheet: DataFrame, warehouse: Warehouse) -> Load:
     adds only the rest. Other positions are not touched.
     """
     table = warehouse.table(schemas.TRADES)
-    stored = table.read()
-    unseen = new_trades.unseen_trades(sheets.check_trade_sheet(sheet).accepted, stored)
+    unseen, stored = _unseen_and_stored(sheets.check_trade_sheet(sheet).accepted, table)
     return table.upsert(warehouse.stamp(new_trades.restated_trades(unseen, stored)))
 
 
@@ -105,6 +104,12 @@ def known_incomes(inputs: Inputs) -> DataFrame:
 
 def _add_trades(typed: DataFrame, spec: TableSpec, warehouse: Warehouse) -> Load:
     table = warehouse.table(spec)
-    stored = table.read()
-    unseen = new_trades.unseen_trades(typed, stored)
+    unseen, stored = _unseen_and_stored(typed, table)
     return table.upsert(warehouse.stamp(new_trades.appended_trades(unseen, stored)))
+
+
+def _unseen_and_stored(typed: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+    """The typed trades that the table lacks, and at least its trades in the typed positions."""
+    stored = table.read_for_join(typed.select(*schemas.POSITION))
+    (last_seq,) = table.read().agg(F.max("trade_seq")).first()
+    return new_trades.unseen_trades(typed, stored, last_seq or 0), stored

@@ -50,12 +50,16 @@ def overlay(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return last_per_key(stacked, keys, ["_layer"]).drop("_layer")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure, with one Spark job, whether `rows` are small enough to send to every executor."""
+    size = F.octet_length(F.concat_ws("", *rows.columns)) + _BYTES_PER_CELL * len(rows.columns)
+    return (rows.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def key_set(keys: DataFrame) -> DataFrame:
-    """The distinct rows of `keys`, marked for broadcast if measuring them shows that they fit."""
+    """The distinct rows of `keys`, marked for broadcast if they fit."""
     distinct = keys.distinct()
-    size = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_CELL * len(keys.columns)
-    fits = (distinct.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES
-    return F.broadcast(distinct) if fits else distinct
+    return F.broadcast(distinct) if fits_broadcast(distinct) else distinct
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

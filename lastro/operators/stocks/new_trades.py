@@ -12,15 +12,13 @@ from lastro.schemas import POSITION, TRADE_KEY
 from lastro.session import checkpointed
 
 
-def unseen_trades(typed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The typed trades whose key is not stored yet, numbered on from the stored load order.
+def unseen_trades(typed: DataFrame, stored: DataFrame, last_seq: int) -> DataFrame:
+    """The typed trades whose key is not stored yet, with a `trade_seq` after `last_seq`.
 
     `typed` is ordered by `line_id`. Skipping stored keys is what makes a load repeatable.
     """
     unseen = checkpointed(typed.join(stored.select(*TRADE_KEY), list(TRADE_KEY), "left_anti"))
-    numbers = union_all([stored.select("trade_seq"), unseen.select("line_id")])
-    last_stored, first_line = numbers.agg(F.max("trade_seq"), F.min("line_id")).first()
-    shift = (last_stored or 0) + 1 - (first_line or 0)
+    shift = last_seq + 1 - (unseen.agg(F.min("line_id")).first()[0] or 0)
     return unseen.withColumn("trade_seq", F.col("line_id") + shift).select(*COST_INPUTS)
 
 

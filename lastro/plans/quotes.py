@@ -146,7 +146,7 @@ def quote_backfill(
     load = jobs.load_series(
         inputs.quote_series, inputs.quote_payloads, warehouse, as_of, start_date
     )
-    return loading.price_changes(load.before(), load.loaded())
+    return loading.price_changes(load.replaced(), load.loaded())
 
 
 def keyed_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -124,7 +124,7 @@ def backdated_trade_restatement(
     jobs.adopt_trades(inputs.stock_trades, warehouse)
     load = jobs.restate_backdated_trades(inputs.trade_sheet, warehouse)
     trade = ["trade_seq", *POSITION, "trade_date"]
-    old = load.before().select(*trade, *STATE).toDF(*trade, "old_avg_price", "old_quantity")
+    old = load.replaced().select(*trade, *STATE).toDF(*trade, "old_avg_price", "old_quantity")
     new = load.loaded().select(*trade, *STATE).toDF(*trade, "new_avg_price", "new_quantity")
     return old.join(new, trade)
 

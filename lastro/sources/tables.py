@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from lastro.operators.keyed import key_set, last_per_key, overlay, union_all
+from lastro.operators.keyed import fits_broadcast, key_set, last_per_key, lookup, overlay, union_all
 from lastro.schemas import TableSpec
 from lastro.sources.versions import Version, VersionedFolder
 
+# Below this size, shuffling a table costs less than finding out whether that can be avoided.
+LARGE_TABLE_BYTES = 1024**3
+
 MAX_LAYERS = 12
 
 # A layer takes part in a merge unless it is this many times larger than all newer ones together.
@@ -59,6 +62,17 @@ class Table:
         layers = self.versions.in_force()
         return self.read_layers(layers, key_set(keys) if layers else None)
 
+    def read_for_join(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """At least the rows that agree with a row of `keys`, for joining with their batch.
+
+        A large table is cut down at its scan if the keys are few, so that a small batch does not
+        make the join shuffle all of it.
+        """
+        layers, distinct = self.versions.in_force(version), keys.distinct()
+        is_large = sum(map(self.versions.size, layers)) > LARGE_TABLE_BYTES
+        cut_down = is_large and fits_broadcast(distinct)
+        return self.read_layers(layers, F.broadcast(distinct) if cut_down else None)
+
     def read_layers(self, layers: Sequence[Version], keys: DataFrame | None = None) -> DataFrame:
         """The rows that some consecutive writes leave behind."""
         return self._merged(layers, keys).where(_IS_LIVE).drop(_DELETED)
@@ -102,7 +116,8 @@ class Table:
         if delete_where is not None:
             rows = rows.withColumn(_DELETED, delete_where)
         if omitted := [name for name in self.spec.columns if name not in given]:
-            rows = rows.drop(*omitted).join(self.read().select(*key, *omitted), key, "left")
+            stored = self.read_for_join(batch.select(*key)).select(*key, *omitted)
+            rows = rows.drop(*omitted).join(stored, key, "left")
         load = self._write(rows, self.versions.draft(label=label))
         self.compact()
         return load
@@ -154,9 +169,7 @@ class Table:
             return self.spec.empty(self.spark).withColumn(_DELETED, F.lit(False))
         reader = self.spark.read.schema(f"{self.spec.ddl}, {_DELETED} BOOLEAN")
         rows = reader.parquet(*map(self.versions.pattern, layers))
-        if keys is None:
-            return rows
-        return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+        return rows if keys is None else lookup(rows, keys, keys.columns, "left_semi")
 
     def _merged(self, layers: Sequence[Version], keys: DataFrame | None = None) -> DataFrame:
         """Each key's row from the newest layer that has one, deletions included."""
@@ -175,6 +188,11 @@ class Load:
     version_before: int
     written: tuple[Version, ...]
 
+    def replaced(self) -> DataFrame:
+        """The rows that an upsert updated, as they were before it. Others may come along."""
+        keys = self.loaded().select(*self.table.spec.key)
+        return self.table.read_for_join(keys, self.version_before)
+
     def before(self) -> DataFrame:
         """The table as the load found it."""
         return self.table.read(self.version_before)
@@ -213,5 +231,5 @@ class Load:
 
     def _loaded_with_actions(self) -> DataFrame:
         key = list(self.table.spec.key)
-        known = self.before().select(*key, F.lit("updated").alias("action"))
+        known = self.replaced().select(*key, F.lit("updated").alias("action"))
         return self.loaded().join(known, key, "left").fillna("inserted", ["action"])

@@ -37,6 +37,7 @@ def numbered_upload_rows(files: DataFrame, layout: Layout) -> DataFrame:
         order=["file_id"],
         segment=F.floor(F.col("file_id") / max_files),
         max_rows=max_files,
+        sized_by=files.where(F.col("kind") == layout.kind),
     )
     size = F.size("lines").cast("long")
     counted = per_user.running_sum(rows_through=size).rows

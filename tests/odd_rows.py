@@ -201,7 +201,7 @@ def _typed_trade(dice: Dice) -> tuple:
 
 
 def _income(dice: Dice) -> tuple:
-    kind, source = dice.name(["dividendo", "juros"]), dice.name(["é", "é"])
+    kind, source = dice.name(["dividendo", "juros"]), dice.name(["é", "e\u0301"])
     return dice.iso_day(), dice.name(TICKERS + ["NEVER"]), kind, source, dice.number()
 
 
@@ -309,4 +309,4 @@ def _csv(dice: Dice, kind: str, cells: Mapping[object, Callable]) -> str:
         lineterminator=dice.choice(["\n", "\r\n"]),
         quoting=dice.mostly(csv.QUOTE_MINIMAL, [csv.QUOTE_ALL]),
     ).writerows(rows)
-    return dice.mostly("", ["﻿", "\n"]) + text.getvalue()
+    return dice.mostly("", ["\ufeff", "\n"]) + text.getvalue()

@@ -103,9 +103,8 @@ def test_the_net_worth_forecast_ignores_later_months(inputs):
 
     known = forecasts(inputs.allocations)
     assert known and all(math.isfinite(row[-1]) for row in known)
-    assert forecasts(
-        inputs.allocations.where(F.col("year_month") < TEST_START).repartition(3)
-    ) == known
+    earlier = inputs.allocations.where(F.col("year_month") < TEST_START)
+    assert forecasts(earlier.repartition(3)) == known
 
 
 def test_only_users_with_six_known_months_are_forecast(spark):
@@ -134,9 +133,8 @@ def test_a_price_range_ignores_its_own_day_and_later_ones(inputs):
     factor = F.when(F.col("quote_date") >= TEST_START, 50).otherwise(1)
     known = ranges(inputs.quotations)
     assert known and all(0 < low <= high < math.inf for _, _, low, high in known)
-    assert ranges(
-        inputs.quotations.withColumn("quote_value", F.col("quote_value") * factor)
-    ) == known
+    changed = inputs.quotations.withColumn("quote_value", F.col("quote_value") * factor)
+    assert ranges(changed) == known
 
 
 def test_a_steady_saver_in_a_steady_market_is_projected_exactly(spark):

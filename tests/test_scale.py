@@ -1,4 +1,4 @@
-"""Large groups are spread over tasks, and doing so changes no result."""
+"""The measures that only large groups and tables set off, forced here on small ones."""
 
 from __future__ import annotations
 
@@ -46,3 +46,13 @@ def test_rows_are_numbered_across_partitions(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(1000).select((F.col("id") * 37 % 1000).alias("place"))
     assert tuples(numbered(rows, "place", "n")) == [(place, place + 1) for place in range(1000)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["backdated_trade_restatement", "hand_swap_insert", "incremental_trade_load", "keyed_upsert"],
+)
+def test_cutting_a_large_table_down_to_a_batch_changes_no_result(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr("lastro.sources.tables.LARGE_TABLE_BYTES", 0)
+    result = PLANS[name](spark, odd_dir).toArrow()
+    assert_same_table(result, run_duckdb(equivalent_sql(name), odd_dir))

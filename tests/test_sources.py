@@ -25,7 +25,7 @@ def test_each_upload_is_read_by_its_own_header(spark):
     files = uploads(
         spark,
         "deposit_postings",
-        "﻿PostingDatetime,CR\r\na,1\r\n\r\nb\r\n,3,surplus",
+        "\ufeffPostingDatetime,CR\r\na,1\r\n\r\nb\r\n,3,surplus",
         f'Extra,"CR",CR,PostingDatetime\nx,"1,5",2,"{long_cell}"\nx,"",2, c \n',
         "PostingDatetime,cr\na,1",
         "",
@@ -38,9 +38,8 @@ def test_each_upload_is_read_by_its_own_header(spark):
         (2, 1, 'say "x", ' * 3000, "1,5"),
         (2, 2, " c ", None),
     ]
-    assert tuples(
-        refused_uploads(files, layouts.DEPOSIT_POSTINGS), "file_id", "missing_headers"
-    ) == [
+    refused = refused_uploads(files, layouts.DEPOSIT_POSTINGS)
+    assert tuples(refused, "file_id", "missing_headers") == [
         (3, ["CR"]),
         (4, ["PostingDatetime", "CR"]),
         (5, ["PostingDatetime", "CR"]),
@@ -102,10 +101,10 @@ def test_sql_parameters_are_values_and_reach_the_scan(spark, odd_dir, configure)
 
 def test_files_are_imported_in_path_order_whatever_their_size(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 2000)
+    header = "\ufeffUser_ID,UTC_Time,Account,Operation,Coin,Change\r\n"
     deposits = "".join(f"7,2024-01-05 10:00:00,Spot,Deposit,BRL,{n}\r\n" for n in range(300))
     files = {
-        "ledger_entries/user_id=7/a 1+.csv": "﻿User_ID,UTC_Time,Account,Operation,Coin,Change\r\n"
-        + deposits,
+        "ledger_entries/user_id=7/a 1+.csv": header + deposits,
         "ledger_entries/user_id=7/b.csv": "Change,Coin,Operation,Account,UTC_Time,User_ID,Remark\n"
         '300,BRL,Deposit,Spot,2024-01-05 10:00:00,7,"a,b"\n',
         "ledger_entries/user_id=7/c.csv": "Change,Coin\n1,BRL\n",

@@ -140,6 +140,7 @@ def test_a_location_may_hold_glob_characters(spark, tmp_path, rows):
 def test_an_export_replaces_the_last_and_keeps_awkward_text(warehouse, rows):
     export = warehouse.export("notes")
     export.replace(rows((1, "old"), (2, "old")))
+    # Made up for the test.
     awkward = [' say "no",\nthen \\" go ', "bare\rreturn", "two\r\nlines", "#", "x" * 20_000]
     assert export.replace(rows(*enumerate(awkward))) == len(awkward)
     written = []
