@@ -1,12 +1,13 @@
 """Arithmetic on quantities and money.
 
 Whether a holding is zero decides what a report shows, and a sum of doubles depends on how Spark
-partitions the rows. Holdings are therefore summed as decimals and turned into doubles last.
+partitions the rows. Holdings are therefore rounded and summed as whole numbers. Decimals would do
+that too, but they are slower, and one user's absurd amount would overflow and fail everyone's job.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,31 +15,49 @@ from pyspark.sql import functions as F
 SHARE_DECIMALS = 6
 COIN_DECIMALS = 8
 
-# Short of Spark's 38 digits, because adding two 38-digit decimals costs a decimal place.
-_PRECISION = 32
 
+class Exact(NamedTuple):
+    """An amount as `whole` units plus `ticks` of its last decimal place.
 
-def exact(amount: Column | str, decimals: int = COIN_DECIMALS) -> Column:
-    """The amount as a decimal, rounded half up."""
-    return _column(amount).cast(f"decimal({_PRECISION}, {decimals})")
+    Each part can be summed without error, as long as the whole units stay below 2**53. Beyond
+    that the amount is as close as a double can be.
+    """
 
+    whole: Column
+    ticks: Column
+    decimals: int
 
-def exact_sum(amount: Column | str, decimals: int = COIN_DECIMALS) -> Column:
-    """The exact sum of doubles, each rounded half up, as a decimal; 0 over nothing.
+    @classmethod
+    def of(cls, amount: Column | str, decimals: int = COIN_DECIMALS) -> Exact:
+        """A double, rounded half away from zero. Null and NaN show in the whole part."""
+        value = F.col(amount) if isinstance(amount, str) else amount
+        fraction = value % 1
+        ticks = (fraction * 10**decimals + F.signum(value) * 0.5).try_cast("long")
+        return cls(value - fraction, F.coalesce(ticks, F.lit(0)), decimals)
 
-    Wide decimals cost an allocation per row. So the whole parts and the ticks of the last decimal
-    place are summed apart, both as whole numbers, and only the two sums become decimals.
-    """
-    value = _column(amount)
-    fraction = value % 1
-    ticks = (fraction * 10**decimals + F.signum(value) * 0.5).try_cast("long")
-    tick = F.lit(Decimal(1).scaleb(-decimals))
-    joined = exact(F.sum(value - fraction), decimals) + F.sum(ticks) * tick
-    return exact(F.coalesce(joined, F.lit(0)), decimals)
+    @property
+    def value(self) -> Column:
+        """The amount as a double. Its sign is exact, and it is never a negative zero."""
+        return (self.whole * 10**self.decimals + self.ticks) / 10**self.decimals
+
+    def minus(self, other: Exact) -> Exact:
+        return Exact(self.whole - other.whole, self.ticks - other.ticks, self.decimals)
+
+    def sortable(self) -> Column:
+        """A struct of `whole` and `ticks` that sorts exactly as the amounts do."""
+        rest = F.pmod(self.ticks, F.lit(10**self.decimals))
+        whole = self.whole + F.rint((self.ticks - rest) / 10**self.decimals)
+        return F.struct(whole.alias("whole"), rest.alias("ticks"))
+
+
+def exact_sum(amount: Column | str, decimals: int = COIN_DECIMALS) -> Column:
+    """The exact sum of the rounded amounts; 0 over nothing."""
+    whole, ticks, _ = Exact.of(amount, decimals)
+    return or_zero(Exact(F.sum(whole), F.sum(ticks), decimals).value)
 
 
 def total(amount: Column | str) -> Column:
-    """The sum of doubles; 0 over nothing."""
+    """The plain sum of doubles; 0 over nothing."""
     return or_zero(F.sum(amount))
 
 
@@ -50,7 +69,3 @@ def or_zero(amount: Column | str) -> Column:
 def negated(amount: Column) -> Column:
     """The amount with the other sign. Unlike unary minus, it never gives a negative zero."""
     return 0.0 - amount
-
-
-def _column(amount: Column | str) -> Column:
-    return F.col(amount) if isinstance(amount, str) else amount

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from lastro.functions.amounts import exact, or_zero
+from lastro.functions.amounts import Exact, or_zero
 from lastro.operators import kernels
 from lastro.operators.ordered import SEGMENT, OrderedGroups
+from lastro.operators.running import with_holding
 
 
 def with_average_cost(
@@ -35,15 +36,8 @@ def with_average_cost(
     A row with a non-null `opening_average` brings a saved state forward: its units are the saved
     holding, and the average is set to the saved one whatever the sign of that holding.
     """
-    held = (
-        movements.with_columns(_units=exact(units))
-        .running_sum(_held=F.col("_units"), movement_no=F.lit(1).cast("long"))
-        .with_columns(
-            current_quantity=F.col("_held").cast("double"),
-            _before=(F.col("_held") - F.col("_units")).cast("double"),
-        )
-    )
-    before, after = F.col("_before"), F.col("current_quantity")
+    held = with_holding(movements, Exact.of(units))
+    before, after = F.col("held_before"), F.col("held_after")
 
     reset_to = F.when(is_purchase & (after <= 0), 0.0)
     if opening_average is not None:
@@ -61,8 +55,8 @@ def with_average_cost(
         steps = steps.with_segment_values(_segment_starts(steps.cut_groups()))
         start = or_zero("_start")
     columns = [*(name for name in movements.rows.columns if name != SEGMENT), "movement_no"]
-    averaged = _run_steps(steps, start, [*columns, "current_quantity"])
-    return averaged.select(*columns, "avg_price", "current_quantity")
+    averaged = _run_steps(steps, start, [*columns, "held_after"])
+    return averaged.select(*columns, "avg_price", after.alias("current_quantity"))
 
 
 def _run_steps(steps: OrderedGroups, start: Column, columns: list[str]) -> DataFrame:

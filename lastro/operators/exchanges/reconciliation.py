@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions.amounts import exact, exact_sum, negated
+from lastro.functions.amounts import Exact, exact_sum, negated
 from lastro.functions.parsing import epoch_seconds, with_century
 from lastro.operators.exchanges import entries as ledger
 from lastro.operators.exchanges.events import summarize_events
@@ -26,8 +26,9 @@ def reconcile_coins(entries: DataFrame) -> DataFrame:
     movements = union_all([raw, recorded.withColumnRenamed("change", "recorded")])
 
     sums = {f"{name}_total": exact_sum(name) for name in ("ledger", "recorded", "transfer")}
-    sums["unexplained"] = sums["ledger_total"] - sums["recorded_total"] - sums["transfer_total"]
-    totals = (amount.cast("double").alias(name) for name, amount in sums.items())
+    not_transferred = F.when(F.col("transfer").isNull(), F.col("ledger"))
+    sums["unexplained"] = exact_sum(F.coalesce(-F.col("recorded"), not_transferred))
+    totals = (amount.alias(name) for name, amount in sums.items())
     return movements.groupBy("user_id", "coin").agg(*totals)
 
 
@@ -61,7 +62,7 @@ def reconcile_withdrawals(
     status = (
         F.when(F.col("line_id").isNull(), "not_in_ledger")
         .when(F.col("withdrawal_id").isNull(), "not_in_export")
-        .when(exact("ledger_amount") == exact("export_amount"), "matched")
+        .when(Exact.of("ledger_amount").value == Exact.of("export_amount").value, "matched")
         .otherwise("amount_differs")
     )
     return union_all([lookup(debits, picks, [*owner, "second"]), unpicked]).select(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions.amounts import exact, total
+from lastro.functions.amounts import total
 from lastro.functions.money import format_brl
 from lastro.functions.periods import Period
 from lastro.operators.keyed import union_all, with_group_totals
@@ -94,10 +94,9 @@ def _coins_before_and_after(swaps: DataFrame, year: int) -> DataFrame:
 
 
 def _coin_lines(coins: DataFrame) -> DataFrame:
-    units = F.translate(F.expr("format_number(units, '0.########')"), ".", ",")
-    held = coins.where("quantity_before > 0 OR quantity_after > 0")
+    units = F.translate(F.expr("format_number(quantity_after, '0.########')"), ".", ",")
     return _lines(
-        held.withColumn("units", exact("quantity_after")),
+        coins.where("quantity_before > 0 OR quantity_after > 0"),
         item="coin",
         description=F.format_string("%s - %s unidades", "coin", units),
         quantity_before="quantity_before",

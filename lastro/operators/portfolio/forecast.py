@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastro.functions.amounts import exact, exact_sum, or_zero
+from lastro.functions.amounts import exact_sum, or_zero
 from lastro.functions.periods import month_number
 
 MIN_TRAINING_MONTHS = 6
@@ -22,7 +22,7 @@ _MAX_RELATIVE_PACE = 0.1
 def monthly_totals(allocations: DataFrame) -> DataFrame:
     """Each user's `total` in every month that has a known amount."""
     known = allocations.dropna(subset=["amount"]).groupBy("user_id", "year_month")
-    return known.agg(exact_sum("amount").cast("double").alias("total"))
+    return known.agg(exact_sum("amount").alias("total"))
 
 
 def forecast_net_worth(allocations: DataFrame, first_month: date, months: int = 12) -> DataFrame:
@@ -54,7 +54,9 @@ def forecast_net_worth(allocations: DataFrame, first_month: date, months: int =
     relative = F.greatest(
         F.least(own / last, F.lit(_MAX_RELATIVE_PACE)), F.lit(-_MAX_RELATIVE_PACE)
     )
-    crowd = users.where(last > 0).agg(or_zero(F.avg(exact(relative)).cast("double"))).scalar()
+    crowd = users.where(last > 0).agg(
+        or_zero(F.try_divide(exact_sum(relative), F.count("*")))
+    ).scalar()
     pace = (changes * own + _CROWD_WEIGHT * crowd * F.abs(last)) / (changes + _CROWD_WEIGHT)
 
     horizon = F.array(*(F.add_months(F.lit(first_month), ahead) for ahead in range(months)))

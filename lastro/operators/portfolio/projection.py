@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastro.functions.amounts import exact_sum, or_zero
+from lastro.functions.amounts import Exact, or_zero
 from lastro.functions.periods import month_number, projection_dates
 from lastro.markets import CRYPTO, STOCKS, USDT
 from lastro.operators.keyed import lookup, union_all, with_group_totals
@@ -153,7 +153,7 @@ def _recent_holdings(trades: DataFrame, swaps: DataFrame, as_of: date) -> DataFr
     stacked = union_all(rows.toDF(*holding, "month", "units") for rows in movements)
     before = F.lag(quantity, default=0.0).over(Window.partitionBy(*holding).orderBy(month))
     changes = (
-        running_totals(stacked, holding, "month", exact_sum("units"), "quantity")
+        running_totals(stacked, holding, "month", Exact.of("units"), "quantity")
         .withColumn("quantity", F.greatest(quantity, F.lit(0.0)))
         .withColumns({"added": quantity - before, "moved_in": month})
     )

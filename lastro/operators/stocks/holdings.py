@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions.amounts import SHARE_DECIMALS, exact, exact_sum
+from lastro.functions.amounts import SHARE_DECIMALS, Exact, exact_sum
 from lastro.markets import SHARE_SYMBOL_SUFFIX
 from lastro.operators.ordered import OrderedGroups
 from lastro.operators.quotes.prices import share_prices
+from lastro.operators.running import with_holding
 from lastro.operators.stocks.cost_basis import TRADE_ORDER, position_histories
 from lastro.operators.timeline import asof_join
 from lastro.schemas import POSITION
 
 
+def traded_shares() -> Exact:
+    return Exact.of("quantity", SHARE_DECIMALS)
+
+
 def net_quantity() -> Column:
     """The aggregate that sums trade quantities exactly."""
     return exact_sum("quantity", SHARE_DECIMALS).alias("quantity")
@@ -25,7 +30,7 @@ def cash_paid() -> Column:
 
 
 def open_holdings(trades: DataFrame) -> DataFrame:
-    """The positions whose net `quantity`, an exact decimal, is above 0."""
+    """The positions whose net `quantity` is above 0."""
     return trades.groupBy(*POSITION).agg(net_quantity()).where(F.col("quantity") > 0)
 
 
@@ -35,22 +40,23 @@ def held_tickers(trades: DataFrame) -> DataFrame:
     return per_ticker.agg(
         F.concat("ticker", F.lit(SHARE_SYMBOL_SUFFIX)).alias("symbol"),
         F.count("*").alias("holders"),
-        F.sum("quantity").cast("double").alias("total_quantity"),
+        exact_sum("quantity", SHARE_DECIMALS).alias("total_quantity"),
     )
 
 
 def running_holdings(trades: DataFrame) -> DataFrame:
     """Each trade with the `current_quantity` held after it."""
-    held = F.col("holding").cast("double").alias("current_quantity")
-    return _with_holding(trades).rows.select("trade_seq", *POSITION, "trade_date", "quantity", held)
+    held = F.col("held_after").alias("current_quantity")
+    return _held_positions(trades).rows.select(
+        "trade_seq", *POSITION, "trade_date", "quantity", held
+    )
 
 
 def oversold_spells(trades: DataFrame) -> DataFrame:
     """One row per unbroken run of trades that each leave the holding below 0."""
-    is_short = F.col("holding") < 0
-    was_short = F.col("holding") < exact("quantity", SHARE_DECIMALS)
+    is_short, was_short = F.col("held_after") < 0, F.col("held_before") < 0
     spell_start = F.when(is_short & ~was_short, F.struct(*TRADE_ORDER))
-    labelled = _with_holding(trades).running_max(spell=spell_start).rows
+    labelled = _held_positions(trades).running_max(spell=spell_start).rows
     spells = labelled.where(is_short | was_short).groupBy(
         F.col("spell.trade_seq").alias("start_trade_seq"),
         *POSITION,
@@ -59,7 +65,7 @@ def oversold_spells(trades: DataFrame) -> DataFrame:
     return spells.agg(
         F.min(F.when(~is_short, F.col("trade_date"))).alias("covered_date"),
         F.count_if(is_short).alias("trades"),
-        F.min("holding").cast("double").alias("lowest_quantity"),
+        F.min("held_after").alias("lowest_quantity"),
     )
 
 
@@ -82,6 +88,6 @@ def off_market_trades(
     )
 
 
-def _with_holding(trades: DataFrame) -> OrderedGroups:
+def _held_positions(trades: DataFrame) -> OrderedGroups:
     histories = position_histories(trades.select(*POSITION, *TRADE_ORDER, "quantity"))
-    return histories.running_sum(holding=exact("quantity", SHARE_DECIMALS))
+    return with_holding(histories, traded_shares())

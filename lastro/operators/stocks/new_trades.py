@@ -6,20 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro.operators.keyed import last_per_key, lookup, union_all
+from lastro.operators.ordered import numbered
 from lastro.operators.stocks import cost_basis
 from lastro.operators.stocks.cost_basis import COST_INPUTS, STATE
 from lastro.schemas import POSITION, TRADE_KEY
 from lastro.session import checkpointed
 
+_MAX_LONG = 2**63 - 1
+
 
 def unseen_trades(typed: DataFrame, stored: DataFrame, last_seq: int) -> DataFrame:
     """The typed trades whose key is not stored yet, with a `trade_seq` after `last_seq`.
 
-    `typed` is ordered by `line_id`. Skipping stored keys is what makes a load repeatable.
+    `typed` is ordered by `line_id`, which is shifted or, if its values lie too far apart for that,
+    renumbered. Skipping stored keys is what makes a load repeatable.
     """
     unseen = checkpointed(typed.join(stored.select(*TRADE_KEY), list(TRADE_KEY), "left_anti"))
-    shift = last_seq + 1 - (unseen.agg(F.min("line_id")).first()[0] or 0)
-    return unseen.withColumn("trade_seq", F.col("line_id") + shift).select(*COST_INPUTS)
+    first, last = (line or 0 for line in unseen.agg(F.min("line_id"), F.max("line_id")).first())
+    if max(last_seq, 0) + (last - first) < _MAX_LONG:
+        placed = unseen.withColumn("place", F.col("line_id") - first + 1)
+    else:
+        placed = numbered(unseen, "line_id", "place")
+    return placed.withColumn("trade_seq", F.col("place") + last_seq).select(*COST_INPUTS)
 
 
 def appended_trades(unseen: DataFrame, stored: DataFrame) -> DataFrame:

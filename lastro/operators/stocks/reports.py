@@ -18,7 +18,7 @@ _CUTOFFS = ("old", "current")
 
 def holding_label(ticker: Column, quantity: Column) -> Column:
     """How a share holding is described on the tax return."""
-    shares = quantity.cast("long").cast("string")
+    shares = quantity.try_cast("long").cast("string")
     return F.concat(ticker, F.lit(" - "), shares, F.lit(" ações emitidas"))
 
 
@@ -49,12 +49,6 @@ def positions_at_cutoffs(trades: DataFrame, period: Period) -> DataFrame:
     return trades.where(F.col("trade_date") <= period.last_day).groupBy(*POSITION).agg(*sums)
 
 
-def as_doubles(rows: DataFrame) -> DataFrame:
-    """Turn exact sums into doubles, once nothing more is decided on them."""
-    decimals = [name for name, kind in rows.dtypes if kind.startswith("decimal")]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
-
-
 def tax_holdings(trades: DataFrame, period: Period) -> DataFrame:
     """The positions that changed in the period, each user's largest first.
 
@@ -64,7 +58,7 @@ def tax_holdings(trades: DataFrame, period: Period) -> DataFrame:
 
     def shown_profit(cutoff: str) -> Column:
         profit = F.col(f"profit_{cutoff}")
-        return F.when(profit + F.col(f"total_invested_{cutoff}") == 0, 0).otherwise(profit)
+        return F.when(profit + F.col(f"total_invested_{cutoff}") == 0, 0.0).otherwise(profit)
 
     def measures(cutoff: str) -> Column:
         return F.array(*(f"{name}_{cutoff}" for name in _MEASURES))
@@ -75,7 +69,7 @@ def tax_holdings(trades: DataFrame, period: Period) -> DataFrame:
         .where(measures("old") != measures("current"))
     )
     label = holding_label(F.col("ticker"), F.col("quantity_current")).alias("discrimination")
-    report = as_doubles(changed.select(*POSITION, label, *changed.drop(*POSITION).columns))
+    report = changed.select(*POSITION, label, *changed.drop(*POSITION).columns)
     return report.orderBy("user_id", F.desc("quantity_current"), F.desc("quantity_old"), "ticker")
 
 

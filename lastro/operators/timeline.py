@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lastro.functions.amounts import Exact
 from lastro.functions.parsing import SECONDS_PER_DAY
 from lastro.operators.keyed import lookup, union_all
 
@@ -110,19 +111,19 @@ def fill_forward(
 
 
 def running_totals(
-    movements: DataFrame, keys: Sequence[str], period: str, change: Column, name: str
+    movements: DataFrame, keys: Sequence[str], period: str, change: Exact, name: str
 ) -> DataFrame:
-    """Each key's total, as a double, after every period in which it has a movement.
-
-    `change` is the aggregate that sums one period's movements.
-    """
-    per_period = movements.groupBy(*keys, period).agg(change.alias(name))
+    """Each key's sum of `change` through every period in which it has a movement."""
+    per_period = movements.groupBy(*keys, period).agg(
+        F.sum(change.whole).alias("whole"), F.sum(change.ticks).alias("ticks")
+    )
     so_far = Window.partitionBy(*keys).orderBy(period)
-    return per_period.withColumn(name, F.sum(name).over(so_far).cast("double"))
+    summed = Exact(F.sum("whole").over(so_far), F.sum("ticks").over(so_far), change.decimals)
+    return per_period.select(*keys, period, summed.value.alias(name))
 
 
 def held_per_period(
-    movements: DataFrame, keys: Sequence[str], period: str, change: Column, last: Column
+    movements: DataFrame, keys: Sequence[str], period: str, change: Exact, last: Column
 ) -> DataFrame:
     """Each key's `quantity` at the end of every period through `last` in which it is above 0."""
     held = running_totals(movements, keys, period, change, "quantity")

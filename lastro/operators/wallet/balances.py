@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions.amounts import exact_sum
+from lastro.functions.amounts import exact_sum, negated
 from lastro.functions.periods import Period
 from lastro.markets import BRL
 from lastro.operators.exchanges.events import best_swaps
@@ -74,8 +74,8 @@ def held_coins(swaps: DataFrame, as_of: date) -> DataFrame:
     is_airdrop = (F.col("role") == RECEIVED) & is_gift
     per_coin = coin_movements(swaps_through(swaps, as_of)).groupBy(*HOLDING)
     balances = per_coin.agg(
-        exact_sum("change").cast("double").alias("quantity"),
-        change_where(is_airdrop).cast("double").alias("airdrop_quantity"),
+        exact_sum("change").alias("quantity"),
+        change_where(is_airdrop).alias("airdrop_quantity"),
     )
     return balances.where(F.col("quantity") > 0)
 
@@ -90,10 +90,10 @@ def balances_by_cause(recorded: DataFrame, withdrawals: DataFrame) -> DataFrame:
     role = F.col("role")
     sums = {
         **{name: change_where(role == name) for name in (RECEIVED, "earned", "deposited")},
-        **{name: -change_where(role == name) for name in (PAID, FEE, "withdrawal_fees")},
+        **{name: negated(change_where(role == name)) for name in (PAID, FEE, "withdrawal_fees")},
         "balance": exact_sum("change"),
     }
-    totals = (amount.cast("double").alias(name) for name, amount in sums.items())
+    totals = (amount.alias(name) for name, amount in sums.items())
     return movements.groupBy("user_id", "currency").agg(*totals)
 
 
@@ -104,7 +104,7 @@ def holdings_by_exchange(swaps: DataFrame, period: Period) -> DataFrame:
     sums = {
         "quantity_old": change_where(is_old),
         "acquired": change_where(~is_old & is_receipt),
-        "disposed": -change_where(~is_old & ~is_receipt),
+        "disposed": negated(change_where(~is_old & ~is_receipt)),
         "quantity_current": exact_sum("change"),
         "brl_paid": exact_sum(F.when(bought_with_brl, F.col("paid_amount"))),
     }
@@ -112,6 +112,6 @@ def holdings_by_exchange(swaps: DataFrame, period: Period) -> DataFrame:
     return (
         coin_movements(swaps_through(swaps, period.last_day))
         .groupBy("user_id", exchange, "coin")
-        .agg(*(amount.cast("double").alias(name) for name, amount in sums.items()))
+        .agg(*(amount.alias(name) for name, amount in sums.items()))
         .where("quantity_old != 0 OR acquired != 0 OR disposed != 0")
     )

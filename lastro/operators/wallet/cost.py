@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions.amounts import exact, or_zero, total
+from lastro.functions.amounts import Exact, or_zero, total
 from lastro.markets import BRL, USDT
 from lastro.operators.average_cost import with_average_cost
 from lastro.operators.keyed import lookup, union_all
 from lastro.operators.ordered import OrderedGroups
 from lastro.operators.quotes.prices import coin_prices, dollar_rates
+from lastro.operators.running import with_floored_holding
 from lastro.operators.timeline import values_as_of
 from lastro.operators.transfers import closing_values
 from lastro.operators.wallet.balances import HOLDING
@@ -53,11 +54,12 @@ def carried_costs(swaps: DataFrame, owner: Sequence[str] = ("user_id",)) -> Data
     """
     usable = swaps.where("swap_date IS NOT NULL AND paid_amount >= 0 AND received_amount >= 0")
     holding = [*owner, "coin"]
-    legs = _with_held_before(_by_day(_coin_legs(usable), holding, _LEG_ORDER))
+    histories = _by_day(_coin_legs(usable), holding, _LEG_ORDER)
+    legs = with_floored_holding(histories, Exact.of("units")).rows
 
     is_sale = ~F.col("is_receipt") & (F.col("received_currency") == BRL)
     per_coin = legs.groupBy(*holding).agg(
-        F.sum(F.greatest("units", -F.col("held_before"))).cast("double").alias("quantity"),
+        F.max_by("held_after", "movement_no").alias("quantity"),
         total(F.when(is_sale, F.col("received_amount"))).alias("proceeds"),
     )
 
@@ -113,22 +115,11 @@ def _with_dollar_worth(swaps: DataFrame, quotations: DataFrame) -> DataFrame:
     return swaps.withColumn("worth", F.coalesce(*worths))
 
 
-def _with_held_before(legs: OrderedGroups) -> DataFrame:
-    """Add `held_before`, the exact holding before each leg if it can never fall below 0.
-
-    Such a holding is the plain running sum less the lowest point that sum has reached.
-    """
-    summed = legs.with_columns(units=exact("units")).running_sum(net=F.col("units"))
-    net_before = exact(F.col("net") - F.col("units"))
-    floored = summed.running_min(lowest=net_before).rows
-    return floored.withColumn("held_before", exact(net_before - F.col("lowest")))
-
-
 def _cost_transfers(legs: DataFrame, owner: Sequence[str]) -> DataFrame:
     """One transfer of cost per swap, between pots named `held:<coin>` and `sold:<coin>`."""
     paid_in, is_payment = F.col("paid_currency"), ~F.col("is_receipt")
-    held, given = F.col("held_before"), -F.col("units")
-    fraction = F.try_divide(F.least(given, held).cast("double"), held.cast("double"))
+    part = F.try_divide(Exact.of("paid_amount").value, "held_before")
+    fraction = F.when(F.col("held_after") > 0, part).when(F.col("held_before") > 0, 1.0)
     target = F.when(F.col("received_currency") == BRL, F.concat(F.lit("sold:"), "coin"))
     return legs.where(is_payment | paid_in.isNull() | (paid_in == BRL)).select(
         *owner,

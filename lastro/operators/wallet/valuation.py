@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions.amounts import exact_sum, total
+from lastro.functions.amounts import Exact, exact_sum, negated, total
 from lastro.functions.periods import month_end, month_number
 from lastro.markets import BRL, BTC, USD
 from lastro.operators.exchanges import entries as ledger
@@ -57,9 +57,9 @@ def wallet_profits(swaps: DataFrame, quotations: DataFrame, as_of: date) -> Data
     is_receipt = F.col("role") == RECEIVED
     movements = balances.swap_movements(balances.swaps_through(swaps, as_of))
     per_currency = movements.groupBy(*HOLDING).agg(
-        exact_sum("change").cast("double").alias("quantity"),
-        balances.change_where(is_receipt).cast("double").alias("received"),
-        (-balances.change_where(~is_receipt)).cast("double").alias("spent"),
+        exact_sum("change").alias("quantity"),
+        balances.change_where(is_receipt).alias("received"),
+        negated(balances.change_where(~is_receipt)).alias("spent"),
     )
     is_cash, quantity = F.col("coin") == BRL, F.col("quantity")
     per_user = _with_latest_price(per_currency, quotations, as_of).groupBy("user_id")
@@ -80,7 +80,7 @@ def monthly_coins(swaps: DataFrame, as_of: date) -> DataFrame:
     """Each user's `quantity` of every coin held at the end of each numbered `month`."""
     movements = balances.coin_movements(balances.swaps_through(swaps, as_of))
     dated = movements.withColumn("month", month_number("swap_date"))
-    return held_per_period(dated, HOLDING, "month", exact_sum("change"), month_number(as_of))
+    return held_per_period(dated, HOLDING, "month", Exact.of("change"), month_number(as_of))
 
 
 def monthly_wallet_values(swaps: DataFrame, quotations: DataFrame, as_of: date) -> DataFrame:

@@ -24,7 +24,7 @@ def positions_at_cutoff(
 ) -> DataFrame:
     """Every position's amount invested, quantity and net cash flow before and after the period."""
     trades = Inputs(spark, data_dir).stock_trades
-    return reports.as_doubles(reports.positions_at_cutoffs(trades, Period(first_day, last_day)))
+    return reports.positions_at_cutoffs(trades, Period(first_day, last_day))
 
 
 def tax_holdings_report(

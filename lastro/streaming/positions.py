@@ -78,7 +78,7 @@ def _write_values(batch: MicroBatch) -> None:
     values = batch.warehouse.table(schemas.POSITION_VALUES)
     is_quote = F.col("user_id").isNull()
     repriced = prices.upsert(batch.rows.where(is_quote), label=batch.label).loaded()
-    traded = batch.rows.where(~is_quote).select(*POSITION, F.col("quantity").cast("double"))
+    traded = batch.rows.where(~is_quote).select(*POSITION, "quantity")
     holders = values.read_matching(repriced.select("ticker")).select(*traded.columns)
     other_holders = holders.join(traded, list(POSITION), "left_anti")
     changed = lookup(traded.unionByName(other_holders), prices.read(), ["ticker"])

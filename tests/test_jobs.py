@@ -128,6 +128,13 @@ def test_restating_and_then_loading_equals_a_rebuild(spark, warehouse):
     assert tuples(trade_jobs.rebuild_cost_basis(table, warehouse)) == tuples(table)
 
 
+def test_sheet_lines_keep_their_order_however_far_apart_their_ids_lie(spark, warehouse):
+    trade_jobs.adopt_trades(builders.trades(spark, ("2024-01-10", "AAA", 1, 5, 0)), warehouse)
+    lines = [(2**63 - 1, 1, "10/1/2024", "AAA", "100"), (-(2**63), 1, "10/1/2024", "AAA", "10")]
+    load = trade_jobs.load_trade_sheet(frame(spark, schemas.TRADE_SHEET.ddl, lines), warehouse)
+    assert tuples(load.after(), "trade_seq", "current_quantity") == [(1, 1), (2, 11), (3, 111)]
+
+
 def test_a_proposal_can_be_uploaded_as_a_correction_and_leaves_the_queue(spark, warehouse):
     legs = ledger_rows(
         (0, BUY, "BTC", 1.2e-7), (0, BUY, "BTC", 0.5), (0, SPEND, "BRL", -12345678.5)
