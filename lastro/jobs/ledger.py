@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,10 +50,14 @@ def route_ledger(raw: DataFrame, warehouse: Warehouse) -> Checked:
     Raises `CoverageError` if the written buckets do not hold exactly the ledger's events.
     """
     valid, invalid = entries.check_entries(raw)
-    set_aside = _quarantine_entries(invalid, warehouse)
-    verify = partial(routing.verify_coverage, valid_entries=raw.count() - set_aside.count())
     buckets = warehouse.dataset("routed_entries")
-    return Checked(buckets.replace(routing.route_entries(valid), ["bucket"], verify), set_aside)
+    routed, set_aside = in_parallel(
+        warehouse.spark,
+        lambda: buckets.replace(routing.route_entries(valid), ["bucket"], routing.verify_coverage),
+        lambda: _quarantine_entries(invalid, warehouse),
+    )
+    routing.verify_line_count(raw, routed, set_aside)
+    return Checked(routed, set_aside)
 
 
 def audit_ledger(raw: DataFrame, warehouse: Warehouse) -> DataFrame:

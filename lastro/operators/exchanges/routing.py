@@ -10,6 +10,7 @@ from lastro.operators.exchanges import entries as ledger
 from lastro.operators.exchanges.entries import CONTENT, operation_is
 from lastro.operators.keyed import key_set, lookup, union_all
 from lastro.schemas import EVENT
+from lastro.session import in_parallel
 
 SWAPS = "default_swaps"
 CONVERTS = "converts"
@@ -81,20 +82,21 @@ def split_buckets(routed: DataFrame) -> dict[str, DataFrame]:
     return {bucket: routed.where(F.col("bucket") == bucket) for bucket in BUCKETS}
 
 
-def verify_coverage(routed: DataFrame, valid_entries: int) -> None:
-    """Raise `CoverageError` unless the buckets hold exactly the events of the valid entries.
+def verify_coverage(routed: DataFrame) -> None:
+    """Raise `CoverageError` if an event has entries but none of them is in a bucket.
 
-    They do if every entry was routed and each entry without a bucket shares its event with one
-    that has a bucket. Those entries are few, so the check need not shuffle the ledger.
+    Only the few events with an entry outside the buckets can fail, so the rest is not shuffled.
     """
-    if (count := routed.count()) != valid_entries:
-        raise CoverageError(f"{count} entries were routed, but {valid_entries} are valid")
-    is_lost = F.col("bucket").isNull()
-    doubtful = routed.where(is_lost).select(*EVENT)
-    claimed = routed.where(~is_lost).select(*EVENT).join(
-        key_set(doubtful), list(EVENT), "left_semi"
-    )
-    _require_none(doubtful.distinct().join(claimed.distinct(), list(EVENT), "left_anti"))
+    doubtful = key_set(routed.where(F.col("bucket").isNull()).select(*EVENT))
+    per_event = lookup(routed, doubtful, EVENT, "left_semi").groupBy(*EVENT)
+    _require_none(per_event.agg(F.count("bucket").alias("claims")).where("claims = 0"))
+
+
+def verify_line_count(raw: DataFrame, routed: DataFrame, invalid: DataFrame) -> None:
+    """Raise `CoverageError` unless the routed and the invalid entries add up to the ledger."""
+    lines, *parts = in_parallel(raw.sparkSession, raw.count, routed.count, invalid.count)
+    if sum(parts) != lines:
+        raise CoverageError(f"{sum(parts)} entries are accounted for, but the ledger has {lines}")
 
 
 def verify_review_covers_the_rest(summaries: DataFrame, cases: DataFrame) -> None:

@@ -51,12 +51,10 @@ def forecast_net_worth(allocations: DataFrame, first_month: date, months: int =
     )
 
     last, own, changes = F.col("last_total"), F.col("own_pace"), F.col("months_seen") - 1
-    relative = F.greatest(
-        F.least(own / last, F.lit(_MAX_RELATIVE_PACE)), F.lit(-_MAX_RELATIVE_PACE)
-    )
-    crowd = users.where(last > 0).agg(
-        or_zero(F.try_divide(exact_sum(relative), F.count("*")))
-    ).scalar()
+    limit = F.lit(_MAX_RELATIVE_PACE)
+    relative_pace = F.greatest(F.least(own / last, limit), -limit)
+    mean_pace = F.try_divide(exact_sum(relative_pace), F.count("*"))
+    crowd = users.where(last > 0).agg(or_zero(mean_pace)).scalar()
     pace = (changes * own + _CROWD_WEIGHT * crowd * F.abs(last)) / (changes + _CROWD_WEIGHT)
 
     horizon = F.array(*(F.add_months(F.lit(first_month), ahead) for ahead in range(months)))

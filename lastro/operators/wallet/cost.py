@@ -64,7 +64,8 @@ def carried_costs(swaps: DataFrame, owner: Sequence[str] = ("user_id",)) -> Data
     )
 
     pots = closing_values(_by_day(_cost_transfers(legs, owner), owner, _SWAP_ORDER, usable))
-    kind, coin = F.substring("pot", 1, 4), F.substr("pot", F.lit(6)).alias("coin")
+    pot_name = F.split("pot", ":", 2)
+    kind, coin = pot_name[0], pot_name[1].alias("coin")
     costs = pots.groupBy(*owner, coin).agg(
         total(F.when(kind == "held", F.col("value"))).alias("cost_brl"),
         total(F.when(kind == "sold", F.col("value"))).alias("cost_of_sales"),
