@@ -13,6 +13,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from lastro.sources.filesystem import glob_literal
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SETTINGS = {
@@ -83,6 +85,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def saved(rows: DataFrame) -> DataFrame:
+    """Write `rows` to the shared folder as Parquet and read them from there.
+
+    Unlike a checkpoint, the table can be read by column and has a size by which Spark plans
+    joins. It stays until the shared folder is cleared.
+    """
+    spark = rows.sparkSession
+    path = work_folder(spark, "saved")
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(glob_literal(path))
+
+
 def checkpointed_together(*frames: DataFrame) -> list[DataFrame]:
     """`checkpointed` for independent frames, computed side by side."""
     return in_parallel(frames[0].sparkSession, *(partial(checkpointed, rows) for rows in frames))
