@@ -72,7 +72,10 @@ class Carried:
 
         The wide rows are shuffled once, and repeated ones are reduced to one before that.
         """
-        distinct = self.rows.select(self.row_key, "*").dropDuplicates(["row_key"])
+        # As a plain column, the key would make the optimizer infer a constraint for every subset
+        # of the renamed columns. It infers nothing about a generated one.
+        key = F.explode(F.array(self.row_key)).alias("row_key")
+        distinct = self.rows.select(key, "*").dropDuplicates(["row_key"])
         added = (name for name in results.columns if name != "row_key")
         return self.restore(distinct.join(results, "row_key"), *added)
 
