@@ -15,9 +15,6 @@ MIN_TRAINING_MONTHS = 6
 # The pace of all users weighs as much as this many of a user's own monthly changes.
 _CROWD_WEIGHT = 2
 
-# No single user moves the pace of all by more than this fraction of their worth per month.
-_MAX_RELATIVE_PACE = 0.1
-
 
 def monthly_totals(allocations: DataFrame) -> DataFrame:
     """Each user's `total` in every month that has a known amount."""
@@ -25,13 +22,16 @@ def monthly_totals(allocations: DataFrame) -> DataFrame:
     return known.agg(exact_sum("amount").alias("total"))
 
 
-def forecast_net_worth(allocations: DataFrame, first_month: date, months: int = 12) -> DataFrame:
+def forecast_net_worth(
+    allocations: DataFrame, first_month: date, months: int = 12, max_relative_pace: float = 0.1
+) -> DataFrame:
     """Forecasts from `first_month` on, learnt from earlier months, beside what really came.
 
     Worth grows mostly by steady saving, so the forecast extends the last total at a constant
     pace. A user's own pace is their median monthly change, which ignores months in which a class
     was left blank. It is blended with the relative pace of all users, the more so the shorter the
-    user's history.
+    user's history. In that common pace nobody counts for more than `max_relative_pace` of their
+    worth per month.
     """
     totals = monthly_totals(allocations)
     by_month = Window.partitionBy("user_id").orderBy("year_month")
@@ -51,7 +51,7 @@ def forecast_net_worth(allocations: DataFrame, first_month: date, months: int =
     )
 
     last, own, changes = F.col("last_total"), F.col("own_pace"), F.col("months_seen") - 1
-    limit = F.lit(_MAX_RELATIVE_PACE)
+    limit = F.lit(max_relative_pace)
     relative_pace = F.greatest(F.least(own / last, limit), -limit)
     mean_pace = F.try_divide(exact_sum(relative_pace), F.count("*"))
     crowd = users.where(last > 0).agg(or_zero(mean_pace)).scalar()

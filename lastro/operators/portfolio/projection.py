@@ -13,18 +13,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastro.functions.amounts import Exact, or_zero
+from lastro.functions.amounts import Exact, or_zero, total
 from lastro.functions.periods import month_number, projection_dates
 from lastro.markets import CRYPTO, STOCKS, USDT
-from lastro.operators.keyed import lookup, union_all, with_group_totals
+from lastro.operators.keyed import lookup, union_all
 from lastro.operators.portfolio.value import trades_through
 from lastro.operators.quotes import prices
 from lastro.operators.timeline import fill_forward, running_totals
 from lastro.operators.wallet.balances import coin_movements, swaps_through
 from lastro.session import checkpointed
 
-# Habits are learnt from this many recent months.
-HABIT_MONTHS = 24
+# In a history shorter than this, the opening purchase overstates how much a user saves.
+_YOUNG_MONTHS = 24
 
 # The withdrawal rate of all users weighs as much as this many of a user's own months.
 _CROWD_MONTHS = 6
@@ -42,13 +42,15 @@ def project_portfolios(
     """Each user's worth per asset class at year end and 3, 5 and 10 years after `as_of`.
 
     In `projected_brl`, each month the worth grows at the typical `annual_return` of the user's
-    recent holdings, loses the `monthly_withdrawal_rate` and gains `monthly_saving_brl`. `low_brl`
+    past holdings, loses the `monthly_withdrawal_rate` and gains `monthly_saving_brl`. `low_brl`
     and `high_brl` put both the average return and the average saving until then at their 10th or
-    90th percentile. Worth never falls below 0. Assets without any price are left out, and so are
-    portfolios that were empty in all the recent months.
+    90th percentile. Worth never falls below 0.
+
+    Habits are learnt from every month, and every portfolio that ever moved has its rows. A
+    holding without a price adds no worth and is counted in `unpriced_holdings`.
     """
     market = checkpointed(_with_outlook(_monthly_prices(quotations, as_of)))
-    holdings = lookup(_recent_holdings(trades, swaps, as_of), market, [*_ASSET, "month"], "inner")
+    holdings = lookup(_monthly_holdings(trades, swaps, as_of), market, [*_ASSET, "month"])
     portfolios = _with_withdrawal_rate(checkpointed(_portfolios(holdings, as_of)))
     targets = portfolios.withColumn("target_date", F.explode(projection_dates(as_of)))
     targets = targets.withColumn("months", F.months_between("target_date", F.lit(as_of)))
@@ -60,6 +62,7 @@ def project_portfolios(
         *_PORTFOLIO,
         "target_date",
         "current_brl",
+        "unpriced_holdings",
         saving,
         "monthly_withdrawal_rate",
         F.expm1(12 * drift).alias("annual_return"),
@@ -120,9 +123,8 @@ def _with_outlook(history: DataFrame) -> DataFrame:
         )
     )
     own, noise = F.col("own_drift"), F.col("variance") / F.col("months")
-    classed = with_group_totals(
+    classed = _with_class_totals(
         assets,
-        ["asset_class"],
         class_drift=F.sum(own * F.col("months")) / F.sum("months"),
         class_variance=F.avg("variance"),
         true_spread=F.var_samp(F.when(noise.isNotNull(), own)) - F.avg(noise),
@@ -139,8 +141,8 @@ def _with_outlook(history: DataFrame) -> DataFrame:
     return history.drop("is_fresh").join(outlooks, list(_ASSET))
 
 
-def _recent_holdings(trades: DataFrame, swaps: DataFrame, as_of: date) -> DataFrame:
-    """Per user, asset and recent month: the `quantity` held at its end and the units `added`."""
+def _monthly_holdings(trades: DataFrame, swaps: DataFrame, as_of: date) -> DataFrame:
+    """Per user, asset and month: the `quantity` held at its end and the units `added`."""
     movements = [
         trades_through(trades, as_of).select(
             "user_id", F.lit(STOCKS), "ticker", month_number("trade_date"), "quantity"
@@ -157,10 +159,10 @@ def _recent_holdings(trades: DataFrame, swaps: DataFrame, as_of: date) -> DataFr
         .withColumn("quantity", F.greatest(quantity, F.lit(0.0)))
         .withColumns({"added": quantity - before, "moved_in": month})
     )
-    is_recent, has_moved = month > month_number(as_of) - HABIT_MONTHS, month == F.col("moved_in")
+    has_moved = month == F.col("moved_in")
     return (
         fill_forward(changes, holding, "month", month_number(as_of))
-        .where(is_recent & (has_moved | (quantity > 0)))
+        .where(has_moved | (quantity > 0))
         .select(
             *holding, month, quantity, or_zero(F.when(has_moved, F.col("added"))).alias("added")
         )
@@ -168,26 +170,30 @@ def _recent_holdings(trades: DataFrame, swaps: DataFrame, as_of: date) -> DataFr
 
 
 def _portfolios(holdings: DataFrame, as_of: date) -> DataFrame:
-    """Per user and class: today's worth, the recent flows and the holdings' weighted outlook.
+    """Per user and class: today's worth, the usual flows and the holdings' weighted outlook.
 
     Flows are valued at market prices, not at the typed ones, which are often mistyped. The
     holdings of one portfolio are taken to move together.
     """
     value, outlook = F.col("quantity") * F.col("price"), ("drift", "volatility")
     months = holdings.groupBy(*_PORTFOLIO, "month").agg(
-        F.sum(value).alias("worth"),
-        F.sum(F.col("added") * F.col("price")).alias("flow"),
+        total(value).alias("worth"),
+        total(F.col("added") * F.col("price")).alias("flow"),
+        F.count_if(F.col("price").isNull() & (F.col("quantity") > 0)).alias("unpriced"),
+        F.count("price").alias("priced"),
         F.max("market_months").alias("market_months"),
         *(F.sum(value * F.col(name)).alias(name) for name in outlook),
     )
     worth, flow, age = F.col("worth"), F.col("flow"), month_number(as_of) - F.col("month")
-    seen = F.max(age) + 1
-    # A history starts with a purchase, so the idle month before it belongs to the habit too.
-    saving_months = F.least(seen + 1, F.lit(HABIT_MONTHS))
+    # Months before anything had a price say nothing about flows.
+    seen = F.max(F.when(F.col("priced") > 0, age).otherwise(0)) + 1
+    # A history starts with a purchase, so in a young one the idle month before it counts too.
+    saving_months = F.when(seen < _YOUNG_MONTHS, seen + 1).otherwise(seen)
     paid_in, taken_out = (F.sum(F.greatest(amount, F.lit(0.0))) for amount in (flow, -flow))
     flow_variance = F.sum(flow * flow) / seen - F.pow(F.sum(flow) / seen, 2)
     return months.groupBy(*_PORTFOLIO).agg(
-        or_zero(F.max(F.when(age == 0, worth))).alias("current_brl"),
+        total(F.when(age == 0, worth)).alias("current_brl"),
+        F.sum(F.when(age == 0, F.col("unpriced")).otherwise(0)).alias("unpriced_holdings"),
         (paid_in / saving_months).alias("monthly_saving_brl"),
         F.when(F.sum(worth - flow) > 0, taken_out / F.sum(worth - flow)).alias("own_rate"),
         F.sqrt(F.greatest(flow_variance, F.lit(0.0))).alias("flow_deviation"),
@@ -199,7 +205,13 @@ def _portfolios(holdings: DataFrame, as_of: date) -> DataFrame:
 
 def _with_withdrawal_rate(portfolios: DataFrame) -> DataFrame:
     """Blend each user's own rate with that of all users, as withdrawals are rare."""
-    classed = with_group_totals(portfolios, ["asset_class"], crowd_rate=or_zero(F.avg("own_rate")))
+    classed = _with_class_totals(portfolios, crowd_rate=or_zero(F.avg("own_rate")))
     crowd, evidence = F.col("crowd_rate"), F.col("habit_months") - 1
     pull = or_zero((F.col("own_rate") - crowd) * evidence / (evidence + _CROWD_MONTHS))
     return classed.withColumn("monthly_withdrawal_rate", F.least(crowd + pull, F.lit(1.0)))
+
+
+def _with_class_totals(rows: DataFrame, **totals: Column) -> DataFrame:
+    """Put aggregates of each asset class beside its rows. There are only two classes."""
+    classes = rows.groupBy("asset_class").agg(*(value.alias(k) for k, value in totals.items()))
+    return rows.join(F.broadcast(classes), "asset_class")

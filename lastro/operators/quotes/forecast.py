@@ -13,17 +13,17 @@ from lastro.schemas import SERIES
 
 MIN_TRAINING_QUOTES = 30
 
-# Keeps the bounds finite and above 0 after a very long gap in a wild series.
-_MAX_LOG_REACH = 20.0
 
-
-def backtest_ranges(quotations: DataFrame, test_start: date, coverage: float = 0.9) -> DataFrame:
+def backtest_ranges(
+    quotations: DataFrame, test_start: date, coverage: float = 0.9, max_log_reach: float = 20.0
+) -> DataFrame:
     """Each price from `test_start` on, with the range predicted from the price before it.
 
     Log prices are taken to wander at random, so a move grows with the square root of the days
     since the last price. Each series learns the `coverage` quantile of its daily-scaled moves
     before `test_start`. Being an order statistic, that assumes no distribution and shrugs off
-    spikes. A series has one row per day, so the exact quantile is cheap.
+    spikes. A series has one row per day, so the exact quantile is cheap. `max_log_reach` keeps
+    the bounds finite and above 0 after a very long gap in a wild series.
     """
     value, previous = F.col("quote_value"), F.col("previous_value")
     steps = market_prices(quotations).withColumns(
@@ -42,7 +42,7 @@ def backtest_ranges(quotations: DataFrame, test_start: date, coverage: float = 0
         }
     )
 
-    reach = F.exp(F.least(F.col("daily_reach") * F.col("spread"), F.lit(_MAX_LOG_REACH)))
+    reach = F.exp(F.least(F.col("daily_reach") * F.col("spread"), F.lit(max_log_reach)))
     low, high = previous / reach, previous * reach
     return trained.where(~is_training & (F.col("training_quotes") >= MIN_TRAINING_QUOTES)).select(
         *SERIES,

@@ -20,6 +20,7 @@ from lastro.operators.portfolio.projection import project_portfolios
 from lastro.operators.quotes.conversion import cross_rate_paths
 from lastro.operators.quotes.forecast import backtest_ranges, backtest_summary
 from lastro.plans.sql import equivalent_sql
+from lastro.sources.inputs import Inputs
 from tests.builders import frame, quotations, swaps, trades, tuples
 from tests.comparison import run_duckdb
 
@@ -148,23 +149,57 @@ def test_a_steady_saver_in_a_steady_market_is_projected_exactly(spark):
     worth = [0.0]
     for _ in range(144):
         worth.append(worth[-1] * 1.01 + 100)
-    assert tuples(projected, "asset_class", "target_date", "projected_brl") == [
-        ("Stocks", date(2024 + years, 12, 31), pytest.approx(worth[24 + 12 * years], rel=1e-6))
-        for years in (0, 3, 5, 10)
+    targets = {date(2024 + years, 12, 31): worth[24 + 12 * years] for years in (0, 3, 5, 10)}
+    found = tuples(projected, "asset_class", "unpriced_holdings", "target_date", "projected_brl")
+    assert found == [
+        *(("Crypto", 1, day, 0) for day in targets),
+        *(("Stocks", 0, day, pytest.approx(value, rel=1e-6)) for day, value in targets.items()),
     ]
 
 
-def test_a_projection_made_in_january_beats_standing_still(sample):
+def test_flows_of_years_ago_still_count_and_an_emptied_portfolio_keeps_its_rows(spark):
+    def saving(*later):
+        history = trades(spark, ("2020-01-15", "AAA", 1, 0, 0), *later)
+        prices = quotations(spark, ("2020-01-01", "AAA", "BRL", 10))
+        return project_portfolios(history, swaps(spark), prices, AS_OF).first().monthly_saving_brl
+
+    sold, topped_up = (saving(("2022-01-15", "AAA", quantity, 0, 0)) for quantity in (-1, 2))
+    assert (sold, topped_up) == pytest.approx((10 / 67, 30 / 67))
+
+
+@pytest.fixture(scope="module")
+def held_out(spark, sample_dir):
+    """Per year, each projection made in January beside the worth that December really had."""
+    sample = Inputs(spark, sample_dir)
+
     def at_year_end(as_of):
         rows = project_portfolios(
             sample.stock_trades, sample.crypto_swaps, sample.quotations, as_of
         )
-        return {row[:2]: row for row in rows.where("target_date = '2024-12-31'").collect()}
+        return {row[:2]: row for row in rows.where(f"target_date = '{as_of.year}-12-31'").collect()}
 
-    early, actual = at_year_end(date(2024, 1, 31)), at_year_end(date(2024, 12, 31))
-    pairs = [
-        (early[k], row.current_brl) for k, row in actual.items() if k in early and row.current_brl
-    ]
+    def pairs(year):
+        early, actual = at_year_end(date(year, 1, 31)), at_year_end(date(year, 12, 31))
+        return [(row, actual[k].current_brl) for k, row in early.items() if actual[k].current_brl]
+
+    return {year: pairs(year) for year in (2023, 2024)}
+
+
+@pytest.mark.parametrize(
+    ("year", "asset_class", "error_ratio"),
+    # Against standing still the central figure wins twice, ties once and loses once.
+    [(2023, "Stocks", 0.95), (2023, "Crypto", 1.25), (2024, "Stocks", 1.05), (2024, "Crypto", 0.8)],
+)
+def test_held_out_error_and_range_per_class_and_year(held_out, year, asset_class, error_ratio):
+    pairs = [(row, worth) for row, worth in held_out[year] if row.asset_class == asset_class]
+    projected = median(abs(row.projected_brl - worth) / worth for row, worth in pairs)
+    standing = median(abs(row.current_brl - worth) / worth for row, worth in pairs)
+    assert projected < error_ratio * standing
+    assert 0.7 < mean(row.low_brl <= worth <= row.high_brl for row, worth in pairs) < 0.9
+
+
+def test_over_both_classes_the_projection_for_2024_beats_standing_still(held_out):
+    pairs = held_out[2024]
     assert all(0 <= row.low_brl <= row.projected_brl <= row.high_brl for row, _ in pairs)
     projected = median(abs(row.projected_brl - worth) / worth for row, worth in pairs)
     standing = median(abs(row.current_brl - worth) / worth for row, worth in pairs)
