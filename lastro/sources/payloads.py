@@ -10,6 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lastro.functions.json_arrays import json_elements
 from lastro.functions.parsing import (
     SECONDS_PER_DAY,
     day_of_epoch,
@@ -17,13 +18,12 @@ from lastro.functions.parsing import (
     number,
     present,
 )
-from lastro.operators.validation import computed_once
+from lastro.operators.validation import Checked, computed_once
+from lastro.session import checkpointed
 
 # Among quotes for one day, the last in this order is the provider's final word.
 ARRIVAL_ORDER = ("payload_id", "element_no")
 
-_END_OF_BODY = "lastro:end-of-body"
-
 
 def _iso_text(day: Column) -> Column:
     return day.cast("string")
@@ -84,9 +84,11 @@ def payload_elements(payloads: DataFrame, providers: Sequence[Provider] = PROVID
     JSON array gives no rows.
     """
     elements = payloads.where(_is_known(providers)).select(
-        "payload_id", "provider", "symbol", _wrapped_body().alias("wrapped")
+        "payload_id", "provider", "symbol", json_elements(F.col("body")).alias("items")
     )
-    elements = elements.select("*", F.posexplode(_elements_of("wrapped")).alias("index", "element"))
+    # An inner generator would make Spark parse each body again, to filter out the empty ones.
+    elements = elements.select("*", F.posexplode_outer("items").alias("index", "element"))
+    elements = elements.where(F.col("index").isNotNull())
     date_text, value_text = _texts(F.col("element"), providers)
     texts = elements.select(
         "payload_id",
@@ -112,18 +114,40 @@ def readable_quotes(payloads: DataFrame, providers: Sequence[Provider] = PROVIDE
 
 def unusable_payloads(payloads: DataFrame, providers: Sequence[Provider] = PROVIDERS) -> DataFrame:
     """The payloads that give no quotes or lose some, with `reason` and counts. No shuffle."""
+    return _decoded(payloads, providers).drop("quotes").dropna(subset=["reason"])
+
+
+def check_payloads(payloads: DataFrame, providers: Sequence[Provider] = PROVIDERS) -> Checked:
+    """Both `readable_quotes` and `unusable_payloads`, from a single parse that is run now."""
+    kept_body = F.when(F.col("reason").isNotNull(), F.col("body"))
+    decoded = checkpointed(_decoded(payloads, providers).withColumn("body", kept_body))
+    return Checked(
+        accepted=decoded.select("payload_id", "provider", "symbol", F.inline("quotes")),
+        rejected=decoded.drop("quotes").dropna(subset=["reason"]),
+    )
 
-    def is_readable(element: Column) -> Column:
+
+def _decoded(payloads: DataFrame, providers: Sequence[Provider]) -> DataFrame:
+    """Each payload with its readable `quotes`, counts, and a `reason` if it has a fault."""
+
+    def quote(element: Column, index: Column) -> Column:
         date_text, value_text = _texts(element, providers)
-        return _read_date(date_text, providers).isNotNull() & number(value_text).isNotNull()
+        return F.struct((index + 1).alias("n"), date_text.alias("day"), value_text.alias("value"))
+
+    def typed(texts: Column) -> Column:
+        return F.struct(
+            texts["n"].alias("element_no"),
+            _read_date(texts["day"], providers).alias("quote_date"),
+            number(texts["value"]).alias("quote_value"),
+        )
+
+    def is_readable(one: Column) -> Column:
+        return one["quote_date"].isNotNull() & one["quote_value"].isNotNull()
 
     known = _is_known(providers)
-    parsed = payloads.withColumn("wrapped", F.when(known, _wrapped_body()))
-    parsed = parsed.withColumn("items", _elements_of("wrapped"))
-    counts = {
-        "elements": F.array_size("items"),
-        "readable_quotes": F.array_size(F.filter("items", is_readable)),
-    }
+    parsed = computed_once(payloads, {"items": F.when(known, json_elements(F.col("body")))})
+    quotes = F.filter(F.transform(F.transform("items", quote), typed), is_readable)
+    counted = computed_once(parsed, {"elements": F.array_size("items"), "quotes": quotes})
     reason = (
         F.when(~known, "unknown_source")
         .when(present(F.col("body")).isNull(), "no_body")
@@ -132,8 +156,9 @@ def unusable_payloads(payloads: DataFrame, providers: Sequence[Provider] = PROVI
         .when(F.col("readable_quotes") == 0, "no_quotes")
         .when(F.col("readable_quotes") < F.col("elements"), "some_unreadable")
     )
-    counted = computed_once(parsed, counts).where(reason.isNotNull())
-    return counted.select(*payloads.columns, reason.alias("reason"), *counts)
+    return counted.withColumn("readable_quotes", F.array_size("quotes")).select(
+        *payloads.columns, reason.alias("reason"), "elements", "readable_quotes", "quotes"
+    )
 
 
 def request_date(day: Column, providers: Sequence[Provider] = PROVIDERS) -> Column:
@@ -145,21 +170,6 @@ def _is_known(providers: Sequence[Provider]) -> Column:
     return reduce(or_, (provider.sent_payload for provider in providers))
 
 
-def _wrapped_body() -> Column:
-    """The body parsed inside `[body, end mark]`.
-
-    Spark's parser stops after the first complete value. It reaches the mark only if nothing but
-    white space follows that value in the body.
-    """
-    text = F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END_OF_BODY}"]'))
-    return F.try_parse_json(text)
-
-
-def _elements_of(wrapped: str) -> Column:
-    is_whole = F.try_variant_get(wrapped, "$[1]", "string") == _END_OF_BODY
-    return F.when(is_whole, F.try_variant_get(wrapped, "$[0]", "array<variant>"))
-
-
 def _texts(element: Column, providers: Sequence[Provider]) -> tuple[Column, Column]:
     """An element's date and value as text, whether they were JSON strings or JSON numbers."""
     return (

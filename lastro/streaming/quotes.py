@@ -12,7 +12,7 @@ from lastro import schemas
 from lastro.operators.quotes import loading
 from lastro.schemas import QUOTE_KEY
 from lastro.session import in_parallel
-from lastro.sources.payloads import readable_quotes, unusable_payloads
+from lastro.sources.payloads import check_payloads
 from lastro.sources.warehouse import Warehouse
 from lastro.streaming.runtime import MicroBatch, start_stream
 
@@ -33,13 +33,14 @@ def start_quotes(
     def write(batch: MicroBatch) -> None:
         table = batch.warehouse.table(schemas.PRICES)
         windows = loading.open_windows(series, as_of or batch.warehouse.load_time.date())
-        quotes = loading.quotes_in_windows(readable_quotes(batch.rows), windows)
+        readable, unusable = check_payloads(batch.rows)
+        quotes = loading.quotes_in_windows(readable, windows)
         fresh = _not_superseded(quotes, table.read(), batch.rows)
         rejects = batch.warehouse.quarantine("streamed_payloads")
         in_parallel(
             batch.warehouse.spark,
             lambda: table.upsert(batch.warehouse.stamp(fresh), label=batch.label),
-            lambda: rejects.append(unusable_payloads(batch.rows), batch.label),
+            lambda: rejects.append(unusable, batch.label),
         )
 
     return [start_stream(payloads, "quotes", warehouse, write, every)]

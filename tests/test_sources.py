@@ -79,6 +79,29 @@ def test_only_a_whole_well_formed_array_is_read(spark):
     assert tuples(payloads.unusable_payloads(table), "reason") == [("not_an_array",)] * len(broken)
 
 
+def test_a_body_cannot_fake_its_own_end(spark):
+    good = '[{"bid": 1, "timestamp": 0}]'
+    bodies = [f'{good},"end"] junk', f'{good},["{"0" * 64}"]] junk', '[{"a": 1, "a": 2}] junk']
+    table = payload_table(spark, "awesome", *bodies, '[{"a": 1, "a": NaN}]', '{"a": 1, "a": 2}')
+    assert tuples(payloads.readable_quotes(table)) == []
+    assert tuples(payloads.unusable_payloads(table), "reason") == [("not_an_array",)] * 5
+
+
+@pytest.mark.parametrize("session_allows_them", [False, True])
+def test_repeated_keys_lose_no_quote(spark, configure, session_allows_them):
+    configure("spark.sql.variant.allowDuplicateKeys", session_allows_them)
+    objects = """[{"bid": 1, "timestamp": 0, "x": 1, "x": 2}, null, {"bid": "2", "timestamp": 0},
+        "{\\"bid\\": 9, \\"timestamp\\": 0}", {"bid": 9, "timestamp": 0, "bid": 3.5},
+        {"bid": 9, "timestamp": 0, "bid": null}, [7], 7]"""
+    arrays = '[[0, 1, 2, {"x": 1, "x": 2}, 4.25], "[0, 1, 2, 3, 9]", [0, 1, 2, 3, "5"]]'
+    table = payload_table(spark, "awesome", objects).union(payload_table(spark, "binance", arrays))
+    quotes, unusable = payloads.check_payloads(table)
+    for found in (quotes, payloads.readable_quotes(table)):
+        expected = [(1, 1), (2, 3), (3.5, 5), (4.25, 1), (5, 3)]
+        assert tuples(found, "quote_value", "element_no") == expected
+    assert tuples(unusable, "elements", "readable_quotes") == [(3, 2), (8, 3)]
+
+
 def test_another_provider_can_be_plugged_in(spark):
     bank = payloads.Provider("bank", "$.data", day_first_date, "$.valor")
     table = payload_table(spark, "bank", '[{"data": "02/01/2024", "valor": "0.04"}]')
