@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from lastro.functions.amounts import Exact, or_zero
+from lastro.functions.amounts import or_zero
 from lastro.operators import kernels
+from lastro.operators.keyed import last_per_key
 from lastro.operators.ordered import SEGMENT, OrderedGroups
-from lastro.operators.running import with_holding
+from lastro.operators.running import with_unrounded_holding
 
 
 def with_average_cost(
@@ -28,15 +29,17 @@ def with_average_cost(
     cost: Column,
     fee: Column,
     opening_average: Column | None = None,
+    last_only: bool = False,
 ) -> DataFrame:
     """Add `avg_price` and `current_quantity`, the state after each movement.
 
-    Also adds `movement_no`, which counts the movements of a group from 1.
+    Also adds `movement_no`, which counts the movements of a group from 1. With `last_only`, only
+    each group's last movement is returned, and those that keep the average never reach Python.
 
     A row with a non-null `opening_average` brings a saved state forward: its units are the saved
     holding, and the average is set to the saved one whatever the sign of that holding.
     """
-    held = with_holding(movements, Exact.of(units))
+    held = with_unrounded_holding(movements, units)
     before, after = F.col("held_before"), F.col("held_after")
 
     reset_to = F.when(is_purchase & (after <= 0), 0.0)
@@ -55,20 +58,31 @@ def with_average_cost(
         steps = steps.with_segment_values(_segment_starts(steps.cut_groups()))
         start = or_zero("_start")
     columns = [*(name for name in movements.rows.columns if name != SEGMENT), "movement_no"]
-    averaged = _run_steps(steps, start, [*columns, "held_after"])
-    return averaged.select(*columns, "avg_price", after.alias("current_quantity"))
+    averaged = _run_steps(steps, start, [*columns, "held_after"], last_only)
+    states = averaged.select(*columns, "avg_price", after.alias("current_quantity"))
+    if last_only and steps.is_split:
+        return last_per_key(states, steps.keys, ["movement_no"])
+    return states
 
 
-def _run_steps(steps: OrderedGroups, start: Column, columns: list[str]) -> DataFrame:
+def _run_steps(
+    steps: OrderedGroups, start: Column, columns: list[str], last_only: bool = False
+) -> DataFrame:
     """Run every whole group or segment from the average `start`; give `columns` and `avg_price`."""
     is_first = F.col("_step") == 1
     started = steps.with_columns(_step=F.row_number().over(steps.window)).with_columns(
         _cost=F.when(is_first, start * F.col("_weight") + F.col("_cost")).otherwise(F.col("_cost")),
         _weight=F.when(is_first, 0.0).otherwise(F.col("_weight")),
     )
-    rows = started.in_task_order().select(*columns, *kernels.STEP_COLUMNS)
-    schema = StructType(rows.schema.fields[: len(columns)]).add("avg_price", DoubleType())
-    return rows.mapInArrow(kernels.run_averages, schema)
+    is_wanted = F.lead("_step").over(steps.window).isNull() if last_only else F.lit(True)
+    rows = (
+        started.with_columns(_wanted=is_wanted)
+        .in_task_order()
+        .where("_wanted OR _weight != 1 OR _cost != 0 OR _fee != 0 OR _divisor != 1")
+        .select(*columns, "_wanted", *kernels.STEP_COLUMNS)
+    )
+    schema = StructType(rows.schema.fields[: len(columns) + 1]).add("avg_price", DoubleType())
+    return rows.mapInArrow(kernels.run_averages, schema).where("_wanted").drop("_wanted")
 
 
 def _segment_starts(steps: OrderedGroups) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lastro.functions.amounts import Exact
 from lastro.operators.ordered import OrderedGroups
 
+# Twice the spacing of doubles, relative to their size.
+_ROUNDING_ERROR = 2.0**-51
+
 
 def with_holding(movements: OrderedGroups, units: Exact) -> OrderedGroups:
     """Add `held_before` and `held_after` each movement, and its `movement_no` from 1."""
@@ -14,6 +18,28 @@ def with_holding(movements: OrderedGroups, units: Exact) -> OrderedGroups:
     return summed.with_columns(held_before=after.minus(units).value, held_after=after.value)
 
 
+def with_unrounded_holding(movements: OrderedGroups, units: Column) -> OrderedGroups:
+    """`with_holding` that keeps every digit of the units.
+
+    Their first eight decimals are summed exactly, so tenths cancel, and what lies beyond is summed
+    as doubles. A holding is 0 if it is within the error of writing such longer units as doubles,
+    so three thirds cancel one too.
+    """
+    exact = Exact.of(units)
+    own_rest = units - exact.value
+    own_error = F.when(own_rest != 0, F.abs(units) * _ROUNDING_ERROR).otherwise(0.0)
+    summed, after = _summed(movements, exact, _rest=own_rest, _error=own_error)
+
+    def holding(rounded: Exact, rest: Column, error: Column) -> Column:
+        return F.when(F.abs(rounded.value + rest) < error, 0.0).otherwise(rounded.value + rest)
+
+    rest, error = F.col("_rest"), F.col("_error")
+    return summed.with_columns(
+        held_before=holding(after.minus(exact), rest - own_rest, error - own_error),
+        held_after=holding(after, rest, error),
+    )
+
+
 def with_floored_holding(movements: OrderedGroups, units: Exact) -> OrderedGroups:
     """`with_holding` for a holding that can give up no more than it has.
 
@@ -34,7 +60,7 @@ def with_floored_holding(movements: OrderedGroups, units: Exact) -> OrderedGroup
     )
 
 
-def _summed(movements: OrderedGroups, units: Exact) -> tuple[OrderedGroups, Exact]:
+def _summed(movements: OrderedGroups, units: Exact, **more: Column) -> tuple[OrderedGroups, Exact]:
     one = F.lit(1).cast("long")
-    summed = movements.running_sum(_whole=units.whole, _ticks=units.ticks, movement_no=one)
+    summed = movements.running_sum(_whole=units.whole, _ticks=units.ticks, movement_no=one, **more)
     return summed, Exact(F.col("_whole"), F.col("_ticks"), units.decimals)

@@ -74,8 +74,8 @@ def continue_in_arrival_order(trades: DataFrame, states: DataFrame) -> DataFrame
 
 def final_states(trades: DataFrame) -> DataFrame:
     """Each position's last trade by date and load order, with the state that it leaves."""
-    states = costed(trades).select(*POSITION, *TRADE_ORDER, *STATE, "movement_no")
-    return last_per_key(states, POSITION, ["movement_no"]).drop("movement_no")
+    histories = position_histories(trades.select(*COST_INPUTS))
+    return _apply_cost_rule(histories, last_only=True).select(*POSITION, *TRADE_ORDER, *STATE)
 
 
 def stored_states(stored: DataFrame) -> DataFrame:
@@ -102,7 +102,9 @@ def _continue(histories: OrderedGroups) -> DataFrame:
     return _apply_cost_rule(histories, saved).where(saved.isNull()).drop("_saved_average")
 
 
-def _apply_cost_rule(histories: OrderedGroups, opening_average: Column | None = None) -> DataFrame:
+def _apply_cost_rule(
+    histories: OrderedGroups, opening_average: Column | None = None, last_only: bool = False
+) -> DataFrame:
     quantity = F.col("quantity")
     return with_average_cost(
         histories,
@@ -111,4 +113,5 @@ def _apply_cost_rule(histories: OrderedGroups, opening_average: Column | None =
         cost=F.col("price") * quantity,
         fee=F.col("taxes"),
         opening_average=opening_average,
+        last_only=last_only,
     )

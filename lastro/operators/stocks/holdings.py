@@ -9,7 +9,7 @@ from lastro.functions.amounts import SHARE_DECIMALS, Exact, exact_sum
 from lastro.markets import SHARE_SYMBOL_SUFFIX
 from lastro.operators.ordered import OrderedGroups
 from lastro.operators.quotes.prices import share_prices
-from lastro.operators.running import with_holding
+from lastro.operators.running import with_holding, with_unrounded_holding
 from lastro.operators.stocks.cost_basis import TRADE_ORDER, position_histories
 from lastro.operators.timeline import asof_join
 from lastro.schemas import POSITION
@@ -45,18 +45,18 @@ def held_tickers(trades: DataFrame) -> DataFrame:
 
 
 def running_holdings(trades: DataFrame) -> DataFrame:
-    """Each trade with the `current_quantity` held after it."""
-    held = F.col("held_after").alias("current_quantity")
-    return _held_positions(trades).rows.select(
-        "trade_seq", *POSITION, "trade_date", "quantity", held
-    )
+    """Each trade with the `current_quantity` held after it, the same as in the cost rule."""
+    held = with_unrounded_holding(_quantity_histories(trades), F.col("quantity")).rows
+    after = F.col("held_after").alias("current_quantity")
+    return held.select("trade_seq", *POSITION, "trade_date", "quantity", after)
 
 
 def oversold_spells(trades: DataFrame) -> DataFrame:
     """One row per unbroken run of trades that each leave the holding below 0."""
     is_short, was_short = F.col("held_after") < 0, F.col("held_before") < 0
     spell_start = F.when(is_short & ~was_short, F.struct(*TRADE_ORDER))
-    labelled = _held_positions(trades).running_max(spell=spell_start).rows
+    held = with_holding(_quantity_histories(trades), traded_shares())
+    labelled = held.running_max(spell=spell_start).rows
     spells = labelled.where(is_short | was_short).groupBy(
         F.col("spell.trade_seq").alias("start_trade_seq"),
         *POSITION,
@@ -88,6 +88,5 @@ def off_market_trades(
     )
 
 
-def _held_positions(trades: DataFrame) -> OrderedGroups:
-    histories = position_histories(trades.select(*POSITION, *TRADE_ORDER, "quantity"))
-    return with_holding(histories, traded_shares())
+def _quantity_histories(trades: DataFrame) -> OrderedGroups:
+    return position_histories(trades.select(*POSITION, *TRADE_ORDER, "quantity"))

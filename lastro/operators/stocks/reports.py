@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastro.functions.amounts import SHARE_DECIMALS, exact_sum, or_zero, total
+from lastro.functions.amounts import SHARE_DECIMALS, Exact, exact_sum, or_zero, total
 from lastro.functions.periods import Period
 from lastro.operators.stocks.cost_basis import costed, position_at_cost
-from lastro.operators.stocks.holdings import cash_paid, net_quantity
-from lastro.operators.timeline import fill_forward, valid_until
+from lastro.operators.stocks.holdings import cash_paid
+from lastro.operators.timeline import fill_forward, running_totals, valid_until
 from lastro.schemas import POSITION
 
 _MEASURES = ("total_invested", "quantity", "profit")
@@ -160,13 +160,13 @@ def yearly_income(incomes: DataFrame) -> DataFrame:
 
 def with_year_end_quantity(rows: DataFrame, trades: DataFrame) -> DataFrame:
     """Add the position's holding at the end of `tax_year`; null if it had no trade by then."""
-    per_year = trades.groupBy(*POSITION, F.year("trade_date").alias("since")).agg(net_quantity())
-    held = F.sum("quantity").over(Window.partitionBy(*POSITION).orderBy("since"))
+    dated = trades.withColumn("since", F.year("trade_date"))
+    per_year = running_totals(dated, POSITION, "since", Exact.of("quantity"), "year_end_quantity")
     spans = per_year.select(
         F.struct(*POSITION).alias("position"),
         "since",
         valid_until(POSITION, "since", F.lit(None)).alias("until"),
-        held.cast("double").alias("year_end_quantity"),
+        "year_end_quantity",
     )
     year = F.col("tax_year")
     in_span = year.between(F.col("since"), F.coalesce("until", year))

@@ -1,4 +1,2 @@
-SELECT trade_seq, user_id, ticker, trade_date, quantity,
-       sum(quantity::DECIMAL(30, 6))
-           OVER (PARTITION BY user_id, ticker ORDER BY trade_date, trade_seq)::DOUBLE AS current_quantity
-FROM stock_trades
+-- needs: rebuild_cost_basis
+SELECT trade_seq, user_id, ticker, trade_date, quantity, current_quantity FROM rebuild_cost_basis

@@ -10,6 +10,7 @@ from lastro.operators import ordered
 from lastro.operators.ordered import MAX_GROUP_ROWS_SETTING, SEGMENT
 from lastro.operators.stocks import cost_basis
 from lastro.operators.stocks.cost_basis import STATE
+from lastro.operators.stocks.holdings import running_holdings
 from lastro.plans.trades import average_cost
 from tests.builders import frame, trades, tuples
 
@@ -29,6 +30,16 @@ HISTORIES = {
     "tenths cancel": ([(-0.3, 1, 0), (0.1, 1, 0), (0.2, 1, 0)], [(0, -0.3), (0, -0.2), (0, 0)]),
 }
 
+FINE_TRADES = [
+    ("2024-01-01", ticker, quantity, 100 + n, 0)
+    for ticker, quantities in {
+        "THIRDS": [1 / 3, 1 / 3, 1 / 3, -1],
+        "DUST": [4e-9, 1.4e-8, -1e-9],
+        "LONG": [0.12345678, 0.123456789012, -0.1],
+    }.items()
+    for n, quantity in enumerate(quantities)
+]
+
 
 def states(costed):
     return [state for _, *state in tuples(costed, "trade_seq", *STATE)]
@@ -89,6 +100,18 @@ def test_interleaved_tickers_stay_apart_and_dates_beat_load_order(spark):
     assert states(cost_basis.with_cost_basis(rows)) == close_to(expected)
 
 
+@pytest.mark.parametrize("max_rows", [10_000, 2])
+def test_quantities_keep_all_their_digits(spark, configure, max_rows):
+    configure(MAX_GROUP_ROWS_SETTING, max_rows)
+    rows = trades(spark, *FINE_TRADES)
+    expected = replay(rows.collect())
+    found = states(cost_basis.with_cost_basis(rows))
+    assert found == [pytest.approx(list(state), rel=1e-12, abs=0) for state in expected]
+    held = tuples(running_holdings(rows), "trade_seq", "current_quantity")
+    assert [quantity for _, quantity in held] == [quantity for _, quantity in found]
+    assert states(cost_basis.final_states(rows)) == [found[3], found[6], found[9]]
+
+
 def test_no_trades_give_no_rows(spark):
     assert states(cost_basis.with_cost_basis(trades(spark))) == []
 
