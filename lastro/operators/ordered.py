@@ -31,8 +31,8 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def numbered(rows: DataFrame, order: str, name: str) -> DataFrame:
-    """Number all rows from 1 by a unique `order` column, without bringing them into one task."""
+def numbered(rows: DataFrame, order: str | list[str], name: str) -> DataFrame:
+    """Number all rows from 1 by a unique `order`, without bringing them into one task."""
     located = {"_part": F.spark_partition_id(), name: F.monotonically_increasing_id()}
     in_order = checkpointed(rows.orderBy(order).withColumns(located))
     parts = sorted(in_order.groupBy("_part").agg(F.min(name), F.count("*")).collect())
@@ -85,6 +85,27 @@ class OrderedGroups:
         cut = marked.select(*rows.columns, F.when(F.col("_large"), segment).alias(SEGMENT))
         return cls(cut, keys, order, is_split=True)
 
+    @classmethod
+    def by_row_count(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        sized_by: DataFrame | None = None,
+    ) -> OrderedGroups:
+        """Like `of`, for an order that has no natural segments of bounded size.
+
+        The rows of the large groups are sorted across tasks and cut every `max_group_rows` rows.
+        Segments are numbered consecutively from 0.
+        """
+        marked = cls.of(rows, keys, order, F.lit(0).cast("long"), sized_by=sized_by)
+        if not marked.is_split:
+            return marked
+        large = numbered(marked.cut_groups().rows.drop(SEGMENT), [*keys, *order], SEGMENT)
+        segment = F.expr(f"({SEGMENT} - 1) DIV {max_group_rows(rows.sparkSession)}")
+        small = marked.rows.where(F.col(SEGMENT).isNull())
+        return replace(marked, rows=small.unionByName(large.withColumn(SEGMENT, segment)))
+
     @property
     def parts(self) -> list[str]:
         """The columns that identify the rows one task sees together."""

@@ -13,9 +13,8 @@ from pyspark.sql.types import StructType
 from lastro.operators import kernels
 from lastro.operators.ordered import SEGMENT, OrderedGroups
 
-# A very large group is shortened this often, with this many segments joined between the passes.
-_PASSES = 2
-_FAN_IN = 32
+# This many neighbouring segments are joined between two passes of shortening.
+_FAN_IN = 4
 
 _TRANSFER = ("source", "target", "fraction", "deposit")
 _SHORTENED = "_place BIGINT, source STRING, target STRING, fraction DOUBLE, deposit DOUBLE"
@@ -29,18 +28,21 @@ def closing_values(transfers: OrderedGroups) -> DataFrame:
     `deposit` there. Pots start empty.
 
     Transfers are linear in the pots' values, so any number of them among k pots does the same as
-    about k * k others. The segments of a very large group, which must be numbered, are shortened
-    like that in parallel, and only what remains is applied in order.
+    about k * k others. The segments of a very large group, numbered from 0, are shortened like
+    that in parallel and joined, until one is left. What a task gets thus depends on the row limit
+    and the number of pots, but not on the number of transfers.
     """
     settled = _reduce_in_order(transfers.whole_groups(), kernels.settle, _CLOSING)
     if not transfers.is_split:
         return settled
 
     groups = transfers.cut_groups()
-    for _ in range(_PASSES):
+    (last_segment,) = groups.rows.agg(F.max(SEGMENT)).first()
+    while last_segment:
         joined = {"_part": F.col(SEGMENT), SEGMENT: F.floor(F.col(SEGMENT) / _FAN_IN)}
         shortened = _reduce_in_order(groups, kernels.shorten, _SHORTENED).withColumns(joined)
         groups = OrderedGroups(shortened, transfers.keys, ["_part", "_place"], is_split=True)
+        last_segment //= _FAN_IN
     remaining = OrderedGroups(groups.rows, groups.keys, groups.order)
     return settled.unionByName(_reduce_in_order(remaining, kernels.settle, _CLOSING))
 

@@ -31,18 +31,18 @@ def mean_prices(swaps: DataFrame, quotations: DataFrame) -> DataFrame:
     """
     valued = _with_dollar_worth(swaps.dropna(subset=["swap_date"]), quotations)
     legs = _coin_legs(valued.dropna(subset=["worth"]))
-    legs = legs.select(*HOLDING, *_LEG_ORDER, "units", "worth")
+    rounded = Exact.of("units").value.alias("rounded_units")
+    legs = legs.select(*HOLDING, *_LEG_ORDER, "units", rounded, "worth")
     costed = with_average_cost(
-        _by_day(legs, HOLDING, _LEG_ORDER, sized_by=_coin_legs(swaps)),
-        units=F.col("units"),
+        OrderedGroups.by_row_count(legs, HOLDING, _LEG_ORDER, sized_by=_coin_legs(swaps)),
+        units=F.col("rounded_units"),
         is_purchase=F.col("is_receipt") & (F.col("units") > 0),
         cost=F.col("worth"),
         fee=F.lit(0.0),
+        last_only=True,
     )
-    return costed.groupBy(*HOLDING).agg(
-        F.max_by("current_quantity", "movement_no").alias("quantity"),
-        F.max_by("avg_price", "movement_no").alias("mean_price_usd"),
-    )
+    renamed = {"current_quantity": "quantity", "avg_price": "mean_price_usd"}
+    return costed.select(*HOLDING, *renamed).withColumnsRenamed(renamed)
 
 
 def carried_costs(swaps: DataFrame, owner: Sequence[str] = ("user_id",)) -> DataFrame:
@@ -52,21 +52,14 @@ def carried_costs(swaps: DataFrame, owner: Sequence[str] = ("user_id",)) -> Data
     paid in follows chains of swaps and no price is needed. Nobody can give up more than they
     hold. Fees are ignored, as are undated swaps and those with a negative amount.
     """
-    usable = swaps.where("swap_date IS NOT NULL AND paid_amount >= 0 AND received_amount >= 0")
     holding = [*owner, "coin"]
-    histories = _by_day(_coin_legs(usable), holding, _LEG_ORDER)
-    legs = with_floored_holding(histories, Exact.of("units")).rows
-
-    is_sale = ~F.col("is_receipt") & (F.col("received_currency") == BRL)
+    legs, pots = _follow_the_money(swaps, owner, sold_under=F.col("coin"))
     per_coin = legs.groupBy(*holding).agg(
         F.max_by("held_after", "movement_no").alias("quantity"),
-        total(F.when(is_sale, F.col("received_amount"))).alias("proceeds"),
+        total(F.when(_is_sale(), F.col("received_amount"))).alias("proceeds"),
     )
-
-    pots = closing_values(_by_day(_cost_transfers(legs, owner), owner, _SWAP_ORDER, usable))
-    pot_name = F.split("pot", ":", 2)
-    kind, coin = pot_name[0], pot_name[1].alias("coin")
-    costs = pots.groupBy(*owner, coin).agg(
+    kind = F.col("kind")
+    costs = pots.groupBy(*owner, F.col("label").alias("coin")).agg(
         total(F.when(kind == "held", F.col("value"))).alias("cost_brl"),
         total(F.when(kind == "sold", F.col("value"))).alias("cost_of_sales"),
     )
@@ -74,10 +67,36 @@ def carried_costs(swaps: DataFrame, owner: Sequence[str] = ("user_id",)) -> Data
     return per_coin.join(costs, holding).select(*holding, "quantity", "cost_brl", realized)
 
 
-def _by_day(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
-) -> OrderedGroups:
-    return OrderedGroups.of(rows, keys, order, F.unix_date("swap_date"), sized_by=sized_by)
+def monthly_coin_gains(swaps: DataFrame) -> DataFrame:
+    """Per user and `month_start`: the `sales` of coins for BRL and their `gain` over cost."""
+    month = F.trunc("swap_date", "month")
+    legs, pots = _follow_the_money(swaps, ["user_id"], sold_under=month.cast("string"))
+    per_month = legs.where(_is_sale()).groupBy("user_id", month.alias("month_start"))
+    sales = per_month.agg(F.count("*").alias("sales"), F.sum("received_amount").alias("proceeds"))
+    costs = pots.where("kind = 'sold'").withColumn("month_start", F.col("label").try_cast("date"))
+    return sales.join(costs, ["user_id", "month_start"]).selectExpr(
+        "user_id", "month_start", "sales", "proceeds - value AS gain"
+    )
+
+
+def _follow_the_money(
+    swaps: DataFrame, owner: Sequence[str], sold_under: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The usable swaps' legs with their holdings, and where the BRL paid in ends up.
+
+    That `value` is of the `kind` 'held', labelled with its coin, or 'sold', with `sold_under`.
+    """
+    usable = swaps.where("swap_date IS NOT NULL AND paid_amount >= 0 AND received_amount >= 0")
+    histories = OrderedGroups.by_row_count(_coin_legs(usable), [*owner, "coin"], _LEG_ORDER)
+    legs = with_floored_holding(histories, Exact.of("units")).rows
+    transfers = _cost_transfers(legs, owner, sold_under)
+    pots = closing_values(OrderedGroups.by_row_count(transfers, owner, _SWAP_ORDER, usable))
+    name = F.split("pot", ":", 2)
+    return legs, pots.select(*owner, name[0].alias("kind"), name[1].alias("label"), "value")
+
+
+def _is_sale() -> Column:
+    return ~F.col("is_receipt") & (F.col("received_currency") == BRL)
 
 
 def _coin_legs(swaps: DataFrame) -> DataFrame:
@@ -116,12 +135,12 @@ def _with_dollar_worth(swaps: DataFrame, quotations: DataFrame) -> DataFrame:
     return swaps.withColumn("worth", F.coalesce(*worths))
 
 
-def _cost_transfers(legs: DataFrame, owner: Sequence[str]) -> DataFrame:
-    """One transfer of cost per swap, between pots named `held:<coin>` and `sold:<coin>`."""
+def _cost_transfers(legs: DataFrame, owner: Sequence[str], sold_under: Column) -> DataFrame:
+    """One transfer of cost per swap, between pots named `held:<coin>` and `sold:<label>`."""
     paid_in, is_payment = F.col("paid_currency"), ~F.col("is_receipt")
     part = F.try_divide(Exact.of("paid_amount").value, "held_before")
     fraction = F.when(F.col("held_after") > 0, part).when(F.col("held_before") > 0, 1.0)
-    target = F.when(F.col("received_currency") == BRL, F.concat(F.lit("sold:"), "coin"))
+    target = F.when(F.col("received_currency") == BRL, F.concat(F.lit("sold:"), sold_under))
     return legs.where(is_payment | paid_in.isNull() | (paid_in == BRL)).select(
         *owner,
         *_SWAP_ORDER,

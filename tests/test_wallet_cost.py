@@ -1,13 +1,15 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from datetime import date, timedelta
 from decimal import Decimal
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from lastro.operators import kernels
-from lastro.operators.ordered import MAX_GROUP_ROWS_SETTING
+from lastro.operators import kernels, transfers
+from lastro.operators.ordered import MAX_GROUP_ROWS_SETTING, OrderedGroups
 from lastro.operators.wallet.cost import carried_costs
 from tests.builders import swaps, tuples
 
@@ -62,7 +64,7 @@ def test_an_emptied_coin_costs_exactly_nothing(spark, configure, max_rows):
 def test_shortened_transfers_do_the_same_as_the_originals():
     random = Random(6)
 
-    def transfers(count):
+    def some(count):
         fractions = [0.0, 1.0, 0.01, 0.3]
         return [
             (*random.choices("abcde", k=2), random.choice(fractions), n % 3) for n in range(count)
@@ -71,7 +73,7 @@ def test_shortened_transfers_do_the_same_as_the_originals():
     def shortened(steps):
         return [step[1:] for step in kernels.shorten(steps)]
 
-    opening, days = transfers(20), [transfers(60) for _ in range(5)]
+    opening, days = some(20), [some(60) for _ in range(5)]
     short = shortened(step for steps in days for step in shortened(steps))
     assert len(short) <= 5 * 5 + 2 * 5
     expected = dict(kernels.settle(opening + sum(days, [])))
@@ -88,3 +90,28 @@ def test_a_very_busy_wallet_matches_a_plain_loop(spark, configure):
     days = [f"2024-0{month}-1{day}" for month in (1, 3) for day in range(5)]
     table = swaps(spark, *((random.choice(days), *side(), *side()) for _ in range(4000)))
     assert_matches_a_plain_loop(table)
+
+
+@pytest.mark.parametrize(("n_swaps", "days_apart"), [(600, 0), (6000, 0), (6000, 3)])
+def test_no_task_grows_with_a_wallets_swaps(spark, configure, monkeypatch, n_swaps, days_apart):
+    configure(MAX_GROUP_ROWS_SETTING, 200)
+    random, coins, groupings = Random(8), ["BRL", "BTC", "ETH", "SOL"], []
+    cut, reduce = OrderedGroups.by_row_count, transfers._reduce_in_order
+
+    def watched_cut(*arguments):
+        groupings.append(cut(*arguments))
+        return groupings[-1]
+
+    def watched_reduce(groups, *arguments):
+        groupings.append(groups)
+        return reduce(groups, *arguments)
+
+    def side():
+        return random.randrange(1, 10**6) / 10**4, random.choice(coins)
+
+    monkeypatch.setattr(OrderedGroups, "by_row_count", watched_cut)
+    monkeypatch.setattr(transfers, "_reduce_in_order", watched_reduce)
+    days = (date(1980, 1, 1) + timedelta(n * days_apart) for n in range(n_swaps))
+    assert_matches_a_plain_loop(swaps(spark, *((str(day), *side(), *side()) for day in days)))
+    sizes = (groups.rows.groupBy(*groups.parts).count() for groups in groupings)
+    assert max(counts.agg(F.max("count")).first()[0] or 0 for counts in sizes) == 200
