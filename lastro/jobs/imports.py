@@ -2,7 +2,7 @@
 
 Each table has a subfolder of its name, and any of them may be absent:
 
-    ledger_entries/user_id=7/2024.csv        also fill_reports, trade_sheet and income_sheet
+    ledger_entries/user_id=7/2024.csv        also fill_reports and the hand-kept sheets
     export_files/kind=withdrawals/user_id=7/2024.csv
     quote_payloads/provider=binance/symbol=BTCUSDT/2025-07-31.json
     quote_series/series.csv                  also the other typed tables, with their column names
@@ -29,6 +29,7 @@ _CSV_LAYOUTS = {
     schemas.FILL_REPORTS: layouts.FILL_REPORT,
     schemas.TRADE_SHEET: layouts.TRADE_SHEET,
     schemas.INCOME_SHEET: layouts.INCOME_SHEET,
+    schemas.ALLOCATION_SHEET: layouts.ALLOCATION_SHEET,
 }
 _WHOLE_FILE_FOLDERS = {
     schemas.EXPORT_FILES: "kind STRING, user_id BIGINT",

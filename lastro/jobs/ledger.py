@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lastro import schemas
@@ -14,7 +15,7 @@ from lastro.jobs.uploads import process_uploads
 from lastro.operators.exchanges import entries, events, manual, routing, withdrawals
 from lastro.operators.validation import Checked
 from lastro.schemas import EVENT, TableSpec
-from lastro.session import checkpointed, in_parallel
+from lastro.session import checkpointed, in_parallel, saved
 from lastro.sources import layouts
 from lastro.sources.tables import Load
 from lastro.sources.uploads import as_uploads
@@ -25,9 +26,14 @@ log = logging.getLogger(__name__)
 LEDGER_ORIGIN = "ledger"
 
 
+def parse_once(raw: DataFrame) -> Checked:
+    """The valid and the invalid entries, from one pass over the raw ledger that is run now."""
+    return entries.split_entries(saved(entries.parse_entries(raw)))
+
+
 def validate_ledger(raw: DataFrame, warehouse: Warehouse) -> Checked:
     """Write valid entries, typed, and invalid ones, raw, to separate folders; return both."""
-    valid, invalid = entries.check_entries(raw)
+    valid, invalid = parse_once(raw)
     return Checked(
         *in_parallel(
             warehouse.spark,
@@ -49,14 +55,15 @@ def route_ledger(raw: DataFrame, warehouse: Warehouse) -> Checked:
 
     Raises `CoverageError` if the written buckets do not hold exactly the ledger's events.
     """
-    valid, invalid = entries.check_entries(raw)
+    read = Observation()
+    valid, invalid = parse_once(raw.observe(read, F.count("*").alias("lines")))
     buckets = warehouse.dataset("routed_entries")
     routed, set_aside = in_parallel(
         warehouse.spark,
         lambda: buckets.replace(routing.route_entries(valid), ["bucket"], routing.verify_coverage),
         lambda: _quarantine_entries(invalid, warehouse),
     )
-    routing.verify_line_count(raw, routed, set_aside)
+    routing.verify_line_count(read.get["lines"], routed, set_aside)
     return Checked(routed, set_aside)
 
 
@@ -99,23 +106,43 @@ def load_withdrawals(files: DataFrame, warehouse: Warehouse, label: str = "") ->
     return process_uploads(
         files,
         layouts.WITHDRAWALS,
-        withdrawals.check_withdrawals,
+        lambda rows: withdrawals.check_withdrawals(rows, table.spec.key),
         lambda rows: table.upsert(warehouse.stamp(rows), label=label),
         warehouse,
     )
 
 
+def load_rewards(raw: DataFrame, warehouse: Warehouse) -> Load:
+    """Upsert only the ledger's rewards, under whichever key the earning table has."""
+    table = warehouse.table(schemas.EARNINGS)
+    valid, invalid = parse_once(raw)
+    load, _ = in_parallel(
+        warehouse.spark,
+        lambda: table.upsert(warehouse.stamp(events.keyed_earnings(valid, table.spec.key))),
+        lambda: _quarantine_entries(invalid, warehouse),
+    )
+    return load
+
+
 def load_ledger(
-    raw: DataFrame, files: DataFrame, inspected: DataFrame, warehouse: Warehouse, label: str = ""
+    raw: DataFrame,
+    files: DataFrame,
+    inspected: DataFrame,
+    warehouse: Warehouse,
+    label: str = "",
+    keys: Mapping[TableSpec, Sequence[str]] | None = None,
 ) -> list[Load]:
     """Upsert swaps, earnings, deposits and withdrawals, and export the review queue.
 
     No table is written unless every event is in a bucket. Each table changes all at once and by
     key, so a run that stops between tables can simply be repeated. With a `label`, the tables that
     the stopped run finished are not written again.
+
+    Tables are keyed by event, unless they were given other `keys` when they were new.
     """
+    warehouse.choose_keys(keys or {})
     spark = warehouse.spark
-    valid, invalid = entries.check_entries(raw)
+    valid, invalid = parse_once(raw)
     summaries, _ = in_parallel(
         spark,
         lambda: warehouse.dataset("events").replace(events.summarize_events(valid)),
@@ -124,15 +151,19 @@ def load_ledger(
     cases = checkpointed(routing.review_cases(valid, summaries))
     routing.verify_review_covers_the_rest(summaries, cases)
 
-    def upsert(spec: TableSpec, rows: DataFrame) -> Callable[[], Load]:
-        return lambda: warehouse.table(spec).upsert(warehouse.stamp(rows), label=label)
+    def upsert(spec: TableSpec, by_event: DataFrame, by_key: Callable) -> Callable[[], Load]:
+        table = warehouse.table(spec)
+        rows = by_event if table.spec.key == EVENT else by_key(table.spec.key)
+        stamped = warehouse.stamp(rows.withColumn("origin", F.lit(LEDGER_ORIGIN)))
+        return lambda: table.upsert(stamped, supplied=spec.columns, label=label)
 
-    swaps = events.unified_swaps(summaries).withColumn("origin", F.lit(LEDGER_ORIGIN))
+    keyed_swaps = partial(events.keyed_swaps, valid, summaries)
+    keyed_deposits = partial(events.keyed_deposits, valid)
     *loads, _, _ = in_parallel(
         spark,
-        upsert(schemas.SWAPS, swaps),
-        upsert(schemas.EARNINGS, events.earnings(summaries)),
-        upsert(schemas.BRL_DEPOSITS, events.fiat_deposits(summaries)),
+        upsert(schemas.SWAPS, events.unified_swaps(summaries), keyed_swaps),
+        upsert(schemas.EARNINGS, events.earnings(summaries), partial(events.keyed_earnings, valid)),
+        upsert(schemas.BRL_DEPOSITS, events.fiat_deposits(summaries), keyed_deposits),
         lambda: load_withdrawals(files, warehouse, label),
         lambda: quarantine_incomplete_swaps(summaries, warehouse),
         lambda: export_review_queue(cases, inspected, warehouse),

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from lastro import schemas
 from lastro.operators.quotes import loading
 from lastro.operators.stocks.holdings import held_tickers
-from lastro.session import checkpointed, in_parallel
-from lastro.sources.payloads import EQUITIES, readable_quotes, unusable_payloads
+from lastro.session import checkpointed
+from lastro.sources.payloads import EQUITIES, check_payloads, readable_quotes, unusable_payloads
 from lastro.sources.tables import Load
 from lastro.sources.warehouse import Warehouse
 
@@ -36,13 +36,15 @@ def load_series(
     start_date: date | None = None,
     label: str = "",
 ) -> Load:
-    """Upsert each series' quotes from its resume date, or from `start_date`, through `as_of`."""
-    load, _ = in_parallel(
-        warehouse.spark,
-        lambda: _load(series, payloads, warehouse, as_of, start_date, label),
-        lambda: quarantine_payloads(payloads, warehouse),
-    )
-    return load
+    """Upsert each series' quotes from its resume date, or from `start_date`, through `as_of`.
+
+    The unusable ones among these series' payloads are set aside.
+    """
+    if finished := warehouse.table(schemas.PRICES).finished_load(label):
+        return finished
+    quotes, unusable = check_payloads(loading.payloads_of(payloads, series))
+    warehouse.quarantine("payloads").replace(unusable)
+    return _load(series, quotes, warehouse, as_of, start_date, label)
 
 
 def load_held_tickers(
@@ -54,23 +56,24 @@ def load_held_tickers(
     label: str = "",
 ) -> Load:
     """Upsert the BRL prices of every ticker that someone holds, registered as a series or not."""
-    series = loading.held_ticker_series(held_tickers(trades))
-    return _load(series, payloads.where(EQUITIES.sent_payload), warehouse, as_of, start_date, label)
+    if finished := warehouse.table(schemas.PRICES).finished_load(label):
+        return finished
+    series = checkpointed(loading.held_ticker_series(held_tickers(trades)))
+    quotes = readable_quotes(loading.payloads_of(payloads, series), [EQUITIES])
+    return _load(series, quotes, warehouse, as_of, start_date, label)
 
 
 def _load(
     series: DataFrame,
-    payloads: DataFrame,
+    readable: DataFrame,
     warehouse: Warehouse,
     as_of: date,
     start_date: date | None,
     label: str,
 ) -> Load:
     table = warehouse.table(schemas.PRICES)
-    if finished := table.finished_load(label):
-        return finished
-    windows = loading.fetch_windows(series, table.read(), as_of, start_date)
-    quotes = checkpointed(loading.quotes_in_windows(readable_quotes(payloads), windows))
+    windows = loading.fetch_windows(series, table.read_unmerged(), as_of, start_date)
+    quotes = checkpointed(loading.quotes_in_windows(readable, windows))
     if quotes.isEmpty():
         log.info("No quotes to load through %s", as_of)
         return table.skipped_load()

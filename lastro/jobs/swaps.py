@@ -16,6 +16,8 @@ from lastro.sources.tables import Load
 from lastro.sources.uploads import upload_rows
 from lastro.sources.warehouse import Warehouse
 
+CORRECTION_ORIGIN = "correction"
+
 
 def adopt_swaps(swaps: DataFrame, warehouse: Warehouse) -> None:
     """Start the swap table from earlier loaded `swaps`, unless it exists."""
@@ -77,7 +79,7 @@ def apply_corrections(files: DataFrame, warehouse: Warehouse) -> Load:
         files,
         layouts.CORRECTED_SWAPS,
         manual.check_corrections,
-        lambda swaps: _upsert_swaps(swaps, "correction", warehouse),
+        lambda swaps: _upsert_swaps(swaps, CORRECTION_ORIGIN, warehouse),
         warehouse,
     )
 
@@ -119,10 +121,11 @@ def consolidate_swaps(
     from_fills = fills.check_unique_events(fills.fill_swaps(fills.check_fills(report).accepted))
     corrections = manual.check_corrections(upload_rows(files, layouts.CORRECTED_SWAPS))
     by_hand = manual.check_hand_swaps(upload_rows(files, layouts.HAND_SWAPS))
+    from_ledger = events.swaps_of(entries.valid_entries(ledger, *events.SWAP_SOURCES))
     swaps = manual.strongest_swaps(
         {
-            "correction": warehouse.stamp(corrections.accepted),
-            LEDGER_ORIGIN: warehouse.stamp(events.swaps_of(entries.valid_entries(ledger))),
+            CORRECTION_ORIGIN: warehouse.stamp(corrections.accepted),
+            LEDGER_ORIGIN: warehouse.stamp(from_ledger),
             "stored": stored,
             "fills": warehouse.stamp(from_fills.accepted),
             "hand": warehouse.stamp(manual.first_hand_swaps(by_hand.accepted)),

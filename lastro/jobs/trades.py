@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -31,13 +32,22 @@ def rebuild_cost_basis(trades: DataFrame, warehouse: Warehouse) -> DataFrame:
     `trades` may be the table itself. Each row keeps its load time.
     """
     table = warehouse.table(schemas.TRADES)
-    table.replace(cost_basis.with_cost_basis(trades.select(*schemas.STOCK_TRADES.columns)))
+    table.replace(cost_basis.with_cost_basis(trades.drop(*cost_basis.STATE)))
     return table.read()
 
 
-def load_trade_sheet(sheet: DataFrame, warehouse: Warehouse) -> Load:
-    """Add the sheet's unseen trades to the trade table, continuing each position's newest state."""
+def load_trade_sheet(sheet: DataFrame, warehouse: Warehouse, key: Sequence[str] = ()) -> Load:
+    """Add the sheet's unseen trades to the trade table, continuing each position's newest state.
+
+    A new table can be given another `key` out of the sheet's typed columns. With `line_id` in it,
+    equal trades of one day all stay.
+    """
     typed, rejected = sheets.check_trade_sheet(sheet)
+    if key:
+        if not set(schemas.POSITION) <= set(key) <= set(typed.columns):
+            allowed = f"user_id, ticker and any others of {typed.columns}"
+            raise ValueError(f"trades cannot be keyed by {list(key)}; a key has {allowed}")
+        warehouse.choose_keys({schemas.TRADES: key})
     load, _ = in_parallel(
         warehouse.spark,
         lambda: _add_trades(typed, schemas.TRADES, warehouse),
@@ -71,7 +81,7 @@ def restate_backdated_trades(sheet: DataFrame, warehouse: Warehouse) -> Load:
     """
     table = warehouse.table(schemas.TRADES)
     unseen, stored = _unseen_and_stored(sheets.check_trade_sheet(sheet).accepted, table)
-    return table.upsert(warehouse.stamp(new_trades.restated_trades(unseen, stored)))
+    return table.upsert(warehouse.stamp(new_trades.restated_trades(unseen, stored, table.spec.key)))
 
 
 def write_position_snapshot(trades: DataFrame, day: date, warehouse: Warehouse) -> DataFrame:
@@ -105,11 +115,11 @@ def known_incomes(inputs: Inputs) -> DataFrame:
 def _add_trades(typed: DataFrame, spec: TableSpec, warehouse: Warehouse) -> Load:
     table = warehouse.table(spec)
     unseen, stored = _unseen_and_stored(typed, table)
-    return table.upsert(warehouse.stamp(new_trades.appended_trades(unseen, stored)))
+    return table.upsert(warehouse.stamp(new_trades.appended_trades(unseen, stored, table.spec.key)))
 
 
 def _unseen_and_stored(typed: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     """The typed trades that the table lacks, and at least its trades in the typed positions."""
     stored = table.read_for_join(typed.select(*schemas.POSITION))
-    (last_seq,) = table.read().agg(F.max("trade_seq")).first()
-    return new_trades.unseen_trades(typed, stored, last_seq or 0), stored
+    (last_seq,) = table.read_unmerged().agg(F.max("trade_seq")).first()
+    return new_trades.unseen_trades(typed, stored, table.spec.key, last_seq or 0), stored

@@ -95,8 +95,9 @@ def check_entries(raw: DataFrame) -> Checked:
     return split_entries(parse_entries(raw))
 
 
-def valid_entries(raw: DataFrame) -> DataFrame:
-    return check_entries(raw).accepted
+def valid_entries(raw: DataFrame, *operations: str) -> DataFrame:
+    """The valid entries: all, or those of some `operations`, which are picked at the scan."""
+    return check_entries(raw.where(operation_is(*operations)) if operations else raw).accepted
 
 
 def without_overlaps(entries: DataFrame) -> DataFrame:

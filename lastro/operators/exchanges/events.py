@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lastro.functions.amounts import negated, or_zero
 from lastro.operators.exchanges import entries as ledger
 from lastro.operators.exchanges.entries import operation_is
+from lastro.operators.keyed import last_per_key, union_all
 from lastro.schemas import EVENT, SWAP_COLUMNS
 
 # The operations from which a stored swap can come.
@@ -111,13 +112,45 @@ def earnings(events: DataFrame) -> DataFrame:
     )
 
 
-def fiat_deposits(events: DataFrame) -> DataFrame:
-    """Each event's last BRL deposit."""
+def keyed_earnings(entries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The last reward of each `key`, with its `line_id` and the number it has `overwritten`."""
+    rewards = entries.where(operation_is(*ledger.REWARD_OPERATIONS)).select(
+        "line_id",
+        *EVENT,
+        F.col("event_date").alias("earning_date"),
+        F.col("coin").alias("currency"),
+        ledger.reward_source().alias("source"),
+        F.col("coin_change").alias("earning_amount"),
+    )
+    per_key = rewards.groupBy(*key).agg(
+        F.max_by(F.struct(*rewards.columns), "line_id").alias("last"),
+        (F.count("*") - 1).alias("overwritten"),
+    )
+    return per_key.select("last.*", "overwritten")
+
+
+def keyed_deposits(entries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The last BRL deposit of each `key`, with its `line_id`."""
+    deposits = entries.where(ledger.is_fiat_deposit()).withColumnRenamed("coin_change", "deposit")
+    return last_per_key(fiat_deposits(deposits, keep=["line_id"]), key, ["line_id"])
+
+
+def keyed_swaps(entries: DataFrame, events: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The strongest swap of each `key`, ranked as in `best_swaps`, and then the latest."""
+    trades = account_swaps(events).dropna(subset=["received_amount", "paid_amount"])
+    kinds = enumerate([trades, converts(events), airdrops(entries)])
+    ranked = union_all(swaps.withColumn("rank", F.lit(rank)) for rank, swaps in kinds)
+    return last_per_key(ranked, key, ["rank", *EVENT, "line_id"]).select(*SWAP_COLUMNS)
+
+
+def fiat_deposits(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each event's last BRL deposit. The columns named in `keep` come along."""
     return events.dropna(subset=["deposit"]).select(
         *EVENT,
         F.col("event_date").alias("deposit_date"),
         F.col("deposit").alias("value_brl"),
         F.lit(ledger.EXCHANGE).alias("exchange_name"),
+        *keep,
     )
 
 

@@ -92,9 +92,9 @@ def verify_coverage(routed: DataFrame) -> None:
     _require_none(per_event.agg(F.count("bucket").alias("claims")).where("claims = 0"))
 
 
-def verify_line_count(raw: DataFrame, routed: DataFrame, invalid: DataFrame) -> None:
-    """Raise `CoverageError` unless the routed and the invalid entries add up to the ledger."""
-    lines, *parts = in_parallel(raw.sparkSession, raw.count, routed.count, invalid.count)
+def verify_line_count(lines: int, routed: DataFrame, invalid: DataFrame) -> None:
+    """Raise `CoverageError` unless the routed and the invalid entries add up to `lines`."""
+    parts = in_parallel(routed.sparkSession, routed.count, invalid.count)
     if sum(parts) != lines:
         raise CoverageError(f"{sum(parts)} entries are accounted for, but the ledger has {lines}")
 
@@ -177,10 +177,16 @@ def coverage_by_file(routed: DataFrame, invalid: DataFrame) -> DataFrame:
 
 def _troubled_events(entries: DataFrame) -> DataFrame:
     """The few events in which some entry does not simply go to its claiming bucket."""
-    distinct = entries.groupBy(*EVENT, *CONTENT).agg(F.count("*").alias("copies"))
-    convert_legs = F.sum(F.when(operation_is(ledger.CONVERT), F.col("copies")))
-    events = distinct.groupBy(*EVENT).agg(
-        (unresolved_swap_legs(swap_operation_bit()) > 0).alias("unclean"),
+    # The legs of one operation are copies of each other if their digests are all the same.
+    digest, bit = F.col("digest"), F.col("bit")
+    digests = [F.when(operation_is(name), digest) for name in ledger.SWAP_OPERATIONS]
+    differ = F.greatest(*(F.min(own) != F.max(own) for own in digests), F.lit(False))
+    operations = F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0))
+    convert_legs = F.count_if(operation_is(ledger.CONVERT))
+    marked = entries.withColumn("bit", swap_operation_bit())
+    marked = marked.withColumn("digest", F.when(bit.isNotNull(), F.xxhash64(*CONTENT)))
+    events = marked.groupBy(*EVENT).agg(
+        (differ | ~operations.isin(0, 2, 3)).alias("unclean"),
         (unresolved_convert_legs(convert_legs) > 0).alias("unpaired"),
         (F.count(claiming_bucket()) == 0).alias("unclaimed"),
     )

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.markets import BRL, INTERBANK_RATE, PERCENT, SHARE_SYMBOL_SUFFIX
-from lastro.operators.keyed import last_per_key, lookup
+from lastro.operators.keyed import key_set, last_per_key, lookup
 from lastro.schemas import QUOTE_KEY, SERIES
 from lastro.sources import payloads as decoding
 from lastro.sources.payloads import ARRIVAL_ORDER
@@ -95,6 +95,27 @@ def held_ticker_series(held: DataFrame) -> DataFrame:
     )
 
 
+def named_series(
+    spark: SparkSession, provider: str, symbol: str, asset: str, currency: str, start: date | None
+) -> DataFrame:
+    """The series row for a one-off load. Only a resumed candle series looks back a day."""
+    known = [source.name for source in decoding.PROVIDERS]
+    if provider not in known:
+        raise ValueError(f"Unknown provider {provider!r}; choose one of {', '.join(known)}")
+    names = zip((*_SOURCE, *SERIES), (provider, symbol, asset, currency))
+    return spark.range(1, numPartitions=1).select(
+        *(F.lit(value).alias(name) for name, value in names),
+        F.lit(start).cast("date").alias("start_date"),
+        F.lit(int(provider == decoding.CANDLES.name and not start)).alias("lookback_days"),
+    )
+
+
+def payloads_of(payloads: DataFrame, series: DataFrame) -> DataFrame:
+    """The payloads that answer one of the series, picked before any body is parsed."""
+    sources = series.select("provider", request_symbol().alias("symbol"))
+    return payloads.join(key_set(sources), list(_SOURCE), "left_semi").select(*payloads.columns)
+
+
 def quotes_in_windows(quotes: DataFrame, windows: DataFrame) -> DataFrame:
     """The last readable quote for each series and day inside the series' window.
 
@@ -125,10 +146,11 @@ def share_price_updates(payloads: DataFrame) -> DataFrame:
 
 
 def interbank_rates(payloads: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The monthly interbank rate between two days, both included."""
+    """The monthly interbank rate between two days, both included, in date order."""
     quotes = decoding.readable_quotes(payloads, [decoding.INTEREST_RATES])
     tagged = quotes.withColumns({"asset": F.lit(INTERBANK_RATE), "currency": F.lit(PERCENT)})
-    return _last_word(tagged.where(F.col("quote_date").between(first_day, last_day)), QUOTE_KEY)
+    in_range = tagged.where(F.col("quote_date").between(first_day, last_day))
+    return _last_word(in_range, QUOTE_KEY).orderBy("quote_date")
 
 
 def price_changes(before: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,34 +11,37 @@ from lastro.operators.keyed import last_per_key, lookup, union_all
 from lastro.operators.ordered import numbered
 from lastro.operators.stocks import cost_basis
 from lastro.operators.stocks.cost_basis import COST_INPUTS, STATE
-from lastro.schemas import POSITION, TRADE_KEY
+from lastro.schemas import POSITION
 from lastro.session import checkpointed
 
 _MAX_LONG = 2**63 - 1
+_TRADE = (*COST_INPUTS, "line_id")
 
 
-def unseen_trades(typed: DataFrame, stored: DataFrame, last_seq: int) -> DataFrame:
+def unseen_trades(
+    typed: DataFrame, stored: DataFrame, key: Sequence[str], last_seq: int
+) -> DataFrame:
     """The typed trades whose key is not stored yet, with a `trade_seq` after `last_seq`.
 
     `typed` is ordered by `line_id`, which is shifted or, if its values lie too far apart for that,
     renumbered. Skipping stored keys is what makes a load repeatable.
     """
-    unseen = checkpointed(typed.join(stored.select(*TRADE_KEY), list(TRADE_KEY), "left_anti"))
+    unseen = checkpointed(typed.join(stored.select(*key), list(key), "left_anti"))
     first, last = (line or 0 for line in unseen.agg(F.min("line_id"), F.max("line_id")).first())
     if max(last_seq, 0) + (last - first) < _MAX_LONG:
         placed = unseen.withColumn("place", F.col("line_id") - first + 1)
     else:
         placed = numbered(unseen, "line_id", "place")
-    return placed.withColumn("trade_seq", F.col("place") + last_seq).select(*COST_INPUTS)
+    return placed.withColumn("trade_seq", F.col("place") + last_seq).select(*_TRADE)
 
 
-def appended_trades(unseen: DataFrame, stored: DataFrame) -> DataFrame:
+def appended_trades(unseen: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows to store when new trades continue their position's newest stored state."""
     continued = cost_basis.continue_cost_basis(unseen, cost_basis.stored_states(stored))
-    return _one_per_key(continued)
+    return _one_per_key(continued, key)
 
 
-def restated_trades(unseen: DataFrame, stored: DataFrame) -> DataFrame:
+def restated_trades(unseen: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows to store when back-dated trades take their place in history.
 
     Only positions with a stored trade dated after a new one are replayed. The result holds their
@@ -49,13 +54,13 @@ def restated_trades(unseen: DataFrame, stored: DataFrame) -> DataFrame:
         .where(F.col("first_new_date") < F.col("last_stored_date"))
         .drop("last_stored_date")
     )
-    together = union_all([stored.select(*COST_INPUTS), unseen.withColumn("is_new", F.lit(True))])
+    together = union_all([stored.select(*_TRADE), unseen.withColumn("is_new", F.lit(True))])
     histories = checkpointed(lookup(together, disturbed, POSITION, "inner"))
     replayed = cost_basis.with_cost_basis(histories)
     is_affected = F.col("trade_date") > F.col("first_new_date")
-    return _one_per_key(replayed.where(F.col("is_new") | is_affected))
+    return _one_per_key(replayed.where(F.col("is_new") | is_affected), key)
 
 
-def _one_per_key(trades: DataFrame) -> DataFrame:
+def _one_per_key(trades: DataFrame, key: Sequence[str]) -> DataFrame:
     """Trades that share a key have all counted in the state; the last one is stored."""
-    return last_per_key(trades.select(*COST_INPUTS, *STATE), TRADE_KEY, ["trade_seq"])
+    return last_per_key(trades.select(*_TRADE, *STATE), key, ["trade_seq"])

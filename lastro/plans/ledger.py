@@ -27,8 +27,7 @@ _ENTRY = ("line_id", *EVENT, "event_date", *CONTENT)
 
 
 def _valid_entries(spark: SparkSession, data_dir: str, *operations: str) -> DataFrame:
-    valid = entries.valid_entries(Inputs(spark, data_dir).ledger_entries)
-    return valid.where(entries.operation_is(*operations)) if operations else valid
+    return entries.valid_entries(Inputs(spark, data_dir).ledger_entries, *operations)
 
 
 def _events(spark: SparkSession, data_dir: str, *operations: str) -> DataFrame:
@@ -112,7 +111,7 @@ def ledger_converts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_airdrops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airdrop as a swap in which nothing is paid, simultaneous ones included."""
-    return events.airdrops(_valid_entries(spark, data_dir))
+    return events.airdrops(_valid_entries(spark, data_dir, entries.AIRDROP))
 
 
 def unified_swaps(
@@ -126,12 +125,12 @@ def unified_swaps(
 
 def ledger_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staking and savings rewards as one earning per event."""
-    return events.earnings_of(_valid_entries(spark, data_dir))
+    return events.earnings_of(_valid_entries(spark, data_dir, *entries.REWARD_OPERATIONS))
 
 
 def ledger_fiat_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
     """BRL deposits as one record per event."""
-    return events.deposits_of(_valid_entries(spark, data_dir))
+    return events.deposits_of(_valid_entries(spark, data_dir, entries.DEPOSIT))
 
 
 def ledger_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,4 +219,5 @@ def withdrawal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger's withdrawal entries matched with the separate withdrawal exports."""
     rows = upload_rows(Inputs(spark, data_dir).export_files, layouts.WITHDRAWALS)
     withdrawals = check_withdrawals(rows).accepted
-    return reconciliation.reconcile_withdrawals(_valid_entries(spark, data_dir), withdrawals)
+    in_ledger = _valid_entries(spark, data_dir, entries.WITHDRAW)
+    return reconciliation.reconcile_withdrawals(in_ledger, withdrawals)

@@ -62,4 +62,5 @@ def peak_value_estimate(spark: SparkSession, data_dir: str, *, as_of: date = AS_
 def earnings_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staking and savings rewards per user, year and coin, in BRL at the prices of their day."""
     inputs = Inputs(spark, data_dir)
-    return valuation.reward_values(entries.valid_entries(inputs.ledger_entries), inputs.quotations)
+    rewards = entries.valid_entries(inputs.ledger_entries, *entries.REWARD_OPERATIONS)
+    return valuation.reward_values(rewards, inputs.quotations)

@@ -6,6 +6,7 @@ one a sale, and timestamps carry no zone and mean UTC.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -20,6 +21,9 @@ QUOTE_KEY = ("quote_date", *SERIES)
 TRADE_KEY = ("user_id", "trade_date", "ticker", "quantity", "price")
 INCOME_KEY = ("user_id", "income_date", "ticker", "income_type", "income_source")
 
+# Columns that describe the load of a row and not the row itself.
+_LOAD_COLUMNS = ("processed_at", "origin", "overwritten")
+
 SWAP_COLUMNS = (
     *EVENT,
     "swap_date",
@@ -35,11 +39,15 @@ SWAP_COLUMNS = (
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns in Spark DDL and its key, which is empty for a plain log."""
+    """A table's name, its columns in Spark DDL and its key, which is empty for a plain log.
+
+    A large table is stored by the year of the column that it is `dated_by`.
+    """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
+    dated_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -49,6 +57,12 @@ class TableSpec:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def check_key(self, key: Sequence[str]) -> None:
+        """Raise unless `key` is one or more different columns of the table's own data."""
+        usable = [name for name in self.columns if name not in _LOAD_COLUMNS]
+        if not key or len(set(key) & set(usable)) < len(key):
+            raise ValueError(f"{self.name} cannot be keyed by {list(key)}; choose from {usable}")
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows, in a form that the optimizer knows to be empty."""
         nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema)
@@ -82,6 +96,12 @@ INCOME_SHEET = TableSpec(
     income_type STRING, income_source STRING, amount_text STRING""",
     ("line_id",),
 )
+ALLOCATION_SHEET = TableSpec(
+    "allocation_sheet",
+    """line_id BIGINT NOT NULL, user_id BIGINT NOT NULL, month_text STRING, macroallocation STRING,
+    amount_text STRING""",
+    ("line_id",),
+)
 EXPORT_FILES = TableSpec(
     "export_files",
     """file_id BIGINT NOT NULL, user_id BIGINT NOT NULL, kind STRING NOT NULL,
@@ -140,11 +160,13 @@ TYPED_INPUTS = (QUOTE_SERIES, QUOTATIONS, STOCK_TRADES, CRYPTO_SWAPS, INSPECTED_
 
 # Tables that the batch jobs keep.
 
-PRICES = TableSpec("quotations", f"{QUOTATIONS.ddl}, payload_id BIGINT", QUOTE_KEY)
+PRICES = TableSpec("quotations", f"{QUOTATIONS.ddl}, payload_id BIGINT", QUOTE_KEY, "quote_date")
 TRADES = TableSpec(
     "trades",
-    f"{STOCK_TRADES.ddl}, avg_price DOUBLE NOT NULL, current_quantity DOUBLE NOT NULL",
+    f"""{STOCK_TRADES.ddl}, avg_price DOUBLE NOT NULL, current_quantity DOUBLE NOT NULL,
+    line_id BIGINT""",
     TRADE_KEY,
+    "trade_date",
 )
 LEGACY_TRADES = TableSpec("legacy_trades", TRADES.ddl, TRADE_KEY)
 POSITION_SNAPSHOT = TableSpec(
@@ -160,19 +182,20 @@ INCOMES = TableSpec(
     processed_at TIMESTAMP_NTZ""",
     INCOME_KEY,
 )
-SWAPS = TableSpec("swaps", f"{CRYPTO_SWAPS.ddl}, origin STRING", EVENT)
+SWAPS = TableSpec("swaps", f"{CRYPTO_SWAPS.ddl}, origin STRING", EVENT, "swap_date")
 FILL_SWAPS = TableSpec("fill_swaps", CRYPTO_SWAPS.ddl)
 EARNINGS = TableSpec(
     "earnings",
     """user_id BIGINT NOT NULL, event_id STRING NOT NULL, earning_date DATE NOT NULL,
     currency STRING NOT NULL, source STRING NOT NULL, earning_amount DOUBLE NOT NULL,
-    processed_at TIMESTAMP_NTZ""",
+    processed_at TIMESTAMP_NTZ, line_id BIGINT, overwritten BIGINT""",
     EVENT,
+    "earning_date",
 )
 BRL_DEPOSITS = TableSpec(
     "brl_deposits",
     """user_id BIGINT NOT NULL, event_id STRING NOT NULL, deposit_date DATE, value_brl DOUBLE,
-    exchange_name STRING, processed_at TIMESTAMP_NTZ""",
+    exchange_name STRING, processed_at TIMESTAMP_NTZ, line_id BIGINT""",
     EVENT,
 )
 POSTED_DEPOSITS = TableSpec(
@@ -188,6 +211,14 @@ WITHDRAWS = TableSpec(
     processed_at TIMESTAMP_NTZ""",
     EVENT,
 )
+BALANCES = TableSpec("allocations", f"{ALLOCATIONS.ddl}, amount_defaulted BOOLEAN", ALLOCATIONS.key)
+JOURNAL = TableSpec(
+    "journal",
+    """user_id BIGINT NOT NULL, source STRING NOT NULL, record_id STRING NOT NULL, entry_date DATE,
+    leg STRING NOT NULL, asset STRING NOT NULL, amount DOUBLE NOT NULL,
+    day_end_balance DOUBLE NOT NULL""",
+    dated_by="entry_date",
+)
 REVIEWED_KEYS = TableSpec("reviewed_keys", f"{INSPECTED_KEYS.ddl}, file_id BIGINT")
 REFRESH_STAGES = TableSpec(
     "refresh_stages",
@@ -203,7 +234,7 @@ LIVE_POSITIONS = TableSpec(
     "live_positions",
     """user_id BIGINT NOT NULL, ticker STRING NOT NULL, latest_trade_date DATE NOT NULL,
     avg_price DOUBLE NOT NULL, current_quantity DOUBLE NOT NULL,
-    needs_rebuild BOOLEAN NOT NULL""",
+    needs_rebuild BOOLEAN NOT NULL, last_trade_seq BIGINT""",
     POSITION,
 )
 LIVE_PRICES = TableSpec(
@@ -243,6 +274,8 @@ KEPT_TABLES = (
     BRL_DEPOSITS,
     POSTED_DEPOSITS,
     WITHDRAWS,
+    BALANCES,
+    JOURNAL,
     REVIEWED_KEYS,
     REFRESH_STAGES,
     ARRIVED_TRADES,

@@ -17,9 +17,6 @@ from lastro.sources.warehouse import Warehouse
 
 _IMPORTED = "imported"
 
-# Text tables of this size are too small for Spark to split but take a while to parse.
-_UNSPLIT_BYTES = range(512 * 1024, 8 * 1024 * 1024)
-
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Keep the declared columns in their declared types, failing if any is absent."""
@@ -74,16 +71,9 @@ class Inputs:
         """Read a table whose columns people can change, so that a lost one is noticed."""
         return conform(self.spark.read.parquet(glob_literal(self.path(spec))), spec)
 
-    def _read_spread(self, spec: TableSpec, *by: str) -> DataFrame:
-        """Read a table of text to parse, on all cores even if it is one small file."""
-        rows = self.read(spec)
-        if self._files.size(self._name(spec)) in _UNSPLIT_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, *by)
-        return rows
-
     @property
     def ledger_entries(self) -> DataFrame:
-        return self._read_spread(schemas.LEDGER_ENTRIES, "user_id", "utc_time")
+        return self.read(schemas.LEDGER_ENTRIES)
 
     @property
     def export_files(self) -> DataFrame:
@@ -91,7 +81,7 @@ class Inputs:
 
     @property
     def quote_payloads(self) -> DataFrame:
-        return self._read_spread(schemas.QUOTE_PAYLOADS, "payload_id")
+        return self.read(schemas.QUOTE_PAYLOADS)
 
     @property
     def fill_reports(self) -> DataFrame:
@@ -105,6 +95,10 @@ class Inputs:
     def income_sheet(self) -> DataFrame:
         return self._read_checked(schemas.INCOME_SHEET)
 
+    @property
+    def allocation_sheet(self) -> DataFrame:
+        return self._read_checked(schemas.ALLOCATION_SHEET)
+
     @property
     def quote_series(self) -> DataFrame:
         return self.read(schemas.QUOTE_SERIES)
@@ -127,4 +121,4 @@ class Inputs:
 
     @property
     def allocations(self) -> DataFrame:
-        return self.read(schemas.ALLOCATIONS)
+        return self._read_latest(schemas.ALLOCATIONS, schemas.BALANCES)

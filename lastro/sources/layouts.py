@@ -104,6 +104,11 @@ INCOME_SHEET = Layout(
         "value": "amount_text",
     },
 )
+ALLOCATION_SHEET = Layout(
+    "allocation_sheet",
+    ",",
+    {"year_month": "month_text", "macroallocation": "macroallocation", "value": "amount_text"},
+)
 LEGACY_SHEET = Layout(
     "legacy_sheet",
     ",",

@@ -50,8 +50,9 @@ class RowFolder:
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add `rows` to the content, unless a write with this label has been published."""
-        if not self.versions.labelled(label):
-            draft = self.versions.draft(label=label)
+        history = self.versions.published()
+        if not history.labelled(label):
+            draft = history.draft(label=label)
             self._writer(rows).parquet(self.versions.path(draft))
             self.versions.publish(draft)
 

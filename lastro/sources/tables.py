@@ -8,7 +8,7 @@ When layers pile up the small ones are merged, so a large one is rewritten only
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,8 @@ from pyspark.sql.types import StructField
 
 from lastro.operators.keyed import fits_broadcast, key_set, last_per_key, lookup, overlay, union_all
 from lastro.schemas import TableSpec
-from lastro.sources.versions import Version, VersionedFolder
+from lastro.sources.filesystem import Folder
+from lastro.sources.versions import History, Version, VersionedFolder
 
 # Below this size, shuffling a table costs less than finding out whether that can be avoided.
 LARGE_TABLE_BYTES = 1024**3
@@ -26,6 +27,8 @@ MAX_LAYERS = 12
 # A layer takes part in a merge unless it is this many times larger than all newer ones together.
 MERGE_RATIO = 10
 
+_KEY_MARKER = "key."
+_YEAR = "year"
 _DELETED = "_deleted"
 _IS_LIVE = f"{_DELETED} IS NOT TRUE"
 
@@ -38,8 +41,19 @@ class Table:
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec) -> None:
         self.spark = spark
-        self.spec = spec
         self.versions = VersionedFolder(spark, location)
+        self._folder = Folder(spark, location)
+        chosen = self._folder.names(f"{_KEY_MARKER}*") if spec.key else []
+        self.spec = replace(spec, key=tuple(chosen[0].split(".")[1:])) if chosen else spec
+
+    def choose_key(self, key: Sequence[str]) -> None:
+        """Give a table that is still unwritten another key, which all later jobs then find."""
+        self.spec.check_key(key)
+        if set(key) != set(self.spec.key):
+            if self.version or self._folder.names(f"{_KEY_MARKER}*"):
+                raise ValueError(f"{self.spec.name} is already keyed by {', '.join(self.spec.key)}")
+            self._folder.create_marker(_KEY_MARKER + ".".join(key))
+            self.spec = replace(self.spec, key=tuple(key))
 
     @property
     def version(self) -> int:
@@ -54,6 +68,13 @@ class Table:
         """The table, or `default` if it has never been written."""
         return self.read() if self.version else default
 
+    def read_unmerged(self) -> DataFrame:
+        """The rows of all layers, replaced ones included. It is a plain scan that never shuffles.
+
+        That is enough for a maximum of key columns or load order in a table without deletions.
+        """
+        return self._scan(self.versions.in_force(), None).where(_IS_LIVE).drop(_DELETED)
+
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of `keys`, which has some or all of the key columns.
 
@@ -90,7 +111,8 @@ class Table:
         """Add rows to a keyless table without touching the stored ones."""
         if self.spec.key:
             raise ValueError(f"{self.spec.name} has a key; upsert into it")
-        return self.finished_load(label) or self._write(rows, self.versions.draft(label=label))
+        history = self.versions.published()
+        return self._finished(history, label) or self._write(rows, history.draft(label=label))
 
     def upsert(
         self,
@@ -109,7 +131,8 @@ class Table:
         key = list(self.spec.key)
         if not key:
             raise ValueError(f"{self.spec.name} has no key; append to it")
-        if finished := self.finished_load(label):
+        history = self.versions.published()
+        if finished := self._finished(history, label):
             return finished
         given = {*key, *(batch.columns if supplied is None else supplied)}
         rows = last_per_key(batch, key, order) if order else batch
@@ -117,9 +140,10 @@ class Table:
             rows = rows.withColumn(_DELETED, delete_where)
         if omitted := [name for name in self.spec.columns if name not in given]:
             stored = self.read_for_join(batch.select(*key)).select(*key, *omitted)
-            rows = rows.drop(*omitted).join(stored, key, "left")
-        load = self._write(rows, self.versions.draft(label=label))
-        self.compact()
+            rows = lookup(rows.drop(*omitted), stored, key)
+        load = self._write(rows, history.draft(label=label))
+        if len(history.in_force()) >= MAX_LAYERS:
+            self.compact()
         return load
 
     def compact(self) -> None:
@@ -135,15 +159,23 @@ class Table:
 
     def finished_load(self, label: str) -> Load | None:
         """The write with this label, if it has been published."""
-        version = self.versions.labelled(label)
-        return Load(self, version.number - 1, (version,)) if version else None
+        return self._finished(self.versions.published(), label) if label else None
 
     def skipped_load(self) -> Load:
         """The outcome of a load that had nothing to write."""
         return Load(self, self.version, ())
 
+    def _finished(self, history: History, label: str) -> Load | None:
+        version = history.labelled(label)
+        return Load(self, version.number - 1, (version,)) if version else None
+
     def _write(self, rows: DataFrame, draft: Version) -> Load:
-        rows.selectExpr(*self._declared(rows)).write.parquet(self.versions.path(draft))
+        declared = rows.selectExpr(*self._declared(rows))
+        writer = declared.write
+        if self.spec.dated_by and draft.since == 1:
+            # With one year per file in the bottom layer, a date filter skips the other files.
+            writer = declared.withColumn(_YEAR, F.year(self.spec.dated_by)).write.partitionBy(_YEAR)
+        writer.parquet(self.versions.path(draft))
         self.versions.publish(draft)
         return Load(self, draft.number - 1, (draft,))
 
@@ -168,7 +200,7 @@ class Table:
         if not layers:
             return self.spec.empty(self.spark).withColumn(_DELETED, F.lit(False))
         reader = self.spark.read.schema(f"{self.spec.ddl}, {_DELETED} BOOLEAN")
-        rows = reader.parquet(*map(self.versions.pattern, layers))
+        rows = reader.parquet(*map(self.versions.pattern, layers), recursiveFileLookup=True)
         return rows if keys is None else lookup(rows, keys, keys.columns, "left_semi")
 
     def _merged(self, layers: Sequence[Version], keys: DataFrame | None = None) -> DataFrame:
@@ -176,7 +208,7 @@ class Table:
         if len(layers) < 2 or not self.spec.key:
             return self._scan(layers, keys)
         oldest, *newer = (self._scan([layer], keys) for layer in layers)
-        untouched = oldest.join(union_all(newer), list(self.spec.key), "left_anti")
+        untouched = lookup(oldest, union_all(newer), self.spec.key, "left_anti")
         return overlay(newer, self.spec.key).unionByName(untouched)
 
 
@@ -211,7 +243,7 @@ class Load:
         It is 'inserted' for a new key, 'updated' for a stored key loaded again, else 'kept'.
         """
         before = self.before()
-        kept = before.join(self.loaded(), list(self.table.spec.key), "left_anti")
+        kept = lookup(before, self.loaded(), self.table.spec.key, "left_anti")
         rows = self._loaded_with_actions().unionByName(kept.withColumn("action", F.lit("kept")))
         return rows.select(*before.columns, "action")
 
@@ -232,4 +264,4 @@ class Load:
     def _loaded_with_actions(self) -> DataFrame:
         key = list(self.table.spec.key)
         known = self.replaced().select(*key, F.lit("updated").alias("action"))
-        return self.loaded().join(known, key, "left").fillna("inserted", ["action"])
+        return lookup(self.loaded(), known, key).fillna("inserted", ["action"])

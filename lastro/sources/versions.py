@@ -35,6 +35,33 @@ class Version(NamedTuple):
         return f"{self.number:08d}.{self.since:08d}.{self.attempt}.{self.label}".rstrip(".")
 
 
+class History(list[Version]):
+    """A folder's complete versions, oldest first, as one listing found them."""
+
+    def in_force(self, through: int | None = None) -> list[Version]:
+        """The versions that make up the content now, or as of number `through`, oldest first."""
+        needed: list[Version] = []
+        for version in reversed(self):
+            if through is None or version.number <= through:
+                needed.append(version)
+                through = version.since - 1
+        return needed[::-1]
+
+    def labelled(self, label: str) -> Version | None:
+        """The version with this label, if the label is not empty and there is one."""
+        return next((version for version in self if label and version.label == label), None)
+
+    def draft(self, since: int | None = None, label: str = "") -> Version:
+        """The next version, to be written at its `path` and then published.
+
+        It adds to the earlier ones, or takes the place of those from `since` on: 1 replaces all.
+        """
+        if not re.fullmatch(r"[\w-]*", label):
+            raise ValueError(f"A label takes only letters, digits, '_' and '-', not {label!r}")
+        number = max((version.number for version in self), default=0) + 1
+        return Version(number, since or number, uuid.uuid4().hex[:8], label)
+
+
 class VersionedFolder:
     """A folder of numbered, separately published writes."""
 
@@ -51,33 +78,15 @@ class VersionedFolder:
     def size(self, version: Version) -> int:
         return self._folder.size(version.name)
 
-    def published(self) -> list[Version]:
-        """All complete versions, oldest first."""
+    def published(self) -> History:
         markers = (name.split(".") for name in self._folder.names(f"*{_MARKER_SUFFIX}"))
-        return [Version(int(number), int(since), *rest) for number, since, *rest, _ in markers]
+        return History(Version(int(n), int(since), *rest) for n, since, *rest, _ in markers)
 
     def in_force(self, through: int | None = None) -> list[Version]:
-        """The versions that make up the content now, or as of number `through`, oldest first."""
-        needed: list[Version] = []
-        for version in reversed(self.published()):
-            if through is None or version.number <= through:
-                needed.append(version)
-                through = version.since - 1
-        return needed[::-1]
-
-    def labelled(self, label: str) -> Version | None:
-        """The published version with this label, if the label is not empty and there is one."""
-        return next((v for v in self.published() if v.label == label), None) if label else None
+        return self.published().in_force(through)
 
-    def draft(self, since: int | None = None, label: str = "") -> Version:
-        """The next version, to be written at its `path` and then published.
-
-        It adds to the earlier ones, or takes the place of those from `since` on: 1 replaces all.
-        """
-        if not re.fullmatch(r"[\w-]*", label):
-            raise ValueError(f"A label takes only letters, digits, '_' and '-', not {label!r}")
-        number = max((version.number for version in self.published()), default=0) + 1
-        return Version(number, since or number, uuid.uuid4().hex[:8], label)
+    def draft(self, since: int | None = None) -> Version:
+        return self.published().draft(since)
 
     def publish(self, version: Version) -> None:
         """Make a written draft visible, unless another job has published in the meantime."""
@@ -92,6 +101,6 @@ class VersionedFolder:
         that might still be restarted.
         """
         published = self.published()
-        needed = self.in_force()
+        needed = published.in_force()
         folders = [self.path(version) for version in published if version not in needed]
         return [folder + _MARKER_SUFFIX for folder in folders] + folders

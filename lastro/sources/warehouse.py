@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,13 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.root}/tables/{spec.name}", spec)
 
+    def choose_keys(self, keys: Mapping[TableSpec, Sequence[str]]) -> None:
+        """Set the keys of unwritten tables. None is set if any names an unknown column."""
+        for spec, key in keys.items():
+            spec.check_key(key)
+        for spec, key in keys.items():
+            self.table(spec).choose_key(key)
+
     def written_tables(self) -> list[Table]:
         names = Folder(self.spark, f"{self.root}/tables").names("*")
         return [self.table(spec) for spec in KEPT_TABLES if spec.name in names]

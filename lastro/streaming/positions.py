@@ -22,15 +22,15 @@ def start_average_cost(
 ) -> list[StreamingQuery]:
     """Log each arriving trade with its position's average cost and holding after it.
 
-    Trades must land in `trade_seq` order. The states live in a table and not in Spark's group
-    state, so a batch runs the same computation as the batch jobs, which spreads a very active
-    position over many tasks.
+    Trades should land in `trade_seq` order; one that comes late or again marks its position for a
+    rebuild. The states live in a table and not in Spark's group state, so a batch runs the same
+    computation as the batch jobs, which spreads a very active position over many tasks.
     """
     return [start_stream(trades, "average_cost", warehouse, _write_costed_trades, every)]
 
 
 def positions_to_rebuild(warehouse: Warehouse) -> DataFrame:
-    """The positions whose streamed state is off because a trade arrived back-dated."""
+    """The positions whose streamed state is off, as a trade came back-dated, late or twice."""
     return warehouse.table(schemas.LIVE_POSITIONS).read().where("needs_rebuild").select(*POSITION)
 
 
@@ -45,11 +45,16 @@ def _write_costed_trades(batch: MicroBatch) -> None:
         *(F.max_by(name, "trade_seq").alias(name) for name in STATE),
         F.max("trade_date").alias("trade_date"),
         F.bool_or("back_dated").alias("back_dated"),
+        F.min("trade_seq").alias("first_seq"),
+        F.max("trade_seq").alias("last_seq"),
+        (F.count("*") > F.count_distinct("trade_seq")).alias("repeats"),
     )
+    out_of_order = F.col("first_seq") <= F.col("last_trade_seq")
     updated = moved.join(states.drop(*STATE), list(POSITION), "left").withColumns(
         {
             "latest_trade_date": F.greatest("latest_trade_date", "trade_date"),
-            "needs_rebuild": F.greatest("needs_rebuild", "back_dated"),
+            "last_trade_seq": F.greatest("last_trade_seq", "last_seq"),
+            "needs_rebuild": F.greatest("needs_rebuild", "back_dated", "repeats", out_of_order),
         }
     )
     positions.upsert(updated, label=batch.label)

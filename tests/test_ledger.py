@@ -132,12 +132,12 @@ def test_the_queue_shows_swap_copies_once_and_omits_inspected_events(spark, vali
 def test_coverage_fails_when_an_event_is_in_no_bucket(valid):
     routed = routing.route_entries(valid)
     routing.verify_coverage(routed)
-    routing.verify_line_count(valid, routed, invalid=valid.limit(0))
+    routing.verify_line_count(valid.count(), routed, invalid=valid.limit(0))
     is_elsewhere = F.col("event_id") != event_id(14)
     with pytest.raises(routing.CoverageError, match=event_id(14)):
         routing.verify_coverage(routed.withColumn("bucket", F.when(is_elsewhere, F.col("bucket"))))
     with pytest.raises(routing.CoverageError, match="accounted for"):
-        routing.verify_line_count(valid, routed.where(is_elsewhere), invalid=valid.limit(0))
+        routing.verify_line_count(valid.count(), routed.where(is_elsewhere), invalid=valid.limit(0))
 
 
 def test_removing_overlaps_twice_drops_nothing_more(odd):

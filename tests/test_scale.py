@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from lastro import schemas
+from lastro.jobs import ledger, quotes, trades
 from lastro.operators.keyed import with_group_totals
 from lastro.operators.ordered import MAX_GROUP_ROWS_SETTING, numbered
 from lastro.plans.catalog import PLANS
+from lastro.plans.defaults import AS_OF
 from lastro.plans.sql import equivalent_sql
+from lastro.sources import payloads
 from tests.builders import tuples
 from tests.comparison import assert_same_table, physical_plan, run_duckdb
 
@@ -56,3 +63,72 @@ def test_cutting_a_large_table_down_to_a_batch_changes_no_result(spark, odd_dir,
     monkeypatch.setattr("lastro.sources.tables.LARGE_TABLE_BYTES", 0)
     result = PLANS[name](spark, odd_dir).toArrow()
     assert_same_table(result, run_duckdb(equivalent_sql(name), odd_dir))
+
+
+@pytest.fixture
+def plans_run(spark, configure, monkeypatch) -> list[str]:
+    """The plans of all Parquet writes, checkpoints, counts and collects from now on."""
+    configure("spark.sql.maxMetadataStringLength", 2000)
+    plans, frames = [], type(spark.range(0))
+
+    def record(owner, action):
+        run = getattr(owner, action)
+
+        def recorded(self, *arguments, **options):
+            rows = getattr(self, "_df", self)
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return run(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, recorded)
+
+    record(DataFrameWriter, "parquet")
+    for action in ("checkpoint", "collect", "count", "toArrow"):
+        record(frames, action)
+    return plans
+
+
+@pytest.mark.parametrize(
+    "name",
+    """ledger_swaps ledger_converts ledger_airdrops ledger_earnings ledger_fiat_deposits
+    ledger_subscriptions ledger_withdraw_rows unresolved_swaps unresolved_converts unified_swaps
+    split_fill_resolution""".split(),
+)
+def test_operations_are_picked_at_the_scan(spark, odd_dir, plans_run, name):
+    plans_run.append(physical_plan(PLANS[name](spark, odd_dir)))
+    scans = re.findall(r"ledger_entries\.parquet.*PushedFilters: (.*)", "\n".join(plans_run))
+    assert scans and all(re.search(r"(In|EqualTo)\(operation", filters) for filters in scans)
+
+
+@pytest.mark.parametrize("job", ["validate", "audit", "load"])
+def test_a_job_reads_the_raw_ledger_once(odd, warehouse, plans_run, job):
+    others = (odd.export_files, odd.inspected_keys) if job == "load" else ()
+    getattr(ledger, f"{job}_ledger")(odd.ledger_entries, *others, warehouse)
+    assert "".join(plans_run).count("ledger_entries.parquet") == 1
+
+
+def test_a_price_load_parses_only_its_series_payloads_and_only_once(odd, warehouse, plans_run):
+    series = odd.quote_series.where("series_id = 1")
+    quotes.load_series(series, odd.quote_payloads, warehouse, AS_OF)
+    (parsing,) = (plan for plan in plans_run if "quote_payloads.parquet" in plan)
+    assert parsing.count("quote_payloads.parquet") == 1
+    assert parsing.rindex("parseJson") < parsing.index("LeftSemi")
+    assert set(tuples(warehouse.quarantine("payloads").read(), "symbol")) == {("BTCUSDT",)}
+    decoding = physical_plan(payloads.readable_quotes(odd.quote_payloads))
+    assert sum("parseJson" in line for line in decoding.splitlines()) == 1
+
+
+def test_a_small_load_does_not_shuffle_a_layered_table(
+    odd, warehouse, request, configure, monkeypatch
+):
+    trades.adopt_trades(odd.stock_trades, warehouse)
+    trades.load_trade_sheet(odd.trade_sheet.where("user_id = 1"), warehouse)
+    base = warehouse.table(schemas.TRADES).versions.in_force()[0].name
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("lastro.sources.tables.LARGE_TABLE_BYTES", 0)
+    plans = request.getfixturevalue("plans_run")
+    trades.load_trade_sheet(odd.trade_sheet.where("user_id = 2"), warehouse)
+
+    # Going up from each scan of the base, something must cut its rows down before any shuffle.
+    above = [plan[: scan.start()] for plan in plans for scan in re.finditer(base, plan)]
+    steps = r"Exchange|partial_max|BroadcastHashJoin.*LeftSemi"
+    assert above and "Exchange" not in {re.findall(steps, part)[-1] for part in above}
