@@ -22,6 +22,7 @@ from lastro.streaming.catalog import STREAMS, run_stream
 _OPTION_TYPES = {
     "bool": {"action": "store_true"},
     "date": {"type": date.fromisoformat},
+    "date | None": {"type": lambda text: date.fromisoformat(text) if text else None},
     "datetime": {"type": datetime.fromisoformat},
     "int": {"type": int},
     "str": {"type": str},
@@ -75,7 +76,8 @@ def _parser() -> argparse.ArgumentParser:
 def _add_keyword_options(parser: argparse.ArgumentParser, plan: Callable) -> None:
     for option in inspect.signature(plan).parameters.values():
         if option.kind is option.KEYWORD_ONLY:
-            how = _OPTION_TYPES[option.annotation.removesuffix(" | None")]
+            kind = option.annotation
+            how = _OPTION_TYPES.get(kind) or _OPTION_TYPES[kind.removesuffix(" | None")]
             flag = "--" + option.name.replace("_", "-")
             parser.add_argument(flag, default=option.default, help="default: %(default)s", **how)
 

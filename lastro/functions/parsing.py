@@ -57,6 +57,12 @@ def day_first_date(text: Column) -> Column:
     return F.when(text.rlike(_DAY_FIRST_DATE), reordered.try_cast("date"))
 
 
+def month_of(text: Column) -> Column:
+    """The first day of a month written as `yyyy-MM`, or as any of its days, ISO or day first."""
+    day = F.coalesce(iso_date(F.concat(text, F.lit("-01"))), iso_date(text), day_first_date(text))
+    return F.trunc(day, "month")
+
+
 def day_of_time(text: Column) -> Column:
     """The day of a time written exactly as `yyyy-MM-dd HH:mm:ss`."""
     return F.when(text.rlike(_TIME), F.substring(text, 1, 10).try_cast("date"))

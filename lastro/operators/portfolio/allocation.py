@@ -7,9 +7,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lastro.functions.amounts import or_zero
+from lastro.functions.money import mixed_money
+from lastro.functions.parsing import month_of, present
 from lastro.functions.periods import month_end, month_number
 from lastro.markets import CRYPTO, STOCKS
-from lastro.operators.keyed import lookup, union_all, with_group_totals
+from lastro.operators.keyed import last_per_key, lookup, union_all, with_group_totals
 from lastro.operators.portfolio.performance import monthly_holdings
 from lastro.operators.portfolio.value import market_values
 from lastro.operators.quotes.prices import (
@@ -19,7 +22,27 @@ from lastro.operators.quotes.prices import (
     share_prices,
 )
 from lastro.operators.timeline import fill_forward
+from lastro.operators.validation import Checked, Field, validate
 from lastro.operators.wallet.valuation import monthly_wallet_values, priced_coins
+from lastro.schemas import ALLOCATIONS
+from lastro.session import checkpointed
+
+
+def check_allocation_sheet(sheet: DataFrame) -> Checked:
+    """The last typed balance of each user, month and class, and the rows that lack one of these.
+
+    An empty amount is null. An unreadable one counts as 0 and is flagged in `amount_defaulted`.
+    """
+    month = Field("year_month", "month_text", month_of)
+    typed, rejected = validate(sheet, [month, Field("macroallocation", "macroallocation")])
+    is_given, money = present(F.col("amount_text")).isNotNull(), mixed_money(F.col("amount_text"))
+    balances = typed.select(
+        "line_id",
+        *ALLOCATIONS.key,
+        F.when(is_given, or_zero(money)).alias("amount"),
+        (is_given & money.isNull()).alias("amount_defaulted"),
+    )
+    return Checked(last_per_key(balances, ALLOCATIONS.key, ["line_id"]), rejected)
 
 
 def monthly_shares(allocations: DataFrame) -> DataFrame:
@@ -92,6 +115,6 @@ def monthly_net_worth(
 def _with_shares(parts: list[DataFrame], keys: list[str]) -> DataFrame:
     """Stack (keys, class, value) rows and give each value above 0 its share of the keys' total."""
     classes = union_all(part.toDF(*keys, "macroallocation", "value_brl") for part in parts)
-    owned = classes.where(F.col("value_brl") > 0)
+    owned = checkpointed(classes.where(F.col("value_brl") > 0))
     totalled = with_group_totals(owned, keys, total_brl=F.sum("value_brl"))
     return totalled.withColumn("share", F.col("value_brl") / F.col("total_brl"))

@@ -4,20 +4,27 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastro import schemas
 from lastro.jobs import quotes as jobs
 from lastro.jobs.refresh import run_daily_refresh
-from lastro.markets import BRL
+from lastro.markets import BRL, INTERBANK_RATE, PERCENT
 from lastro.operators.keyed import union_all
 from lastro.operators.quotes import loading
+from lastro.operators.quotes.prices import is_series
 from lastro.operators.stocks.holdings import held_tickers
 from lastro.plans.defaults import AS_OF, FIRST_DAY
 from lastro.schemas import QUOTE_KEY, SERIES
 from lastro.sources.inputs import Inputs
-from lastro.sources.payloads import ARRIVAL_ORDER, CANDLES, EXCHANGE_RATES, readable_quotes
+from lastro.sources.payloads import (
+    ARRIVAL_ORDER,
+    CANDLES,
+    EXCHANGE_RATES,
+    INTEREST_RATES,
+    readable_quotes,
+)
 from lastro.sources.warehouse import Warehouse
 
 
@@ -109,6 +116,35 @@ def incremental_quote_load(
     return load.with_actions().select(*QUOTE_KEY, "quote_value", "action")
 
 
+def single_series_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    provider: str = INTEREST_RATES.name,
+    symbol: str = INTEREST_RATES.symbols[0],
+    asset: str = INTERBANK_RATE,
+    currency: str = PERCENT,
+    start_date: date | None = loading.INTERBANK_RATE_START,
+    as_of: date = AS_OF,
+    output_dir: str | None = None,
+    load_time: datetime | None = None,
+) -> DataFrame:
+    """Load one named series, registered or not, and return it in date order with its old values.
+
+    Without a start date it resumes from its latest stored day.
+    """
+    series = loading.named_series(spark, provider, symbol, asset, currency, start_date)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir, load_time)
+    jobs.adopt_prices(inputs.quotations, warehouse)
+    load = jobs.load_series(series, inputs.quote_payloads, warehouse, as_of)
+
+    old = load.before().select(*QUOTE_KEY, F.col("quote_value").alias("old_value"))
+    rows = load.with_actions().where(is_series(asset, currency)).join(old, list(QUOTE_KEY), "left")
+    row_no = F.row_number().over(Window.partitionBy(*SERIES).orderBy("quote_date")).cast("long")
+    listed = rows.select(*QUOTE_KEY, row_no.alias("row_no"), "old_value", "quote_value", "action")
+    return listed.orderBy("quote_date")
+
+
 def held_ticker_quote_load(
     spark: SparkSession,
     data_dir: str,

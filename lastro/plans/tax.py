@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastro.functions.periods import Period
 from lastro.jobs.trades import known_incomes
+from lastro.operators.portfolio import losses
 from lastro.operators.portfolio.declaration import declaration_lines
 from lastro.operators.stocks import reports
 from lastro.operators.stocks.cost_basis import costed
@@ -63,6 +64,13 @@ def monthly_realized_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_profit(costed(Inputs(spark, data_dir).stock_trades))
 
 
+def tax_loss_carryforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly taxable gains on stocks and on coins, after offsetting each one's earlier losses."""
+    inputs = Inputs(spark, data_dir)
+    gains = losses.monthly_gains(inputs.stock_trades, inputs.crypto_swaps)
+    return losses.with_losses_carried(gains)
+
+
 def yearly_income_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dividends and other income per user, year, ticker and type, beside the year-end holding."""
     inputs = Inputs(spark, data_dir)

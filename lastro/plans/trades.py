@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from lastro import schemas
 from lastro.jobs import trades as jobs
+from lastro.jobs.ledger import load_rewards
+from lastro.operators.keyed import lookup, union_all
 from lastro.operators.stocks import cost_basis, holdings, sheets
 from lastro.operators.stocks.cost_basis import STATE
 from lastro.plans.defaults import FIRST_DAY, LAST_DAY, SNAPSHOT_DAY
@@ -112,6 +114,43 @@ def incremental_trade_load(
     return table.select(*TRADE_KEY, "taxes", *STATE, (F.col("action") != "kept").alias("is_new"))
 
 
+def caller_keyed_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trade_key: str = "user_id,trade_date,ticker,quantity,price,line_id",
+    earning_key: str = "user_id,event_id,currency,source",
+    output_dir: str | None = None,
+    load_time: datetime | None = None,
+) -> DataFrame:
+    """Load the trade sheet and the rewards into new tables with keys of the caller's choice.
+
+    The default keys keep equal trades of one day, and rewards of one second in different coins or
+    programmes. Later loads into the same warehouse use these keys too. Returns both tables, with
+    the number of rows that each stored one has `overwritten`.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir, load_time)
+    key, reward_key = trade_key.split(","), earning_key.split(",")
+    schemas.EARNINGS.check_key(reward_key)
+    trades = jobs.load_trade_sheet(inputs.trade_sheet, warehouse, key).after()
+    warehouse.choose_keys({schemas.EARNINGS: reward_key})
+    earnings = load_rewards(inputs.ledger_entries, warehouse).after()
+
+    typed = sheets.check_trade_sheet(inputs.trade_sheet).accepted
+    shown = [
+        lookup(trades, typed.groupBy(*key).count(), key).selectExpr(
+            *("'trades' AS table_name", "line_id", "user_id", "trade_date AS entry_date"),
+            *("ticker AS asset", "quantity", "string(NULL) AS source", *STATE),
+            "coalesce(count - 1, 0) AS overwritten",
+        ),
+        earnings.selectExpr(
+            *("'earnings' AS table_name", "line_id", "user_id", "earning_date AS entry_date"),
+            *("currency AS asset", "earning_amount AS quantity", "source", "overwritten"),
+        ),
+    ]
+    return union_all(shown)
+
+
 def backdated_trade_restatement(
     spark: SparkSession,
     data_dir: str,

@@ -155,6 +155,7 @@ def tables(seed: int) -> dict[TableSpec, list[tuple]]:
         schemas.CRYPTO_SWAPS: _unique([_swap(dice) for _ in range(300)], slice(2)),
         schemas.INSPECTED_KEYS: [(dice.choice(USERS), dice.time() or "?") for _ in range(150)],
         schemas.ALLOCATIONS: _unique([_allocation(dice) for _ in range(200)], slice(3)),
+        schemas.ALLOCATION_SHEET: lines(300, lambda: _typed_balance(dice)),
     }
 
 
@@ -231,6 +232,12 @@ def _allocation(dice: Dice) -> tuple:
     return dice.choice(USERS), dice.day().replace(day=1), kind, dice.mostly(dice.amount(), [None])
 
 
+def _typed_balance(dice: Dice) -> tuple:
+    month = dice.choice([f"{dice.day():%Y-%m}", dice.iso_day(), dice.day_first()])
+    kind = dice.name(["Stocks", "Treasury", "Treasury "])
+    return dice.mostly(month, ["2024-13", "2024-1", "2024"]), kind, dice.choice([*MONEY, ""])
+
+
 def _payload(dice: Dice) -> tuple:
     provider, symbol, _, _ = dice.choice(SOURCES)
 
