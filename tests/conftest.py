@@ -12,6 +12,7 @@ from lastro.session import SHARED_FOLDER_SETTING, build_session, session_setting
 from lastro.sources.inputs import Inputs
 from lastro.sources.warehouse import Warehouse
 from tests import odd_rows
+from tests.books import Books
 from tests.builders import LOAD_TIME, write_tables
 
 
@@ -35,6 +36,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -58,6 +61,11 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), LOAD_TIME)
 
 
+@pytest.fixture
+def books(spark: SparkSession, tmp_path: Path) -> Books:
+    return Books(spark, tmp_path / "books")
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change a session setting for one test."""
