@@ -71,7 +71,7 @@ def mix_sources(
     shares = [int(weights[name]) if total else 0 for name, total in zip(names, totals)]
     slots, period = pfair_period(shares), sum(shares)
     n_blocks = (-(-total // block_size) for total in totals)
-    runs_out = (n // len(own) * period + own[n % len(own)] for n, own in zip(n_blocks, slots) if own)
+    runs_out = (n // w * period + own[n % w] for n, w, own in zip(n_blocks, shares, slots) if w)
 
     def of_stream(values: Sequence[int]) -> Column:
         return F.get(F.lit(list(values)).cast("array<long>"), "stream")

@@ -52,7 +52,8 @@ def test_the_seed_join_misses_no_pair(spark, spread, no_broadcasts, common_seed_
 
     def verdict(text):
         tilings = (tile_by_trying_everything(item.split(), text.split(), 5) for item in items)
-        shares = [sum(t[2] for t in tiles) / len(item.split()) for tiles, item in zip(tilings, items)]
+        covered = (sum(length for _, _, length in tiles) for tiles in tilings)
+        shares = [tokens / len(item.split()) for tokens, item in zip(covered, items)]
         count = sum(share >= 0.5 for share in shares)
         return (count, shares.index(max(shares)), max(shares)) if count else (0, None, None)
 

@@ -48,7 +48,8 @@ def test_variable_fields_are_generalised_and_prose_in_the_same_leaf_stays(spark)
         f"{n}/1/2020  write to\tu{n}@mail.example\n{n}"
         for n, body in enumerate(bodies)
     ]
-    rows = drop_template_lines(documents(spark, enumerate(texts)), THREE).orderBy("doc_id").collect()
+    docs = documents(spark, enumerate(texts))
+    rows = drop_template_lines(docs, THREE).orderBy("doc_id").collect()
     assert [row.text for row in rows] == [f"{body}\n\n{n}" for n, body in enumerate(bodies)]
     assert {tuple(row.dropped) for row in rows} == {
         ((0, "Posted by <*> in the <*> forum today"), (3, "<*> write to <*>"))
@@ -59,7 +60,8 @@ def test_dropped_lines_match_a_plain_parse(spark, spread, no_broadcasts):
     random = Random(2)
 
     def line():
-        return " ".join(random.choices("abcdefg7", [30, 9, 3, 1, 1, 1, 1, 2], k=random.randrange(8)))
+        frequencies = [30, 9, 3, 1, 1, 1, 1, 2]
+        return " ".join(random.choices("abcdefg7", frequencies, k=random.randrange(8)))
 
     texts = ["\n".join(line() for _ in range(4)) for _ in range(120)] * 2
     tree = TemplateTree(min_docs=6)

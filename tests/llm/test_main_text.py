@@ -58,7 +58,7 @@ def test_the_cut_is_the_best_of_all_labellings():
 def test_articles_are_found_in_marked_and_unmarked_layouts(spark):
     random, pages, articles = Random(2), [], []
     for layout in LAYOUTS * 6:
-        lengths = {"title": 5, "a": 70, "b": random.randint(1, 30), "c": 45, "x": 9, "y": 40, "z": 30}
+        lengths = dict(title=5, a=70, b=random.randint(1, 30), c=45, x=9, y=40, z=30)
         parts = {name: corpus.prose(random, n) + "." for name, n in lengths.items()}
         pages.append(layout.format(menu=MENU, **parts))
         articles.append("{title} {a} {b} {c}".format(**parts))
@@ -74,8 +74,8 @@ def test_neighbours_pull_in_a_link_that_the_classifier_alone_drops(spark):
 
 def test_markup_leaves_nothing_behind():
     page = """<?xml?><!DOCTYPE html><title>t</title><STYLE>p{}</style><script>"</p>"</SCRIPT>
-        <p title="a>b">Fish &amp;amp;\n <b>ch</b>ips&nbsp;&#x41;&#000066; &lt;i&gt; 1 < 2<!-- <p>no -->
-        </div></span><p>next<br>line<img alt="never closed"""
+        <p title="a>b">Fish &amp;amp;\n <b>ch</b>ips&nbsp;&#x41;&#000066; &lt;i&gt; 1 < 2
+        <!-- <p>no --></div></span><p>next<br>line<img alt="never closed"""
     assert [text for text, _, _ in Page(page).blocks] == [
         "Fish &amp; chips AB <i> 1 < 2",
         "next",

@@ -60,8 +60,8 @@ def test_odd_rows_and_sources(spark):
     rows = [(1, "t" * 99_999, "a")] * 2 + [(None, None, None), (2, "", "rare"), (3, "", "off")]
     docs = corpus.with_clashing_columns(documents(spark, rows), "slot")
     mixed = mix_sources(docs, {"a": 1, "absent": 5, "off": 0, None: 1}, block_size=1).collect()
-    positions = {name: {row.position for row in mixed if row.source == name} for name in ("a", "off")}
-    assert positions == {"a": {0, 2}, "off": {None}}
+    assert {row.position for row in mixed if row.source == "a"} == {0, 2}
+    assert {row.position for row in mixed if row.source == "off"} == {None}
     assert sorted(row.position for row in mixed if row.in_mix) == [0, 1, 2, 3]
     corpus.assert_clashing_columns_survive(mixed)
 

@@ -43,7 +43,8 @@ def test_removal_matches_a_plain_scan_whatever_the_sketch(spark, spread, options
     random.shuffle(texts)
     docs = documents(spark, enumerate(texts, start=-5))
     rows = remove_repeated_passages(docs, **options).orderBy("doc_id").collect()
-    for row, (words, removed, kept) in zip(rows, scan_in_order(texts, options["window"]), strict=True):
+    expected = scan_in_order(texts, options["window"])
+    for row, (words, removed, kept) in zip(rows, expected, strict=True):
         assert (row.n_words, row.n_removed, words_of(row.text)) == (len(words), len(removed), kept)
         assert [n for span in row.removed_spans for n in range(*span)] == sorted(removed)
 

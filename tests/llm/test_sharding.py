@@ -63,7 +63,7 @@ def test_stored_order_and_named_groups_reach_the_files(spark, spread, tmp_path):
     assigned = assign_shards(spark.read.parquet(f"{tmp_path}/in"), 5, order=None, group="source")
     write_shards(assigned, f"{tmp_path}/out")
     files = (sorted(tmp_path.glob(f"out/shard={n}/*.parquet")) for n in range(5))
-    shards = [[n for file in own for n in pq.read_table(file)["doc_id"].to_pylist()] for own in files]
+    shards = [pq.read_table(own)["doc_id"].to_pylist() for own in files]
     assert sum(shards, []) == list(range(59, -1, -1))
     assert sorted(map(len, shards)) == [5, 10, 15, 15, 15]
 
