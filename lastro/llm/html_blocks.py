@@ -39,7 +39,7 @@ _IMPLIED_ENDS = {
 }
 
 # The tags, ARIA roles and words in class names and ids by which pages mark their parts.
-_TAG_ROLES = {"article": "article", "main": "article", "header": "header", "form": "suspect"}
+_TAG_ROLES = {"article": "article", "main": "content", "header": "header", "form": "suspect"}
 _FURNITURE_TAGS = set("aside button dialog footer label menu nav select svg template".split())
 _FURNITURE_ROLES = set(
     """alert alertdialog banner complementary contentinfo dialog form menu menubar navigation
@@ -61,7 +61,7 @@ _QUALIFIERS = set("category has no tag with without".split())
 class Element:
     """A node of the page. `role` is what its markup says that it is, or "" if it says nothing.
 
-    The roles are "article", "content" (probably part of one), "furniture", "header" and
+    The roles are "article", "content" (probably holds one), "furniture", "header" and
     "suspect" (probably furniture).
     """
 
@@ -164,8 +164,10 @@ def _role(tag: str, attributes: str) -> str:
     hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
     if hidden or values.get("aria-hidden") == "true" or values.get("role") in _FURNITURE_ROLES:
         return "furniture"
-    if tag == "main" or values.get("role") == "main" or values.get("itemprop") == "articleBody":
+    if values.get("itemprop") == "articleBody":
         return "article"
+    if tag == "main" or values.get("role") == "main":
+        return "content"
 
     words = set()
     is_heading = len(tag) == 2 and tag[1].isdigit()

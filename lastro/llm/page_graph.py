@@ -23,8 +23,8 @@ _SHAPE_NUMBERS = {shape: number for number, shape in enumerate(SHAPES)}
 _TEXT_TAGS = set(
     "blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre th ul".split()
 )
-_CONTAINER_BONUS = {"article": 4.0, "content": 1.5}
-_HEADLINE_BONUS = 2.5
+_CONTAINER_BONUS = {"article": 3.0, "content": 1.5}
+_HEADLINE_BONUS = 3.0
 _FARTHEST_NEIGHBOUR = 8
 
 
@@ -49,8 +49,8 @@ def _places(page: Page) -> list[int]:
     for element in page.elements:
         above = element.parent.index if element.parent else 0
         inside[element.index] = element is main or inside[above]
-        confirmed[element.index] = element.role == "article" or confirmed[above]
-    within = ARTICLE if confirmed[main.index] or main.role == "content" else INSIDE
+        confirmed[element.index] = element.role in _CONTAINER_BONUS or confirmed[above]
+    within = ARTICLE if confirmed[main.index] else INSIDE
 
     places = []
     for _, _, element in page.blocks:

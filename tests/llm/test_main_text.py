@@ -33,6 +33,8 @@ LAYOUTS = [
        <tr><td>{x}</table>""",
     """<form id=all><nav>{menu}</nav><h1>{title}</h1><div class=story><section><p>{a}</p></section>
        <section><p>{b}</p><p>{c}</p></section>{menu}</div><p hidden>{y}</p></form>""",
+    """<main><div><h1>{title}</h1><p>{a}</p><p>{b}</p><ul><li>{c}</ul></div>
+       <div><h3>More</h3><p>{z}</p>{menu}</div><div><div><p>{y}</p></div></div></main>""",
 ]
 
 
