@@ -64,6 +64,8 @@ def mix_sources(
             _stream(given["source"].cast("string"), weights, names).alias("stream"),
             F.xxhash64(F.lit(seed), given.doc_id).alias("draw"),
             _size(given, size).alias("size"),
+            # Lets even the copies of one repeated row be spread over tasks.
+            F.monotonically_increasing_id().alias("copy"),
         )
     )
     found = dict(items.groupBy("stream").agg(F.sum("size")).collect())
@@ -76,7 +78,7 @@ def mix_sources(
     def of_stream(values: Sequence[int]) -> Column:
         return F.get(F.lit(list(values)).cast("array<long>"), "stream")
 
-    ordered = with_offsets(items, ["stream", "draw", "row_key"], offset=F.col("size"))
+    ordered = with_offsets(items, ["stream", "draw", "row_key", "copy"], offset=F.col("size"))
     placed = ordered.withColumns(
         {
             "offset": F.col("offset") - of_stream(list(accumulate(totals, initial=0))[:-1]),

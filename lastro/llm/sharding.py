@@ -49,16 +49,18 @@ def assign_shards(
             place.alias("place"),
             text_digest(label).alias("group"),
             (text_bytes(given.text) + 1).alias("size"),
+            # Lets even the copies of one repeated row be spread over tasks.
+            F.monotonically_increasing_id().alias("copy"),
         )
     )
     heads = saved(items.groupBy("group").agg(F.min("place").alias("head")))
     laid_out = with_offsets(
         items.join(heads, "group"),
-        ["head", "group", "place", "row_key"],
+        ["head", "group", "place", "row_key", "copy"],
         offset=F.col("size"),
         row_no=F.lit(1),
     )
-    laid_out = saved(laid_out.drop("head", "place"))
+    laid_out = saved(laid_out.drop("head", "place", "copy"))
     groups = laid_out.groupBy("group").agg(
         F.min("offset").alias("start"),
         F.max(F.col("offset") + F.col("size")).alias("end"),
