@@ -74,7 +74,7 @@ def rebuild_cost_basis(
     """Recompute the average cost and holding of every stored trade and write them back."""
     warehouse = Warehouse(spark, output_dir)
     trades = warehouse.table(schemas.TRADES).read_or(Inputs(spark, data_dir).stock_trades)
-    return jobs.rebuild_cost_basis(trades, warehouse).drop("processed_at")
+    return jobs.rebuild_cost_basis(trades, warehouse).drop("processed_at", "line_id")
 
 
 def average_cost_seeded(
