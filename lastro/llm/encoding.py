@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import json
-from itertools import batched, chain
+import re
+import string
+from array import array
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,23 +17,40 @@ from tokenizers import Tokenizer
 from lastro.llm.batches import bounds_of, ranges
 from lastro.llm.words import Words, scrambled
 
-# Normalisation steps that never join words or look across white space, and pre-tokenizers that
-# keep no white space. A tokenizer made of these encodes a word alike wherever it stands.
-_WORDWISE_NORMALIZERS = (
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
-_WORDWISE_SPLITS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
+# The steps of a tokenizer that lower-cases, drops white space and splits letters from other
+# characters. Such a tokenizer encodes a word alike wherever it stands.
+_WORDWISE_STEPS = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
     },
-)
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {
+                "type": "ByteLevel",
+                "add_prefix_space": False,
+                "trim_offsets": True,
+                "use_regex": False,
+            },
+        ],
+    },
+}
+
+# Latin, Greek and Cyrillic end here. None of their letters combines with a neighbouring one.
+_PLAIN_SCRIPTS_END = 0x530
+# ASCII punctuation that begins neither a contraction nor a special token.
+_CLOSING_MARKS = string.punctuation.replace("'", "").replace("<", "")
 
 
 class TextEncoder:
@@ -42,16 +64,9 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in turn, and how many each text has. A null text has none."""
-        return self._encode_each(texts.fill_null("").to_pylist(), at_once=32)
-
-    def _encode_each(self, texts: list[str], at_once: int) -> tuple[np.ndarray, np.ndarray]:
-        lists = [
-            encoding.ids
-            for some in batched(texts, at_once)
-            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-        ]
-        counts = np.fromiter(map(len, lists), np.int64, len(lists))
-        return np.fromiter(chain.from_iterable(lists), np.uint32, counts.sum()), counts
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        few_at_a_time = map(list, batched(texts.fill_null("").to_pylist(), 32))
+        return _flattened([encoding.ids for some in few_at_a_time for encoding in encode(some)])
 
 
 class WordEncoder(TextEncoder):
@@ -68,6 +83,15 @@ class WordEncoder(TextEncoder):
         self._table = np.zeros((1 << slot_bits, 3), np.uint64)
         self._pool = np.empty(0, np.min_scalar_type(self.n_ids))
 
+        # The letters that the tokenizer keeps within a run of letters, as its model sees them.
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        self._letters = {
+            ord(letter): parts[0][0][1:-1]
+            for letter in filter(str.isalpha, map(chr, range(_PLAIN_SCRIPTS_END)))
+            if len(parts := splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a"))) == 1
+        }
+        self._is_plain = re.compile(f"[{''.join(map(chr, self._letters))}]+").fullmatch
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._pool) > self._max_ids:
             self._table[:], self._pool = 0, self._pool[:0]
@@ -91,24 +115,36 @@ class WordEncoder(TextEncoder):
     def _add_to_pool(self, words: Words, which: np.ndarray) -> np.ndarray:
         spelled = words.spelled(which).dictionary_encode()
         distinct = spelled.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, counts = self._encode_each(distinct, at_once=1024)
+        ids, counts = _flattened(self._encode_words(distinct))
         places = (len(self._pool) + bounds_of(counts)[:-1]) << 32 | counts
         self._pool = np.concatenate([self._pool, ids.astype(self._pool.dtype)])
         return places[spelled.indices.to_numpy()]
 
+    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
+        """Plain letters and any closing marks go straight to the tokenizer's model."""
+        tokenize = self._tokenizer.model.tokenize
+        for word in words:
+            stem = word.rstrip(_CLOSING_MARKS)
+            if self._is_plain(stem):
+                tokens = tokenize(stem.translate(self._letters))
+                if stem != word:
+                    tokens += tokenize(word[len(stem) :])
+                yield [token.id for token in tokens]
+            else:
+                yield self._tokenizer.encode(word, add_special_tokens=False).ids
+
 
 def encoder_for(definition: str) -> TextEncoder:
     """The fastest encoder that is known to give exactly this tokenizer's ids."""
     parts = json.loads(definition)
+    same_steps = all(parts.get(name) == steps for name, steps in _WORDWISE_STEPS.items())
+    only_tags = all(re.fullmatch(r"<\S+>", token["content"]) for token in parts["added_tokens"])
+    return WordEncoder(definition) if same_steps and only_tags else TextEncoder(definition)
+
 
-    def steps(part: str, members: str) -> list[dict]:
-        return parts[part].get(members, [parts[part]]) if parts.get(part) else []
-
-    splits = steps("pre_tokenizer", "pretokenizers")
-    wordwise = (
-        all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and any(step in _WORDWISE_SPLITS for step in splits[:1])
-        and all(step["type"] == "ByteLevel" for step in splits[1:])
-        and all([t["content"]] == t["content"].split() for t in parts.get("added_tokens", []))
-    )
-    return WordEncoder(definition) if wordwise else TextEncoder(definition)
+def _flattened(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, counts = array("I"), array("q")
+    for some in lists:
+        ids.fromlist(some)
+        counts.append(len(some))
+    return np.asarray(ids), np.asarray(counts)

@@ -6,8 +6,8 @@ import numpy as np
 
 from lastro.llm.batches import bounds_of, run_starts
 
-# One pass replaces all pairs that are at least this part as frequent as the commonest.
-_FREQUENCY_BAND = 1 / 4
+# Each pass lowers the count from which pairs are replaced by this factor.
+_BAND_RATIO = 4
 # A rule takes the room of four symbols, so rarer pairs would not pay for it.
 _MIN_COUNT = 5
 _TABLE_BITS = 18
@@ -57,20 +57,24 @@ def re_pair(ids: np.ndarray, n_terminals: int) -> Grammar:
     """Replace the most frequent pairs of neighbours by new symbols, again and again.
 
     It ends when no pair is frequent enough to pay for a rule, or the symbols run out. A pass takes
-    a whole band of frequencies instead of one pair. Where their occurrences overlap the more
-    frequent pair wins, as it would one pair at a time.
+    the next lower band of frequencies instead of one pair. Where their occurrences overlap the
+    more frequent pair wins, as it would one pair at a time.
     """
     kind = symbol_type(n_terminals)
     sequence = ids.astype(kind)
     rules = np.empty((0, 2), kind)
     widths = np.ones(n_terminals, "<u4")
+    floor = len(sequence)
     while len(sequence) > _MIN_COUNT and (room := np.iinfo(kind).max + 1 - len(widths)):
         keys = _pair_keys(sequence)
-        pairs = _commonest(keys)[: min(room, 1 << 15)]
+        pairs, counts = _frequent(keys)
         if not len(pairs):
             break
+        floor = min(floor, counts[0]) // _BAND_RATIO
+        pairs = pairs[counts >= floor][: 1 << 15]
         places, ranks = _without_overlaps(*_occurrences(keys, pairs))
         useful = np.bincount(ranks, minlength=len(pairs)) > _MIN_COUNT // 2
+        useful &= np.cumsum(useful) <= room
         replaced = useful[ranks]
         places, ranks = places[replaced], ranks[replaced]
 
@@ -88,15 +92,15 @@ def _pair_keys(sequence: np.ndarray) -> np.ndarray:
     return np.ndarray(len(sequence) - 1, twice_as_wide, sequence, strides=sequence.strides).copy()
 
 
-def _commonest(keys: np.ndarray) -> np.ndarray:
-    """The keys in the top band of frequencies, the most frequent first."""
+def _frequent(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that would pay for a rule and their counts, the most frequent first."""
     ordered = np.sort(keys)
     lag = _MIN_COUNT - 1
     surplus = ordered[lag:][ordered[lag:] == ordered[:-lag]]
     starts = run_starts(surplus)
     counts = np.diff(starts, append=len(surplus)) + lag
-    band = np.flatnonzero(counts >= counts.max(initial=0) * _FREQUENCY_BAND)
-    return surplus[starts[band[np.argsort(-counts[band], kind="stable")]]]
+    order = np.argsort(-counts, kind="stable")
+    return surplus[starts[order]], counts[order]
 
 
 def _occurrences(keys: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
