@@ -226,9 +226,14 @@ def _in_order(block: pa.Table) -> pa.Table:
 
 
 def _messages(sender: int, recipients: np.ndarray, values: np.ndarray) -> pa.Table:
-    """Pack each run of values with one recipient into a row."""
+    """Pack each run of values with one recipient into a row.
+
+    A payload has all values' first bytes, then all second ones, and so on. The high bytes, which
+    hardly vary, thus lie together, and the shuffle's compression removes them.
+    """
     starts = run_starts(recipients)
-    payloads = [values[start:stop].tobytes() for start, stop in pairwise([*starts, len(values)])]
+    cells = values.view(np.uint8).reshape(-1, values.itemsize)
+    payloads = [cells[start:stop].T.tobytes() for start, stop in pairwise([*starts, len(values)])]
     return pa.table(
         {
             "recipient": recipients[starts].astype(np.int64),
@@ -240,6 +245,8 @@ def _messages(sender: int, recipients: np.ndarray, values: np.ndarray) -> pa.Tab
 
 def _opened(messages: pa.Table, kind: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:
     """The sender of each value in the messages, and the values."""
-    counts = pc.binary_length(messages["payload"]).to_numpy() // np.dtype(kind).itemsize
-    values = np.frombuffer(b"".join(messages["payload"].to_pylist()), kind)
+    width = np.dtype(kind).itemsize
+    counts = pc.binary_length(messages["payload"]).to_numpy() // width
+    payloads = (np.frombuffer(payload, np.uint8) for payload in messages["payload"].to_pylist())
+    values = np.frombuffer(b"".join(data.reshape(width, -1).T.tobytes() for data in payloads), kind)
     return np.repeat(messages["sender"].to_numpy(), counts), values
