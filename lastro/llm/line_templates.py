@@ -21,8 +21,8 @@ from lastro.session import saved
 
 WILDCARD = "<*>"
 
-# A token with one of these is a field whatever its frequency: a digit, or part of an address.
-_FIELD_MARK = "[0-9@]|://"
+# A token with a digit, or that is an address, is a field whatever its frequency.
+_FIELD = r"(?<![^ ])[^ ]*?(?:[0-9@]|://)[^ ]*"
 
 
 @dataclass(frozen=True)
@@ -95,14 +95,13 @@ def recurring_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
 def _routed_lines(texts: DataFrame, depth: int) -> DataFrame:
     """Each line's `wording`, with single spaces and its evident fields masked, and its `leaf`."""
     raw = F.col("raw")
-    spaced = F.trim(F.regexp_replace(raw, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    field = rf"(?<![^ ])[^ ]*?(?:{_FIELD_MARK})[^ ]*"
-    wording = F.when(raw.rlike(_FIELD_MARK), F.regexp_replace(spaced, field, WILDCARD))
+    masked = F.regexp_replace(F.regexp_replace(raw, r"[\x20\x09-\x0D]+", " "), _FIELD, WILDCARD)
+    # Most lines need neither replacement, and finding that out is much cheaper than trying them.
+    is_irregular = raw.contains("  ") | raw.contains("://") | raw.rlike(r"[0-9@\t\x0B\f\r]")
+    wording = F.trim(F.when(is_irregular, masked).otherwise(raw))
     lines = texts.select("digest", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
     # Generating the wording keeps Spark from working it out again for each of its uses.
-    worded = lines.select(
-        "digest", "line", F.explode(F.array(wording.otherwise(spaced))).alias("wording")
-    )
+    worded = lines.select("digest", "line", F.explode(F.array(wording)).alias("wording"))
     n_spaces = F.octet_length("wording") - F.octet_length(F.replace("wording", F.lit(" ")))
     leaf = F.xxhash64(n_spaces, F.substring_index("wording", " ", depth))
     return worded.where("wording != ''").withColumn("leaf", leaf)
