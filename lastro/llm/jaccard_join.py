@@ -2,17 +2,21 @@
 
 1. Equal texts become one node, so copies cost nothing further.
 2. Nodes are shuffled on their band hashes. Those that share a bucket are candidates.
-3. Candidates are packed into blocks of bounded size, neighbours together, and two blocks that
-   share a bucket make a tile. Every candidate pair lies in exactly one tile, however large its
-   bucket is, and a text travels once per tile instead of once per pair.
+3. Candidates are gathered in groups of neighbours, which are cut into blocks of bounded size. Two
+   blocks make a tile if their groups share a bucket. Every candidate pair lies in exactly one
+   tile, however large its bucket is, and a text travels once per tile instead of once per pair.
 4. Each tile verifies its candidate pairs on their full n-gram sets. It gives each node its number
    of links and one edge of a spanning forest, so pairs never become rows.
 5. The connected components of those edges are the classes.
+
+A group of several blocks is first compared with its centre alone. Jaccard distance obeys the
+triangle inequality, so the texts within half the allowed distance of the centre all link to each
+other. Such a clique needs no tiles with itself, which keeps a huge group of close copies linear.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +28,13 @@ from lastro.llm.batches import map_texts, pieces
 from lastro.llm.components import connected_components
 from lastro.llm.frames import LAST_ID, Carried, broadcast_if_small, fetch, text_bytes, text_digest
 from lastro.llm.minhash import Banding, band_hashes, jaccard_matrix, ngram_hashes
-from lastro.operators.keyed import lookup
+from lastro.operators.keyed import lookup, union_all
 from lastro.session import saved
 
 _BLOCK_TEXTS = 512
+# The sides of a tile that a text stands on. A block that meets itself is on both.
+_LEFT, _BOTH, _RIGHT = range(3)
+_TEXT = ("node", "copies", "bands", "text")
 
 
 @dataclass(frozen=True)
@@ -60,7 +67,9 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     wordless one to nothing. A repeated row is a copy. Other columns are ignored, and an empty
     table gives no rows.
     """
-    classes = _classify(Carried(docs), similarity)
+    given = Carried(docs)
+    texts = given.rows.select(given.doc_id.alias("doc_id"), given.text.alias("text"))
+    classes = _classify(Carried(texts), similarity)
     return classes.select("doc_id", "class_id", "class_size", "n_links")
 
 
@@ -123,55 +132,94 @@ def _classify(given: Carried, similarity: Similarity) -> DataFrame:
 
 
 def _verified_links(given: Carried, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile and linked node: the rows that it links to there, and its lowest connected node."""
-    members = saved(_blocked_candidates(nodes, similarity.block_bytes))
-    present = members.select(F.explode("buckets").alias("bucket"), "block").distinct()
-    meetings = present.join(present.withColumnRenamed("block", "other"), "bucket")
-    tiles = meetings.select("block", "other").distinct()
-
+    """Rows of a node, a number of `partners` that it links to, and a `root` connected to it."""
     texts = given.rows.select(given.row_key, given.text.alias("text"))
-    candidates = fetch(texts, members.drop("buckets"), "row_key")
-    dealt = candidates.join(tiles, "block").select(
-        F.least("block", "other").alias("low"),
-        F.greatest("block", "other").alias("high"),
-        (F.col("block") > F.col("other")).alias("on_right"),
-        *("node", "copies", "bands", "text"),
-    )
-    return dealt.groupBy("low", "high").applyInArrow(
-        lambda tile: _verify_tile(tile, similarity), "node long, root long, partners long"
-    )
-
-
-def _blocked_candidates(nodes: DataFrame, block_bytes: int) -> DataFrame:
-    """The nodes that share buckets, each with those `buckets` and a `block`.
-
-    Any packing gives the same links. Gathering nodes around the lowest node within two buckets'
-    reach only keeps the tiles few.
+    candidates = saved(fetch(texts, saved(_gathered_candidates(nodes)), "row_key"))
+    members = _in_blocks(candidates, similarity.block_bytes)
+    crowded = members.where("n_blocks > 1")
+    if not crowded.count():
+        return _verify(_dealt_to_tiles(members), similarity)
+
+    # A clique becomes a group of its own, with a negative number.
+    close = saved(_cliques(crowded, candidates, similarity))
+    regrouped = candidates.join(close.select("node", "clique"), "node", "left")
+    regrouped = regrouped.withColumn("group", F.coalesce("clique", "group"))
+    totals = close.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("n"))
+    within = lookup(close, totals, ["clique"]).selectExpr("node", "root", "n - copies AS partners")
+    tiles = _dealt_to_tiles(_in_blocks(regrouped, similarity.block_bytes))
+    return _verify(tiles, similarity).unionByName(within)
+
+
+def _gathered_candidates(nodes: DataFrame) -> DataFrame:
+    """The nodes that share buckets, each with those `buckets` and a `group`.
+
+    A group is numbered like its centre, the lowest node within two buckets' reach. Any grouping
+    gives the same links; this one keeps the tiles few.
     """
-    entries = nodes.select("node", "size", F.explode("bands").alias("bucket"))
+    entries = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n"))
     shared = saved(buckets.where("n > 1").drop("n"))
     near = saved(
         entries.join(broadcast_if_small(shared), "bucket")
-        .groupBy("node", "size")
+        .groupBy("node")
         .agg(F.min("hub").alias("hub"), F.collect_list("bucket").alias("buckets"))
+    ).select("node", "hub", F.explode("buckets").alias("bucket"))
+    reach = near.groupBy("bucket").agg(F.min("hub").alias("group"))
+    return (
+        lookup(near, reach, ["bucket"])
+        .groupBy("node")
+        .agg(F.min("group").alias("group"), F.collect_list("bucket").alias("buckets"))
+        .join(nodes.select("node", "head.row_key", "size", "copies", "bands"), "node")
+    )
+
+
+def _in_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Add `n_blocks`, as many as the member's group needs, and the member's `block` among them."""
+    lightest, heaviest = F.lit(block_bytes // _BLOCK_TEXTS), F.lit(block_bytes)
+    load = F.sum(F.least(F.greatest("size", lightest), heaviest))
+    sizes = members.groupBy("group").agg(F.ceil(load / block_bytes).alias("n_blocks"))
+    sized = members.join(saved(sizes.where("n_blocks > 1")), "group", "left").fillna(1, "n_blocks")
+    return sized.withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
+
+
+def _cliques(crowded: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The (node, copies, clique) within half the allowed distance of their group's centre."""
+    blocks = crowded.select("group", "block").distinct()
+    centres = candidates.withColumns({"group": F.col("node"), "node": F.lit(-1).cast("long")})
+    tiles = union_all(
+        rows.select(F.struct("group", "block").alias("tile"), F.lit(side).alias("side"), *_TEXT)
+        for side, rows in {_LEFT: crowded, _RIGHT: centres.join(blocks, "group")}.items()
+    )
+    linked = _verify(tiles, replace(similarity, threshold=(1 + similarity.threshold) / 2))
+    close = crowded.join(linked, "node", "left_semi")
+    return close.selectExpr("node", "copies", "~group AS clique")
+
+
+def _dealt_to_tiles(members: DataFrame) -> DataFrame:
+    """Each member once for every block of the groups that its own shares a bucket with."""
+    present = members.select(F.explode("buckets").alias("bucket"), "group", "n_blocks").distinct()
+    meetings = present.join(present.toDF("bucket", "other", "other_blocks"), "bucket")
+    needed = meetings.where("group >= 0 OR group != other").drop("bucket", "n_blocks").distinct()
+    other_block = F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1))
+    own = F.struct("group", "block")
+    other = F.struct(F.col("other").alias("group"), F.col("other_block").alias("block"))
+    tile = F.array(F.least(own, other), F.greatest(own, other)).alias("tile")
+    dealt = members.join(needed, "group").withColumn("other_block", other_block)
+    side = F.when(own < other, _LEFT).when(own > other, _RIGHT).otherwise(_BOTH)
+    return dealt.select(tile, side.alias("side"), *_TEXT)
+
+
+def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    return tiles.groupBy("tile").applyInArrow(
+        lambda tile: _verify_tile(tile, similarity), "node long, root long, partners long"
     )
-    hubs = near.select(F.col("node").alias("hub"), F.col("hub").alias("centre"))
-    gathered = near.join(hubs, "hub")
-    load = F.sum(F.greatest(F.col("size"), F.lit(block_bytes // _BLOCK_TEXTS)))
-    sizes = gathered.groupBy("centre").agg(F.ceil(load / block_bytes).alias("n_blocks"))
-    block = F.xxhash64("centre", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
-    blocked = lookup(gathered, sizes, ["centre"]).select("node", "buckets", block.alias("block"))
-    return blocked.join(nodes.select("node", "head.row_key", "copies", "bands"), "node")
 
 
 def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Verify the candidate pairs between a tile's two blocks, or within its only one."""
-    tile = tile.sort_by("on_right")
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    n_left = len(nodes) - pc.sum(tile["on_right"]).as_py()
-    left = slice(n_left)
-    right = slice(n_left, None) if n_left < len(nodes) else left
+    tile = tile.drop_columns(["tile"]).sort_by("side")
+    nodes, copies, sides = (tile[name].to_numpy() for name in ("node", "copies", "side"))
+    left, right = slice(np.searchsorted(sides, _RIGHT)), slice(np.searchsorted(sides, _BOTH), None)
 
     hashes, counts = zip(*(ngram_hashes(piece["text"], similarity.n) for piece in pieces(tile)))
     jaccard = jaccard_matrix(np.concatenate(hashes), np.concatenate(counts), left, right)
