@@ -14,6 +14,11 @@ from lastro.session import saved
 # Stands in for a null id wherever ids give an order, so that such rows come last.
 LAST_ID = 2**63 - 1
 
+_CHANGED_INPUT = (
+    "Input row %s differs between two reads. If a column depends on the clock or on chance, "
+    "write the input out first or add that column afterwards"
+)
+
 
 class Carried:
     """A caller's rows under positional column names, which no working column can clash with.
@@ -70,14 +75,17 @@ class Carried:
     def join_back(self, results: DataFrame) -> DataFrame:
         """Put the caller's columns beside narrow results that name their rows by `row_key`.
 
-        The wide rows are shuffled once, and repeated ones are reduced to one before that.
+        The wide rows are shuffled once, and repeated ones are reduced to one before that. They
+        are read a second time here, so the job fails if they have changed meanwhile.
         """
         # As a plain column, the key would make the optimizer infer a constraint for every subset
         # of the renamed columns. It infers nothing about a generated one.
         key = F.explode(F.array(self.row_key)).alias("row_key")
         distinct = self.rows.select(key, "*").dropDuplicates(["row_key"])
         added = (name for name in results.columns if name != "row_key")
-        return self.restore(distinct.join(results, "row_key"), *added)
+        joined = results.join(distinct.withColumn("_found", F.lit(True)), "row_key", "left")
+        changed = F.raise_error(F.format_string(_CHANGED_INPUT, "row_key"))
+        return self.restore(joined.where(F.coalesce("_found", changed)), *added)
 
 
 def text_digest(text: Column) -> Column:

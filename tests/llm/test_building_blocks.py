@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lastro.llm.components import connected_components
 from lastro.llm.frames import Carried, with_offsets
 from lastro.llm.words import RunningHash, Words
+from lastro.session import saved
 from tests.builders import frame, tuples
 from tests.llm.corpus import words_of
 
@@ -59,6 +60,18 @@ def test_row_keys_tell_apart_which_cell_is_null(spark):
     assert rows.rows.select(rows.row_key).distinct().count() == 2
 
 
+def test_an_input_that_changes_between_reads_fails_instead_of_losing_rows(spark):
+    rows = Carried(spark.range(3).withColumn("loaded_at", F.current_timestamp()))
+    results = saved(rows.rows.select(rows.row_key))
+    with pytest.raises(Exception, match="differs between two reads"):
+        rows.join_back(results).count()
+
+
+def test_a_wide_table_is_joined_back(spark):
+    rows = Carried(saved(spark.range(3).selectExpr(*(f"id + {n} AS c{n}" for n in range(40)))))
+    assert tuples(rows.join_back(saved(rows.rows.select(rows.row_key)))) == tuples(rows.rows)
+
+
 def test_a_missing_column_is_named(spark):
     with pytest.raises(ValueError, match="lacks the column text"):
         Carried(spark.range(1)).text
