@@ -4,11 +4,22 @@ _WORDS = r"""words AS (
     SELECT doc_id, source, coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS w
     FROM documents
+), tokens AS (
+    SELECT doc_id, len(w) AS size, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM words
 )"""
 
+
+def _windows(width: int) -> str:
+    """Each word's position `i` and the `phrase` of `width` words from there, if it `is_whole`."""
+    return f"""(
+    SELECT doc_id, i, i + {width - 1} <= size AS is_whole, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING) AS phrase
+    FROM tokens)"""
+
+
 HOST_QUALITY = rf"""
 WITH {_WORDS}, windows AS (
-    SELECT doc_id, i, w[i:i + 2] AS phrase FROM words, unnest(range(1, len(w) - 1)) AS starts(i)
+    SELECT doc_id, i FROM {_windows(3)} WHERE is_whole
     QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
 ), repeats AS (
     SELECT doc_id, count(DISTINCT i + k) AS n FROM windows, range(3) AS steps(k) GROUP BY ALL
@@ -41,8 +52,7 @@ FROM measured LEFT JOIN rates USING (domain)
 
 NEAR_DUPLICATE_CLASSES = f"""
 WITH RECURSIVE {_WORDS}, shingles AS (
-    SELECT DISTINCT doc_id, array_to_string(w[i:i + 4], ' ') AS shingle
-    FROM words, unnest(range(1, greatest(len(w) - 3, 2))) AS starts(i) WHERE len(w) > 0
+    SELECT DISTINCT doc_id, phrase AS shingle FROM {_windows(5)} WHERE is_whole OR i = 1
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
 ), links AS (
@@ -60,9 +70,8 @@ FROM reach GROUP BY doc_id
 
 REPEATED_PASSAGES = f"""
 WITH {_WORDS}, later AS (
-    SELECT doc_id, i, array_to_string(w[i:i + 19], ' ') AS passage
-    FROM words, unnest(range(1, len(w) - 18)) AS starts(i)
-    QUALIFY row_number() OVER (PARTITION BY passage ORDER BY doc_id, i) > 1
+    SELECT doc_id, i FROM {_windows(20)} WHERE is_whole
+    QUALIFY row_number() OVER (PARTITION BY phrase ORDER BY doc_id, i) > 1
 ), removed AS (
     SELECT DISTINCT doc_id, i + k AS i FROM later, range(20) AS steps(k)
 ), kept AS (
