@@ -50,15 +50,12 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
-    turns_per_part: int = 512,
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 512
 ) -> DataFrame:
     """Render each pair's longest common turn prefix once, and what follows it on either side.
 
-    Both inputs hold turns (conv_id, turn, role, text); the same conv_id makes a pair, and `turn`
-    is the position in the conversation. Turns are common while number, role and text all agree.
+    `turns` has conv_id, which names the pair, a `side` that is "chosen" or "rejected", `turn`, the
+    position in the conversation, role and text. Turns are common while the last three all agree.
 
     Returns conv_id, part, n_prompt_turns, prompt, chosen, chosen_mask, rejected, rejected_mask and
     `usable`, which says that both completions of the pair have something to train on. A pair is
@@ -69,34 +66,35 @@ def format_preferences(
     Repeated rows count once. Different turns with one number go by role, then text, and a null
     number comes first. A null role or text is empty, and a null conv_id is a pair like any other.
     A missing side has no turns, equal sides have empty completions, and neither is usable. Texts
-    of any length are rendered whole, empty inputs give no rows, and other columns are ignored.
+    of any length are rendered whole, and an empty table gives no rows. Other columns are ignored,
+    and so are turns whose side is null or unknown.
     """
-    turns = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected"))
-    part = F.expr(f"greatest(entry.turn, 0) DIV {int(turns_per_part)}").alias("part")
-    parts = turns.groupBy("conv_id", part).agg(*map(_in_order, SIDES))
+    given = Carried(turns)
+    number, side = given["turn"].cast("long"), given["side"]
+    texts = (F.coalesce(given[c].cast("string"), F.lit("")).alias(c) for c in ("role", "text"))
+    entries = given.rows.where(side.isin(*SIDES)).select(
+        # As a struct the key is never null, so the join below needs no shuffle of its own.
+        F.struct(given["conv_id"].alias("conv_id")).alias("pair"),
+        F.coalesce(F.floor(F.greatest(number, F.lit(0)) / turns_per_part), F.lit(0)).alias("part"),
+        side.alias("side"),
+        F.struct(number.alias("turn"), *texts).alias("entry"),
+    )
+    parts = entries.groupBy("pair", "part").agg(*map(_in_order, SIDES))
 
     agree = F.zip_with(*SIDES, lambda first, second: first.eqNullSafe(second))
     n_common = F.array_position(F.array_append(agree, False), False) - 1
     parts = parts.withColumn("n_common", n_common.cast("int"))
 
-    state = _pair_states(parts, template.trained_role)
-    same_part = F.expr("conv_id <=> state_id AND part = state_part")
+    stated = parts.join(_pair_states(parts, template.trained_role), ["pair", "part"])
     n_prompt = F.when(F.col("parted_earlier"), 0).otherwise(F.col("n_common"))
     columns = [
         n_prompt.alias("n_prompt_turns"),
         template.render(F.slice("chosen", 1, n_prompt)).alias("prompt"),
     ]
-    for side in SIDES:
-        rest = F.slice(side, n_prompt + 1, F.size(side))
-        columns += [template.render(rest).alias(side), template.mask(rest).alias(f"{side}_mask")]
-    return parts.join(state, same_part).select("conv_id", "part", *columns, "usable")
-
-
-def _turns(rows: DataFrame, side: str) -> DataFrame:
-    given = Carried(rows)
-    texts = (F.coalesce(given[c].cast("string"), F.lit("")).alias(c) for c in ("role", "text"))
-    entry = F.struct(given["turn"].cast("long").alias("turn"), *texts).alias("entry")
-    return given.rows.select(given["conv_id"].alias("conv_id"), F.lit(side).alias("side"), entry)
+    for name in SIDES:
+        rest = F.slice(name, n_prompt + 1, F.size(name))
+        columns += [template.render(rest).alias(name), template.mask(rest).alias(f"{name}_mask")]
+    return stated.select("pair.conv_id", "part", *columns, "usable")
 
 
 def _in_order(side: str) -> Column:
@@ -111,15 +109,15 @@ def _pair_states(parts: DataFrame, trained_role: str) -> DataFrame:
         return F.array_max(places).alias(f"last_{side}")
 
     brief = parts.select(
-        F.col("conv_id").alias("state_id"),
-        F.col("part").alias("state_part"),
+        "pair",
+        "part",
         (F.col("chosen") != F.col("rejected")).alias("differs"),
         "n_common",
         *map(last_trained, SIDES),
     )
-    pair = Window.partitionBy("state_id")
-    parted = F.min(F.when(F.col("differs"), F.col("state_part"))).over(pair) < F.col("state_part")
+    pair = Window.partitionBy("pair")
+    parted = F.min(F.when(F.col("differs"), F.col("part"))).over(pair) < F.col("part")
     brief = brief.withColumn("parted_earlier", F.coalesce(parted, F.lit(False)))
     trains = (F.expr(f"last_{side} >= if(parted_earlier, 0, n_common)") for side in SIDES)
     usable = F.least(*(F.count_if(side).over(pair) for side in trains)) > 0
-    return brief.select("state_id", "state_part", "parted_earlier", usable.alias("usable"))
+    return brief.select("pair", "part", "parted_earlier", usable.alias("usable"))

@@ -9,15 +9,17 @@ from tests.builders import frame
 from tests.comparison import physical_plan
 from tests.llm.corpus import with_clashing_columns
 
-TURN = "conv_id long, turn long, role string, text string"
+TURN = "conv_id long, turn long, role string, text string, side string"
 BRIEF = ChatTemplate("[", ":", "]", trained_role="a")
 
 
 def formatted(spark, chosen, rejected, **options):
     """Per pair: prompt, both completions, what their masks cover, and whether it is usable."""
-    sides = (with_clashing_columns(frame(spark, TURN, rows), "prompt") for rows in (chosen, rejected))
+    sides = {"chosen": chosen, "rejected": rejected, None: [(9, 0, "a", "ignored")] * len(chosen)}
+    turns = frame(spark, TURN, ((*turn, side) for side, rows in sides.items() for turn in rows))
+    turns = with_clashing_columns(turns, "prompt", "pair")
     pairs = {}
-    for row in format_preferences(*sides, BRIEF, **options).orderBy("part").collect():
+    for row in format_preferences(turns, BRIEF, **options).orderBy("part").collect():
         masked = [
             [row[side][span.start : span.end] for span in row[f"{side}_mask"]]
             for side in ("chosen", "rejected")
@@ -71,9 +73,11 @@ def test_odd_pairs(spark):
 
 def test_a_huge_conversation_comes_in_bounded_parts_without_python(spark):
     turns = spark.range(5000).selectExpr("1 AS conv_id", "id AS turn", "'u' AS role", "'x' AS text")
-    pairs = format_preferences(turns, turns)
+    both = turns.selectExpr("*", "explode(array('chosen', 'rejected')) AS side")
+    pairs = format_preferences(both)
     assert sorted(row.n_prompt_turns for row in pairs.collect()) == [392] + [512] * 9
     assert not any(word in physical_plan(pairs) for word in ("Python", "Arrow", "ExistingRDD"))
+    assert "ReusedExchange" in physical_plan(pairs)
 
 
 def test_no_turns_give_no_pairs(spark):
