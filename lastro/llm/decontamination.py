@@ -59,10 +59,12 @@ def flag_contamination(
         raise ValueError("min_match must be at least 1, and min_coverage lie in (0, 1]")
     given, tests = Carried(docs), Carried(benchmark)
     items = tests.rows.groupBy(text_digest(tests.text).alias("item")).agg(
-        F.min(tests["item_id"]).alias("item_id"), F.max(tests.text).alias("item_text")
+        F.min(tests["item_id"]).alias("item_id"),
+        F.max(F.make_valid_utf8(tests.text)).alias("item_text"),
     )
     items = saved(items)
-    texts = given.rows.select(text_digest(given.text).alias("digest"), given.text.alias("text"))
+    rows = given.rows.withColumn("digest", text_digest(given.text))
+    texts = rows.select("digest", F.make_valid_utf8(given.text).alias("text"))
 
     pairs = saved(_promising_pairs(texts, items, min_match, min_coverage, common_seed_items))
     both = fetch(texts, pairs, "digest").join(items.drop("item_id"), "item")
@@ -77,7 +79,6 @@ def flag_contamination(
         F.min_by(F.struct("item_id", "coverage", "tiles"), rank).alias("best"),
     )
 
-    rows = given.rows.withColumn("digest", text_digest(given.text))
     results = {
         "contaminated": F.col("best").isNotNull(),
         "n_items": F.coalesce("n_items", F.lit(0)),

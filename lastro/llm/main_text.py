@@ -45,7 +45,7 @@ def extract_main_text(pages: DataFrame, smoothness: float = 1.5) -> DataFrame:
     """
     given = Carried(pages)
     others = given.without("html")
-    html = given["html"].cast("string").alias("text")
+    html = F.make_valid_utf8(given["html"].cast("string")).alias("text")
     graphs = saved(map_texts(given.rows.select(*others.rows.columns, html), _parse, _GRAPH))
 
     by_shape = F.lit(fit_shape_log_odds(graphs))

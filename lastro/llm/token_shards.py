@@ -58,7 +58,8 @@ class TokenStore:
         """
         given = Carried(docs)
         order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
-        texts = given.rows.select(given.doc_id.alias("doc_id"), given.text.alias("text"))
+        text = F.make_valid_utf8(given.text).alias("text")
+        texts = given.rows.select(given.doc_id.alias("doc_id"), text)
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         compress = partial(
             _compress,

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from lastro.llm import queries, sql
+from tests.builders import frame
 from tests.comparison import assert_same_table, run_duckdb
 
 
@@ -17,3 +18,17 @@ from tests.comparison import assert_same_table, run_duckdb
 )
 def test_a_query_matches_its_sql_on_the_sample(spark, sample_dir, query, statement):
     assert_same_table(query(spark, sample_dir).toArrow(), run_duckdb(statement, sample_dir))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.main_text, queries.token_shards, queries.repeated_passages, queries.benchmark_leaks],
+)
+def test_invalid_utf8_does_not_stop_a_query(spark, tmp_path, query):
+    # Corrupted on purpose for the test.
+    broken = frame(spark, "id long, raw binary", [(n, b"caf\xe9 \xff one " * 9) for n in range(2)])
+    ids = (f"id AS {kind}_id" for kind in ("doc", "page", "item"))
+    rows = broken.selectExpr(*ids, "string(raw) AS text", "string(raw) AS html", "'' AS url")
+    for table in ("documents", "pages", "benchmark"):
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
+    assert len(query(spark, str(tmp_path)).collect()) == 2
