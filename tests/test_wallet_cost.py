@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from lastro.operators import kernels, transfers
 from lastro.operators.ordered import MAX_GROUP_ROWS_SETTING, OrderedGroups
-from lastro.operators.wallet.cost import carried_costs
-from tests.builders import swaps, tuples
+from lastro.operators.wallet.cost import carried_costs, mean_prices
+from tests.books import near
+from tests.builders import quotations, swaps, tuples
 
 
 def follow_the_money(rows):
@@ -98,8 +99,8 @@ def test_no_task_grows_with_a_wallets_swaps(spark, configure, monkeypatch, n_swa
     random, coins, groupings = Random(8), ["BRL", "BTC", "ETH", "SOL"], []
     cut, reduce = OrderedGroups.by_row_count, transfers._reduce_in_order
 
-    def watched_cut(*arguments):
-        groupings.append(cut(*arguments))
+    def watched_cut(*arguments, **options):
+        groupings.append(cut(*arguments, **options))
         return groupings[-1]
 
     def watched_reduce(groups, *arguments):
@@ -112,6 +113,12 @@ def test_no_task_grows_with_a_wallets_swaps(spark, configure, monkeypatch, n_swa
     monkeypatch.setattr(OrderedGroups, "by_row_count", watched_cut)
     monkeypatch.setattr(transfers, "_reduce_in_order", watched_reduce)
     days = (date(1980, 1, 1) + timedelta(n * days_apart) for n in range(n_swaps))
-    assert_matches_a_plain_loop(swaps(spark, *((str(day), *side(), *side()) for day in days)))
+    table = swaps(spark, *((str(day), *side(), *side()) for day in days))
+    assert_matches_a_plain_loop(table)
+    prices = quotations(spark, *(("1980-01-01", coin, "USDT", ord(coin[0])) for coin in coins))
+    in_segments = tuples(mean_prices(table, prices))
     sizes = (groups.rows.groupBy(*groups.parts).count() for groups in groupings)
     assert max(counts.agg(F.max("count")).first()[0] or 0 for counts in sizes) == 200
+
+    configure(MAX_GROUP_ROWS_SETTING, 10**6)
+    assert in_segments == near(*tuples(mean_prices(table, prices)))
