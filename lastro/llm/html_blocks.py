@@ -65,8 +65,9 @@ class Element:
     "suspect" (probably furniture).
     """
 
-    def __init__(self, tag: str, role: str, parent: Element | None, index: int) -> None:
-        self.tag, self.role, self.parent, self.index = tag, role, parent, index
+    def __init__(self, tag: str, attributes: str, role: str, parent: Element | None, index: int):
+        self.tag, self.attributes, self.role = tag, attributes, role
+        self.parent, self.index = parent, index
         self.depth = parent.depth + 1 if parent else 0
 
 
@@ -78,7 +79,7 @@ class Page:
     """
 
     def __init__(self, html: str) -> None:
-        self._current = Element("", "", None, 0)
+        self._current = Element("", "", "", None, 0)
         self.elements = [self._current]
         self.blocks: list[tuple[str, int, Element]] = []
         self._open: dict[str, int] = defaultdict(int)
@@ -126,7 +127,7 @@ class Page:
         elif not self._open[tag]:
             return
         if tag not in _VOID and not attributes.endswith("/"):
-            self._current = Element(tag, role, self._current, len(self.elements))
+            self._current = Element(tag, attributes, role, self._current, len(self.elements))
             self.elements.append(self._current)
             self._open[tag] += 1
 

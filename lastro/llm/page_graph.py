@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from bisect import bisect
 from itertools import product
 
@@ -23,8 +24,15 @@ _SHAPE_NUMBERS = {shape: number for number, shape in enumerate(SHAPES)}
 _TEXT_TAGS = set(
     "blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre th ul".split()
 )
+# Opening words that announce a part of the page as furniture.
+_FURNITURE_TITLE = re.compile(
+    r"""\W*(\d+\ |reader\ )?(comments?|replies|responses)\W*\d*\W* | leave\ a\ (comment|reply)
+      | related(\ (articles|links|posts|stories))?:? | advertisement | sponsored""",
+    re.IGNORECASE | re.VERBOSE,
+)
 _CONTAINER_BONUS = {"article": 3.0, "content": 1.5}
 _HEADLINE_BONUS = 3.0
+_LONG_PARAGRAPH_WORDS = 25
 _FARTHEST_NEIGHBOUR = 8
 
 
@@ -44,11 +52,12 @@ def _shape(text: str, linked: int) -> int:
 def _places(page: Page) -> list[int]:
     marks = _furniture_marks(page)
     main = _main_container(page, marks)
+    containers = {main, *_continuations(page, main)}
     inside = [False] * len(page.elements)
     confirmed = [False] * len(page.elements)
     for element in page.elements:
         above = element.parent.index if element.parent else 0
-        inside[element.index] = element is main or inside[above]
+        inside[element.index] = inside[above] or element in containers
         confirmed[element.index] = element.role in _CONTAINER_BONUS or confirmed[above]
     within = ARTICLE if confirmed[main.index] else INSIDE
 
@@ -69,15 +78,36 @@ def _places(page: Page) -> list[int]:
     return places
 
 
+def _continuations(page: Page, main: Element) -> set[Element]:
+    """Later twins of the main container that open with a long paragraph, as after an advert."""
+    twins, latest = set(), main.index
+    for text, _, element in page.blocks:
+        twin = element.parent
+        if element.tag == "p" and twin.index > latest and twin.parent is main.parent:
+            is_alike = (twin.tag, twin.attributes) == (main.tag, main.attributes)
+            if is_alike and main.attributes and text.count(" ") >= _LONG_PARAGRAPH_WORDS:
+                twins.add(twin)
+        latest = max(latest, element.index)
+    return twins
+
+
 def _furniture_marks(page: Page) -> list[str]:
     """For each element, the role that makes it or an ancestor furniture, or "".
 
-    A class name or a form does not count if it wraps the main element, or a headline together
-    with most of the page's text.
+    An unmarked element that opens with a title such as "Comments" is suspect too. Suspicion does
+    not count if the element wraps the main one, or a headline together with most of the text.
     """
     chars = [0] * len(page.elements)
+    roles = [element.role for element in page.elements]
+    latest = 0
     for text, _, element in page.blocks:
         chars[element.index] += 0 if element.tag == "h1" else len(text)
+        # Elements are numbered as they open, so one after all that have had text has had none.
+        opened = element.parent if element.parent and element.parent.index > latest else element
+        is_part = opened.index > latest and opened.tag not in ("body", "html", "tr")
+        if is_part and len(text) < 40 and _FURNITURE_TITLE.fullmatch(text):
+            roles[opened.index] = roles[opened.index] or "suspect"
+        latest = max(latest, element.index)
     holds = [{"h1": 1, "main": 2}.get(element.tag, 0) for element in page.elements]
     for element in page.elements[:0:-1]:
         chars[element.parent.index] += chars[element.index]
@@ -85,7 +115,7 @@ def _furniture_marks(page: Page) -> list[str]:
 
     marks = [""]
     for element in page.elements[1:]:
-        n, role, inherited = element.index, element.role, marks[element.parent.index]
+        n, role, inherited = element.index, roles[element.index], marks[element.parent.index]
         wraps_page = holds[n] == 2 or holds[n] == 1 and 2 * chars[n] > chars[0]
         marked = role == "furniture" or role in ("suspect", "header") and not wraps_page
         marks.append(role if marked and inherited in ("", "header") else inherited)
@@ -125,14 +155,17 @@ def _main_container(page: Page, marks: list[str]) -> Element:
 def _edges(page: Page, places: list[int]) -> list[tuple[int, int, float]]:
     """Tie each block to the one before it, and to its last sibling with the same tag.
 
-    Closeness falls with the distance in the tree, and is slight across the border of furniture.
+    Closeness falls with the distance in the tree, is halved between different tags, and is slight
+    across the border of furniture.
     """
     edges = []
     last_sibling: dict[tuple, int] = {}
     for n, (_, _, element) in enumerate(page.blocks):
         is_furniture = places[n] == FURNITURE
         if n:
-            closeness = 1 / max(_distance(page.blocks[n - 1][2], element) - 1, 1)
+            previous = page.blocks[n - 1][2]
+            likeness = 1.0 if previous.tag == element.tag else 0.5
+            closeness = likeness / max(_distance(previous, element) - 1, 1)
             across = is_furniture != (places[n - 1] == FURNITURE)
             edges.append((n - 1, n, closeness / 8 if across else closeness))
         kind = (element.parent, element.tag, is_furniture)

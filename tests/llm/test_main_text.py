@@ -35,6 +35,12 @@ LAYOUTS = [
        <section><p>{b}</p><p>{c}</p></section>{menu}</div><p hidden>{y}</p></form>""",
     """<main><div><h1>{title}</h1><p>{a}</p><p>{b}</p><ul><li>{c}</ul></div>
        <div><h3>More</h3><p>{z}</p>{menu}</div><div><div><p>{y}</p></div></div></main>""",
+    """<div><div class=q1><h1>{title}</h1><p>{a}</p><div><a href=/go>{x}</a></div><p>{b}</p></div>
+       <div class=q2>{x}</div><div class=q1><p>{c}</p></div></div>""",
+    """<div><h2>{title}</h2><p>{a}</p><div><small>Advertisement</small><p>{x}</p></div><p>{b}</p>
+       <p>{c}</p></div><div><h3>6 Comments</h3><p>{y}<p>{z}<p>{y}<p>{z}<p>{y}<p>{z}</div>""",
+    """<div class=row><p>{y}</p></div><div class=row><h1>{title}</h1><p>{a}<p>{b}<p>{c}</div>
+       <div class=row><h4>Ann</h4><p>{z}</p></div><div class=row><p>{x}</p></div>""",
 ]
 
 
