@@ -26,7 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,7 +34,7 @@ from lastro.llm.batches import bounds_of, pieces, run_starts
 from lastro.llm.frames import LAST_ID, Carried, text_bytes
 from lastro.llm.words import RunningHash, Words, odd_constants
 
-_MESSAGE = "recipient long, sender long, payload binary"
+_MESSAGE = "recipient int, sender long, payload binary"
 _RESULTS = """text string, n_words long, n_removed long,
     removed_spans array<struct<start:long,end:long>>"""
 _WORKING_COLUMNS = ["block", "rank", "draw", "text"]
@@ -75,23 +75,28 @@ def remove_repeated_passages(
     draw = F.shiftrightunsigned(F.xxhash64(given.doc_id, given.text), 1)
     blocks = given.rows.withColumns(
         {
-            "block": F.shiftright(F.shiftright(draw, 32) * n_blocks, 31),
+            "block": F.shiftright(F.shiftright(draw, 32) * n_blocks, 31).cast("int"),
             "rank": F.coalesce(given.doc_id, F.lit(LAST_ID)),
             "draw": draw,
             "text": given.text,
         }
     )
     others = given.without("text")
-    blocks = blocks.select(*others.rows.columns, *_WORKING_COLUMNS).groupBy("block")
+    tasks = min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_blocks)
 
+    def each(rows: DataFrame, number: str = "recipient") -> GroupedData:
+        """Blocks and slices are few and large, so they are dealt in turn and not by hash."""
+        return rows.repartitionById(tasks, F.col(number)).groupBy(number)
+
+    blocks = each(blocks.select(*others.rows.columns, *_WORKING_COLUMNS), "block")
     sketches = blocks.applyInArrow(lambda block: steps.sketch(block), _MESSAGE)
-    estimates = sketches.groupBy("recipient").applyInArrow(lambda got: steps.merge(got), _MESSAGE)
-    suspects = blocks.cogroup(estimates.groupBy("recipient")).applyInArrow(
+    estimates = each(sketches).applyInArrow(lambda got: steps.merge(got), _MESSAGE)
+    suspects = blocks.cogroup(each(estimates)).applyInArrow(
         lambda block, got: steps.suspects(block, got), _MESSAGE
     )
-    repeats = suspects.groupBy("recipient").applyInArrow(_later_occurrences, _MESSAGE)
+    repeats = each(suspects).applyInArrow(_later_occurrences, _MESSAGE)
     results = StructType.fromDDL(_RESULTS)
-    cleaned = blocks.cogroup(repeats.groupBy("recipient")).applyInArrow(
+    cleaned = blocks.cogroup(each(repeats)).applyInArrow(
         lambda block, got: steps.cut(block, got),
         StructType(others.rows.schema.fields + results.fields),
     )
@@ -236,7 +241,7 @@ def _messages(sender: int, recipients: np.ndarray, values: np.ndarray) -> pa.Tab
     payloads = [cells[start:stop].T.tobytes() for start, stop in pairwise([*starts, len(values)])]
     return pa.table(
         {
-            "recipient": recipients[starts].astype(np.int64),
+            "recipient": recipients[starts].astype(np.int32),
             "sender": np.full(len(starts), sender, np.int64),
             "payload": pa.array(payloads, pa.binary()),
         }
