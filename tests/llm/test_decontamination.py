@@ -65,7 +65,7 @@ def test_the_seed_join_misses_no_pair(spark, spread, no_broadcasts, common_seed_
 
 def test_reordered_and_restyled_leaks_among_odd_rows(spark):
     random = Random(3)
-    a, b, c, d = (prose(random, 5) + " é" for _ in range(4))
+    a, b, c, d = (prose(random, 6) + "é" for _ in range(4))
     leaks = [
         f"{c}. {prose(random, 50_000)} {a}\n{d} filler {b}",
         re.sub(" ", "’ — ", f"{a} {b} {c} {d}".upper()),
