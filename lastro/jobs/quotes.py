@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from lastro import schemas
 from lastro.operators.quotes import loading
 from lastro.operators.stocks.holdings import held_tickers
-from lastro.session import checkpointed
+from lastro.session import checkpointed, in_parallel
 from lastro.sources.payloads import EQUITIES, check_payloads, readable_quotes, unusable_payloads
 from lastro.sources.tables import Load
 from lastro.sources.warehouse import Warehouse
@@ -43,8 +43,12 @@ def load_series(
     if finished := warehouse.table(schemas.PRICES).finished_load(label):
         return finished
     quotes, unusable = check_payloads(loading.payloads_of(payloads, series))
-    warehouse.quarantine("payloads").replace(unusable)
-    return _load(series, quotes, warehouse, as_of, start_date, label)
+    load, _ = in_parallel(
+        warehouse.spark,
+        lambda: _load(series, quotes, warehouse, as_of, start_date, label),
+        lambda: warehouse.quarantine("payloads").replace(unusable),
+    )
+    return load
 
 
 def load_held_tickers(
