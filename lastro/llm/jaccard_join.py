@@ -1,7 +1,9 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding.
 
 1. Equal texts become one node, so copies cost nothing further.
-2. Nodes are shuffled on their band hashes. Those that share a bucket are candidates.
+2. Nodes are shuffled on their band hashes. Those that share a bucket are candidates. A passage that
+   many texts have fills buckets with texts that are not similar, so an overfull bucket is split by
+   its texts' rarest n-grams, which loses no link.
 3. Candidates are gathered in groups of neighbours, which are cut into blocks of bounded size. Two
    blocks make a tile if their groups share a bucket. Every candidate pair lies in exactly one
    tile, however large its bucket is, and a text travels once per tile instead of once per pair.
@@ -28,6 +30,7 @@ from lastro.llm.batches import map_texts, pieces
 from lastro.llm.components import connected_components
 from lastro.llm.frames import LAST_ID, Carried, broadcast_if_small, fetch, text_bytes, text_digest
 from lastro.llm.minhash import Banding, band_hashes, jaccard_matrix, ngram_hashes
+from lastro.llm.prefix_filter import rare_ngram_buckets
 from lastro.operators.keyed import lookup, union_all
 from lastro.session import saved
 
@@ -43,7 +46,8 @@ class Similarity:
 
     Banding is chosen, within `max_hashes`, to find a link right at the threshold with probability
     `recall`; closer pairs are found more surely still. A task verifies about two blocks of
-    `block_bytes` of text at a time.
+    `block_bytes` of text at a time, and a bucket is split if more than `split_above` of its texts
+    look unrelated. These two change the cost and lose no link.
     """
 
     n: int = 5
@@ -51,6 +55,7 @@ class Similarity:
     recall: float = 0.9999
     max_hashes: int = 128
     block_bytes: int = 2 << 20
+    split_above: int = 256
 
     @property
     def banding(self) -> Banding:
@@ -134,7 +139,8 @@ def _classify(given: Carried, similarity: Similarity) -> DataFrame:
 def _verified_links(given: Carried, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of a node, a number of `partners` that it links to, and a `root` connected to it."""
     texts = given.rows.select(given.row_key, given.text.alias("text"))
-    candidates = saved(fetch(texts, saved(_gathered_candidates(nodes)), "row_key"))
+    gathered = _gathered_candidates(nodes, _shared_buckets(nodes, texts, similarity))
+    candidates = saved(fetch(texts, saved(gathered), "row_key"))
     members = _in_blocks(candidates, similarity.block_bytes)
     crowded = members.where("n_blocks > 1")
     if not crowded.count():
@@ -150,20 +156,55 @@ def _verified_links(given: Carried, nodes: DataFrame, similarity: Similarity) ->
     return _verify(tiles, similarity).unionByName(within)
 
 
-def _gathered_candidates(nodes: DataFrame) -> DataFrame:
+def _shared_buckets(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows of (node, bucket, hub) for the buckets of two nodes or more. The hub is the lowest."""
+    entries = nodes.select("node", "head.row_key", F.explode("bands").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n"))
+    buckets = saved(buckets.where("n > 1"))
+    shared = entries.drop("row_key").join(broadcast_if_small(buckets.drop("n")), "bucket")
+    overfull = _overfull_buckets(entries, buckets, similarity)
+    if overfull is None:
+        return shared
+
+    members = entries.join(overfull, "bucket", "left_semi").drop("bucket").distinct()
+    crowd = fetch(texts, saved(members), "row_key").drop("row_key")
+    finer = rare_ngram_buckets(crowd, similarity.n, similarity.threshold)
+    return shared.join(overfull, "bucket", "left_anti").unionByName(finer)
+
+
+def _overfull_buckets(
+    entries: DataFrame, buckets: DataFrame, similarity: Similarity
+) -> DataFrame | None:
+    """The buckets with more than `split_above` strangers, or None if there are none.
+
+    A text among its near copies meets them in many bands, and no split would part it from them. A
+    stranger is in fewer large buckets than a pair at the threshold is expected to share.
+    """
+    large = buckets.where(F.col("n") > similarity.split_above).select("bucket")
+    if not large.count():
+        return None
+    banding = similarity.banding
+    strangers = (
+        entries.join(broadcast_if_small(large), "bucket")
+        .groupBy("node")
+        .agg(F.collect_list("bucket").alias("large"))
+        .where(F.size("large") < banding.bands * similarity.threshold**banding.rows)
+    )
+    counts = strangers.select(F.explode("large").alias("bucket")).groupBy("bucket").count()
+    overfull = saved(counts.where(F.col("count") > similarity.split_above).select("bucket"))
+    return broadcast_if_small(overfull) if overfull.count() else None
+
+
+def _gathered_candidates(nodes: DataFrame, shared: DataFrame) -> DataFrame:
     """The nodes that share buckets, each with those `buckets` and a `group`.
 
     A group is numbered like its centre, the lowest node within two buckets' reach. Any grouping
     gives the same links; this one keeps the tiles few.
     """
-    entries = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n"))
-    shared = saved(buckets.where("n > 1").drop("n"))
-    near = saved(
-        entries.join(broadcast_if_small(shared), "bucket")
-        .groupBy("node")
-        .agg(F.min("hub").alias("hub"), F.collect_list("bucket").alias("buckets"))
-    ).select("node", "hub", F.explode("buckets").alias("bucket"))
+    per_node = shared.groupBy("node").agg(
+        F.min("hub").alias("hub"), F.collect_set("bucket").alias("buckets")
+    )
+    near = saved(per_node).select("node", "hub", F.explode("buckets").alias("bucket"))
     reach = near.groupBy("bucket").agg(F.min("hub").alias("group"))
     return (
         lookup(near, reach, ["bucket"])

@@ -49,6 +49,16 @@ def ngram_hashes(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return RunningHash(words.hashes())(firsts, np.repeat(widths, counts)), counts
 
 
+def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, pa.ListArray]:
+    """How many different word n-grams each text has, and their hashes."""
+    hashes, counts = ngram_hashes(texts, n)
+    owners = np.repeat(np.arange(len(counts)), counts)
+    hashes = hashes[np.lexsort([hashes, owners])]
+    distinct = run_starts(hashes, owners)
+    sizes = np.bincount(owners[distinct], minlength=len(counts))
+    return sizes, hash_lists(bounds_of(sizes), hashes[distinct])
+
+
 def band_hashes(texts: pa.Array, n: int, banding: Banding) -> pa.ListArray:
     """One hash per band for each text, and none for a text without words."""
     hashes, counts = ngram_hashes(texts, n)
