@@ -14,11 +14,15 @@ blocks, and its counters lie in that slice.
 
 Blocks and slices exchange one packed message per pair. A block sends a window twice at most, so a
 passage that is everywhere costs its slice no more than two entries per block.
+
+Rows that agree in id and text would all fall in one block. Where they would overfill it, only one
+takes part: each window of the others repeats that one's, so they are cut wherever they lie.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -30,9 +34,11 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lastro.llm.batches import bounds_of, pieces, run_starts
-from lastro.llm.frames import LAST_ID, Carried, text_bytes
+from lastro.llm.batches import Rows, bounds_of, pieces, run_starts
+from lastro.llm.frames import LAST_ID, Carried, broadcast_if_small, text_bytes
 from lastro.llm.words import RunningHash, Words, odd_constants
+from lastro.operators.keyed import with_group_totals
+from lastro.session import saved
 
 _MESSAGE = "recipient int, sender long, payload binary"
 _RESULTS = """text string, n_words long, n_removed long,
@@ -66,41 +72,65 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("A window must have at least one word")
     given = Carried(docs)
-    size = given.rows.agg(F.sum(text_bytes(given.text) + _ROW_BYTES)).first()[0] or 0
+    others = given.without("text")
+    rows = given.rows.select(
+        *others.rows.columns,
+        F.coalesce(given.doc_id, F.lit(LAST_ID)).alias("rank"),
+        F.shiftrightunsigned(F.xxhash64(given.doc_id, given.text), 1).alias("draw"),
+        given.text.alias("text"),
+    )
+    weight = F.sum(text_bytes(F.col("text")) + _ROW_BYTES)
+    overfills = (F.count("*") > 1) & (weight > block_bytes)
+    loads = rows.groupBy("draw").agg(weight.alias("size"), overfills.alias("overfills"))
+    size, any_overfills = loads.agg(F.sum("size"), F.max("overfills")).first()
+
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(size / block_bytes), cores)
+    n_blocks = max(math.ceil((size or 0) / block_bytes), cores)
     steps = _Steps(window, n_blocks, sketch_depth, counters_per_window)
+    if any_overfills:
+        rows, copies = _split_off_copies(rows, loads.where("overfills").select("draw"))
+        emptied = copies.mapInArrow(lambda some: steps.cut_copies(some), _with_results(copies))
+        cleaned = _cleaned_in_blocks(rows, steps).unionByName(emptied)
+    else:
+        cleaned = _cleaned_in_blocks(rows, steps)
+    return others.restore(cleaned, *StructType.fromDDL(_RESULTS).names)
 
-    # Block numbers rise with `draw`, so the order of tied rows does not depend on their count.
-    draw = F.shiftrightunsigned(F.xxhash64(given.doc_id, given.text), 1)
-    blocks = given.rows.withColumns(
-        {
-            "block": F.shiftright(F.shiftright(draw, 32) * n_blocks, 31).cast("int"),
-            "rank": F.coalesce(given.doc_id, F.lit(LAST_ID)),
-            "draw": draw,
-            "text": given.text,
-        }
-    )
-    others = given.without("text")
-    tasks = min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_blocks)
 
-    def each(rows: DataFrame, number: str = "recipient") -> GroupedData:
+def _with_results(rows: DataFrame) -> StructType:
+    """The schema of `rows` once the results have replaced the working columns."""
+    carried = rows.drop(*_WORKING_COLUMNS).schema
+    return StructType(carried.fields + StructType.fromDDL(_RESULTS).fields)
+
+
+def _split_off_copies(rows: DataFrame, draws: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with only one left for each of the `draws`, and the copies that were taken out."""
+    draws = broadcast_if_small(saved(draws))
+    numbered = rows.join(draws, "draw").withColumn("copy", F.monotonically_increasing_id())
+    marked = with_group_totals(saved(numbered), ["draw"], first_copy=F.min("copy"))
+    firsts = marked.where("copy = first_copy").select(*rows.columns)
+    copies = marked.where("copy > first_copy").select(*rows.columns)
+    return firsts.unionByName(rows.join(draws, "draw", "left_anti")), copies
+
+
+def _cleaned_in_blocks(rows: DataFrame, steps: _Steps) -> DataFrame:
+    tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), steps.n_slices)
+
+    def each(members: DataFrame, number: str = "recipient") -> GroupedData:
         """Blocks and slices are few and large, so they are dealt in turn and not by hash."""
-        return rows.repartitionById(tasks, F.col(number)).groupBy(number)
+        return members.repartitionById(tasks, F.col(number)).groupBy(number)
 
-    blocks = each(blocks.select(*others.rows.columns, *_WORKING_COLUMNS), "block")
+    # Block numbers rise with `draw`, so the order of tied rows does not depend on their count.
+    block_number = F.shiftright(F.shiftright("draw", 32) * steps.n_slices, 31).cast("int")
+    blocks = each(rows.withColumn("block", block_number), "block")
     sketches = blocks.applyInArrow(lambda block: steps.sketch(block), _MESSAGE)
     estimates = each(sketches).applyInArrow(lambda got: steps.merge(got), _MESSAGE)
     suspects = blocks.cogroup(each(estimates)).applyInArrow(
         lambda block, got: steps.suspects(block, got), _MESSAGE
     )
     repeats = each(suspects).applyInArrow(_later_occurrences, _MESSAGE)
-    results = StructType.fromDDL(_RESULTS)
-    cleaned = blocks.cogroup(each(repeats)).applyInArrow(
-        lambda block, got: steps.cut(block, got),
-        StructType(others.rows.schema.fields + results.fields),
+    return blocks.cogroup(each(repeats)).applyInArrow(
+        lambda block, got: steps.cut(block, got), _with_results(rows)
     )
-    return others.restore(cleaned, *results.names)
 
 
 def count_min_estimates(addresses: np.ndarray, depth: int, width: int) -> np.ndarray:
@@ -171,6 +201,12 @@ class _Steps:
             words_before += len(words.starts)
         return pa.concat_tables(cleaned)
 
+    def cut_copies(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (piece for batch in batches for piece in pieces(batch)):
+            words = Words(piece["text"])
+            every_window = words.windows(self.window)[0]
+            yield from _without(piece, words, every_window, self.window).to_batches()
+
     def _hashes(self, words: Words, firsts: np.ndarray, seed: int) -> np.ndarray:
         return RunningHash(words.hashes(seed), seed)(firsts, self.window)
 
@@ -196,7 +232,7 @@ def _earliest_and_later(occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return earliest, np.delete(np.arange(len(order)), earliest)
 
 
-def _without(piece: pa.Table, words: Words, firsts: np.ndarray, window: int) -> pa.Table:
+def _without(piece: Rows, words: Words, firsts: np.ndarray, window: int) -> pa.Table:
     """The results for a piece of a block, given the first words of its repeated windows."""
     owners = np.searchsorted(words.bounds, firsts, "right") - 1
     opening = run_starts(owners, np.cumsum(np.diff(firsts, prepend=0) > window))

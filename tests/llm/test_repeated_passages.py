@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from lastro.llm import queries
+from lastro.llm import queries, repeated_passages
 from lastro.llm.repeated_passages import count_min_estimates, remove_repeated_passages
 from tests.builders import tuples
 from tests.llm import corpus
@@ -65,6 +65,27 @@ def test_layout_ties_and_clashing_columns(spark):
     corpus.assert_clashing_columns_survive(cleaned)
 
 
+def test_a_much_repeated_row_enters_its_block_once(spark, spread, no_broadcasts, monkeypatch):
+    clean, in_blocks = repeated_passages._cleaned_in_blocks, []
+
+    def watched(rows, *rest):
+        in_blocks.append(rows.count())
+        return clean(rows, *rest)
+
+    monkeypatch.setattr(repeated_passages, "_cleaned_in_blocks", watched)
+    rows = [(None, " p q r\n"), (2, "a b c d"), (3, "short"), (None, None)] * 60
+    rows += [(1, "c d e"), (2, "a b x"), (4, "b c"), (4, "b c")]
+    docs = corpus.with_clashing_columns(documents(spark, rows), "copy", "first_copy")
+    split, whole = (
+        remove_repeated_passages(docs, window=2, block_bytes=size).collect()
+        for size in (2000, 1 << 20)
+    )
+    assert in_blocks == [8, len(rows)]
+    assert sorted(map(repr, split)) == sorted(map(repr, whole))
+    assert [row.text for row in split].count(" p q r\n") == 1
+    corpus.assert_clashing_columns_survive(split)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
