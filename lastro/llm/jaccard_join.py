@@ -167,7 +167,7 @@ def _shared_buckets(nodes: DataFrame, texts: DataFrame, similarity: Similarity)
         return shared
 
     members = entries.join(overfull, "bucket", "left_semi").drop("bucket").distinct()
-    crowd = fetch(texts, saved(members), "row_key").drop("row_key")
+    crowd = texts.join(broadcast_if_small(members), "row_key").drop("row_key")
     finer = rare_ngram_buckets(crowd, similarity.n, similarity.threshold)
     return shared.join(overfull, "bucket", "left_anti").unionByName(finer)
 

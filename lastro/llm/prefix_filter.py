@@ -25,7 +25,8 @@ def rare_ngram_buckets(texts: DataFrame, n: int, threshold: float) -> DataFrame:
     """Rows of (node, bucket, hub) in which any two similar rows of (node, text) share a bucket.
 
     A bucket has two nodes or more, and its hub is the lowest. N-grams that bring the same nodes
-    together give the same bucket, so rows may repeat.
+    together give the same bucket, so rows may repeat. So may those of `texts`: that makes their
+    n-grams look more common, but any order is right as long as all texts use the same.
     """
     early = saved(_ranked_ngrams(texts, n).where(F.col("share_left") >= threshold - _SLACK))
     buckets = early.groupBy("ngram").agg(
@@ -44,7 +45,7 @@ def _ranked_ngrams(texts: DataFrame, n: int) -> DataFrame:
     sets = map_texts(texts, lambda some: ngram_sets(some, n), "size long, ngrams array<long>")
     held = saved(sets).select("node", "size", F.explode("ngrams").alias("ngram"))
     counts = saved(held.groupBy("ngram").agg(F.count("*").alias("holders")).where("holders > 1"))
-    commonest_first = F.sort_array(F.collect_list(F.struct("holders", "ngram")), asc=False)
+    commonest_first = F.sort_array(F.collect_set(F.struct("holders", "ngram")), asc=False)
     return (
         held.join(broadcast_if_small(counts), "ngram")
         .groupBy("node", "size")
