@@ -24,7 +24,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -34,7 +33,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lastro.llm.batches import Rows, bounds_of, pieces, run_starts
+from lastro.llm.batches import Rows, bounds_of, pieces, ranges, run_starts
 from lastro.llm.frames import LAST_ID, Carried, broadcast_if_small, text_bytes
 from lastro.llm.words import RunningHash, Words, odd_constants
 from lastro.operators.keyed import with_group_totals
@@ -273,13 +272,16 @@ def _messages(sender: int, recipients: np.ndarray, values: np.ndarray) -> pa.Tab
     hardly vary, thus lie together, and the shuffle's compression removes them.
     """
     starts = run_starts(recipients)
-    cells = values.view(np.uint8).reshape(-1, values.itemsize)
-    payloads = [cells[start:stop].T.tobytes() for start, stop in pairwise([*starts, len(values)])]
+    counts, width = np.diff(starts, append=len(values)), values.itemsize
+    cells, data = values.view(np.uint8).reshape(-1, width), np.empty(values.nbytes, np.uint8)
+    for nth, places in enumerate(_byte_places(counts, width)):
+        data[places] = cells[:, nth]
+    buffers = [None, pa.py_buffer(bounds_of(counts * width).astype(np.int32)), pa.py_buffer(data)]
     return pa.table(
         {
             "recipient": recipients[starts].astype(np.int32),
             "sender": np.full(len(starts), sender, np.int64),
-            "payload": pa.array(payloads, pa.binary()),
+            "payload": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
         }
     )
 
@@ -288,6 +290,17 @@ def _opened(messages: pa.Table, kind: np.dtype | str) -> tuple[np.ndarray, np.nd
     """The sender of each value in the messages, and the values."""
     width = np.dtype(kind).itemsize
     counts = pc.binary_length(messages["payload"]).to_numpy() // width
-    payloads = (np.frombuffer(payload, np.uint8) for payload in messages["payload"].to_pylist())
-    values = np.frombuffer(b"".join(data.reshape(width, -1).T.tobytes() for data in payloads), kind)
-    return np.repeat(messages["sender"].to_numpy(), counts), values
+    data = np.frombuffer(b"".join(messages["payload"].to_numpy()), np.uint8)
+    cells = np.column_stack([data[places] for places in _byte_places(counts, width)])
+    return np.repeat(messages["sender"].to_numpy(), counts), cells.ravel().view(kind)
+
+
+def _byte_places(counts: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Where adjoining payloads of so many values hold all first bytes, all second ones, and so on.
+
+    In a very large corpus most messages hold one value, so nothing may loop over them.
+    """
+    places, steps = ranges(bounds_of(counts)[:-1] * width, counts), np.repeat(counts, counts)
+    for _ in range(width):
+        yield places
+        places = places + steps
