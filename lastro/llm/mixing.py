@@ -12,18 +12,16 @@ follows from the weights alone, and each row finds its slot from it by a join an
 from __future__ import annotations
 
 import heapq
-import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastro.llm.frames import Carried, with_offsets
+from lastro.llm.frames import Carried, broadcast_if_small, with_offsets
 from lastro.session import saved
 
-# These bound the table of one period, which is broadcast, and the plan's list of sources.
-MAX_PERIOD = 20_000
+# Bounds the plan's list of sources.
 MAX_SOURCES = 256
 
 Weights = Mapping[str | None, int]
@@ -54,8 +52,8 @@ def mix_sources(
     names = [name for name, weight in weights.items() if weight]
     if block_size < 1 or any(weight < 0 or weight % 1 for weight in weights.values()):
         raise ValueError("Weights must be whole numbers from 0, and the block size at least 1")
-    if len(names) > MAX_SOURCES + 1 or sum(weights.values()) > MAX_PERIOD:
-        raise ValueError(f"At most {MAX_SOURCES} sources may weigh at most {MAX_PERIOD} together")
+    if len(names) > MAX_SOURCES + 1:
+        raise ValueError(f"At most {MAX_SOURCES} sources may have a weight")
 
     given = Carried(docs)
     items = saved(
@@ -89,7 +87,8 @@ def mix_sources(
 
     listed = F.from_json(F.lit(str([slot for own in slots for slot in own])), "array<long>")
     turns = docs.sparkSession.range(1).select(F.posexplode(listed).alias("turn", "period_slot"))
-    scheduled = placed.join(F.broadcast(turns), F.expr("turn = first_turn + block % share"), "left")
+    own_turn = F.expr("turn = first_turn + block % share")
+    scheduled = placed.join(broadcast_if_small(turns), own_turn, "left")
     scheduled = scheduled.withColumn("slot", F.expr(f"block DIV share * {period} + period_slot"))
     return given.join_back(
         scheduled.selectExpr(
@@ -128,8 +127,8 @@ def tempered_weights(
     """Weights that hold back the large sources and need no source to repeat.
 
     A source up to the mean size is used whole. One that is k times as large counts as
-    k ** (1 / temperature) times the mean. The null source, those beyond the `MAX_SOURCES` largest
-    and those too small for one slot in a period share the weight under None.
+    k ** (1 / temperature) times the mean. A weight is the number of blocks that hold that much.
+    The null source and those beyond the `MAX_SOURCES` largest share the weight under None.
     """
     given = Carried(docs)
     source = given["source"].cast("string").alias("source")
@@ -142,13 +141,9 @@ def tempered_weights(
     (wanted,) = sizes.agg(F.sum("wanted")).first()
     largest = sizes.where("source IS NOT NULL").orderBy(F.desc("size"), "source").take(MAX_SOURCES)
 
-    # What one unit of weight stands for: a block, or one block in each of several periods.
-    periods = math.ceil(wanted / block_size / (MAX_PERIOD - MAX_SOURCES - 1))
-    unit = block_size * periods
-    amounts = {row.source: row.wanted for row in largest if periods == 1 or row.wanted >= unit}
+    amounts = {row.source: row.wanted for row in largest}
     amounts[None] = wanted - sum(amounts.values())
-    whole = math.ceil if periods == 1 else math.floor
-    return {name: weight for name, amount in amounts.items() if (weight := whole(amount / unit))}
+    return {name: -(-amount // block_size) for name, amount in amounts.items() if amount}
 
 
 def _size(given: Carried, size: str | None) -> Column:

@@ -77,12 +77,17 @@ def test_tempered_weights_hold_back_only_large_sources_and_pool_the_tail(spark,
     docs = sources(spark, {"hot": 400, "a": 60, "b": 30, "c": 7, None: 3})
     monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
     assert tempered_weights(docs, block_size=10) == {"hot": 20, "a": 6, "b": 3, None: 1}
+    assert tempered_weights(docs, block_size=1) == {"hot": 200, "a": 60, "b": 30, None: 10}
 
-    # Over several periods, rounding must not let a tiny source end the mix early.
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 24)
-    weights = tempered_weights(docs, block_size=1)
-    assert weights == {"hot": 13, "a": 4, "b": 2}
-    assert mix_sources(docs, weights, block_size=1).where("in_mix").count() >= 15 * 19
+
+def test_sources_up_to_the_mean_stay_whole_in_a_large_corpus(spark):
+    source = """CASE WHEN id < 15 THEN 'tiny' WHEN id < 46 THEN 'small' WHEN id < 53 THEN NULL
+        WHEN id < 20053 THEN 'hot' ELSE concat('even', id % 20) END AS source"""
+    docs = spark.range(220_053).selectExpr("id AS doc_id", source)
+    mixed = mix_sources(docs, tempered_weights(docs))
+    kept = dict(mixed.where("in_mix").groupBy("source").count().collect())
+    assert kept["hot"] == pytest.approx(math.sqrt(2) * kept["even0"], abs=16)
+    assert (kept.get("tiny", 0), kept.get("small", 0), kept.get(None, 0)) == (15, 31, 7)
 
 
 def test_an_empty_table_and_bad_weights(spark):
