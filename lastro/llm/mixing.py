@@ -4,27 +4,36 @@ A source's documents are cut into blocks, and the mix is a row of slots with one
 j (from 0) of a source with share w is released at slot floor(j / w) and is due before slot
 ceil((j + 1) / w). Each slot takes the released block with the earliest deadline. Every block then
 meets its deadline, so after any t slots a source has had t * w blocks, to within less than one.
+Sorting by deadline would not do: a large source would run ahead of its releases.
 
-With whole-number weights that order repeats after as many slots as they add up to. One period
-follows from the weights alone, and each row finds its slot from it by a join and arithmetic.
+With whole-number weights that order repeats after as many slots as they add up to. Sources of equal
+weight have the same releases and deadlines, so they form a tier and take their turns one after
+another. One period follows from the tiers alone, and each row finds its slot from it by joins.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate, batched
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.llm.frames import Carried, broadcast_if_small, with_offsets
-from lastro.session import saved
+from lastro.operators.keyed import lookup
+from lastro.session import saved, work_folder
+from lastro.sources.filesystem import glob_literal
 
-# Bounds the plan's list of sources.
-MAX_SOURCES = 256
+# A period is written out in pieces of this many runs, so its length costs no memory.
+RUNS_PER_WRITE = 200_000
 
-Weights = Mapping[str | None, int]
+_BAD_WEIGHTS = "Weights must be whole numbers from 0, one for each source"
+
+Weights = Mapping[str | None, int] | DataFrame
+# Each tier's weight and its number of sources.
+Tiers = Sequence[tuple[int, int]]
 
 
 def mix_sources(
@@ -36,126 +45,158 @@ def mix_sources(
 ) -> DataFrame:
     """Add each row's target_share, block, release, deadline, slot, position and `in_mix`.
 
-    `weights` gives each `source` a whole number, such as {"web": 7, "books": 3}. The key None
-    pools the null source and all that are not named. A block is `block_size` rows, or that much of
-    the column `size`, such as tokens; a row belongs to the block in which it begins. Within a
-    source, rows come in an order that `seed` shuffles. Sorting by `position` gives the stream.
+    `weights` gives each `source` a whole number, such as {"web": 7, "books": 3}, or is a table of
+    (source, weight) of any length. The null source's weight also covers all that are not named.
+    A block is `block_size` rows, or that much of the column `size`, such as tokens; a row belongs
+    to the block in which it begins. Within a source, rows come in an order that `seed` shuffles.
+    Sorting by `position` gives the stream.
 
     The mix ends at the first slot whose source has run out, for the weights cannot hold beyond
     it. Later rows keep their places, with `in_mix` false. A source without any rows gives up its
     weight, and rows of a source without weight have no place and are not in the mix.
 
-    Equal deadlines go to the source named first. A size that is null or below 1 counts as 1, texts
-    of any length are only carried, and repeated rows each get a position. Other columns pass
-    through unless a result has their name. An empty table gives no rows.
+    Equal deadlines go to the source named first or, with a table, to the heavier one and then by
+    name. A size that is null or below 1 counts as 1, texts of any length are only carried, and
+    repeated rows each get a position. Other columns pass through unless a result has their name.
+    An empty table gives no rows.
     """
-    names = [name for name, weight in weights.items() if weight]
-    if block_size < 1 or any(weight < 0 or weight % 1 for weight in weights.values()):
-        raise ValueError("Weights must be whole numbers from 0, and the block size at least 1")
-    if len(names) > MAX_SOURCES + 1:
-        raise ValueError(f"At most {MAX_SOURCES} sources may have a weight")
-
+    if block_size < 1:
+        raise ValueError("The block size must be at least 1")
+    listed = _weight_table(docs.sparkSession, weights)
     given = Carried(docs)
-    items = saved(
-        given.rows.select(
-            given.row_key,
-            _stream(given["source"].cast("string"), weights, names).alias("stream"),
-            F.xxhash64(F.lit(seed), given.doc_id).alias("draw"),
-            _size(given, size).alias("size"),
-            # Lets even the copies of one repeated row be spread over tasks.
-            F.monotonically_increasing_id().alias("copy"),
-        )
+    items = given.rows.select(
+        given.row_key,
+        given["source"].cast("string").alias("source"),
+        F.xxhash64(F.lit(seed), given.doc_id).alias("draw"),
+        _size(given, size).alias("size"),
+        # Lets even the copies of one repeated row be spread over tasks.
+        F.monotonically_increasing_id().alias("copy"),
     )
-    found = dict(items.groupBy("stream").agg(F.sum("size")).collect())
-    totals = [found.get(stream, 0) for stream in range(len(names))]
-    shares = [int(weights[name]) if total else 0 for name, total in zip(names, totals)]
-    slots, period = pfair_period(shares), sum(shares)
-    n_blocks = (-(-total // block_size) for total in totals)
-    runs_out = (n // w * period + own[n % w] for n, w, own in zip(n_blocks, shares, slots) if w)
-
-    def of_stream(values: Sequence[int]) -> Column:
-        return F.get(F.lit(list(values)).cast("array<long>"), "stream")
-
-    ordered = with_offsets(items, ["stream", "draw", "row_key", "copy"], offset=F.col("size"))
-    placed = ordered.withColumns(
-        {
-            "offset": F.col("offset") - of_stream(list(accumulate(totals, initial=0))[:-1]),
-            "share": of_stream(shares),
-            "first_turn": of_stream(list(accumulate(shares, initial=0))[:-1]),
-        }
-    ).withColumn("block", F.expr(f"offset DIV {block_size}"))
-
-    listed = F.from_json(F.lit(str([slot for own in slots for slot in own])), "array<long>")
-    turns = docs.sparkSession.range(1).select(F.posexplode(listed).alias("turn", "period_slot"))
-    own_turn = F.expr("turn = first_turn + block % share")
-    scheduled = placed.join(broadcast_if_small(turns), own_turn, "left")
-    scheduled = scheduled.withColumn("slot", F.expr(f"block DIV share * {period} + period_slot"))
+    named = listed.selectExpr("stream AS source", "stream")
+    items = saved(lookup(items, named, ["source"]).drop("source"))
+
+    streams = _ranked_streams(items, listed)
+    counts = streams.groupBy("tier", "share").count().collect()
+    tiers = [(share, count) for _, share, count in sorted(counts)]
+    period = sum(share * count for share, count in tiers)
+    turns = _turn_table(docs.sparkSession, tiers)
+
+    def with_slots(blocks: DataFrame) -> DataFrame:
+        found = lookup(blocks.withColumn("turn", F.expr("block % share")), turns, ["rank", "turn"])
+        return found.withColumn("slot", F.expr(f"block DIV share * {period} + period_slot"))
+
+    first_missing = streams.withColumn("block", F.expr(f"(total - 1) DIV {block_size} + 1"))
+    (end,) = with_slots(first_missing).agg(F.min("slot")).first()
+
+    ranked = lookup(items, streams.select("stream", "rank", "share", "start"), ["stream"])
+    placed_size = F.expr("if(rank IS NULL, 0, size)")
+    ordered = with_offsets(ranked, ["rank", "draw", "row_key", "copy"], offset=placed_size)
+    placed = ordered.withColumn("offset", F.col("offset") - F.col("start"))
+    scheduled = with_slots(placed.withColumn("block", F.expr(f"offset DIV {block_size}")))
+    # A block's number times the period can exceed 64 bits.
+    wide_period = f"CAST({period} AS DECIMAL(18))"
     return given.join_back(
         scheduled.selectExpr(
             "row_key",
             f"coalesce(try_divide(share, {period}), 0) AS target_share",
             "block",
-            f"block * {period} DIV share AS release",
-            f"((block + 1) * {period} + share - 1) DIV share AS deadline",
+            f"block * {wide_period} DIV share AS release",
+            f"((block + 1) * {wide_period} + share - 1) DIV share AS deadline",
             "slot",
             f"slot * {block_size} + offset % {block_size} AS position",
-            f"coalesce(slot < {min(runs_out, default=0)}, false) AS in_mix",
+            f"coalesce(slot < {end or 0}, false) AS in_mix",
         )
     )
 
 
-def pfair_period(weights: Sequence[int]) -> list[list[int]]:
-    """The slots that each source gets in one period, by earliest deadline among released blocks."""
-    period = sum(weights)
-    slots: list[list[int]] = [[] for _ in weights]
-    waiting = [(0, source) for source, weight in enumerate(weights) if weight]
+def pfair_runs(tiers: Tiers) -> Iterator[tuple[int, int, int, int]]:
+    """One period, by earliest deadline among released blocks, as (source, turn, slot, length).
+
+    Sources are numbered through the tiers. In a run, `length` of them from `source` on have their
+    block number `turn` in the slots from `slot` on.
+    """
+    period = sum(weight * count for weight, count in tiers)
+    firsts = list(accumulate((count for _, count in tiers), initial=0))
+    served = [0] * len(tiers)
+    waiting = [(0, tier) for tier, (weight, count) in enumerate(tiers) if weight and count]
     released: list[tuple[int, int]] = []
-    for slot in range(period):
+    slot = 0
+    while slot < period:
         while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            deadline = -(-(len(slots[source]) + 1) * period // weights[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // weights[source], source))
-    return slots
+            _, tier = heapq.heappop(waiting)
+            weight, count = tiers[tier]
+            deadline = -(-(served[tier] // count + 1) * period // weight)
+            heapq.heappush(released, (deadline, tier))
+        _, tier = released[0]
+        weight, count = tiers[tier]
+        turn, member = divmod(served[tier], count)
+        # The next release may bring an earlier deadline.
+        length = min(count - member, (waiting[0][0] if waiting else period) - slot)
+        yield firsts[tier] + member, turn, slot, length
+        slot += length
+        served[tier] += length
+        if member + length == count:
+            heapq.heappop(released)
+            heapq.heappush(waiting, ((turn + 1) * period // weight, tier))
 
 
 def tempered_weights(
     docs: DataFrame, temperature: float = 2.0, block_size: int = 8, size: str | None = None
-) -> dict[str | None, int]:
-    """Weights that hold back the large sources and need no source to repeat.
+) -> DataFrame:
+    """A table of (source, weight) that holds back the large sources and needs none to repeat.
 
     A source up to the mean size is used whole. One that is k times as large counts as
     k ** (1 / temperature) times the mean. A weight is the number of blocks that hold that much.
-    The null source and those beyond the `MAX_SOURCES` largest share the weight under None.
+    Every source has its own, the null source too.
     """
     given = Carried(docs)
     source = given["source"].cast("string").alias("source")
     sizes = saved(given.rows.groupBy(source).agg(F.sum(_size(given, size)).alias("size")))
-    (mean,) = sizes.agg(F.avg("size")).first()
-    if mean is None:
-        return {}
+    mean = F.lit(sizes.agg(F.avg("size")).first()[0]).cast("double")
     tempered = F.ceil(mean * F.pow(F.col("size") / mean, 1 / temperature))
-    sizes = sizes.withColumn("wanted", F.least("size", tempered))
-    (wanted,) = sizes.agg(F.sum("wanted")).first()
-    largest = sizes.where("source IS NOT NULL").orderBy(F.desc("size"), "source").take(MAX_SOURCES)
-
-    amounts = {row.source: row.wanted for row in largest}
-    amounts[None] = wanted - sum(amounts.values())
-    return {name: -(-amount // block_size) for name, amount in amounts.items() if amount}
+    wanted = sizes.withColumn("wanted", F.least("size", tempered))
+    return wanted.selectExpr("source", f"(wanted - 1) DIV {block_size} + 1 AS weight")
 
 
 def _size(given: Carried, size: str | None) -> Column:
     return (F.greatest(given[size], F.lit(1)) if size else F.lit(1)).cast("long")
 
 
-def _stream(source: Column, weights: Weights, names: list[str | None]) -> Column:
-    """A source's index in `names`, or one past their end if it has no weight."""
-
-    def index(name: str | None) -> Column:
-        return F.lit(names.index(name) if name in names else len(names))
-
-    named = [part for name in weights if name is not None for part in (F.lit(name), index(name))]
-    known = F.try_element_at(F.create_map(*named).cast("map<string,int>"), source)
-    return F.coalesce(known, index(None))
+def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    """Each named source as a `stream`, with its weight as `share` and its `tier`."""
+    if isinstance(weights, DataFrame):
+        is_whole = F.expr("count(*) = 1 AND every(coalesce(weight >= 0 AND weight % 1 = 0, false))")
+        if not weights.groupBy("source").agg(is_whole.alias("ok")).where("NOT ok").isEmpty():
+            raise ValueError(_BAD_WEIGHTS)
+        table = weights.selectExpr("source", "weight", "-weight AS tier")
+    else:
+        if any(weight < 0 or weight % 1 for weight in weights.values()):
+            raise ValueError(_BAD_WEIGHTS)
+        columns = {
+            "source": pa.array(list(weights), pa.string()),
+            "weight": pa.array([int(weight) for weight in weights.values()], pa.int64()),
+            "tier": pa.array(range(len(weights)), pa.int64()),
+        }
+        table = spark.createDataFrame(pa.table(columns))
+    return table.selectExpr("string(source) AS stream", "bigint(weight) AS share", "tier")
+
+
+def _ranked_streams(items: DataFrame, listed: DataFrame) -> DataFrame:
+    """The streams with rows and weight: their `total` size, `rank` and the size before them."""
+    totals = items.groupBy("stream").agg(F.sum("size").alias("total"))
+    present = lookup(totals, listed.where("share > 0"), ["stream"], "inner")
+    return saved(with_offsets(present, ["tier", "stream"], rank=F.lit(1), start=F.col("total")))
+
+
+def _turn_table(spark: SparkSession, tiers: Tiers) -> DataFrame:
+    """The `period_slot` of each `turn` that the source of each `rank` has in one period."""
+    names = ["source", "turn", "slot", "length"]
+    folder = work_folder(spark, "period")
+    for piece in batched(pfair_runs(tiers), RUNS_PER_WRITE) if tiers else [()]:
+        columns = [pa.array([run[n] for run in piece], pa.int64()) for n in range(len(names))]
+        spark.createDataFrame(pa.table(columns, names)).write.parquet(folder, mode="append")
+    runs = spark.read.parquet(glob_literal(folder))
+    steps = runs.withColumn("step", F.explode(F.expr("sequence(0, length - 1)")))
+    turns = steps.selectExpr("source + step AS rank", "turn", "slot + step AS period_slot")
+    # Saved, because Spark would otherwise plan joins by the size of the far fewer runs.
+    return broadcast_if_small(saved(turns))

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lastro.llm import mixing
-from lastro.llm.mixing import mix_sources, pfair_period, tempered_weights
+from lastro.llm.mixing import mix_sources, pfair_runs, tempered_weights
 from tests.builders import frame, tuples
 from tests.llm import corpus
 from tests.llm.corpus import documents
@@ -29,6 +29,15 @@ def schedule_slot_by_slot(weights, n_slots):
     return slots
 
 
+def period_of(tiers):
+    """Each slot's (source, block) in one period."""
+    slots = []
+    for source, turn, slot, length in pfair_runs(tiers):
+        assert slot == len(slots)
+        slots += [(source + step, turn) for step in range(length)]
+    return slots
+
+
 def sources(spark, sizes):
     names = [name for name, count in sizes.items() for _ in range(count)]
     return documents(spark, ((n, None, name) for n, name in enumerate(names)))
@@ -37,12 +46,21 @@ def sources(spark, sizes):
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 40), min_size=1, max_size=8).filter(any))
 def test_no_source_ever_strays_a_whole_block_from_its_share(weights):
-    period = sum(weights)
-    for weight, slots in zip(weights, pfair_period(weights)):
+    period, order = sum(weights), period_of([(weight, 1) for weight in weights])
+    for source, weight in enumerate(weights):
+        slots = [slot for slot, (owner, _) in enumerate(order) if owner == source]
         for t in range(period + 1):
             assert abs(sum(slot < t for slot in slots) * period - t * weight) < period
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 12), st.integers(1, 5)), max_size=5))
+def test_tiers_give_the_same_order_as_their_sources_one_by_one(tiers):
+    weights = [weight for weight, count in tiers for _ in range(count)]
+    expected = schedule_slot_by_slot(dict(enumerate(weights)), sum(weights))
+    assert period_of(tiers) == [block[:2] for block in expected]
+
+
 def test_the_mix_is_the_earliest_deadline_schedule_until_a_source_runs_out(spark, spread):
     weights = {"web": 9, "books": 2, "code": 1, "wiki": 1}
     docs = sources(spark, {"web": 300, "books": 31, "code": 60, "wiki": 60})
@@ -73,11 +91,11 @@ def test_blocks_can_be_measured_in_tokens(spark):
     assert tuples(mixed.groupBy("slot").count()) == [(0, 2), (1, 100), (2, 2), (3, 100)]
 
 
-def test_tempered_weights_hold_back_only_large_sources_and_pool_the_tail(spark, monkeypatch):
+def test_tempered_weights_hold_back_only_large_sources(spark):
     docs = sources(spark, {"hot": 400, "a": 60, "b": 30, "c": 7, None: 3})
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
-    assert tempered_weights(docs, block_size=10) == {"hot": 20, "a": 6, "b": 3, None: 1}
-    assert tempered_weights(docs, block_size=1) == {"hot": 200, "a": 60, "b": 30, None: 10}
+    in_tens, in_ones = (dict(tempered_weights(docs, block_size=n).collect()) for n in (10, 1))
+    assert in_tens == {"hot": 20, "a": 6, "b": 3, "c": 1, None: 1}
+    assert in_ones == {"hot": 200, "a": 60, "b": 30, "c": 7, None: 3}
 
 
 def test_sources_up_to_the_mean_stay_whole_in_a_large_corpus(spark):
@@ -90,8 +108,43 @@ def test_sources_up_to_the_mean_stay_whole_in_a_large_corpus(spark):
     assert (kept.get("tiny", 0), kept.get("small", 0), kept.get(None, 0)) == (15, 31, 7)
 
 
+def test_each_of_many_skewed_sources_has_its_own_share(spark, spread):
+    sizes = {f"big{n:03}": 40 + 600 // (n + 1) for n in range(300)}
+    sizes |= {f"small{n:04}": 1 + n % 3 for n in range(1200)}
+    docs = sources(spark, sizes)
+    rows = mix_sources(docs, tempered_weights(docs, block_size=2), block_size=2).collect()
+    kept = Counter(row.source for row in rows if row.in_mix)
+    assert abs(kept["big255"] - kept["big256"]) <= 2
+
+    mean = sum(sizes.values()) / len(sizes)
+    weights = {name: math.ceil(min(n, math.sqrt(n * mean)) / 2) for name, n in sizes.items()}
+    period = sum(weights.values())
+    assert all(kept[name] == n for name, n in sizes.items() if n <= mean)
+    assert len({row.position for row in rows}) == len(rows) == sum(sizes.values())
+    for row in rows:
+        share = Fraction(weights[row.source], period)
+        assert row.target_share == pytest.approx(float(share))
+        assert row.block // share == row.release <= row.slot
+        assert row.slot < row.deadline == math.ceil((row.block + 1) / share)
+    slots = {row.slot for row in rows if row.in_mix}
+    assert slots == set(range(len(slots)))
+
+
+def test_a_table_of_weights_with_a_period_written_in_pieces(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(mixing, "RUNS_PER_WRITE", 5)
+    weights = {"web": 7, None: 2, "books": 2, "code": 2, "wiki": 1}
+    docs = sources(spark, {name: 2 * weight for name, weight in weights.items()})
+    table = frame(spark, "source string, weight int", reversed(weights.items()))
+    rows = mix_sources(docs, table, block_size=1).where("in_mix").orderBy("slot").collect()
+    found = [(row.source, row.block, row.release, row.deadline) for row in rows]
+    assert found == schedule_slot_by_slot(weights, 28)
+
+
 def test_an_empty_table_and_bad_weights(spark):
     docs = documents(spark, [])
     assert mix_sources(docs, tempered_weights(docs)).collect() == []
     with pytest.raises(ValueError, match="whole numbers"):
         mix_sources(docs, {"a": 0.5})
+    for rows in ([("a", 0.5)], [("a", -1.0)], [("a", None)], [("a", 1.0), ("a", 2.0)]):
+        with pytest.raises(ValueError, match="whole numbers"):
+            mix_sources(docs, frame(spark, "source string, weight double", rows))
