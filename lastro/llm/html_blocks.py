@@ -70,6 +70,9 @@ class Element:
         self.parent, self.index = parent, index
         self.depth = parent.depth + 1 if parent else 0
 
+    def classes(self) -> set[str]:
+        return set(_attribute_values(self.attributes).get("class", "").split())
+
 
 class Page:
     """The elements of a page, parents first, and its blocks as (text, linked characters, element).
@@ -155,13 +158,17 @@ class Page:
             self._pending, self._linked = [], 0
 
 
+def _attribute_values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
 def _role(tag: str, attributes: str) -> str:
     if tag in _FURNITURE_TAGS:
         return "furniture"
     if not attributes or tag in ("body", "html"):
         return _TAG_ROLES.get(tag, "")
 
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    values = _attribute_values(attributes)
     hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
     if hidden or values.get("aria-hidden") == "true" or values.get("role") in _FURNITURE_ROLES:
         return "furniture"

@@ -79,12 +79,17 @@ def _places(page: Page) -> list[int]:
 
 
 def _continuations(page: Page, main: Element) -> set[Element]:
-    """Later twins of the main container that open with a long paragraph, as after an advert."""
-    twins, latest = set(), main.index
+    """Later twins of the main container that open with a long paragraph, as after an advert.
+
+    A twin has the same tag and classes, whatever its id. With no class, all attributes must match.
+    """
+    twins, latest, classes = set(), main.index, main.classes()
     for text, _, element in page.blocks:
         twin = element.parent
         if element.tag == "p" and twin.index > latest and twin.parent is main.parent:
-            is_alike = (twin.tag, twin.attributes) == (main.tag, main.attributes)
+            is_alike = twin.tag == main.tag and (
+                twin.classes() == classes if classes else twin.attributes == main.attributes
+            )
             if is_alike and main.attributes and text.count(" ") >= _LONG_PARAGRAPH_WORDS:
                 twins.add(twin)
         latest = max(latest, element.index)

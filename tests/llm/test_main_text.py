@@ -73,6 +73,21 @@ def test_articles_are_found_in_marked_and_unmarked_layouts(spark):
     assert texts_of(spark, pages) == articles
 
 
+def test_an_article_continues_in_siblings_of_the_same_tag_and_classes(spark):
+    random = Random(4)
+    title, a, b, c, d = (corpus.prose(random, n) + "." for n in (5, 60, 50, 55, 45))
+    page = f"<div {{}}><h1>{title}</h1><p>{a}<p>{b}</div><div {{}}><p>{c}<p>{d}</div>"
+    twins = [
+        ("class='story' id='p1'", "class='story' id='p2'"),
+        ("class='k1 k2' data-part=1", 'data-part=2 CLASS="k2 k1"'),
+        ("data-part=k", "data-part=k"),
+    ]
+    others = [("class=k1 id=p1", "class=k2 id=p2"), ("id=p1", "id=p2")]
+    texts = texts_of(spark, [page.format(*pair) for pair in twins + others])
+    assert [len(text.split()) for text in texts] == [215, 215, 215, 115, 115]
+    assert texts == [f"{title} {a} {b} {c} {d}"] * 3 + [f"{title} {a} {b}"] * 2
+
+
 def test_neighbours_pull_in_a_link_that_the_classifier_alone_drops(spark):
     paragraph = corpus.prose(Random(3), 60) + "."
     page = f"<nav>{MENU * 9}</nav><article><p>{paragraph}<p><a href=x>Source</a><p>{paragraph}"
