@@ -1,19 +1,20 @@
-"""Session set-up, shared work folders and concurrent job submission."""
+"""Session set-up, intermediate tables and their lifetime, and concurrent job submission."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache, partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from lastro.sources.filesystem import glob_literal
+from lastro.sources.filesystem import Folder, glob_literal
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -27,6 +28,9 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# The folder of the innermost `intermediates` block that the running code is in.
+_scope: ContextVar[str | None] = ContextVar("intermediates", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -76,23 +80,46 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Own all that `saved` and `checkpointed` write in a `with` block, and remove it at the end.
+
+    That includes what called operators and `in_parallel` steps write, and holds if the block fails.
+    Frames that read these tables are of no use afterwards, so a job returns what it has published.
+    The block is given a function `keep`, which saves a result for the enclosing block, or for good.
+    """
+    outer = _scope.get()
+    with Folder(spark, shared_folder(spark)).temporary("intermediates") as folder:
+        entered = _scope.set(folder)
+        try:
+            yield partial(_save, outer)
+        finally:
+            _scope.reset(entered)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` into the shared folder and return them without their lineage."""
+    if _scope.get():
+        return saved(rows)
     context = rows.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
 
 
-def saved(rows: DataFrame) -> DataFrame:
+def saved(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` to the shared folder as Parquet and read them from there.
 
     Unlike a checkpoint, the table can be read by column and has a size by which Spark plans
-    joins. It stays until the shared folder is cleared.
+    joins. It lasts as long as its `intermediates` block, or else until the folder is cleared.
     """
+    return _save(_scope.get(), rows, partition_by)
+
+
+def _save(folder: str | None, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
-    path = work_folder(spark, "saved")
-    rows.write.parquet(path, compression="zstd")
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else work_folder(spark, "saved")
+    rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(glob_literal(path))
 
 
@@ -107,5 +134,6 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     All steps run to their end before the first failure is raised, so none is left writing.
     """
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = (inheritable_thread_target(spark)(step) for step in steps)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,3 +39,15 @@ class Folder:
     def create_marker(self, name: str) -> None:
         """Create an empty file, failing if it is already there."""
         self._files.create(self._path(self / name), False).close()
+
+    @contextmanager
+    def temporary(self, purpose: str) -> Iterator[str]:
+        """Make a subfolder under a new random name, and remove it after the `with` block."""
+        location = self / f"{purpose}-{uuid.uuid4().hex}"
+        made = self._path(location)
+        if self._files.exists(made) or not self._files.mkdirs(made):
+            raise OSError(f"Could not make {location}")
+        try:
+            yield location
+        finally:
+            self._files.delete(made, True)
