@@ -16,13 +16,16 @@ from lastro.llm.mixing import mix_sources, tempered_weights
 from lastro.llm.repeated_passages import remove_repeated_passages
 from lastro.llm.sharding import assign_shards
 from lastro.llm.token_shards import TokenStore
+from lastro.llm.warc import WarcStore
+from lastro.llm.whitening import fit_whitening, identity_error
 from lastro.llm.words import WORD
-from lastro.session import work_folder
+from lastro.session import saved, work_folder
 from lastro.sources.filesystem import glob_literal
 
 N_SHARDS = 16
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+N_COMPONENTS = 8
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,5 +91,37 @@ def template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_template_lines(_texts(spark, data_dir))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and give each one's record as read back, with its place in the index."""
+    store = WarcStore(spark, work_folder(spark, "warc"))
+    store.write(read_table(spark, data_dir, "pages"))
+    return store.captures().select(
+        *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
+        *("url_key", "position", "capture_no", "changed"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding along the leading principal components, scaled to unit variance.
+
+    `deviation` grows with the square of the number of vectors, and is null where it outgrows a
+    long. `exact_deviation` has its digits in any case.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    fit = fit_whitening(vectors, N_COMPONENTS)
+    whitened = saved(fit.apply(vectors).drop("embedding"))
+    error = identity_error(whitened, len(fit.explained))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(fit.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("col").alias("whitened"),
+        F.get(F.lit(fit.explained).cast("array<double>"), "pos").alias("explained"),
+        F.lit(error).alias("identity_error"),
+        F.col("deviation").cast("string").alias("exact_deviation"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

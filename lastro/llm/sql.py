@@ -83,3 +83,19 @@ SELECT doc_id, len(w) AS n_words, n_words - coalesce(n, 0) AS n_removed,
        sha256(coalesce(remainder, '')) AS kept_sha256
 FROM words LEFT JOIN kept USING (doc_id)
 """
+
+# The records of the archived pages. The columns of the index are not stated here.
+ARCHIVED_RECORDS = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest
+    FROM pages
+), ranked AS (
+    SELECT *, if(payload_bytes >= 100,
+                 nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS original
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest,
+       if(original IS NULL, 'response', 'revisit') AS record_type, original AS refers_to
+FROM ranked
+"""
