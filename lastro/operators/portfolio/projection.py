@@ -23,9 +23,6 @@ from lastro.operators.timeline import fill_forward, running_totals
 from lastro.operators.wallet.balances import coin_movements, swaps_through
 from lastro.session import checkpointed
 
-# In a history shorter than this, the opening purchase overstates how much a user saves.
-_YOUNG_MONTHS = 24
-
 # The withdrawal rate of all users weighs as much as this many of a user's own months.
 _CROWD_MONTHS = 6
 
@@ -187,8 +184,8 @@ def _portfolios(holdings: DataFrame, as_of: date) -> DataFrame:
     worth, flow, age = F.col("worth"), F.col("flow"), month_number(as_of) - F.col("month")
     # Months before anything had a price say nothing about flows.
     seen = F.max(F.when(F.col("priced") > 0, age).otherwise(0)) + 1
-    # A history starts with a purchase, so in a young one the idle month before it counts too.
-    saving_months = F.when(seen < _YOUNG_MONTHS, seen + 1).otherwise(seen)
+    # A history always starts with a purchase, so the idle month before it counts too.
+    saving_months = seen + 1
     paid_in, taken_out = (F.sum(F.greatest(amount, F.lit(0.0))) for amount in (flow, -flow))
     flow_variance = F.sum(flow * flow) / seen - F.pow(F.sum(flow) / seen, 2)
     return months.groupBy(*_PORTFOLIO).agg(

@@ -147,8 +147,9 @@ def test_a_steady_saver_in_a_steady_market_is_projected_exactly(spark):
         date(2024, 12, 31),
     )
     worth = [0.0]
-    for _ in range(144):
-        worth.append(worth[-1] * 1.01 + 100)
+    # The saving is averaged over the 24 months and the idle one before them.
+    for saving in [100] * 24 + [2400 / 25] * 120:
+        worth.append(worth[-1] * 1.01 + saving)
     targets = {date(2024 + years, 12, 31): worth[24 + 12 * years] for years in (0, 3, 5, 10)}
     found = tuples(projected, "asset_class", "unpriced_holdings", "target_date", "projected_brl")
     assert found == [
