@@ -5,22 +5,29 @@ Every movement changes the holding, which may turn negative. A purchase sets the
 0. Every other movement keeps the average, even when it closes the position.
 
 The holding is a running sum. Once it is known, each movement is a linear function of the previous
-average, and so is any stretch of movements. That lets the segments of a very long history be
-summarised independently as a scale and an offset.
+average, and so is any stretch of movements. A history is therefore cut into blocks of bounded
+size. `aggregate` reduces each block to a single step, those steps give the average that every
+block opens with, and a second `aggregate` runs the block from there. The segments of a very long
+history, which lie in different tasks, are linked in the same way. No Python runs on executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
 
 from lastro.functions.amounts import or_zero
-from lastro.operators import kernels
 from lastro.operators.keyed import last_per_key
 from lastro.operators.ordered import SEGMENT, OrderedGroups
 from lastro.operators.running import with_unrounded_holding
 
+# The most rows in one array. Work per row grows with this number and with that of the blocks.
+BLOCK_STEPS = 512
+
+# A step takes the average to (average * weight + cost + fee) / divisor.
+_STEP = ("_weight", "_cost", "_fee", "_divisor")
+_CHANGES_AVERAGE = "_weight != 1 OR _cost != 0 OR _fee != 0 OR _divisor != 1"
+
 
 def with_average_cost(
     movements: OrderedGroups,
@@ -34,7 +41,7 @@ def with_average_cost(
     """Add `avg_price` and `current_quantity`, the state after each movement.
 
     Also adds `movement_no`, which counts the movements of a group from 1. With `last_only`, only
-    each group's last movement is returned, and those that keep the average never reach Python.
+    each group's last movement is returned, and those that keep the average are skipped.
 
     A row with a non-null `opening_average` brings a saved state forward: its units are the saved
     holding, and the average is set to the saved one whatever the sign of that holding.
@@ -69,34 +76,79 @@ def _run_steps(
     steps: OrderedGroups, start: Column, columns: list[str], last_only: bool = False
 ) -> DataFrame:
     """Run every whole group or segment from the average `start`; give `columns` and `avg_price`."""
-    is_first = F.col("_step") == 1
-    started = steps.with_columns(_step=F.row_number().over(steps.window)).with_columns(
-        _cost=F.when(is_first, start * F.col("_weight") + F.col("_cost")).otherwise(F.col("_cost")),
-        _weight=F.when(is_first, 0.0).otherwise(F.col("_weight")),
-    )
-    is_wanted = F.lead("_step").over(steps.window).isNull() if last_only else F.lit(True)
-    rows = (
-        started.with_columns(_wanted=is_wanted)
-        .in_task_order()
-        .where("_wanted OR _weight != 1 OR _cost != 0 OR _fee != 0 OR _divisor != 1")
-        .select(*columns, "_wanted", *kernels.STEP_COLUMNS)
+    carried = [name for name in columns if name not in steps.parts]
+    blocks = _blocks(steps, start, carried, last_only)
+    in_order = Window.partitionBy(*steps.parts).orderBy("_block")
+    whole_block = F.when(~F.col("_is_last"), _as_one_step(F.col("_steps")))
+    earlier = F.collect_list(whole_block).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = blocks.withColumn("_earlier", earlier)
+    opening = F.aggregate("_earlier", "_start", _after)
+    if last_only:
+        closing = F.aggregate("_steps", opening, _after)
+        last = {"_move": F.element_at("_steps", -1), "avg_price": closing}
+        averaged = opened.where("_is_last").withColumns(last)
+    else:
+        averages = F.aggregate(
+            "_steps",
+            F.array(opening),
+            lambda so_far, step: F.concat(so_far, F.array(_after(F.element_at(so_far, -1), step))),
+            lambda so_far: F.slice(so_far, 2, BLOCK_STEPS),
+        )
+        run = opened.withColumns({"_move": F.col("_steps"), "avg_price": averages})
+        averaged = run.select(*steps.parts, F.inline_outer(F.arrays_zip("_move", "avg_price")))
+    return averaged.select(*steps.parts, "_move._row.*", "avg_price").select(*columns, "avg_price")
+
+
+def _blocks(steps: OrderedGroups, start: Column, carried: list[str], last_only: bool) -> DataFrame:
+    """One row for each block of consecutive `_steps`. The rows are in their tasks already."""
+    rows = steps.with_columns(
+        _place=F.row_number().over(steps.window),
+        _is_last=F.lead(F.lit(1)).over(steps.window).isNull(),
+    ).rows
+    own_columns = F.struct(*carried)
+    if last_only:
+        rows = rows.where(f"_is_last OR {_CHANGES_AVERAGE}")
+        own_columns = F.when(F.col("_is_last"), own_columns)
+    block = F.expr(f"(_place - 1) DIV {BLOCK_STEPS}").alias("_block")
+    return rows.groupBy(*steps.parts, block).agg(
+        _collected(F.struct("_place", *_STEP, own_columns.alias("_row"))).alias("_steps"),
+        F.bool_or("_is_last").alias("_is_last"),
+        F.first(start).alias("_start"),
     )
-    schema = StructType(rows.schema.fields[: len(columns) + 1]).add("avg_price", DoubleType())
-    return rows.mapInArrow(kernels.run_averages, schema).where("_wanted").drop("_wanted")
+
+
+def _collected(step: Column) -> Column:
+    """The aggregate that lists structs by their `_place`."""
+    return F.array_sort(F.collect_list(step), lambda one, other: one["_place"] - other["_place"])
+
+
+def _after(average: Column, step: Column) -> Column:
+    """The average after a step. A weight of 0 starts afresh, even from an infinite average."""
+    weight, cost, fee, divisor = (step[name] for name in _STEP)
+    return (F.when(weight == 0, 0.0).otherwise(average * weight) + cost + fee) / divisor
+
+
+def _as_one_step(steps: Column) -> Column:
+    """The step that does what an array of them does in turn."""
+
+    def step_of(scale: Column, offset: Column) -> Column:
+        values = (scale, offset, F.lit(0.0), F.lit(1.0))
+        return F.struct(*(value.alias(name) for name, value in zip(_STEP, values)))
+
+    def then(first: Column, second: Column) -> Column:
+        forgets_start = (first["_weight"] == 0) | (second["_weight"] == 0)
+        scale = first["_weight"] * (second["_weight"] / second["_divisor"])
+        return step_of(F.when(forgets_start, 0.0).otherwise(scale), _after(first["_cost"], second))
+
+    return F.aggregate(steps, step_of(F.lit(1.0), F.lit(0.0)), then)
 
 
 def _segment_starts(steps: OrderedGroups) -> DataFrame:
     """The average that each segment starts from, found by treating each as one big step."""
-    scaled = steps.with_columns(_scale=F.col("_weight") / F.col("_divisor"))
-    from_zero = _run_steps(scaled, F.lit(0.0), [*steps.parts, "_step", "_scale"])
-    forgets_start = F.bool_or(F.col("_scale") == 0)
-    summaries = from_zero.groupBy(*steps.parts).agg(
-        F.when(forgets_start, 0.0).otherwise(F.product("_scale")).alias("_weight"),
-        F.max_by("avg_price", "_step").alias("_cost"),
-        F.lit(0.0).alias("_fee"),
-        F.lit(1.0).alias("_divisor"),
-    )
-    segments = OrderedGroups(summaries, steps.keys, [SEGMENT])
+    blocks = _blocks(steps, F.lit(0.0), ["_place"], last_only=True)
+    block = _as_one_step(F.col("_steps")).withField("_place", F.col("_block").cast("int"))
+    wholes = blocks.groupBy(*steps.parts).agg(_as_one_step(_collected(block)).alias("_whole"))
+    segments = OrderedGroups(wholes.select(*steps.parts, "_whole.*"), steps.keys, [SEGMENT])
     linked = segments.with_columns(_next=F.lead(SEGMENT).over(segments.window))
     closed = _run_steps(linked, F.lit(0.0), [*steps.keys, "_next"])
     return closed.withColumnsRenamed({"_next": SEGMENT, "avg_price": "_start"})

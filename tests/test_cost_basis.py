@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from datetime import date
 
@@ -13,6 +14,7 @@ from lastro.operators.stocks.cost_basis import STATE
 from lastro.operators.stocks.holdings import running_holdings
 from lastro.plans.trades import average_cost
 from tests.builders import frame, trades, tuples
+from tests.comparison import physical_plan
 
 # (quantity, price, taxes) of each trade, and the (average, holding) after each.
 HISTORIES = {
@@ -127,10 +129,21 @@ def test_states_do_not_depend_on_how_positions_are_cut(
     odd, configure, monkeypatch, max_rows, listed
 ):
     configure(MAX_GROUP_ROWS_SETTING, max_rows)
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr("lastro.operators.average_cost.BLOCK_STEPS", 3)
     monkeypatch.setattr(ordered, "MAX_LISTED_GROUPS", listed)
     expected = replay(odd.stock_trades.collect())
-    assert states(cost_basis.with_cost_basis(odd.stock_trades)) == close_to(expected)
+    costed = cost_basis.with_cost_basis(odd.stock_trades)
+    assert states(costed) == close_to(expected)
+    assert not re.search("Python|Arrow|Pandas", physical_plan(costed))
+
+
+def test_a_long_history_that_all_but_forgets_its_start_takes_one_shuffle(spark):
+    swings = (("2024-01-01", "AAA", (1000, -999.5)[n % 2], n % 13, 1) for n in range(3000))
+    rows = trades(spark, *swings).withColumn("tags", F.create_map(F.lit("k"), "trade_seq"))
+    costed, expected = cost_basis.with_cost_basis(rows), close_to(replay(rows.collect()))
+    assert physical_plan(costed).count("Exchange") == 1
+    assert states(costed.where("tags.k = trade_seq")) == expected
+    assert states(cost_basis.final_states(rows)) == expected[-1:]
 
 
 def test_one_position_on_one_day_is_cut_below_the_row_limit(spark, configure):
