@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lastro.functions.periods import Period
 from lastro.jobs.imports import import_files
 from lastro.plans.catalog import PLANS
 from lastro.session import build_session
@@ -61,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("text", help="the statement, with :name for parameters")
     pair = partial(str.split, sep="=", maxsplit=1)
     sql.add_argument("parameters", nargs="*", type=pair, metavar="name=value")
+    sql.add_argument("--year", type=int, help="read only this year of the tables stored by year")
 
     stream = add("stream", _stream, has_result=False)
     stream.add_argument("name", choices=STREAMS)
@@ -87,9 +89,12 @@ def _import(spark: SparkSession, data_dir: str, source_dir: str) -> None:
     import_files(source_dir, Inputs(spark, data_dir))
 
 
-def _sql(spark: SparkSession, data_dir: str, text: str, parameters: list[list[str]]) -> DataFrame:
+def _sql(
+    spark: SparkSession, data_dir: str, text: str, parameters: list[list[str]], year: int | None
+) -> DataFrame:
     """Run SQL over the stored tables."""
-    return run_sql(spark, stored_tables(Inputs(spark, data_dir)), text, dict(parameters))
+    tables = stored_tables(Inputs(spark, data_dir), Period.year(year) if year else None)
+    return run_sql(spark, tables, text, dict(parameters))
 
 
 def _stream(

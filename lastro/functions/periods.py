@@ -21,9 +21,13 @@ class Period(NamedTuple):
     def year(cls, year: int) -> Period:
         return cls(date(year, 1, 1), date(year, 12, 31))
 
+    @classmethod
+    def through(cls, last_day: date) -> Period:
+        return cls(date.min, last_day)
+
     def covers(self, day: str) -> Column:
         """Whether the date in column `day` lies within the period."""
-        return F.col(day).between(self.first_day, self.last_day)
+        return F.col(day).between(*(F.lit(end.isoformat()).cast("date") for end in self))
 
 
 def month_number(day: Column | str | date) -> Column:

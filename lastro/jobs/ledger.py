@@ -15,7 +15,7 @@ from lastro.jobs.uploads import process_uploads
 from lastro.operators.exchanges import entries, events, manual, routing, withdrawals
 from lastro.operators.validation import Checked
 from lastro.schemas import EVENT, TableSpec
-from lastro.session import checkpointed, in_parallel, saved
+from lastro.session import checkpointed, in_parallel, intermediates, saved
 from lastro.sources import layouts
 from lastro.sources.tables import Load
 from lastro.sources.uploads import as_uploads
@@ -26,21 +26,21 @@ log = logging.getLogger(__name__)
 LEDGER_ORIGIN = "ledger"
 
 
-def parse_once(raw: DataFrame) -> Checked:
-    """The valid and the invalid entries, from one pass over the raw ledger that is run now."""
-    return entries.split_entries(saved(entries.parse_entries(raw)))
+def parse_once(raw: DataFrame, write: Callable[..., DataFrame] = saved) -> Checked:
+    """The valid and the invalid entries, from one pass over the raw ledger that is run now.
+
+    The pass writes each kind to a folder of its own, so reading one does not open the other.
+    """
+    parsed = entries.parse_entries(raw).withColumn("is_valid", F.col("reason").isNull())
+    written = write(parsed, partition_by=["is_valid"])
+    valid, invalid = (written.where(part).drop("is_valid") for part in ("is_valid", "NOT is_valid"))
+    return Checked(entries.split_entries(valid).accepted, entries.split_entries(invalid).rejected)
 
 
 def validate_ledger(raw: DataFrame, warehouse: Warehouse) -> Checked:
     """Write valid entries, typed, and invalid ones, raw, to separate folders; return both."""
-    valid, invalid = parse_once(raw)
-    return Checked(
-        *in_parallel(
-            warehouse.spark,
-            lambda: warehouse.dataset("valid_entries").replace(valid),
-            lambda: _quarantine_entries(invalid, warehouse),
-        )
-    )
+    valid, invalid = parse_once(raw, warehouse.dataset("checked_entries").replace)
+    return Checked(valid, _quarantine_entries(invalid, warehouse))
 
 
 def count_reasons(rejected: DataFrame) -> dict[str, int]:
@@ -55,14 +55,15 @@ def route_ledger(raw: DataFrame, warehouse: Warehouse) -> Checked:
 
     Raises `CoverageError` if the written buckets do not hold exactly the ledger's events.
     """
-    read = Observation()
-    valid, invalid = parse_once(raw.observe(read, F.count("*").alias("lines")))
-    buckets = warehouse.dataset("routed_entries")
-    routed, set_aside = in_parallel(
-        warehouse.spark,
-        lambda: buckets.replace(routing.route_entries(valid), ["bucket"], routing.verify_coverage),
-        lambda: _quarantine_entries(invalid, warehouse),
-    )
+    read, buckets = Observation(), warehouse.dataset("routed_entries")
+    with intermediates(warehouse.spark):
+        valid, invalid = parse_once(raw.observe(read, F.count("*").alias("lines")))
+        sorted_out = routing.route_entries(valid)
+        routed, set_aside = in_parallel(
+            warehouse.spark,
+            lambda: buckets.replace(sorted_out, ["bucket"], routing.verify_coverage),
+            lambda: _quarantine_entries(invalid, warehouse),
+        )
     routing.verify_line_count(read.get["lines"], routed, set_aside)
     return Checked(routed, set_aside)
 
@@ -115,12 +116,13 @@ def load_withdrawals(files: DataFrame, warehouse: Warehouse, label: str = "") ->
 def load_rewards(raw: DataFrame, warehouse: Warehouse) -> Load:
     """Upsert only the ledger's rewards, under whichever key the earning table has."""
     table = warehouse.table(schemas.EARNINGS)
-    valid, invalid = parse_once(raw)
-    load, _ = in_parallel(
-        warehouse.spark,
-        lambda: table.upsert(warehouse.stamp(events.keyed_earnings(valid, table.spec.key))),
-        lambda: _quarantine_entries(invalid, warehouse),
-    )
+    with intermediates(warehouse.spark):
+        valid, invalid = parse_once(raw)
+        load, _ = in_parallel(
+            warehouse.spark,
+            lambda: table.upsert(warehouse.stamp(events.keyed_earnings(valid, table.spec.key))),
+            lambda: _quarantine_entries(invalid, warehouse),
+        )
     return load
 
 
@@ -141,15 +143,6 @@ def load_ledger(
     Tables are keyed by event, unless they were given other `keys` when they were new.
     """
     warehouse.choose_keys(keys or {})
-    spark = warehouse.spark
-    valid, invalid = parse_once(raw)
-    summaries, _ = in_parallel(
-        spark,
-        lambda: warehouse.dataset("events").replace(events.summarize_events(valid)),
-        lambda: _quarantine_entries(invalid, warehouse),
-    )
-    cases = checkpointed(routing.review_cases(valid, summaries))
-    routing.verify_review_covers_the_rest(summaries, cases)
 
     def upsert(spec: TableSpec, by_event: DataFrame, by_key: Callable) -> Callable[[], Load]:
         table = warehouse.table(spec)
@@ -157,17 +150,28 @@ def load_ledger(
         stamped = warehouse.stamp(rows.withColumn("origin", F.lit(LEDGER_ORIGIN)))
         return lambda: table.upsert(stamped, supplied=spec.columns, label=label)
 
-    keyed_swaps = partial(events.keyed_swaps, valid, summaries)
-    keyed_deposits = partial(events.keyed_deposits, valid)
-    *loads, _, _ = in_parallel(
-        spark,
-        upsert(schemas.SWAPS, events.unified_swaps(summaries), keyed_swaps),
-        upsert(schemas.EARNINGS, events.earnings(summaries), partial(events.keyed_earnings, valid)),
-        upsert(schemas.BRL_DEPOSITS, events.fiat_deposits(summaries), keyed_deposits),
-        lambda: load_withdrawals(files, warehouse, label),
-        lambda: quarantine_incomplete_swaps(summaries, warehouse),
-        lambda: export_review_queue(cases, inspected, warehouse),
-    )
+    with intermediates(warehouse.spark):
+        valid, invalid = parse_once(raw)
+        summaries, _ = in_parallel(
+            warehouse.spark,
+            lambda: saved(events.summarize_events(valid)),
+            lambda: _quarantine_entries(invalid, warehouse),
+        )
+        cases = saved(routing.review_cases(valid, summaries))
+        routing.verify_review_covers_the_rest(summaries, cases)
+
+        keyed_swaps = partial(events.keyed_swaps, valid, summaries)
+        keyed_earnings = partial(events.keyed_earnings, valid)
+        keyed_deposits = partial(events.keyed_deposits, valid)
+        *loads, _, _ = in_parallel(
+            warehouse.spark,
+            upsert(schemas.SWAPS, events.unified_swaps(summaries), keyed_swaps),
+            upsert(schemas.EARNINGS, events.earnings(summaries), keyed_earnings),
+            upsert(schemas.BRL_DEPOSITS, events.fiat_deposits(summaries), keyed_deposits),
+            lambda: load_withdrawals(files, warehouse, label),
+            lambda: quarantine_incomplete_swaps(summaries, warehouse),
+            lambda: export_review_queue(cases, inspected, warehouse),
+        )
     return loads
 
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from lastro import schemas
+from lastro.jobs.summaries import series_dates
 from lastro.operators.quotes import loading
 from lastro.operators.stocks.holdings import held_tickers
-from lastro.session import checkpointed, in_parallel
+from lastro.session import in_parallel, intermediates, saved
 from lastro.sources.payloads import EQUITIES, check_payloads, readable_quotes, unusable_payloads
 from lastro.sources.tables import Load
 from lastro.sources.warehouse import Warehouse
@@ -23,6 +25,14 @@ def adopt_prices(quotations: DataFrame, warehouse: Warehouse) -> None:
     warehouse.table(schemas.PRICES).start_from(lambda: quotations)
 
 
+def upsert_prices(quotes: DataFrame, warehouse: Warehouse, **options: Any) -> Load:
+    """`Table.upsert` into the price table, after which the series' latest dates follow suit."""
+    dates = series_dates(warehouse)
+    load = dates.source.upsert(quotes, **options)
+    dates.refresh(added=load)
+    return load
+
+
 def quarantine_payloads(payloads: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Set aside, with their bodies, the payloads that give no quotes or lose some."""
     return warehouse.quarantine("payloads").replace(unusable_payloads(payloads))
@@ -42,29 +52,42 @@ def load_series(
     """
     if finished := warehouse.table(schemas.PRICES).finished_load(label):
         return finished
-    quotes, unusable = check_payloads(loading.payloads_of(payloads, series))
-    load, _ = in_parallel(
-        warehouse.spark,
-        lambda: _load(series, quotes, warehouse, as_of, start_date, label),
-        lambda: warehouse.quarantine("payloads").replace(unusable),
-    )
+    with intermediates(warehouse.spark):
+        (quotes, unusable), _ = in_parallel(
+            warehouse.spark,
+            lambda: check_payloads(loading.payloads_of(payloads, series)),
+            series_dates(warehouse).refresh,
+        )
+        load, _ = in_parallel(
+            warehouse.spark,
+            lambda: _load(series, quotes, warehouse, as_of, start_date, label),
+            lambda: warehouse.quarantine("payloads").replace(unusable),
+        )
     return load
 
 
 def load_held_tickers(
-    trades: DataFrame,
+    holdings: DataFrame,
     payloads: DataFrame,
     warehouse: Warehouse,
     as_of: date,
     start_date: date | None = None,
     label: str = "",
 ) -> Load:
-    """Upsert the BRL prices of every ticker that someone holds, registered as a series or not."""
+    """Upsert the BRL prices of every ticker that someone holds, registered as a series or not.
+
+    `holdings` are trades, or any other rows whose quantities sum to each position's holding.
+    """
     if finished := warehouse.table(schemas.PRICES).finished_load(label):
         return finished
-    series = checkpointed(loading.held_ticker_series(held_tickers(trades)))
-    quotes = readable_quotes(loading.payloads_of(payloads, series), [EQUITIES])
-    return _load(series, quotes, warehouse, as_of, start_date, label)
+    with intermediates(warehouse.spark):
+        series, _ = in_parallel(
+            warehouse.spark,
+            lambda: saved(loading.held_ticker_series(held_tickers(holdings))),
+            series_dates(warehouse).refresh,
+        )
+        quotes = readable_quotes(loading.payloads_of(payloads, series), [EQUITIES])
+        return _load(series, quotes, warehouse, as_of, start_date, label)
 
 
 def _load(
@@ -75,10 +98,9 @@ def _load(
     start_date: date | None,
     label: str,
 ) -> Load:
-    table = warehouse.table(schemas.PRICES)
-    windows = loading.fetch_windows(series, table.read_unmerged(), as_of, start_date)
-    quotes = checkpointed(loading.quotes_in_windows(readable, windows))
+    windows = loading.fetch_windows(series, series_dates(warehouse).read(), as_of, start_date)
+    quotes = saved(loading.quotes_in_windows(readable, windows))
     if quotes.isEmpty():
         log.info("No quotes to load through %s", as_of)
-        return table.skipped_load()
-    return table.upsert(warehouse.stamp(quotes), label=label)
+        return warehouse.table(schemas.PRICES).skipped_load()
+    return upsert_prices(warehouse.stamp(quotes), warehouse, label=label)

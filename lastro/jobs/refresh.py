@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lastro import schemas
 from lastro.jobs import ledger, quotes, swaps
+from lastro.jobs.summaries import stored_holdings
 from lastro.operators.keyed import union_all
 from lastro.sources.inputs import Inputs
 from lastro.sources.tables import Load
@@ -28,8 +29,8 @@ def _load_registered_series(
 
 
 def _load_held_tickers(inputs: Inputs, warehouse: Warehouse, as_of: date, label: str) -> list[Load]:
-    trades = warehouse.table(schemas.TRADES).read_or(inputs.stock_trades)
-    return [quotes.load_held_tickers(trades, inputs.quote_payloads, warehouse, as_of, label=label)]
+    held = stored_holdings(inputs.stock_trades, warehouse)
+    return [quotes.load_held_tickers(held, inputs.quote_payloads, warehouse, as_of, label=label)]
 
 
 def load_ledger(inputs: Inputs, warehouse: Warehouse, label: str = "") -> list[Load]:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro import schemas
 from lastro.jobs.ledger import LEDGER_ORIGIN
-from lastro.jobs.uploads import process_uploads, report_refused
+from lastro.jobs.uploads import process_uploads, report_refused, typed_uploads
 from lastro.operators.exchanges import entries, events, fills, manual
 from lastro.operators.validation import Checked
 from lastro.session import checkpointed, in_parallel
@@ -17,6 +19,7 @@ from lastro.sources.uploads import upload_rows
 from lastro.sources.warehouse import Warehouse
 
 CORRECTION_ORIGIN = "correction"
+HAND_ORIGIN = "hand"
 
 
 def adopt_swaps(swaps: DataFrame, warehouse: Warehouse) -> None:
@@ -59,13 +62,13 @@ def insert_hand_swaps(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Insert the hand-written swaps whose key is free; return all, each with its `outcome`."""
 
     def insert(typed: DataFrame) -> DataFrame:
-        stored = warehouse.table(schemas.SWAPS).read_for_join(typed.select(*schemas.EVENT))
+        stored = warehouse.table(schemas.SWAPS).read_matching(typed.select(*schemas.EVENT))
         judged = checkpointed(manual.with_insert_outcome(typed, stored))
         is_new = F.col("outcome") == "inserted"
         conflicts = judged.where(~is_new).withColumnRenamed("outcome", "reason")
         in_parallel(
             warehouse.spark,
-            lambda: _upsert_swaps(judged.where(is_new), "hand", warehouse),
+            lambda: _upsert_swaps(judged.where(is_new), HAND_ORIGIN, warehouse),
             lambda: warehouse.quarantine("hand_swaps_conflicts").replace(conflicts),
         )
         return judged
@@ -128,7 +131,7 @@ def consolidate_swaps(
             LEDGER_ORIGIN: warehouse.stamp(from_ledger),
             "stored": stored,
             "fills": warehouse.stamp(from_fills.accepted),
-            "hand": warehouse.stamp(manual.first_hand_swaps(by_hand.accepted)),
+            HAND_ORIGIN: warehouse.stamp(manual.first_hand_swaps(by_hand.accepted)),
         }
     )
     table = warehouse.table(schemas.SWAPS)
@@ -140,6 +143,25 @@ def consolidate_swaps(
     return table.read()
 
 
+def quarantine_swap_sources(
+    ledger: DataFrame, report: DataFrame, files: DataFrame, warehouse: Warehouse
+) -> None:
+    """Set aside the rows and files that `consolidate_swaps` cannot read."""
+    uploads = (
+        (layouts.CORRECTED_SWAPS, manual.type_corrections),
+        (layouts.HAND_SWAPS, manual.check_hand_swaps),
+    )
+    rejects = {
+        "invalid_entries": entries.check_entries(ledger).rejected,
+        "fill_report_rows": fills.check_fills(report).rejected,
+    }
+    in_parallel(
+        warehouse.spark,
+        *(partial(warehouse.quarantine(name).replace, rows) for name, rows in rejects.items()),
+        *(partial(typed_uploads, files, *upload, warehouse) for upload in uploads),
+    )
+
+
 def _upsert_swaps(swaps: DataFrame, origin: str, warehouse: Warehouse) -> Load:
     rows = warehouse.stamp(swaps.withColumn("origin", F.lit(origin)))
     return warehouse.table(schemas.SWAPS).upsert(rows)

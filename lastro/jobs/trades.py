@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro import schemas
-from lastro.jobs.uploads import process_uploads
+from lastro.jobs import summaries
+from lastro.jobs.uploads import process_uploads, typed_uploads
 from lastro.operators.keyed import overlay
-from lastro.operators.stocks import cost_basis, new_trades, sheets
+from lastro.operators.stocks import cost_basis, history, new_trades, sheets
 from lastro.schemas import TableSpec
-from lastro.session import in_parallel
+from lastro.session import in_parallel, intermediates, saved
 from lastro.sources import layouts
 from lastro.sources.inputs import Inputs
-from lastro.sources.tables import Load, Table
+from lastro.sources.summaries import Summary
+from lastro.sources.tables import Load
 from lastro.sources.uploads import numbered_upload_rows
 from lastro.sources.warehouse import Warehouse
 
@@ -33,6 +35,7 @@ def rebuild_cost_basis(trades: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     table = warehouse.table(schemas.TRADES)
     table.replace(cost_basis.with_cost_basis(trades.drop(*cost_basis.STATE)))
+    summaries.positions(warehouse).refresh()
     return table.read()
 
 
@@ -68,9 +71,43 @@ def load_legacy_trades(files: DataFrame, spec: TableSpec, warehouse: Warehouse)
 
 def cleanse_legacy_sheets(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The typed trades in exports of the old portfolio sheet. They are not stored."""
-    return process_uploads(
-        files, layouts.LEGACY_SHEET, sheets.check_legacy_sheet, lambda typed: typed, warehouse
+    return typed_uploads(files, layouts.LEGACY_SHEET, sheets.check_legacy_sheet, warehouse)
+
+
+def consolidate_history(
+    stored: DataFrame, sheet: DataFrame, files: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """Rewrite the trade table as one history of the stored, typed and uploaded trades.
+
+    A trade that several of them have counts once, and all states are worked out anew. `stored` may
+    be the table itself. Returns the table with each trade's `origin` and `dropped_copies`, which
+    the dataset `trade_origins` records for all but the stored trades that had no copy.
+    """
+    table, spark = warehouse.table(schemas.TRADES), warehouse.spark
+    if set(table.spec.key) != set(schemas.TRADE_KEY):
+        raise ValueError("This would drop equal trades that the table's own key tells apart")
+    typed, rejected = sheets.check_trade_sheet(sheet)
+    old_files, old_sheets, _ = in_parallel(
+        spark,
+        lambda: typed_uploads(files, layouts.LEGACY_TRADES, sheets.check_legacy_trades, warehouse),
+        lambda: cleanse_legacy_sheets(files, warehouse),
+        lambda: warehouse.quarantine("trade_sheet_rows").replace(rejected),
     )
+    others = {
+        "sheet": (warehouse.stamp(typed), ["line_id"]),
+        "legacy_csv": (warehouse.stamp(old_files), schemas.FILE_ORDER),
+        "legacy_sheet": (warehouse.stamp(old_sheets), schemas.FILE_ORDER),
+    }
+    usual = {"origin": history.STORED, "dropped_copies": 0}
+    with intermediates(spark):
+        merged = history.merged_history(stored, others)
+        notable = merged.where((F.col("origin") != history.STORED) | (F.col("dropped_copies") > 0))
+        trades, origins = in_parallel(
+            spark,
+            lambda: rebuild_cost_basis(merged.drop(*usual), warehouse),
+            lambda: warehouse.dataset("trade_origins").replace(notable.select("trade_seq", *usual)),
+        )
+    return trades.join(origins, "trade_seq", "left").fillna(usual)
 
 
 def restate_backdated_trades(sheet: DataFrame, warehouse: Warehouse) -> Load:
@@ -80,8 +117,14 @@ def restate_backdated_trades(sheet: DataFrame, warehouse: Warehouse) -> Load:
     adds only the rest. Other positions are not touched.
     """
     table = warehouse.table(schemas.TRADES)
-    unseen, stored = _unseen_and_stored(sheets.check_trade_sheet(sheet).accepted, table)
-    return table.upsert(warehouse.stamp(new_trades.restated_trades(unseen, stored, table.spec.key)))
+    with intermediates(warehouse.spark):
+        positions = summaries.positions(warehouse)
+        unseen = _unseen(sheets.check_trade_sheet(sheet).accepted, positions)
+        stored = table.read_matching(unseen.select(*schemas.POSITION))
+        restated = new_trades.restated_trades(unseen, stored, table.spec.key)
+        load = table.upsert(warehouse.stamp(restated))
+    positions.refresh()
+    return load
 
 
 def write_position_snapshot(trades: DataFrame, day: date, warehouse: Warehouse) -> DataFrame:
@@ -113,13 +156,28 @@ def known_incomes(inputs: Inputs) -> DataFrame:
 
 
 def _add_trades(typed: DataFrame, spec: TableSpec, warehouse: Warehouse) -> Load:
-    table = warehouse.table(spec)
-    unseen, stored = _unseen_and_stored(typed, table)
-    return table.upsert(warehouse.stamp(new_trades.appended_trades(unseen, stored, table.spec.key)))
+    """Of the history this reads only the typed keys. The states come from the summary."""
+    table, positions = warehouse.table(spec), summaries.positions(warehouse, spec)
+    with intermediates(warehouse.spark):
+        unseen = _unseen(typed, positions)
+        states = positions.table.read_matching(unseen.select(*schemas.POSITION))
+        appended = new_trades.appended_trades(unseen, states, table.spec.key)
+        load = table.upsert(warehouse.stamp(appended))
+    positions.refresh(added=load)
+    return load
+
 
+def _unseen(typed: DataFrame, positions: Summary) -> DataFrame:
+    """The typed trades that the summarised table lacks, numbered on from its last."""
+    key = positions.source.spec.key
 
-def _unseen_and_stored(typed: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
-    """The typed trades that the table lacks, and at least its trades in the typed positions."""
-    stored = table.read_for_join(typed.select(*schemas.POSITION))
-    (last_seq,) = table.read_unmerged().agg(F.max("trade_seq")).first()
-    return new_trades.unseen_trades(typed, stored, table.spec.key, last_seq or 0), stored
+    def look_up() -> tuple[DataFrame, DataFrame]:
+        parsed = saved(typed)
+        return parsed, positions.source.read_matching(parsed.select(*key))
+
+    (parsed, stored), (last_seq,) = in_parallel(
+        typed.sparkSession,
+        look_up,
+        lambda: positions.refresh().read().agg(F.max("highest_seq")).first(),
+    )
+    return new_trades.unseen_trades(parsed, stored, key, last_seq or 0)

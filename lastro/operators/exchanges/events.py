@@ -1,8 +1,8 @@
 """From ledger entries to swaps, earnings and deposits.
 
 `summarize_events` reduces an event of any size to one fixed-size row using only mergeable
-aggregates. It therefore combines before the shuffle, and it runs unchanged on a stream, where a
-late leg simply updates its event. Everything else here is a projection of that row.
+aggregates. It therefore combines before the shuffle, and `merge_summaries` can add late legs to
+an event without its earlier entries. Everything else here is a projection of that row.
 """
 
 from __future__ import annotations
@@ -31,6 +31,13 @@ _LEG_COLUMNS = {
     ledger.FEE: "fee",
 }
 
+# A summary counts some kinds of entry and keeps one of each, beside the line that it came from.
+_COUNTS = ("converts", "airdrops", "rewards", "transfers")
+_PICKS = {
+    "first_convert": "min",
+    **dict.fromkeys(("last_convert", "airdrop", "reward", "deposit"), "max"),
+}
+
 
 def summarize_events(entries: DataFrame, only: Sequence[str] = ()) -> DataFrame:
     """One row per event of the valid `entries`, or of those with the operations in `only`.
@@ -39,8 +46,12 @@ def summarize_events(entries: DataFrame, only: Sequence[str] = ()) -> DataFrame:
     operations. Each swap operation then has at most one leg, in any number of copies.
     """
     chosen = entries.where(operation_is(*only)) if only else entries
-    by_kind = chosen.select(*EVENT, "event_date", *_column_per_kind())
-    return by_kind.groupBy(*EVENT).agg(*_event_aggregates())
+    return merge_summaries(chosen.select(*EVENT, "event_date", *_summary_of_one_entry()))
+
+
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary per event, from any number that each cover different entries of it."""
+    return summaries.groupBy(*EVENT).agg(*_event_aggregates())
 
 
 def account_swaps(events: DataFrame) -> DataFrame:
@@ -170,46 +181,50 @@ def deposits_of(entries: DataFrame) -> DataFrame:
 
 
 @cache
-def _column_per_kind() -> list[Column]:
-    """An entry's `movement`, and for each kind of entry a column that is null for other kinds."""
+def _summary_of_one_entry() -> list[Column]:
     # A digest stands in for the remark, so that a long one does not bloat the summary.
     content = F.struct("account", "coin", "coin_change", F.sha2("remark", 256).alias("remark"))
-    kinds = {
-        "convert_line": operation_is(ledger.CONVERT),
-        "airdrop_line": operation_is(ledger.AIRDROP),
-        "reward_line": operation_is(*ledger.REWARD_OPERATIONS),
-        "deposit_line": ledger.is_fiat_deposit(),
-        "transfer_line": operation_is(*ledger.TRANSFER_OPERATIONS),
+    movement = _movement(F.col("coin"), F.col("coin_change"))
+    legs = {leg: operation_is(operation) for operation, leg in _LEG_COLUMNS.items()}
+    counted = {
+        **{f"{leg}_copies": is_leg for leg, is_leg in legs.items()},
+        "converts": operation_is(ledger.CONVERT),
+        "airdrops": operation_is(ledger.AIRDROP),
+        "rewards": operation_is(*ledger.REWARD_OPERATIONS),
+        "transfers": operation_is(*ledger.TRANSFER_OPERATIONS),
+    }
+    picked = {
+        "first_convert": (counted["converts"], movement),
+        "last_convert": (counted["converts"], movement),
+        "airdrop": (counted["airdrops"], movement),
+        "reward": (counted["rewards"], movement.withField("source", ledger.reward_source())),
+        "deposit": (ledger.is_fiat_deposit(), F.col("coin_change")),
     }
+    line = F.col("line_id")
     return [
-        _movement(F.col("coin"), F.col("coin_change")).alias("movement"),
-        ledger.reward_source().alias("source"),
-        *(F.when(operation_is(op), content).alias(leg) for op, leg in _LEG_COLUMNS.items()),
-        *(F.when(is_kind, F.col("line_id")).alias(name) for name, is_kind in kinds.items()),
+        F.lit(True).alias("legs_agree"),
+        *(F.when(is_leg, content).alias(leg) for leg, is_leg in legs.items()),
+        *(F.when(is_kind, 1).otherwise(0).alias(name) for name, is_kind in counted.items()),
+        *(F.when(is_kind, value).alias(name) for name, (is_kind, value) in picked.items()),
+        *(F.when(is_kind, line).alias(f"{name}_line") for name, (is_kind, _) in picked.items()),
     ]
 
 
 @cache
 def _event_aggregates() -> list[Column]:
     legs = _LEG_COLUMNS.values()
-    are_copies = reduce(and_, (F.min(leg).eqNullSafe(F.max(leg)) for leg in legs))
-    operations = reduce(add, (F.signum(F.count(leg)) for leg in legs))
-    reward = F.struct("movement.coin", "movement.amount", "source")
+    are_copies = (F.min(leg).eqNullSafe(F.max(leg)) for leg in legs)
+    agree = reduce(and_, are_copies, F.bool_and("legs_agree"))
+    operations = reduce(add, (F.signum(F.sum(f"{leg}_copies")) for leg in legs))
     return [
         F.min("event_date").alias("event_date"),
         *(F.min(leg).alias(leg) for leg in legs),
-        *(F.count(leg).alias(f"{leg}_copies") for leg in legs),
+        *(F.sum(name).alias(name) for name in (*(f"{leg}_copies" for leg in legs), *_COUNTS)),
+        agree.alias("legs_agree"),
         (operations > 0).alias("has_swap_legs"),
-        (are_copies & operations.between(2, 3)).alias("is_clean"),
-        F.count("convert_line").alias("converts"),
-        F.min_by("movement", "convert_line").alias("first_convert"),
-        F.max_by("movement", "convert_line").alias("last_convert"),
-        F.count("airdrop_line").alias("airdrops"),
-        F.max_by("movement", "airdrop_line").alias("airdrop"),
-        F.count("reward_line").alias("rewards"),
-        F.max_by(reward, "reward_line").alias("reward"),
-        F.max_by("movement.amount", "deposit_line").alias("deposit"),
-        F.count("transfer_line").alias("transfers"),
+        (agree & operations.between(2, 3)).alias("is_clean"),
+        *(F.expr(f"{end}_by({name}, {name}_line) AS {name}") for name, end in _PICKS.items()),
+        *(F.expr(f"{end}({name}_line) AS {name}_line") for name, end in _PICKS.items()),
     ]
 
 

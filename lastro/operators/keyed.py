@@ -50,10 +50,14 @@ def overlay(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return last_per_key(stacked, keys, ["_layer"]).drop("_layer")
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory a row takes in a broadcast."""
+    return F.octet_length(F.concat_ws("", *rows.columns)) + _BYTES_PER_CELL * len(rows.columns)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure, with one Spark job, whether `rows` are small enough to send to every executor."""
-    size = F.octet_length(F.concat_ws("", *rows.columns)) + _BYTES_PER_CELL * len(rows.columns)
-    return (rows.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def key_set(keys: DataFrame) -> DataFrame:

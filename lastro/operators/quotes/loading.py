@@ -26,8 +26,10 @@ _SAME_PRICE_TOLERANCE = 1e-9
 _SOURCE = ("provider", "symbol")
 
 
-def request_symbol() -> Column:
-    """A series' symbol as its provider spells it."""
+def request_symbol(series: DataFrame) -> Column:
+    """A registered series' symbol as its provider spells it. A named one's stays as it is."""
+    if "request_symbol" in series.columns:
+        return F.col("request_symbol")
     upper = [provider.name for provider in decoding.PROVIDERS if provider.upper_case_symbols]
     return F.when(F.col("provider").isin(upper), F.upper("symbol")).otherwise(F.col("symbol"))
 
@@ -52,7 +54,7 @@ def fetch_windows(
     first_day = F.date_sub(resume, "lookback_days")
     return lookup(series, high_water_marks(quotations), SERIES).withColumns(
         {
-            "request_symbol": request_symbol(),
+            "request_symbol": request_symbol(series),
             "window_start": first_day,
             "window_end": F.lit(as_of),
             "window_days": F.greatest(F.datediff(F.lit(as_of), first_day) + 1, F.lit(0)),
@@ -80,7 +82,7 @@ def requests(windows: DataFrame) -> DataFrame:
 def open_windows(series: DataFrame, as_of: date) -> DataFrame:
     """Windows that take every day through `as_of`, so that old days can be corrected too."""
     bounds = {"window_start": F.lit("0001-01-01").cast("date"), "window_end": F.lit(as_of)}
-    return series.withColumns({"request_symbol": request_symbol(), **bounds})
+    return series.withColumns({"request_symbol": request_symbol(series), **bounds})
 
 
 def held_ticker_series(held: DataFrame) -> DataFrame:
@@ -102,7 +104,9 @@ def named_series(
     known = [source.name for source in decoding.PROVIDERS]
     if provider not in known:
         raise ValueError(f"Unknown provider {provider!r}; choose one of {', '.join(known)}")
-    names = zip((*_SOURCE, *SERIES), (provider, symbol, asset, currency))
+    if None in (symbol, asset, currency):
+        raise ValueError("A series needs a provider, a symbol, an asset and a currency")
+    names = zip((*_SOURCE, "request_symbol", *SERIES), (provider, symbol, symbol, asset, currency))
     return spark.range(1, numPartitions=1).select(
         *(F.lit(value).alias(name) for name, value in names),
         F.lit(start).cast("date").alias("start_date"),
@@ -112,7 +116,7 @@ def named_series(
 
 def payloads_of(payloads: DataFrame, series: DataFrame) -> DataFrame:
     """The payloads that answer one of the series, picked before any body is parsed."""
-    sources = series.select("provider", request_symbol().alias("symbol"))
+    sources = series.select("provider", request_symbol(series).alias("symbol"))
     return payloads.join(key_set(sources), list(_SOURCE), "left_semi").select(*payloads.columns)
 
 

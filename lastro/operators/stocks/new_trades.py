@@ -35,10 +35,9 @@ def unseen_trades(
     return placed.withColumn("trade_seq", F.col("place") + last_seq).select(*_TRADE)
 
 
-def appended_trades(unseen: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows to store when new trades continue their position's newest stored state."""
-    continued = cost_basis.continue_cost_basis(unseen, cost_basis.stored_states(stored))
-    return _one_per_key(continued, key)
+def appended_trades(unseen: DataFrame, states: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows to store when new trades continue their positions' newest stored `states`."""
+    return _one_per_key(cost_basis.continue_cost_basis(unseen, states), key)
 
 
 def restated_trades(unseen: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -7,9 +7,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lastro import schemas
 from lastro.jobs import quotes as jobs
 from lastro.jobs.refresh import run_daily_refresh
+from lastro.jobs.summaries import series_dates, stored_dates, stored_holdings
 from lastro.markets import BRL, INTERBANK_RATE, PERCENT
 from lastro.operators.keyed import union_all
 from lastro.operators.quotes import loading
@@ -28,6 +28,10 @@ from lastro.sources.payloads import (
 from lastro.sources.warehouse import Warehouse
 
 
+def _stored_dates(inputs: Inputs) -> DataFrame:
+    return stored_dates(inputs.quotations, Warehouse(inputs.spark, inputs.folder))
+
+
 def fx_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated bid price in the exchange-rate payloads."""
     payloads = Inputs(spark, data_dir).quote_payloads
@@ -71,13 +75,13 @@ def quote_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest stored date of every price series, registered or not."""
-    return loading.high_water_marks(Inputs(spark, data_dir).quotations)
+    return loading.high_water_marks(_stored_dates(Inputs(spark, data_dir)))
 
 
 def quote_fetch_windows(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """For fetchers: each series' latest stored date and the range of days to request next."""
     inputs = Inputs(spark, data_dir)
-    return loading.fetch_windows(inputs.quote_series, inputs.quotations, as_of).select(
+    return loading.fetch_windows(inputs.quote_series, _stored_dates(inputs), as_of).select(
         "series_id",
         "provider",
         "request_symbol",
@@ -92,9 +96,9 @@ def quote_fetch_windows(spark: SparkSession, data_dir: str, *, as_of: date = AS_
 def quote_requests(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """For fetchers: the paged requests that bring registered series and held tickers up to date."""
     inputs = Inputs(spark, data_dir)
-    held = loading.held_ticker_series(held_tickers(inputs.stock_trades))
-    series = union_all([inputs.quote_series, held])
-    return loading.requests(loading.fetch_windows(series, inputs.quotations, as_of))
+    holdings = stored_holdings(inputs.stock_trades, Warehouse(spark, data_dir))
+    series = union_all([inputs.quote_series, loading.held_ticker_series(held_tickers(holdings))])
+    return loading.requests(loading.fetch_windows(series, _stored_dates(inputs), as_of))
 
 
 def incremental_quote_load(
@@ -116,30 +120,50 @@ def incremental_quote_load(
     return load.with_actions().select(*QUOTE_KEY, "quote_value", "action")
 
 
+def series_dates_after_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    output_dir: str | None = None,
+    load_time: datetime | None = None,
+) -> DataFrame:
+    """Load the registered series and return the dates after which the next load will resume."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir, load_time)
+    jobs.adopt_prices(inputs.quotations, warehouse)
+    jobs.load_series(inputs.quote_series, inputs.quote_payloads, warehouse, as_of)
+    return series_dates(warehouse).read().withColumnRenamed("quote_date", "last_stored_date")
+
+
 def single_series_load(
     spark: SparkSession,
     data_dir: str,
     *,
-    provider: str = INTEREST_RATES.name,
-    symbol: str = INTEREST_RATES.symbols[0],
-    asset: str = INTERBANK_RATE,
-    currency: str = PERCENT,
-    start_date: date | None = loading.INTERBANK_RATE_START,
+    provider: str | None = None,
+    symbol: str | None = None,
+    asset: str | None = None,
+    currency: str | None = None,
+    start_date: date | None = None,
     as_of: date = AS_OF,
     output_dir: str | None = None,
     load_time: datetime | None = None,
 ) -> DataFrame:
     """Load one named series, registered or not, and return it in date order with its old values.
 
-    Without a start date it resumes from its latest stored day.
+    Without a start date it resumes from its latest stored day. The symbol is compared exactly.
+    If no series is named, the interbank rate is loaded, by default from its very beginning.
     """
-    series = loading.named_series(spark, provider, symbol, asset, currency, start_date)
+    names = (provider, symbol, asset, currency)
+    if not any(names):
+        names = (INTEREST_RATES.name, *INTEREST_RATES.symbols, INTERBANK_RATE, PERCENT)
+        start_date = start_date or loading.INTERBANK_RATE_START
+    series = loading.named_series(spark, *names, start_date)
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir, load_time)
     jobs.adopt_prices(inputs.quotations, warehouse)
     load = jobs.load_series(series, inputs.quote_payloads, warehouse, as_of)
 
     old = load.before().select(*QUOTE_KEY, F.col("quote_value").alias("old_value"))
-    rows = load.with_actions().where(is_series(asset, currency)).join(old, list(QUOTE_KEY), "left")
+    rows = load.with_actions().where(is_series(*names[2:])).join(old, list(QUOTE_KEY), "left")
     row_no = F.row_number().over(Window.partitionBy(*SERIES).orderBy("quote_date")).cast("long")
     listed = rows.select(*QUOTE_KEY, row_no.alias("row_no"), "old_value", "quote_value", "action")
     return listed.orderBy("quote_date")
@@ -156,13 +180,13 @@ def held_ticker_quote_load(
 ) -> DataFrame:
     """Load BRL prices for every ticker that someone holds and return those tickers' prices."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir, load_time)
-    trades = warehouse.table(schemas.TRADES).read_or(inputs.stock_trades)
+    holdings = stored_holdings(inputs.stock_trades, warehouse)
     jobs.adopt_prices(inputs.quotations, warehouse)
-    load = jobs.load_held_tickers(trades, inputs.quote_payloads, warehouse, as_of, start_date)
+    load = jobs.load_held_tickers(holdings, inputs.quote_payloads, warehouse, as_of, start_date)
     return (
         load.with_actions()
         .where(F.col("currency") == BRL)
-        .join(held_tickers(trades), F.col("asset") == F.col("ticker"), "left_semi")
+        .join(held_tickers(holdings), F.col("asset") == F.col("ticker"), "left_semi")
         .select(*QUOTE_KEY, "quote_value", (F.col("action") != "kept").alias("is_new"))
     )
 
@@ -193,8 +217,8 @@ def keyed_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     jobs.adopt_prices(inputs.quotations, warehouse)
     updates = loading.share_price_updates(inputs.quote_payloads)
-    table = warehouse.table(schemas.PRICES)
-    load = table.upsert(updates, supplied=["quote_value", "payload_id"], order=ARRIVAL_ORDER)
+    supplied = ["quote_value", "payload_id"]
+    load = jobs.upsert_prices(updates, warehouse, supplied=supplied, order=ARRIVAL_ORDER)
     processed_date = F.col("processed_at").cast("date").alias("processed_date")
     return load.with_actions().select(*QUOTE_KEY, "quote_value", processed_date, "action")
 

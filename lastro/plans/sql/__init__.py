@@ -1,7 +1,8 @@
 """The plans' results stated in plain DuckDB SQL, written for clarity and not for scale.
 
 Each file is one SELECT over the input tables. A `-- needs:` line names the other files that it
-reads as tables, and `{name: argument}` stands for one of the expressions below.
+reads as tables, and `{name: argument}` stands for one of the expressions below. `{query: name}`
+writes a whole file out in place, where it reads whichever tables the statement has redefined.
 """
 
 from __future__ import annotations
@@ -57,4 +58,10 @@ def self_contained(statement: str) -> str:
         f"{name} AS (\n{text}\n)" for name, text in {**parts, "result": statement}.items()
     )
     whole = f"WITH {tables}\nSELECT * FROM result"
-    return re.sub(r"\{(\w+): ([^{}]+)\}", lambda m: _EXPRESSIONS[m[1]].replace("@", m[2]), whole)
+    return re.sub(r"\{(\w+): ([^{}]+)\}", lambda found: _written_out(*found.groups()), whole)
+
+
+def _written_out(name: str, argument: str) -> str:
+    if name == "query":
+        return equivalent_sql(argument)
+    return _EXPRESSIONS[name].replace("@", argument)

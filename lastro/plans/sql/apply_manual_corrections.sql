@@ -1,16 +1,6 @@
--- needs: uploaded_swap_rows, reviewed_keys_append
+-- needs: typed_corrections, reviewed_keys_append
 WITH corrections AS (
-    SELECT user_id, cell['id'] AS event_id, {day_first_date: cell['date']} AS swap_date,
-           {number: replace(cell['received_amount'], ',', '.')} AS received_amount,
-           {number: replace(cell['paid_taxes_amount'], ',', '.')} AS paid_taxes_amount,
-           {number: replace(cell['paid_amount'], ',', '.')} AS paid_amount,
-           cell['received_currency'] AS received_currency,
-           cell['paid_taxes_currency'] AS paid_taxes_currency,
-           cell['paid_currency'] AS paid_currency, cell['exchange_name'] AS exchange_name
-    FROM uploaded_swap_rows
-    WHERE kind = 'corrected_swaps' AND event_id IS NOT NULL AND received_currency IS NOT NULL
-      AND received_amount + paid_taxes_amount + paid_amount IS NOT NULL
-      AND (swap_date IS NOT NULL OR cell['date'] IS NULL)
+    SELECT * EXCLUDE (file_id, row_no) FROM typed_corrections
     QUALIFY row_number() OVER (PARTITION BY user_id, event_id ORDER BY file_id DESC, row_no DESC) = 1
 ), merged AS (
     SELECT *, if((user_id, event_id) IN (SELECT user_id, event_id FROM crypto_swaps),

@@ -1,14 +1,7 @@
--- needs: uploaded_rows
-WITH RECURSIVE typed AS (
-    SELECT file_id, row_no, user_id, {day_first_date: cells[1]} AS trade_date,
-           nullif(cells[2], '') AS ticker,
-           {number: replace(replace(cells[3], '.', ''), ',', '.')} AS quantity,
-           {number: replace(replace(cells[4], '.', ''), ',', '.')} AS price,
-           {number: replace(replace(cells[5], '.', ''), ',', '.')} AS taxes
-    FROM uploaded_rows WHERE kind = 'legacy_trades'
-), numbered AS (
+-- needs: typed_legacy_trades
+WITH RECURSIVE numbered AS (
     SELECT *, row_number() OVER (PARTITION BY user_id, ticker ORDER BY trade_date, file_id, row_no) AS n
-    FROM typed WHERE COLUMNS(*) IS NOT NULL
+    FROM typed_legacy_trades
 ), states (user_id, ticker, n, average, held) AS (
     SELECT DISTINCT user_id, ticker, 0::BIGINT, 0::DOUBLE, 0::DOUBLE FROM numbered
     UNION ALL

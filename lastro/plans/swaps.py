@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lastro import schemas
 from lastro.jobs import swaps as jobs
+from lastro.jobs.transactions import apply_files
 from lastro.schemas import EVENT, FILE_ORDER, SWAP_COLUMNS
 from lastro.session import in_parallel
 from lastro.sources.inputs import Inputs
@@ -111,6 +112,19 @@ def apply_manual_corrections(
     return table.join(reviewed, list(EVENT), "left").fillna(False, ["reviewed"])
 
 
+def transactional_file_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    load_time: datetime | None = None,
+) -> DataFrame:
+    """Apply each file of hand-written or corrected swaps wholly or not at all; return the log."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir, load_time)
+    jobs.adopt_swaps(inputs.crypto_swaps, warehouse)
+    return apply_files(inputs.export_files, warehouse).drop("processed_at")
+
+
 def all_exchange_swaps(
     spark: SparkSession,
     data_dir: str,

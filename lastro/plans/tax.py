@@ -24,7 +24,7 @@ def positions_at_cutoff(
     spark: SparkSession, data_dir: str, *, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
     """Every position's amount invested, quantity and net cash flow before and after the period."""
-    trades = Inputs(spark, data_dir).stock_trades
+    trades = Inputs(spark, data_dir).trades_through(last_day)
     return reports.positions_at_cutoffs(trades, Period(first_day, last_day))
 
 
@@ -32,7 +32,8 @@ def tax_holdings_report(
     spark: SparkSession, data_dir: str, *, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
     """Each stock position that changed in the period, before and after, with its label."""
-    return reports.tax_holdings(Inputs(spark, data_dir).stock_trades, Period(first_day, last_day))
+    trades = Inputs(spark, data_dir).trades_through(last_day)
+    return reports.tax_holdings(trades, Period(first_day, last_day))
 
 
 def yearly_stock_report(
@@ -45,7 +46,7 @@ def yearly_stock_report(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Closing position at cost, fees and realised profit per ticker, also exported as CSV."""
-    trades = Inputs(spark, data_dir).stock_trades
+    trades = Inputs(spark, data_dir).trades_through(last_day)
     report = checkpointed(reports.period_report(trades, Period(first_day, last_day), by_load_order))
     export = Warehouse(spark, output_dir).export("yearly_stock_report")
     export.replace(report.sortWithinPartitions(*POSITION))
@@ -90,7 +91,5 @@ def annual_tax_declaration(
 ) -> DataFrame:
     """Each user's tax return lines: stocks, coins and accounts before and after, gains, income."""
     inputs = Inputs(spark, data_dir)
-    incomes = known_incomes(inputs)
-    return declaration_lines(
-        inputs.stock_trades, incomes, inputs.crypto_swaps, inputs.allocations, tax_year
-    )
+    trades, incomes = inputs.trades_through(Period.year(tax_year).last_day), known_incomes(inputs)
+    return declaration_lines(trades, incomes, inputs.crypto_swaps, inputs.allocations, tax_year)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro import schemas
+from lastro.functions.periods import Period
+from lastro.jobs import summaries
 from lastro.jobs import trades as jobs
 from lastro.jobs.ledger import load_rewards
 from lastro.operators.keyed import lookup, union_all
@@ -48,11 +50,10 @@ def average_cost(
     last_day: date | None = None,
 ) -> DataFrame:
     """Trades with the average cost and holding after each: all, or those of a ticker or period."""
-    trades = Inputs(spark, data_dir).stock_trades
+    inputs = Inputs(spark, data_dir)
+    trades = inputs.trades_through(last_day) if last_day else inputs.stock_trades
     if ticker is not None:
         trades = trades.where(F.col("ticker") == ticker)
-    if last_day:
-        trades = trades.where(F.col("trade_date") <= last_day)
     history = cost_basis.costed(trades).select("trade_seq", *TRADE_KEY, "taxes", *STATE)
     # Earlier trades shape the average, so only this filter has to wait until it is known.
     return history.where(F.col("trade_date") >= first_day) if first_day else history
@@ -65,7 +66,23 @@ def running_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers that users hold, with holder counts and the symbol to fetch prices for."""
-    return holdings.held_tickers(Inputs(spark, data_dir).stock_trades)
+    trades = Inputs(spark, data_dir).stock_trades
+    return holdings.held_tickers(summaries.stored_holdings(trades, Warehouse(spark, data_dir)))
+
+
+def trades_in_period(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """A period's trades with the states stored for them, read from that period's years alone."""
+    warehouse = Warehouse(spark, output_dir)
+    jobs.adopt_trades(Inputs(spark, data_dir).stock_trades, warehouse)
+    trades = warehouse.table(schemas.TRADES).read(period=Period(first_day, last_day))
+    return trades.drop("processed_at", "line_id")
 
 
 def rebuild_cost_basis(
@@ -114,6 +131,21 @@ def incremental_trade_load(
     return table.select(*TRADE_KEY, "taxes", *STATE, (F.col("action") != "kept").alias("is_new"))
 
 
+def positions_after_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    load_time: datetime | None = None,
+) -> DataFrame:
+    """Load the trade sheet and return the state of each position that the next load starts from."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir, load_time)
+    jobs.adopt_trades(inputs.stock_trades, warehouse)
+    jobs.load_trade_sheet(inputs.trade_sheet, warehouse)
+    shown = ("trade_date AS last_trade_date", *STATE, "quantity AS net_quantity")
+    return summaries.positions(warehouse).read().selectExpr(*POSITION, *shown)
+
+
 def caller_keyed_load(
     spark: SparkSession,
     data_dir: str,
@@ -127,10 +159,12 @@ def caller_keyed_load(
 
     The default keys keep equal trades of one day, and rewards of one second in different coins or
     programmes. Later loads into the same warehouse use these keys too. Returns both tables, with
-    the number of rows that each stored one has `overwritten`.
+    the number of rows that each stored one has `overwritten`. A reward's `currency` may also be
+    called `coin`, as in the ledger.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir, load_time)
-    key, reward_key = trade_key.split(","), earning_key.split(",")
+    key = trade_key.split(",")
+    reward_key = ["currency" if name == "coin" else name for name in earning_key.split(",")]
     schemas.EARNINGS.check_key(reward_key)
     trades = jobs.load_trade_sheet(inputs.trade_sheet, warehouse, key).after()
     warehouse.choose_keys({schemas.EARNINGS: reward_key})
@@ -197,6 +231,20 @@ def legacy_csv_load(
     return load.after().select(*TRADE_KEY, "taxes", *STATE)
 
 
+def trade_history_consolidation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    load_time: datetime | None = None,
+) -> DataFrame:
+    """Merge stored trades, the sheet and the old files into one history, and restate its costs."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir, load_time)
+    stored = warehouse.table(schemas.TRADES).read_or(inputs.stock_trades)
+    merged = jobs.consolidate_history(stored, inputs.trade_sheet, inputs.export_files, warehouse)
+    return merged.select(*TRADE_KEY, "taxes", "origin", "dropped_copies", *STATE)
+
+
 def dividend_load(
     spark: SparkSession,
     data_dir: str,
@@ -231,5 +279,5 @@ def sql_trade_lookup(
 ) -> DataFrame:
     """A period's sales, of one ticker or all, beside each day's closing price."""
     parameters = {"first_day": first_day, "last_day": last_day, "ticker": ticker}
-    tables = stored_tables(Inputs(spark, data_dir))
+    tables = stored_tables(Inputs(spark, data_dir), Period(first_day, last_day))
     return run_sql(spark, tables, SALES_WITH_CLOSING_PRICE, parameters)

@@ -41,7 +41,8 @@ SWAP_COLUMNS = (
 class TableSpec:
     """A table's name, its columns in Spark DDL and its key, which is empty for a plain log.
 
-    A large table is stored by the year of the column that it is `dated_by`.
+    A large table is stored by the year of the column that it is `dated_by`. Files are sorted by
+    the key, so that should begin with the column by which rows are looked up.
     """
 
     name: str
@@ -169,6 +170,19 @@ TRADES = TableSpec(
     "trade_date",
 )
 LEGACY_TRADES = TableSpec("legacy_trades", TRADES.ddl, TRADE_KEY)
+SERIES_DATES = TableSpec(
+    "series_dates",
+    "asset STRING NOT NULL, currency STRING NOT NULL, quote_date DATE NOT NULL",
+    SERIES,
+)
+POSITIONS = TableSpec(
+    "positions",
+    """user_id BIGINT NOT NULL, ticker STRING NOT NULL, trade_date DATE NOT NULL,
+    trade_seq BIGINT NOT NULL, avg_price DOUBLE NOT NULL, current_quantity DOUBLE NOT NULL,
+    quantity DOUBLE NOT NULL, highest_seq BIGINT NOT NULL""",
+    POSITION,
+)
+LEGACY_POSITIONS = TableSpec("legacy_positions", POSITIONS.ddl, POSITION)
 POSITION_SNAPSHOT = TableSpec(
     "position_snapshot",
     """user_id BIGINT NOT NULL, ticker STRING NOT NULL, snapshot_date DATE NOT NULL,
@@ -181,6 +195,7 @@ INCOMES = TableSpec(
     income_type STRING NOT NULL, income_source STRING NOT NULL, amount DOUBLE,
     processed_at TIMESTAMP_NTZ""",
     INCOME_KEY,
+    "income_date",
 )
 SWAPS = TableSpec("swaps", f"{CRYPTO_SWAPS.ddl}, origin STRING", EVENT, "swap_date")
 FILL_SWAPS = TableSpec("fill_swaps", CRYPTO_SWAPS.ddl)
@@ -226,9 +241,30 @@ REFRESH_STAGES = TableSpec(
     rows_before BIGINT NOT NULL, rows_inserted BIGINT NOT NULL, rows_updated BIGINT NOT NULL,
     rows_after BIGINT NOT NULL, processed_at TIMESTAMP_NTZ""",
 )
+FILE_TRANSACTIONS = TableSpec(
+    "file_transactions",
+    """file_id BIGINT NOT NULL, user_id BIGINT NOT NULL, kind STRING NOT NULL,
+    outcome STRING NOT NULL, rows_inserted BIGINT NOT NULL, rows_updated BIGINT NOT NULL,
+    rows_after BIGINT NOT NULL, processed_at TIMESTAMP_NTZ""",
+    ("file_id",),
+)
 
 # Tables that only the streams keep.
 
+_LEG = "STRUCT<account STRING, coin STRING, coin_change DOUBLE, remark STRING>"
+_MOVEMENT = "STRUCT<coin STRING, amount DOUBLE>"
+LEDGER_EVENTS = TableSpec(
+    "ledger_events",
+    f"""user_id BIGINT NOT NULL, event_id STRING NOT NULL, event_date DATE NOT NULL,
+    buy {_LEG}, revenue {_LEG}, spend {_LEG}, sold {_LEG}, fee {_LEG}, buy_copies BIGINT,
+    revenue_copies BIGINT, spend_copies BIGINT, sold_copies BIGINT, fee_copies BIGINT,
+    legs_agree BOOLEAN, has_swap_legs BOOLEAN, is_clean BOOLEAN, converts BIGINT,
+    first_convert {_MOVEMENT}, first_convert_line BIGINT, last_convert {_MOVEMENT},
+    last_convert_line BIGINT, airdrops BIGINT, airdrop {_MOVEMENT}, airdrop_line BIGINT,
+    rewards BIGINT, reward STRUCT<coin STRING, amount DOUBLE, source STRING>, reward_line BIGINT,
+    deposit DOUBLE, deposit_line BIGINT, transfers BIGINT""",
+    EVENT,
+)
 ARRIVED_TRADES = TableSpec("arrived_trades", f"{TRADES.ddl}, back_dated BOOLEAN NOT NULL")
 LIVE_POSITIONS = TableSpec(
     "live_positions",
@@ -246,7 +282,7 @@ POSITION_VALUES = TableSpec(
     "position_values",
     """user_id BIGINT NOT NULL, ticker STRING NOT NULL, quantity DOUBLE NOT NULL,
     quote_date DATE, quote_value DOUBLE, market_value DOUBLE""",
-    POSITION,
+    ("ticker", "user_id"),
 )
 DAILY_EARNINGS = TableSpec(
     "daily_earnings",
@@ -262,10 +298,36 @@ REVIEW_BACKLOG = TableSpec(
     EVENT,
 )
 
+# The typed records of raw files, by the kind of upload or the provider.
+
+_UPLOADED = "file_id BIGINT NOT NULL, row_no INT NOT NULL"
+_UPLOADED_TRADE = f"""{_UPLOADED}, user_id BIGINT NOT NULL, trade_date DATE NOT NULL,
+    ticker STRING NOT NULL, quantity DOUBLE NOT NULL, price DOUBLE NOT NULL, taxes DOUBLE NOT NULL,
+    processed_at TIMESTAMP_NTZ"""
+_QUOTE = """payload_id BIGINT NOT NULL, element_no INT NOT NULL, symbol STRING NOT NULL,
+    quote_date DATE NOT NULL, quote_value DOUBLE NOT NULL, processed_at TIMESTAMP_NTZ"""
+_RECORDS = {
+    "ledger": f"""{_UPLOADED}, user_id BIGINT NOT NULL, event_id STRING NOT NULL,
+        event_date DATE NOT NULL, account STRING NOT NULL, operation STRING, coin STRING NOT NULL,
+        coin_change DOUBLE NOT NULL, remark STRING, processed_at TIMESTAMP_NTZ""",
+    "withdrawals": f"{_UPLOADED}, {WITHDRAWS.ddl}",
+    "deposit_postings": POSTED_DEPOSITS.ddl,
+    "corrected_swaps": f"{_UPLOADED}, {CRYPTO_SWAPS.ddl}",
+    "hand_swaps": f"{_UPLOADED}, {CRYPTO_SWAPS.ddl}",
+    "reviewed_ids": f"{_UPLOADED}, {INSPECTED_KEYS.ddl}",
+    "legacy_sheet": _UPLOADED_TRADE,
+    "legacy_trades": _UPLOADED_TRADE,
+    **dict.fromkeys(("awesome", "binance", "yfinance", "ipea"), _QUOTE),
+}
+LANDED = {kind: TableSpec(f"landed_{kind}", columns) for kind, columns in _RECORDS.items()}
+
 KEPT_TABLES = (
     PRICES,
     TRADES,
     LEGACY_TRADES,
+    SERIES_DATES,
+    POSITIONS,
+    LEGACY_POSITIONS,
     POSITION_SNAPSHOT,
     INCOMES,
     SWAPS,
@@ -278,10 +340,13 @@ KEPT_TABLES = (
     JOURNAL,
     REVIEWED_KEYS,
     REFRESH_STAGES,
+    FILE_TRANSACTIONS,
+    LEDGER_EVENTS,
     ARRIVED_TRADES,
     LIVE_POSITIONS,
     LIVE_PRICES,
     POSITION_VALUES,
     DAILY_EARNINGS,
     REVIEW_BACKLOG,
+    *LANDED.values(),
 )

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro import schemas
+from lastro.functions.periods import Period
 from lastro.schemas import TableSpec
 from lastro.sources.filesystem import Folder, glob_literal
 from lastro.sources.outputs import RowFolder
@@ -17,6 +19,15 @@ from lastro.sources.warehouse import Warehouse
 
 _IMPORTED = "imported"
 
+# The typed inputs from which the jobs start a table of their own.
+_KEPT_AS = {
+    schemas.QUOTATIONS: schemas.PRICES,
+    schemas.STOCK_TRADES: schemas.TRADES,
+    schemas.CRYPTO_SWAPS: schemas.SWAPS,
+    schemas.INSPECTED_KEYS: schemas.REVIEWED_KEYS,
+    schemas.ALLOCATIONS: schemas.BALANCES,
+}
+
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Keep the declared columns in their declared types, failing if any is absent."""
@@ -54,6 +65,23 @@ class Inputs:
         """A table of the warehouse in this folder, which may never have been written."""
         return Warehouse(self.spark, self.folder).table(spec)
 
+    def latest(self, spec: TableSpec, period: Period | None = None) -> DataFrame:
+        """A typed input, or the kept table that stands in for it.
+
+        A `period` limits trades, prices and swaps to its days; other years' files stay unopened.
+        """
+        if spec not in _KEPT_AS:
+            return self.read(spec)
+        table = self.kept(_KEPT_AS[spec])
+        limit = period if table.spec.dated_by else None
+        if table.version:
+            return table.read(period=limit).select(*spec.columns)
+        rows = self.read(spec)
+        return rows.where(limit.covers(table.spec.dated_by)) if limit else rows
+
+    def trades_through(self, last_day: date) -> DataFrame:
+        return self.latest(schemas.STOCK_TRADES, Period.through(last_day))
+
     @cached_property
     def _files(self) -> Folder:
         return Folder(self.spark, self.folder)
@@ -63,10 +91,6 @@ class Inputs:
             return f"{_IMPORTED}/{spec.name}/{imported[-1].name}"
         return f"{spec.name}.parquet"
 
-    def _read_latest(self, spec: TableSpec, kept_as: TableSpec) -> DataFrame:
-        table = self.kept(kept_as)
-        return table.read().select(*spec.columns) if table.version else self.read(spec)
-
     def _read_checked(self, spec: TableSpec) -> DataFrame:
         """Read a table whose columns people can change, so that a lost one is noticed."""
         return conform(self.spark.read.parquet(glob_literal(self.path(spec))), spec)
@@ -105,20 +129,20 @@ class Inputs:
 
     @property
     def quotations(self) -> DataFrame:
-        return self._read_latest(schemas.QUOTATIONS, schemas.PRICES)
+        return self.latest(schemas.QUOTATIONS)
 
     @property
     def stock_trades(self) -> DataFrame:
-        return self._read_latest(schemas.STOCK_TRADES, schemas.TRADES)
+        return self.latest(schemas.STOCK_TRADES)
 
     @property
     def crypto_swaps(self) -> DataFrame:
-        return self._read_latest(schemas.CRYPTO_SWAPS, schemas.SWAPS)
+        return self.latest(schemas.CRYPTO_SWAPS)
 
     @property
     def inspected_keys(self) -> DataFrame:
-        return self._read_latest(schemas.INSPECTED_KEYS, schemas.REVIEWED_KEYS)
+        return self.latest(schemas.INSPECTED_KEYS)
 
     @property
     def allocations(self) -> DataFrame:
-        return self._read_latest(schemas.ALLOCATIONS, schemas.BALANCES)
+        return self.latest(schemas.ALLOCATIONS)

@@ -1,12 +1,15 @@
-"""Results that are not declared tables: folders of set-aside rows, and CSV exports for people."""
+"""Results that are not declared tables: set-aside rows, bundles of reports and CSV exports."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lastro.session import in_parallel
+from lastro.sources.filesystem import Folder
 from lastro.sources.versions import VersionedFolder
 
 # Standard CSV quoting, with spaces around a value kept as they are.
@@ -59,10 +62,41 @@ class RowFolder:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(*map(self.versions.pattern, self.versions.in_force()))
 
+    def read_or(self, default: DataFrame) -> DataFrame:
+        """The content, or `default` if nothing was ever written."""
+        return self.read() if self.versions.published() else default
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return (rows.hint("rebalance") if self._sparse else rows).write
 
 
+class Bundle:
+    """Tables that belong together. One marker publishes them all, so readers never mix two runs."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.spark = spark
+        self.versions = VersionedFolder(spark, location)
+
+    def replace(self, tables: Mapping[str, DataFrame], label: str = "") -> None:
+        """Publish `tables` in place of the previous ones, unless this label has been published."""
+        history = self.versions.published()
+        if not history.labelled(label):
+            draft = history.draft(since=1, label=label)
+            path = self.versions.path(draft)
+            writes = (partial(tables[name].write.parquet, f"{path}/{name}") for name in tables)
+            in_parallel(self.spark, *writes)
+            self.versions.publish(draft)
+
+    def read(self, label: str = "") -> dict[str, DataFrame]:
+        """By name, the current tables or those published with a label; none if there are none."""
+        history = self.versions.published()
+        if not (version := history.labelled(label) if label else next(reversed(history), None)):
+            return {}
+        names = Folder(self.spark, self.versions.path(version)).names("*")
+        pattern = self.versions.pattern(version)
+        return {name: self.spark.read.parquet(f"{pattern}/{name}") for name in names}
+
+
 class CsvExport:
     """CSV files with a header. Each export replaces the previous one once it is complete."""
 

@@ -8,17 +8,21 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from lastro import schemas
+from lastro.functions.periods import Period
 from lastro.sources.inputs import Inputs
 from lastro.sources.warehouse import Warehouse
 
 
-def stored_tables(inputs: Inputs) -> dict[str, DataFrame]:
-    """By name, the typed inputs and the tables that the jobs have written into their folder."""
-    given = [spec.name for spec in schemas.TYPED_INPUTS if inputs.has(spec)]
+def stored_tables(inputs: Inputs, period: Period | None = None) -> dict[str, DataFrame]:
+    """By name, the typed inputs and the tables that the jobs have written into their folder.
+
+    A `period` limits the tables that are stored by year, so that SQL opens only those years.
+    """
+    given = [spec for spec in schemas.TYPED_INPUTS if inputs.has(spec)]
     kept = Warehouse(inputs.spark, inputs.folder).written_tables()
     return {
-        **{name: getattr(inputs, name) for name in given},
-        **{table.spec.name: table.read() for table in kept},
+        **{spec.name: inputs.latest(spec, period) for spec in given},
+        **{t.spec.name: t.read(period=period if t.spec.dated_by else None) for t in kept},
     }
 
 

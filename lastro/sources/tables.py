@@ -3,6 +3,7 @@
 Parquet has no MERGE, and rewriting a large table for every small batch is too slow. An upsert
 therefore writes only its own rows as a new layer, and reading lays the layers over each other.
 When layers pile up the small ones are merged, so a large one is rewritten only rarely.
+`constraints` checks every write, and `skipping` lets a read leave most files alone.
 """
 
 from __future__ import annotations
@@ -12,31 +13,31 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from lastro.operators.keyed import fits_broadcast, key_set, last_per_key, lookup, overlay, union_all
+from lastro.functions.periods import Period
+from lastro.operators.keyed import last_per_key, lookup, union_all
 from lastro.schemas import TableSpec
+from lastro.sources import constraints
+from lastro.sources.constraints import DELETED, ConstraintViolation
 from lastro.sources.filesystem import Folder
+from lastro.sources.skipping import YEAR, Selection, laid_out
 from lastro.sources.versions import History, Version, VersionedFolder
 
-# Below this size, shuffling a table costs less than finding out whether that can be avoided.
-LARGE_TABLE_BYTES = 1024**3
-
 MAX_LAYERS = 12
 
 # A layer takes part in a merge unless it is this many times larger than all newer ones together.
 MERGE_RATIO = 10
 
 _KEY_MARKER = "key."
-_YEAR = "year"
-_DELETED = "_deleted"
-_IS_LIVE = f"{_DELETED} IS NOT TRUE"
+_MERGE_LABEL = "_merged"
 
 
 class Table:
-    """A declared table at a location. Keyed tables take upserts and keyless ones appends.
+    """A declared table at a location.
 
-    A write with a `label` happens at most once, so a repeated batch or stage changes nothing.
+    A write that would store a key twice or leave a required column null raises
+    `ConstraintViolation` and changes nothing. A write with a `label` happens at most once, so a
+    repeated batch or stage changes nothing either.
     """
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec) -> None:
@@ -60,59 +61,63 @@ class Table:
         """The number of the current version, or 0 if nothing was ever written."""
         return max((version.number for version in self.versions.published()), default=0)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was at `version`. Later writes don't affect it."""
-        return self.read_layers(self.versions.in_force(version))
+    def read(self, version: int | None = None, period: Period | None = None) -> DataFrame:
+        """The table as it is now, or as it was at `version`. Later writes don't affect it.
+
+        With a `period`, rows are read only from the folders of its years.
+        """
+        wanted = Selection.during(period, self.spec)
+        return self.read_layers(self.versions.in_force(version), wanted)
 
     def read_or(self, default: DataFrame) -> DataFrame:
         """The table, or `default` if it has never been written."""
         return self.read() if self.version else default
 
-    def read_unmerged(self) -> DataFrame:
-        """The rows of all layers, replaced ones included. It is a plain scan that never shuffles.
-
-        That is enough for a maximum of key columns or load order in a table without deletions.
-        """
-        return self._scan(self.versions.in_force(), None).where(_IS_LIVE).drop(_DELETED)
-
-    def read_matching(self, keys: DataFrame) -> DataFrame:
+    def read_matching(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The rows that agree with a row of `keys`, which has some or all of the key columns.
 
-        While the keys are few, the table is only scanned and never shuffled.
+        If those include the first, only the parts of the files around these keys are read. While
+        the keys are few the table is never shuffled. They are computed twice, so save costly ones.
         """
-        layers = self.versions.in_force()
-        return self.read_layers(layers, key_set(keys) if layers else None)
+        layers = self.versions.in_force(version)
+        return self.read_layers(layers, Selection.matching(keys, self.spec) if layers else None)
 
-    def read_for_join(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """At least the rows that agree with a row of `keys`, for joining with their batch.
+    def read_layers(self, layers: Sequence[Version], wanted: Selection | None = None) -> DataFrame:
+        """The rows that some consecutive writes leave behind."""
+        merged = self._merged(layers, wanted or Selection())
+        return merged.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
 
-        A large table is cut down at its scan if the keys are few, so that a small batch does not
-        make the join shuffle all of it.
-        """
-        layers, distinct = self.versions.in_force(version), keys.distinct()
-        is_large = sum(map(self.versions.size, layers)) > LARGE_TABLE_BYTES
-        cut_down = is_large and fits_broadcast(distinct)
-        return self.read_layers(layers, F.broadcast(distinct) if cut_down else None)
+    def changes_since(self, version: int) -> list[Version] | None:
+        """The upserts and appends after a version. None if some expired or all was replaced."""
+        later = [write for write in self.versions.published() if write.number > version]
+        changes = [write for write in later if write.label != _MERGE_LABEL]
+        is_whole = not later or later[-1].number - version == len(later)
+        return changes if is_whole and all(write.since > 1 for write in changes) else None
 
-    def read_layers(self, layers: Sequence[Version], keys: DataFrame | None = None) -> DataFrame:
-        """The rows that some consecutive writes leave behind."""
-        return self._merged(layers, keys).where(_IS_LIVE).drop(_DELETED)
+    def keys_written(self, layers: Sequence[Version]) -> DataFrame:
+        """The keys that some writes inserted, updated or deleted."""
+        return union_all(self._scan(layer).select(*self.spec.key) for layer in layers)
 
     def start_from(self, rows: Callable[[], DataFrame]) -> None:
         """Write the table's first version from `rows()`, unless it already has one."""
         if not self.version:
             self.replace(rows())
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole table. Columns that they lack are null."""
-        self._write(rows, self.versions.draft(since=1))
+        history = self.versions.published()
+        if not history.labelled(label):
+            self._write(rows, history.draft(since=1, label=label))
 
     def append(self, rows: DataFrame, label: str = "") -> Load:
-        """Add rows to a keyless table without touching the stored ones."""
-        if self.spec.key:
-            raise ValueError(f"{self.spec.name} has a key; upsert into it")
+        """Add rows without touching the stored ones. In a keyed table their keys must be new."""
         history = self.versions.published()
-        return self._finished(history, label) or self._write(rows, history.draft(label=label))
+        if finished := self._finished(history, label):
+            return finished
+        if key := self.spec.key:
+            if taken := self.read_matching(rows.select(*key)).select(*key).first():
+                raise ConstraintViolation(f"{self.spec.name} already has the key {taken.asDict()}")
+        return self._write(rows, history.draft(label=label))
 
     def upsert(
         self,
@@ -137,9 +142,9 @@ class Table:
         given = {*key, *(batch.columns if supplied is None else supplied)}
         rows = last_per_key(batch, key, order) if order else batch
         if delete_where is not None:
-            rows = rows.withColumn(_DELETED, delete_where)
+            rows = rows.withColumn(DELETED, delete_where)
         if omitted := [name for name in self.spec.columns if name not in given]:
-            stored = self.read_for_join(batch.select(*key)).select(*key, *omitted)
+            stored = self.read_matching(batch.select(*key)).select(*key, *omitted)
             rows = lookup(rows.drop(*omitted), stored, key)
         load = self._write(rows, history.draft(label=label))
         if len(history.in_force()) >= MAX_LAYERS:
@@ -154,8 +159,9 @@ class Table:
         sizes = [self.versions.size(layer) for layer in layers]
         small = (n for n, size in enumerate(sizes) if size <= MERGE_RATIO * sum(sizes[n + 1 :]))
         merging = layers[next(small, len(layers) - 2) :]
-        rows = self.read_layers(layers) if merging == layers else self._merged(merging)
-        self._write(rows.hint("rebalance"), self.versions.draft(since=merging[0].since))
+        rows = self.read_layers(layers) if merging == layers else self._merged(merging, Selection())
+        draft = self.versions.published().draft(merging[0].since, _MERGE_LABEL)
+        self._write(rows if self.spec.key else rows.hint("rebalance"), draft)
 
     def finished_load(self, label: str) -> Load | None:
         """The write with this label, if it has been published."""
@@ -170,46 +176,37 @@ class Table:
         return Load(self, version.number - 1, (version,)) if version else None
 
     def _write(self, rows: DataFrame, draft: Version) -> Load:
-        declared = rows.selectExpr(*self._declared(rows))
-        writer = declared.write
-        if self.spec.dated_by and draft.since == 1:
-            # With one year per file in the bottom layer, a date filter skips the other files.
-            writer = declared.withColumn(_YEAR, F.year(self.spec.dated_by)).write.partitionBy(_YEAR)
-        writer.parquet(self.versions.path(draft))
+        checked = constraints.as_declared(rows, self.spec)
+        if self.spec.key:
+            # Layers that last get files of disjoint key ranges, at the price of a sampling pass.
+            lasts = draft.since == 1 or draft.label == _MERGE_LABEL
+            checked = constraints.dealt_by_unique_key(checked, self.spec, by_range=lasts)
+        with constraints.reporting_violations():
+            laid_out(checked, self.spec).parquet(self.versions.path(draft))
         self.versions.publish(draft)
         return Load(self, draft.number - 1, (draft,))
 
-    def _declared(self, rows: DataFrame) -> list[str]:
-        """SQL for the table's columns in their declared types.
-
-        A null in a required column fails the write. A row that deletes needs only its key.
-        """
-        have = set(rows.columns)
+    def _scan(self, layer: Version) -> DataFrame:
+        """One layer. Spark discovers year folders only beneath a single root."""
+        folders = f", {YEAR} INT" if self.spec.dated_by else ""
+        reader = self.spark.read.schema(f"{self.spec.ddl}, {DELETED} BOOLEAN{folders}")
+        return reader.parquet(self.versions.pattern(layer))
 
-        def checked(column: StructField) -> str:
-            value = column.name if column.name in have else "NULL"
-            typed = f"CAST({value} AS {column.dataType.simpleString()})"
-            error = f"raise_error('{self.spec.name}.{column.name} may not be null')"
-            if _DELETED in have and column.name not in self.spec.key:
-                error = f"IF({_DELETED}, NULL, {error})"
-            return typed if column.nullable else f"coalesce({typed}, {error})"
-
-        return [*(f"{checked(c)} AS {c.name}" for c in self.spec.schema), *(have & {_DELETED})]
-
-    def _scan(self, layers: Sequence[Version], keys: DataFrame | None) -> DataFrame:
-        if not layers:
-            return self.spec.empty(self.spark).withColumn(_DELETED, F.lit(False))
-        reader = self.spark.read.schema(f"{self.spec.ddl}, {_DELETED} BOOLEAN")
-        rows = reader.parquet(*map(self.versions.pattern, layers), recursiveFileLookup=True)
-        return rows if keys is None else lookup(rows, keys, keys.columns, "left_semi")
-
-    def _merged(self, layers: Sequence[Version], keys: DataFrame | None = None) -> DataFrame:
+    def _merged(self, layers: Sequence[Version], wanted: Selection) -> DataFrame:
         """Each key's row from the newest layer that has one, deletions included."""
-        if len(layers) < 2 or not self.spec.key:
-            return self._scan(layers, keys)
-        oldest, *newer = (self._scan([layer], keys) for layer in layers)
-        untouched = lookup(oldest, union_all(newer), self.spec.key, "left_anti")
-        return overlay(newer, self.spec.key).unionByName(untouched)
+        if not layers:
+            return self.spec.empty(self.spark).withColumn(DELETED, F.lit(False))
+        scans = [
+            wanted.of_layer(self._scan(layer)).withColumn("_layer", F.lit(layer.number))
+            for layer in layers
+        ]
+        if self.spec.key and len(scans) > 1:
+            names = [*self.spec.key, "_layer"]
+            later = union_all(scans[1:]).selectExpr(*(f"{name} AS _later{name}" for name in names))
+            same_key = " AND ".join(f"{name} <=> _later{name}" for name in self.spec.key)
+            is_replaced = F.expr(f"{same_key} AND _later_layer > _layer")
+            scans = [union_all(scans[:-1]).join(later, is_replaced, "left_anti"), scans[-1]]
+        return union_all(scans).where(wanted.on_row).select(*self.spec.columns, DELETED)
 
 
 @dataclass(frozen=True)
@@ -221,9 +218,9 @@ class Load:
     written: tuple[Version, ...]
 
     def replaced(self) -> DataFrame:
-        """The rows that an upsert updated, as they were before it. Others may come along."""
+        """The rows that an upsert updated, as they were before it."""
         keys = self.loaded().select(*self.table.spec.key)
-        return self.table.read_for_join(keys, self.version_before)
+        return self.table.read_matching(keys, self.version_before)
 
     def before(self) -> DataFrame:
         """The table as the load found it."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lastro.schemas import KEPT_TABLES, TableSpec
 from lastro.session import work_folder
 from lastro.sources.filesystem import Folder
-from lastro.sources.outputs import CsvExport, RowFolder
+from lastro.sources.outputs import Bundle, CsvExport, RowFolder
 from lastro.sources.tables import Table
 
 
@@ -52,6 +52,10 @@ class Warehouse:
         """Where a job leaves an intermediate result for other jobs."""
         return RowFolder(self.spark, f"{self.root}/datasets/{name}")
 
+    def bundle(self, name: str) -> Bundle:
+        """Where a job publishes reports that are read together."""
+        return Bundle(self.spark, f"{self.root}/bundles/{name}")
+
     def export(self, name: str) -> CsvExport:
         return CsvExport(self.spark, f"{self.root}/exports/{name}")
 

@@ -7,10 +7,18 @@ from lastro.jobs.quotes import adopt_prices
 from lastro.jobs.swaps import adopt_swaps
 from lastro.sources.inputs import Inputs
 from lastro.sources.warehouse import Warehouse
-from lastro.streaming import ledger, positions, quotes
-from lastro.streaming.runtime import await_streams, read_landing
+from lastro.streaming import ledger, positions, quotes, records
+from lastro.streaming.landing import read_landing, read_raw_landing
+from lastro.streaming.runtime import await_streams
 
+# These read CSV and JSON files as they were delivered, and the others Parquet.
+_RAW_STREAMS = {
+    "raw_records": (records.start_records, schemas.EXPORT_FILES, schemas.QUOTE_PAYLOADS),
+    "raw_quotes": (quotes.start_quotes, schemas.QUOTE_PAYLOADS),
+    "raw_ledger": (ledger.start_ledger_uploads, schemas.EXPORT_FILES),
+}
 STREAMS = {
+    **_RAW_STREAMS,
     "quotes": (quotes.start_quotes, schemas.QUOTE_PAYLOADS),
     "average_cost": (positions.start_average_cost, schemas.STOCK_TRADES),
     "position_values": (positions.start_position_values, schemas.STOCK_TRADES, schemas.QUOTATIONS),
@@ -28,10 +36,11 @@ def run_stream(
     Tables that a stream shares with the batch jobs start from the inputs, as they do there.
     """
     start, *landing = STREAMS[name]
-    frames = [read_landing(inputs.spark, f"{landing_dir}/{spec.name}", spec) for spec in landing]
+    read = read_raw_landing if name in _RAW_STREAMS else read_landing
+    frames = [read(inputs.spark, f"{landing_dir}/{spec.name}", spec) for spec in landing]
     if start is quotes.start_quotes:
         adopt_prices(inputs.quotations, warehouse)
         frames.append(inputs.quote_series)
-    elif start is ledger.start_ledger:
+    elif start in (ledger.start_ledger, ledger.start_ledger_uploads):
         adopt_swaps(inputs.crypto_swaps, warehouse)
     await_streams(start(*frames, warehouse=warehouse, every=every))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lastro import schemas
+from lastro.jobs.quotes import upsert_prices
 from lastro.operators.quotes import loading
 from lastro.schemas import QUOTE_KEY
 from lastro.session import in_parallel
@@ -39,7 +40,7 @@ def start_quotes(
         rejects = batch.warehouse.quarantine("streamed_payloads")
         in_parallel(
             batch.warehouse.spark,
-            lambda: table.upsert(batch.warehouse.stamp(fresh), label=batch.label),
+            lambda: upsert_prices(batch.warehouse.stamp(fresh), batch.warehouse, label=batch.label),
             lambda: rejects.append(unusable, batch.label),
         )
 

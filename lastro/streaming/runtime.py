@@ -1,4 +1,4 @@
-"""What all streams share: landing folders, checkpoints and writes that happen exactly once.
+"""What all streams share: checkpoints, and writes that happen exactly once.
 
 Spark may run a batch again after a stop. Every write of a batch is therefore labelled with the
 stream and the batch number, and a table ignores a label that it has already published. The
@@ -11,17 +11,18 @@ expires, and it is kept in RocksDB, off the heap, unless the session names anoth
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lastro.operators import kernels
-from lastro.schemas import TableSpec
-from lastro.session import checkpointed, session_settings
+from lastro.session import intermediates, saved, session_settings
 from lastro.sources.warehouse import Warehouse
 
-_STATE_STORE_DEFAULTS = {
+_DEFAULTS = {
+    # A batch looks its files up with one task each, up to this many tasks.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -29,8 +30,7 @@ _STATE_STORE_DEFAULTS = {
 }
 
 
-@dataclass(frozen=True)
-class MicroBatch:
+class MicroBatch(NamedTuple):
     """One batch of a stream, the warehouse to write it to and the label for those writes."""
 
     rows: DataFrame
@@ -38,14 +38,6 @@ class MicroBatch:
     label: str
 
 
-def read_landing(
-    spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int = 1_000
-) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
 def first_sightings(rows: DataFrame) -> DataFrame:
     """A stream's distinct rows, each when it first arrives.
 
@@ -67,23 +59,25 @@ def start_stream(
 
     The stream handles what has landed and ends, or with `every`, such as '1 minute', keeps going.
     Spark saves a `stateful` stream's state as a side effect of computing the batch. Such a batch is
-    therefore computed up front, exactly once, however often `write` uses or skips it.
+    therefore computed up front, exactly once, however often `write` uses or skips it. Whatever
+    intermediate tables a batch makes are removed at its end.
     """
     root = warehouse.root
 
     def write_batch(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        computed = checkpointed(batch) if stateful else batch
-        # Spark turns this off for a stateful stream, but the batch's own joins need it for skew.
-        with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
-            write(MicroBatch(computed, Warehouse(spark, root), f"{name}_{number}"))
+        with intermediates(spark):
+            computed = saved(batch) if stateful else batch
+            # Spark turns this off for a stateful stream, but the batch's joins need it for skew.
+            with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
+                write(MicroBatch(computed, Warehouse(spark, root), f"{name}_{number}"))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
     chosen = rows.sparkSession.conf.get
-    state_store = {key: chosen(key, default) for key, default in _STATE_STORE_DEFAULTS.items()}
+    settings = {key: chosen(key, default) for key, default in _DEFAULTS.items()}
     # A stream copies the session's settings when it starts.
-    with session_settings(rows.sparkSession, state_store):
+    with session_settings(rows.sparkSession, settings):
         return writer.option("checkpointLocation", warehouse.checkpoint(name)).start()
 
 

@@ -6,7 +6,7 @@ from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from lastro.session import SHARED_FOLDER_SETTING, build_session, session_settings
 from lastro.sources.inputs import Inputs
@@ -71,3 +71,25 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change a session setting for one test."""
     with ExitStack() as changes:
         yield lambda name, value: changes.enter_context(session_settings(spark, {name: str(value)}))
+
+
+@pytest.fixture
+def plans_run(spark, configure, monkeypatch) -> list[str]:
+    """The plans of all Parquet writes, checkpoints, counts and collects from now on."""
+    configure("spark.sql.maxMetadataStringLength", 2000)
+    plans, frames = [], type(spark.range(0))
+
+    def record(owner, action):
+        run = getattr(owner, action)
+
+        def recorded(self, *arguments, **options):
+            rows = getattr(self, "_df", self)
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return run(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, recorded)
+
+    record(DataFrameWriter, "parquet")
+    for action in ("checkpoint", "collect", "count", "toArrow"):
+        record(frames, action)
+    return plans

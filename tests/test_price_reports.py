@@ -148,12 +148,24 @@ def test_one_unregistered_series_from_a_start_date_or_from_where_it_stopped(book
         ("2025-07-02", "X", "BRL", 2, None, 2, "updated"),
         ("2025-07-31", "X", "BRL", 3, None, 4, "inserted"),
     ]
-    resumed = quotes.single_series_load(books.spark, str(books.folder), start_date=None, **series)
+    resumed = quotes.single_series_load(books.spark, str(books.folder), **series)
     assert [row.action for row in resumed.collect()] == ["kept", "kept", "inserted"]
     with pytest.raises(ValueError, match="Unknown provider"):
         books.run(quotes.single_series_load, provider="Binance")
 
 
+def test_a_named_symbol_is_compared_exactly(books):
+    def answer(symbol, close):
+        return "binance", symbol, [[1751328000000, "1", "1", "1", close]]
+
+    books.fill(payloads=[answer("btcusdt", "5"), answer("BTCUSDT", "9")])
+    series = {"provider": "binance", "symbol": "btcusdt", "asset": "BTC", "currency": "USDT"}
+    loaded = books.run(quotes.single_series_load, "quote_date quote_value", **series)
+    assert loaded == [("2025-07-01", 5)]
+    with pytest.raises(ValueError, match="needs a provider, a symbol"):
+        books.run(quotes.single_series_load, provider="binance")
+
+
 def test_the_rate_series_comes_in_date_order(spark, sample_dir):
     days = [row.quote_date for row in quotes.rate_series_quotes(spark, sample_dir).collect()]
     assert days == sorted(days) != []

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lastro import schemas
@@ -59,34 +58,14 @@ def test_rows_are_numbered_across_partitions(spark, configure):
     "name",
     ["backdated_trade_restatement", "hand_swap_insert", "incremental_trade_load", "keyed_upsert"],
 )
-def test_cutting_a_large_table_down_to_a_batch_changes_no_result(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr("lastro.sources.tables.LARGE_TABLE_BYTES", 0)
+def test_a_lookup_of_too_many_keys_to_name_changes_no_result(spark, odd_dir, monkeypatch, name):
+    for limit in ("MAX_RANGES", "MAX_LISTED"):
+        monkeypatch.setattr(f"lastro.sources.skipping.{limit}", 0)
+    monkeypatch.setattr("lastro.operators.keyed.MAX_BROADCAST_BYTES", 0)
     result = PLANS[name](spark, odd_dir).toArrow()
     assert_same_table(result, run_duckdb(equivalent_sql(name), odd_dir))
 
 
-@pytest.fixture
-def plans_run(spark, configure, monkeypatch) -> list[str]:
-    """The plans of all Parquet writes, checkpoints, counts and collects from now on."""
-    configure("spark.sql.maxMetadataStringLength", 2000)
-    plans, frames = [], type(spark.range(0))
-
-    def record(owner, action):
-        run = getattr(owner, action)
-
-        def recorded(self, *arguments, **options):
-            rows = getattr(self, "_df", self)
-            plans.append(rows._jdf.queryExecution().executedPlan().toString())
-            return run(self, *arguments, **options)
-
-        monkeypatch.setattr(owner, action, recorded)
-
-    record(DataFrameWriter, "parquet")
-    for action in ("checkpoint", "collect", "count", "toArrow"):
-        record(frames, action)
-    return plans
-
-
 @pytest.mark.parametrize(
     "name",
     """ledger_swaps ledger_converts ledger_airdrops ledger_earnings ledger_fiat_deposits
@@ -117,14 +96,11 @@ def test_a_price_load_parses_only_its_series_payloads_and_only_once(odd, warehou
     assert sum("parseJson" in line for line in decoding.splitlines()) == 1
 
 
-def test_a_small_load_does_not_shuffle_a_layered_table(
-    odd, warehouse, request, configure, monkeypatch
-):
+def test_a_small_load_does_not_shuffle_a_layered_table(odd, warehouse, request, configure):
     trades.adopt_trades(odd.stock_trades, warehouse)
     trades.load_trade_sheet(odd.trade_sheet.where("user_id = 1"), warehouse)
     base = warehouse.table(schemas.TRADES).versions.in_force()[0].name
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr("lastro.sources.tables.LARGE_TABLE_BYTES", 0)
     plans = request.getfixturevalue("plans_run")
     trades.load_trade_sheet(odd.trade_sheet.where("user_id = 2"), warehouse)
 

@@ -12,6 +12,7 @@ from lastro.operators import keyed
 from lastro.schemas import TableSpec
 from lastro.session import SHARED_FOLDER_SETTING, shared_folder
 from lastro.sources import tables
+from lastro.sources.constraints import ConstraintViolation
 from lastro.sources.tables import Table
 from lastro.sources.warehouse import Warehouse
 from tests.builders import frame, tuples
@@ -63,11 +64,35 @@ def test_a_failed_write_leaves_the_table_readable_and_writable(table, rows):
 
 
 def test_a_null_in_a_required_column_is_never_stored(table, rows):
-    with pytest.raises(Exception, match="keyed.k"):
+    with pytest.raises(ConstraintViolation, match="keyed.k"):
         table.upsert(rows((None, "z")))
     assert table.version == 1
 
 
+@pytest.mark.parametrize("write", ["replace", "upsert", "append"])
+@pytest.mark.parametrize("again", ["same", "other"])
+def test_no_write_stores_a_key_twice(table, rows, write, again):
+    before = tuples(table.read())
+    with pytest.raises(ConstraintViolation, match='keyed would hold this key twice: {"k":7}$'):
+        getattr(table, write)(rows((7, "same"), (8, "fine"), (7, again)).repartition(3))
+    assert (table.version, tuples(table.read())) == (1, before)
+
+
+def test_keys_are_equal_by_value_and_nulls_equal_each_other(spark, warehouse):
+    table = warehouse.table(TableSpec("priced", "price DOUBLE, note STRING", ("price", "note")))
+    with pytest.raises(ConstraintViolation):
+        table.replace(frame(spark, table.spec.ddl, [(0.0, None), (-0.0, None)]))
+
+
+def test_an_append_to_a_keyed_table_takes_only_new_keys(table, rows):
+    with pytest.raises(ConstraintViolation, match="already has the key {'k': 2}"):
+        table.append(rows((3, "new"), (2, "taken")))
+    table.upsert(rows((2,)), delete_where=F.lit(True))
+    for _ in range(2):
+        table.append(rows((3, "new"), (2, "free")), label="once")
+    assert tuples(table.read(), "k", "a") == [(1, "x"), (2, "free"), (3, "new")]
+
+
 def test_a_reader_keeps_its_version_while_the_table_is_rewritten(table):
     reader = table.read()
     table.replace(reader.withColumn("a", F.upper("a")))
