@@ -61,6 +61,15 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), LOAD_TIME)
 
 
+@pytest.fixture
+def shared(tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> Path:
+    """An empty shared folder that only this test uses."""
+    folder = tmp_path / "shared [1]"
+    folder.mkdir()
+    monkeypatch.setattr("lastro.session.shared_folder", lambda _: str(folder))
+    return folder
+
+
 @pytest.fixture
 def books(spark: SparkSession, tmp_path: Path) -> Books:
     return Books(spark, tmp_path / "books")
