@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro.llm.frames import Carried
 
 SIDES = ("chosen", "rejected")
 
+_TURNS_PER_STRETCH = 512
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -38,9 +40,19 @@ class ChatTemplate:
             spans = F.when(turn["role"] == self.trained_role, longer).otherwise(done["spans"])
             return F.struct(end.alias("length"), spans.alias("spans"))
 
-        no_spans = F.array().cast("array<struct<start:int,end:int>>")
-        nothing = F.struct(F.lit(0).alias("length"), no_spans.alias("spans"))
-        return F.aggregate(turns, nothing, add, lambda done: done["spans"])
+        # Appending copies the array, so the spans are gathered a stretch of turns at a time.
+        def add_stretch(done: Column, first: Column) -> Column:
+            return F.aggregate(
+                F.slice(turns, first + 1, _TURNS_PER_STRETCH),
+                F.struct(done["length"].alias("length"), no_spans),
+                add,
+                lambda own: own.withField("spans", F.concat(done["spans"], own["spans"])),
+            )
+
+        no_spans = F.array().cast("array<struct<start:int,end:int>>").alias("spans")
+        firsts = F.sequence(F.lit(0), F.size(turns), F.lit(_TURNS_PER_STRETCH))
+        nothing = F.struct(F.lit(0).alias("length"), no_spans)
+        return F.aggregate(firsts, nothing, add_stretch, lambda done: done["spans"])
 
     def _head(self, turn: Column) -> Column:
         return F.concat(F.lit(self.opening), turn["role"], F.lit(self.separator))
@@ -49,19 +61,16 @@ class ChatTemplate:
         return F.concat(turn["text"], F.lit(self.closing))
 
 
-def format_preferences(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 512
-) -> DataFrame:
+def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Render each pair's longest common turn prefix once, and what follows it on either side.
 
     `turns` has conv_id, which names the pair, a `side` that is "chosen" or "rejected", `turn`, the
     position in the conversation, role and text. Turns are common while the last three all agree.
 
-    Returns conv_id, part, n_prompt_turns, prompt, chosen, chosen_mask, rejected, rejected_mask and
-    `usable`, which says that both completions of the pair have something to train on. A pair is
-    one row, part 0, unless its turn numbers reach `turns_per_part`. It then goes on in further
-    parts, whose texts join in order, so no task ever holds an endless conversation. A mask
-    counts from the start of its own row's completion.
+    Returns one row per pair, whatever its turn numbers: conv_id, n_prompt_turns, prompt, chosen,
+    chosen_mask, rejected, rejected_mask and `usable`, which says that both completions have
+    something to train on. A mask counts from the start of its completion. Repeated turns are
+    dropped before the one shuffle, so a task holds little more of a pair than its result.
 
     Repeated rows count once. Different turns with one number go by role, then text, and a null
     number comes first. A null role or text is empty, and a null conv_id is a pair like any other.
@@ -73,51 +82,26 @@ def format_preferences(
     number, side = given["turn"].cast("long"), given["side"]
     texts = (F.coalesce(given[c].cast("string"), F.lit("")).alias(c) for c in ("role", "text"))
     entries = given.rows.where(side.isin(*SIDES)).select(
-        # As a struct the key is never null, so the join below needs no shuffle of its own.
-        F.struct(given["conv_id"].alias("conv_id")).alias("pair"),
-        F.coalesce(F.floor(F.greatest(number, F.lit(0)) / turns_per_part), F.lit(0)).alias("part"),
+        given["conv_id"].alias("conv_id"),
         side.alias("side"),
         F.struct(number.alias("turn"), *texts).alias("entry"),
     )
-    parts = entries.groupBy("pair", "part").agg(*map(_in_order, SIDES))
+    pairs = entries.groupBy("conv_id").agg(*map(_in_order, SIDES))
 
-    agree = F.zip_with(*SIDES, lambda first, second: first.eqNullSafe(second))
+    agree = F.zip_with("chosen_turns", "rejected_turns", lambda one, other: one.eqNullSafe(other))
     n_common = F.array_position(F.array_append(agree, False), False) - 1
-    parts = parts.withColumn("n_common", n_common.cast("int"))
-
-    stated = parts.join(_pair_states(parts, template.trained_role), ["pair", "part"])
-    n_prompt = F.when(F.col("parted_earlier"), 0).otherwise(F.col("n_common"))
-    columns = [
-        n_prompt.alias("n_prompt_turns"),
-        template.render(F.slice("chosen", 1, n_prompt)).alias("prompt"),
-    ]
+    parted = pairs.withColumn("n_prompt_turns", n_common.cast("int"))
+
+    n_prompt = F.col("n_prompt_turns")
+    columns = [n_prompt, template.render(F.slice("chosen_turns", 1, n_prompt)).alias("prompt")]
     for name in SIDES:
-        rest = F.slice(name, n_prompt + 1, F.size(name))
+        whole, rest = F.col(f"{name}_turns"), F.col(f"{name}_rest")
+        parted = parted.withColumn(f"{name}_rest", F.slice(whole, n_prompt + 1, F.size(whole)))
         columns += [template.render(rest).alias(name), template.mask(rest).alias(f"{name}_mask")]
-    return stated.select("pair.conv_id", "part", *columns, "usable")
+    usable = F.least(*(F.size(f"{name}_mask") for name in SIDES)) > 0
+    return parted.select("conv_id", *columns).withColumn("usable", usable)
 
 
 def _in_order(side: str) -> Column:
-    return F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("entry")))).alias(side)
-
-
-def _pair_states(parts: DataFrame, trained_role: str) -> DataFrame:
-    """Per part, whether the sides differ in an earlier part, and whether the pair is usable."""
-
-    def last_trained(side: str) -> Column:
-        places = F.transform(side, lambda turn, i: F.when(turn["role"] == trained_role, i))
-        return F.array_max(places).alias(f"last_{side}")
-
-    brief = parts.select(
-        "pair",
-        "part",
-        (F.col("chosen") != F.col("rejected")).alias("differs"),
-        "n_common",
-        *map(last_trained, SIDES),
-    )
-    pair = Window.partitionBy("pair")
-    parted = F.min(F.when(F.col("differs"), F.col("part"))).over(pair) < F.col("part")
-    brief = brief.withColumn("parted_earlier", F.coalesce(parted, F.lit(False)))
-    trains = (F.expr(f"last_{side} >= if(parted_earlier, 0, n_common)") for side in SIDES)
-    usable = F.least(*(F.count_if(side).over(pair) for side in trains)) > 0
-    return brief.select("pair", "part", "parted_earlier", usable.alias("usable"))
+    entries = F.collect_set(F.when(F.col("side") == side, F.col("entry")))
+    return F.sort_array(entries).alias(f"{side}_turns")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import pytest
+from os.path import commonprefix
+from random import Random
 
 from lastro.llm.preferences import ChatTemplate, format_preferences
 from tests.builders import frame
@@ -13,29 +14,27 @@ TURN = "conv_id long, turn long, role string, text string, side string"
 BRIEF = ChatTemplate("[", ":", "]", trained_role="a")
 
 
-def formatted(spark, chosen, rejected, **options):
+def formatted(spark, chosen, rejected):
     """Per pair: prompt, both completions, what their masks cover, and whether it is usable."""
     sides = {"chosen": chosen, "rejected": rejected, None: [(9, 0, "a", "ignored")] * len(chosen)}
     turns = frame(spark, TURN, ((*turn, side) for side, rows in sides.items() for turn in rows))
     turns = with_clashing_columns(turns, "prompt", "pair")
     pairs = {}
-    for row in format_preferences(turns, BRIEF, **options).orderBy("part").collect():
+    for row in format_preferences(turns, BRIEF).collect():
         masked = [
             [row[side][span.start : span.end] for span in row[f"{side}_mask"]]
             for side in ("chosen", "rejected")
         ]
-        before = pairs.get(row.conv_id, ("", "", "", [], []))
-        parts = (row.prompt, row.chosen, row.rejected, *masked)
-        pairs[row.conv_id] = (*(old + new for old, new in zip(before, parts)), row.usable)
+        assert row.conv_id not in pairs
+        pairs[row.conv_id] = (row.prompt, row.chosen, row.rejected, *masked, row.usable)
     return pairs
 
 
-@pytest.mark.parametrize("turns_per_part", [512, 2, 1])
-def test_the_prompt_ends_at_the_first_difference(spark, turns_per_part):
+def test_the_prompt_ends_at_the_first_difference(spark):
     start = [(1, 0, "u", "hi"), (1, 1, "a", "yes?"), (1, 2, "u", "2+2")]
     end = [(1, 4, "u", "ok"), (1, 5, "a", "bye")]
     chosen, rejected = [*end, (1, 3, "a", "4 😀"), *start], [*start, (1, 3, "a", "5"), *end]
-    assert formatted(spark, chosen, rejected, turns_per_part=turns_per_part) == {
+    assert formatted(spark, chosen, rejected) == {
         1: (
             "[u:hi][a:yes?][u:2+2]",
             "[a:4 😀][u:ok][a:bye]",
@@ -71,13 +70,31 @@ def test_odd_pairs(spark):
     }
 
 
-def test_a_huge_conversation_comes_in_bounded_parts_without_python(spark):
-    turns = spark.range(5000).selectExpr("1 AS conv_id", "id AS turn", "'u' AS role", "'x' AS text")
-    both = turns.selectExpr("*", "explode(array('chosen', 'rejected')) AS side")
-    pairs = format_preferences(both)
-    assert sorted(row.n_prompt_turns for row in pairs.collect()) == [392] + [512] * 9
-    assert not any(word in physical_plan(pairs) for word in ("Python", "Arrow", "ExistingRDD"))
-    assert "ReusedExchange" in physical_plan(pairs)
+def test_pairs_of_any_length_and_numbering_match_a_plain_rendering(spark):
+    def written(turns):
+        return "".join(f"[{role}:{text}]" for _, _, role, text in turns)
+
+    def said(conv_id, numbers):
+        return [(conv_id, n, random.choice("ua"), random.choice(["", "x", "é😀"])) for n in numbers]
+
+    random, chosen, rejected, expected = Random(1), [], [], {}
+    for conv_id, length in enumerate([*range(1, 9)] * 5 + [512, 1024, 5000]):
+        numbers = sorted(random.sample(range(-(10**12), 10**12), length))
+        first, kept = said(conv_id, numbers), random.randint(0, min(length, 8))
+        second = first[:kept] + said(conv_id, numbers[kept : random.randint(0, length)])
+        prompt = commonprefix([first, second])
+        rests = [side[len(prompt) :] for side in (first, second)]
+        masked = [[f"{text}]" for _, _, role, text in rest if role == "a"] for rest in rests]
+        expected[conv_id] = (*map(written, [prompt, *rests]), *masked, all(masked))
+        chosen, rejected = chosen + first, rejected + second
+    assert formatted(spark, chosen, rejected) == expected
+
+
+def test_formatting_takes_one_shuffle_and_no_python(spark):
+    turn = ("id % 2 AS conv_id", "id AS turn", "'u' AS role", "'x' AS text", "'chosen' AS side")
+    plan = physical_plan(format_preferences(spark.range(9).selectExpr(*turn)))
+    assert plan.count("Exchange") == 1
+    assert not any(word in plan for word in ("Python", "Arrow", "ExistingRDD"))
 
 
 def test_no_turns_give_no_pairs(spark):
