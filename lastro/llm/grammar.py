@@ -13,11 +13,6 @@ _MIN_COUNT = 5
 _TABLE_BITS = 18
 
 
-def symbol_type(n_terminals: int) -> np.dtype:
-    """Two bytes per symbol if that leaves room for thousands of rules, otherwise four."""
-    return np.dtype("<u2" if n_terminals <= 2**16 - 2**12 else "<u4")
-
-
 class Grammar:
     """A `sequence` of symbols and the rules that expand it.
 
@@ -31,6 +26,24 @@ class Grammar:
         self.n_terminals, self.sequence = n_terminals, sequence
         self.rules, self.lengths = rules, lengths
 
+    def packed(self) -> tuple[int, bytes, bytes, bytes]:
+        """The length of the sequence, then rules, lengths and sequence as bytes.
+
+        A symbol takes as many bits as the highest one needs, so more rules cost no whole bytes.
+        """
+        n_symbols = self.n_terminals + len(self.rules)
+        rules, sequence = (_pack(part.ravel(), n_symbols) for part in (self.rules, self.sequence))
+        return len(self.sequence), rules, self.lengths.tobytes(), sequence
+
+    @classmethod
+    def unpacked(
+        cls, n_terminals: int, length: int, rules: bytes, rule_lengths: bytes, sequence: bytes
+    ) -> Grammar:
+        lengths = np.frombuffer(rule_lengths, "<u4")
+        n_symbols = n_terminals + len(lengths)
+        pairs = _unpack(rules, 2 * len(lengths), n_symbols).reshape(-1, 2)
+        return cls(n_terminals, pairs, lengths, _unpack(sequence, length, n_symbols))
+
     def expand(self, start: int, stop: int) -> np.ndarray:
         """The ids from position `start` up to `stop`. Only symbols that overlap them are opened."""
         widths = np.concatenate([np.ones(self.n_terminals, np.int64), self.lengths])
@@ -56,16 +69,15 @@ class Grammar:
 def re_pair(ids: np.ndarray, n_terminals: int) -> Grammar:
     """Replace the most frequent pairs of neighbours by new symbols, again and again.
 
-    It ends when no pair is frequent enough to pay for a rule, or the symbols run out. A pass takes
-    the next lower band of frequencies instead of one pair. Where their occurrences overlap the
-    more frequent pair wins, as it would one pair at a time.
+    It ends when no pair is frequent enough to pay for a rule. A pass takes the next lower band of
+    frequencies instead of one pair. Where their occurrences overlap the more frequent pair wins, as
+    it would one pair at a time. Symbols are held in two bytes for as long as they fit.
     """
-    kind = symbol_type(n_terminals)
-    sequence = ids.astype(kind)
-    rules = np.empty((0, 2), kind)
+    sequence = ids.astype(_symbol_type(n_terminals))
+    rules = np.empty((0, 2), "<u4")
     widths = np.ones(n_terminals, "<u4")
     floor = len(sequence)
-    while len(sequence) > _MIN_COUNT and (room := np.iinfo(kind).max + 1 - len(widths)):
+    while len(sequence) > _MIN_COUNT:
         keys = _pair_keys(sequence)
         pairs, counts = _frequent(keys)
         if not len(pairs):
@@ -74,18 +86,37 @@ def re_pair(ids: np.ndarray, n_terminals: int) -> Grammar:
         pairs = pairs[counts >= floor][: 1 << 15]
         places, ranks = _without_overlaps(*_occurrences(keys, pairs))
         useful = np.bincount(ranks, minlength=len(pairs)) > _MIN_COUNT // 2
-        useful &= np.cumsum(useful) <= room
         replaced = useful[ranks]
         places, ranks = places[replaced], ranks[replaced]
 
+        added = pairs[useful].view(sequence.dtype).reshape(-1, 2)
+        sequence = sequence.astype(_symbol_type(len(widths) + len(added)), copy=False)
         sequence[places] = (len(widths) - 1 + np.cumsum(useful))[ranks]
         sequence = np.delete(sequence, places + 1)
-        added = pairs[useful].view(kind).reshape(-1, 2)
         rules = np.concatenate([rules, added])
         widths = np.concatenate([widths, widths[added[:, 0]] + widths[added[:, 1]]])
     return Grammar(n_terminals, rules, widths[n_terminals:], sequence)
 
 
+def _symbol_type(n_symbols: int) -> np.dtype:
+    return np.dtype("<u2" if n_symbols <= 2**16 else "<u4")
+
+
+def _pack(symbols: np.ndarray, n_symbols: int) -> bytes:
+    """All symbols' lowest bits, then all second ones, and so on."""
+    bits = range((n_symbols - 1).bit_length())
+    return b"".join(np.packbits(symbols & (1 << bit) != 0).tobytes() for bit in bits)
+
+
+def _unpack(data: bytes, count: int, n_symbols: int) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape((n_symbols - 1).bit_length(), (count + 7) // 8)
+    symbols = np.zeros(count, "<u4")
+    for plane in planes[::-1]:
+        symbols <<= 1
+        symbols |= np.unpackbits(plane, count=count)
+    return symbols
+
+
 def _pair_keys(sequence: np.ndarray) -> np.ndarray:
     """Every two neighbouring symbols, read as one number."""
     twice_as_wide = f"<u{2 * sequence.itemsize}"

@@ -1,7 +1,7 @@
 """Tokenised documents in grammar-compressed shards that can be read at any position.
 
 A store is a folder of two Parquet tables. Each row of `shards` holds consecutive documents: their
-ids and token counts, and the Re-Pair grammar of their tokens as little-endian arrays. `parts` has
+ids and token counts, and the Re-Pair grammar of their tokens with bit-packed symbols. `parts` has
 a row for each file of shards, with the position of its first token, and is written last.
 """
 
@@ -24,11 +24,12 @@ from pyspark.sql.types import StructType
 from lastro.llm.batches import bounds_of, pieces
 from lastro.llm.encoding import encoder_for
 from lastro.llm.frames import Carried
-from lastro.llm.grammar import Grammar, re_pair, symbol_type
+from lastro.llm.grammar import Grammar, re_pair
 from lastro.sources.filesystem import glob_literal
 
 _SHARD = """start_in_part long, n_tokens long, doc_ids array<long>, doc_lengths array<long>,
-    n_terminals long, rules binary, rule_lengths binary, sequence binary"""
+    n_terminals long, length long, rules binary, rule_lengths binary, sequence binary"""
+_GRAMMAR = ("n_terminals", "length", "rules", "rule_lengths", "sequence")
 
 # Rows are megabytes each, so the writer must look at its buffers after every one.
 _FEW_LARGE_ROWS = {
@@ -124,10 +125,9 @@ def _compress(
     start = 0
     for docs in (piece for batch in batches for piece in pieces(batch, shard_bytes)):
         ids, counts = held["encoder"].encode(docs["text"])
-        ids = np.insert(ids.astype(symbol_type(n_terminals)), np.cumsum(counts), end_id)
-        grammar = re_pair(ids, n_terminals)
-        arrays = (part.tobytes() for part in (grammar.rules, grammar.lengths, grammar.sequence))
-        row = (start, len(ids), docs["doc_id"].to_pylist(), counts + 1, n_terminals, *arrays)
+        ids = np.insert(ids.astype("<u4"), np.cumsum(counts), end_id)
+        grammar = re_pair(ids, n_terminals).packed()
+        row = (start, len(ids), docs["doc_id"].to_pylist(), counts + 1, n_terminals, *grammar)
         yield pa.record_batch([[value] for value in row], schema=schema)
         start += len(ids)
 
@@ -136,11 +136,7 @@ def _grammars(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Grammar
     for batch in batches:
         for n in range(batch.num_rows):
             (shard,) = batch.slice(n, 1).to_pylist()
-            kind = symbol_type(shard["n_terminals"])
-            rules = np.frombuffer(shard["rules"], kind).reshape(-1, 2)
-            lengths = np.frombuffer(shard["rule_lengths"], "<u4")
-            sequence = np.frombuffer(shard["sequence"], kind)
-            yield shard, Grammar(shard["n_terminals"], rules, lengths, sequence)
+            yield shard, Grammar.unpacked(*map(shard.get, _GRAMMAR))
 
 
 def _decode_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import zlib
-from itertools import accumulate
+from collections import Counter
+from itertools import accumulate, pairwise
 from pathlib import Path
 from random import Random
 
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from lastro.llm import queries
 from lastro.llm.encoding import WordEncoder, encoder_for
-from lastro.llm.grammar import re_pair
+from lastro.llm.grammar import Grammar, re_pair
 from lastro.llm.token_shards import TokenStore
 from tests.builders import tuples
 from tests.llm import corpus
@@ -31,13 +32,13 @@ def library_ids(file, texts):
 @settings(deadline=None, database=None)
 @given(
     st.lists(st.tuples(st.lists(st.integers(0, 3), max_size=5), st.integers(1, 30)), max_size=9),
-    st.sampled_from([4, 2**16 - 2**12, 100_000]),
+    st.sampled_from([4, 2**16 - 2, 2**16, 100_000]),
     st.integers(0, 300),
     st.integers(0, 300),
 )
 def test_a_grammar_expands_to_any_stretch_of_its_input(repeats, n_terminals, start, length):
     ids = [token for piece, times in repeats for token in piece * times]
-    grammar = re_pair(np.array(ids, np.uint32), n_terminals)
+    grammar = Grammar.unpacked(n_terminals, *re_pair(np.array(ids, "u4"), n_terminals).packed())
     assert grammar.expand(0, len(ids)).tolist() == ids
     assert grammar.expand(start, start + length).tolist() == ids[start : start + length]
 
@@ -49,11 +50,12 @@ def test_the_commonest_pair_becomes_the_first_rule_and_rules_nest():
     assert len(grammar.sequence) < 20
 
 
-def test_compression_stops_when_the_symbols_run_out():
+def test_no_frequent_pair_is_left_when_the_symbols_outgrow_two_bytes():
     n_terminals = 2**16 - 2**12
     ids = np.tile(np.random.default_rng(1).integers(0, n_terminals, 30_000), 6)
     grammar = re_pair(ids, n_terminals)
-    assert len(grammar.rules) == 2**12
+    assert max(Counter(pairwise(grammar.sequence.tolist())).values()) < 5
+    assert len(grammar.packed()[1]) == pytest.approx(2 * len(grammar.rules) * 17 / 8, abs=17)
     assert np.array_equal(grammar.expand(0, len(ids)), ids)
 
 
@@ -92,6 +94,15 @@ def test_a_store_gives_back_documents_and_any_range(spark, spread, tmp_path, tok
         assert tuples(store.tokens(start, stop)) == stream[start:stop]
 
 
+def test_different_rows_with_one_id_are_stored_in_one_order(spark, tmp_path, tokenizer_dir):
+    rows, found = [(1, word) for word in ("one", "two", "three", "four")], []
+    for name, given_rows in (("forward", rows), ("backward", rows[::-1])):
+        store = TokenStore(spark, str(tmp_path / name))
+        store.write(documents(spark, given_rows), f"{tokenizer_dir}/{queries.TOKENIZER_FILE}", 1)
+        found.append([(row.start, bytes(row.ids)) for row in store.documents().collect()])
+    assert sorted(found[0]) == sorted(found[1]) and len({ids for _, ids in found[0]}) == 4
+
+
 def test_an_empty_table_makes_an_empty_store(spark, tmp_path, tokenizer_dir):
     store = TokenStore(spark, str(tmp_path))
     store.write(documents(spark, []), f"{tokenizer_dir}/{queries.TOKENIZER_FILE}", end_id=1)
