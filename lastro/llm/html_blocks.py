@@ -12,6 +12,7 @@ _TAG = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_TELLING = re.compile("class|hidden|id|itemprop|role|style", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits; eight are enough to be out of range.
@@ -39,7 +40,7 @@ _IMPLIED_ENDS = {
 }
 
 # The tags, ARIA roles and words in class names and ids by which pages mark their parts.
-_TAG_ROLES = {"article": "article", "main": "content", "header": "header", "form": "suspect"}
+_TAG_ROLES = {"article": "article", "main": "content", "header": "header", "form": "form"}
 _FURNITURE_TAGS = set("aside button dialog footer label menu nav select svg template".split())
 _FURNITURE_ROLES = set(
     """alert alertdialog banner complementary contentinfo dialog form menu menubar navigation
@@ -54,6 +55,10 @@ _FURNITURE_WORDS = set(
     toolbar topbar trending widget""".split()
 )
 _CONTENT_WORDS = set("article body content entry main post story text".split())
+_LAYOUT_WORDS = set(
+    """area bar block bottom box container item left links list page posts right section site slot
+    top wrap wrapper""".split()
+)
 # A class name with one of these before its last word describes its element and does not name it.
 _QUALIFIERS = set("category has no tag with without".split())
 
@@ -61,17 +66,16 @@ _QUALIFIERS = set("category has no tag with without".split())
 class Element:
     """A node of the page. `role` is what its markup says that it is, or "" if it says nothing.
 
-    The roles are "article", "content" (probably holds one), "furniture", "header" and
-    "suspect" (probably furniture).
+    The roles are "article", "content" (probably holds one), "furniture", "header", "form",
+    "suspect" (named as furniture) and "doubtful" (a name has such a word among others). It holds
+    the blocks from `start` up to `stop`. Siblings with equal tag and classes are of one `kind`.
     """
 
-    def __init__(self, tag: str, attributes: str, role: str, parent: Element | None, index: int):
-        self.tag, self.attributes, self.role = tag, attributes, role
-        self.parent, self.index = parent, index
-        self.depth = parent.depth + 1 if parent else 0
-
-    def classes(self) -> set[str]:
-        return set(_attribute_values(self.attributes).get("class", "").split())
+    def __init__(self, tag: str, classes: str, role: str, parent: Element | None, index: int):
+        self.tag, self.role, self.parent, self.index = tag, role, parent, index
+        self.kind = (parent, tag, frozenset(classes.split()))
+        self.depth, self.parent_tag = (parent.depth + 1, parent.tag) if parent else (0, "")
+        self.start = self.stop = 0
 
 
 class Page:
@@ -108,6 +112,8 @@ class Page:
                 at = end.end() if end else len(html)
         self._text(html[at:])
         self._end_block()
+        while self._current:
+            self._pop()
 
     def _text(self, raw: str) -> None:
         text = unescape(raw)
@@ -118,8 +124,8 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "a":
             self._link_parent = self._current if "href" in attributes.lower() else None
-            return
-        role = "" if self._open["pre"] else _role(tag, attributes)
+        values = _attribute_values(attributes) if _TELLING.search(attributes) else {}
+        role = "" if self._open["pre"] else _role(tag, values)
         if tag not in _INLINE:
             self._end_block()
             ended = () if tag in _VOID or tag in ("button", "label", "svg") else ("p",)
@@ -130,14 +136,16 @@ class Page:
         elif not self._open[tag]:
             return
         if tag not in _VOID and not attributes.endswith("/"):
-            self._current = Element(tag, attributes, role, self._current, len(self.elements))
+            classes = values.get("class", "")
+            self._current = Element(tag, classes, role, self._current, len(self.elements))
+            self._current.start = len(self.blocks)
             self.elements.append(self._current)
             self._open[tag] += 1
 
     def _end(self, tag: str) -> None:
         if tag == "a":
             self._link_parent = None
-        elif self._open[tag]:
+        if self._open[tag]:
             self._end_block()
             while self._pop() != tag:
                 pass
@@ -146,6 +154,7 @@ class Page:
 
     def _pop(self) -> str:
         closed, self._current = self._current, self._current.parent
+        closed.stop = len(self.blocks)
         self._open[closed.tag] -= 1
         if closed is self._link_parent:
             self._link_parent = None
@@ -162,13 +171,12 @@ def _attribute_values(attributes: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
 
 
-def _role(tag: str, attributes: str) -> str:
+def _role(tag: str, values: dict[str, str]) -> str:
     if tag in _FURNITURE_TAGS:
         return "furniture"
-    if not attributes or tag in ("body", "html"):
+    if not values or tag in ("body", "html"):
         return _TAG_ROLES.get(tag, "")
 
-    values = _attribute_values(attributes)
     hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
     if hidden or values.get("aria-hidden") == "true" or values.get("role") in _FURNITURE_ROLES:
         return "furniture"
@@ -181,10 +189,12 @@ def _role(tag: str, attributes: str) -> str:
     is_heading = len(tag) == 2 and tag[1].isdigit()
     for name in f"{values.get('class', '')} {'' if is_heading else values.get('id', '')}".split():
         parts = [part.lower() for part in _NAME_PART.findall(name)]
+        if (telling := set(parts) - _LAYOUT_WORDS - _CONTENT_WORDS) and telling <= _FURNITURE_WORDS:
+            return "suspect"
         if _QUALIFIERS.isdisjoint(parts[:-1]):
             words.update(parts)
     if words & _FURNITURE_WORDS:
-        return "suspect"
+        return "doubtful"
     if "header" in words:
         return "header"
     return _TAG_ROLES.get(tag, "content" if words & _CONTENT_WORDS else "")

@@ -2,41 +2,36 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import compress
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 from lastro.llm.batches import map_texts
+from lastro.llm.block_classifier import DEFAULT_WEIGHTS, block_labels, logistic_weights
 from lastro.llm.frames import Carried
 from lastro.llm.min_cut import source_side
-from lastro.llm.page_graph import ARTICLE, FURNITURE, INSIDE, OUTSIDE, SHAPES, block_graph
-from lastro.session import saved
+from lastro.llm.page_graph import PageGraph
 
-# The log-odds of being content that a block's place adds to those of its shape.
-_PLACE_LOG_ODDS = {FURNITURE: -12.0, OUTSIDE: -4.0, INSIDE: 2.5, ARTICLE: 4.0}
+SMOOTHNESS = 1.5
+RIDGE = 1.0
 
-# How many labelled blocks the default view of a shape counts for.
-_PRIOR_BLOCKS = 50
 # Capacities are whole numbers, in this many parts of one unit of log-odds.
 _RESOLUTION = 100
 
-_GRAPH = """texts array<string>, places array<tinyint>, shapes array<tinyint>,
-    edges array<struct<one:int,other:int,closeness:float>>"""
 
-
-def extract_main_text(pages: DataFrame, smoothness: float = 1.5) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, smoothness: float = SMOOTHNESS, weights: Mapping[str, float] = DEFAULT_WEIGHTS
+) -> DataFrame:
     """Replace each page's `html` by its article: `text`, n_chars, n_blocks and n_kept_blocks.
 
-    Pages are parsed once into blocks. A classifier, fitted to the blocks of all pages, gives each
-    block its log-odds of being content, which become the terminal capacities. Adjacent blocks and
-    siblings are tied by edges of up to `smoothness` log-odds. A minimum cut then keeps a stray
-    link between paragraphs, and drops a stray phrase between links. The kept blocks are joined
-    by single spaces.
+    Pages are parsed into blocks. A classifier with these `weights` gives each block its log-odds
+    of being content, which become the terminal capacities. Adjacent blocks and siblings are tied
+    by edges of up to `smoothness` log-odds. A minimum cut then keeps a stray link between
+    paragraphs, and drops a stray phrase between links. The kept blocks are joined by single spaces.
+    It is one pass without a shuffle, and a page's result does not depend on the other pages.
 
     Every row gives one row, repeated ones too. Null, empty or article-free html gives an empty
     text, and broken or very long html is read whole. A block that costs the same either way is
@@ -45,67 +40,50 @@ def extract_main_text(pages: DataFrame, smoothness: float = 1.5) -> DataFrame:
     """
     given = Carried(pages)
     others = given.without("html")
-    html = F.make_valid_utf8(given["html"].cast("string")).alias("text")
-    graphs = saved(map_texts(given.rows.select(*others.rows.columns, html), _parse, _GRAPH))
-
-    by_shape = F.lit(fit_shape_log_odds(graphs))
-    by_place = F.lit([odds for _, odds in sorted(_PLACE_LOG_ODDS.items())])
-    gains = F.zip_with(
-        "places",
-        "shapes",
-        lambda place, shape: ((by_place[place] + by_shape[shape]) * _RESOLUTION).cast("int"),
-    )
-    weighted = graphs.withColumn("gains", gains).drop("places", "shapes")
-    fields = weighted.drop("gains", "edges").schema.fields
-    labelled = weighted.mapInArrow(
-        partial(_label, strongest_edge=smoothness * _RESOLUTION),
-        StructType([*fields, StructField("is_content", ArrayType(BooleanType()))]),
-    )
-
-    kept = F.filter("texts", lambda _, n: F.col("is_content")[n])
-    result = labelled.withColumn("text", F.array_join(kept, " ")).withColumns(
-        {
-            "n_chars": F.length("text").cast("long"),
-            "n_blocks": F.size("is_content"),
-            "n_kept_blocks": F.size(F.array_remove("is_content", False)),
-        }
-    )
-    return others.restore(result, "text", "n_chars", "n_blocks", "n_kept_blocks")
-
-
-def fit_shape_log_odds(graphs: DataFrame) -> list[float]:
-    """Learn each shape's log-odds of being content from the blocks that markup alone settles.
-
-    Blocks in marked articles and in marked furniture are the labelled examples. Without any, long
-    sentences count as content and links do not. The odds are limited so that a block's shape can
-    overrule its place in an article only if it is mostly links.
-    """
-    blocks = graphs.select(F.inline(F.arrays_zip("places", "shapes")))
-    examples = blocks.groupBy("shapes").agg(
-        F.count_if(F.col("places") == ARTICLE), F.count_if(F.col("places") == FURNITURE)
-    )
-    seen = {shape: counts for shape, *counts in examples.collect()}
 
-    log_odds = []
-    for shape, (length, links, is_sentence) in enumerate(SHAPES):
-        expected = 1 / (1 + math.exp(1.5 - length - is_sentence + 3 * links))
-        content, furniture = seen.get(shape, (0, 0))
-        odds = (content + _PRIOR_BLOCKS * expected) / (furniture + _PRIOR_BLOCKS * (1 - expected))
-        log_odds.append(min(max(math.log(odds), (-2.0, -3.0, -6.0)[links]), 3.0))
-    return log_odds
+    def extract(some: pa.Array) -> list[tuple]:
+        graphs = map(PageGraph, some.to_pylist())
+        cuts = ((graph.texts, content_blocks(graph, smoothness, weights)) for graph in graphs)
+        return list(zip(*((" ".join(compress(*cut)), len(cut[1]), sum(cut[1])) for cut in cuts)))
+
+    html = given.rows.select(*others.rows.columns, _valid_text(given["html"]).alias("text"))
+    found = map_texts(html, extract, "article string, n_blocks int, n_kept_blocks int")
+    results = {"text": F.col("article"), "n_chars": F.length("article").cast("long")}
+    return others.restore(found.withColumns(results), *results, "n_blocks", "n_kept_blocks")
+
+
+def content_blocks(graph: PageGraph, smoothness: float, weights: Mapping[str, float]) -> list[bool]:
+    """Which of one page's blocks lie on the content side of the minimum cut."""
+    log_odds = (sum(weights.get(name, 0.0) for name in found) for found in graph.features())
+    ties = ((u, v, round(near * smoothness * _RESOLUTION)) for u, v, near in graph.edges())
+    return source_side([round(odds * _RESOLUTION) for odds in log_odds], ties)
+
+
+def fit_weights(pages: DataFrame, n_pages: int = 20_000, ridge: float = RIDGE) -> dict[str, float]:
+    """Train the classifier on pages with their `html` and their true `article` as plain text.
+
+    Of a larger table, about `n_pages` are picked by hash. Repeated pages count once and a null is
+    empty. Only the counts of each distinct set of features are collected.
+    """
+    given = Carried(pages)
+    labelled = given.rows.select(*(_valid_text(given[c]).alias(c) for c in ("html", "article")))
+    is_picked = F.pmod(F.xxhash64("html", "article"), F.lit(max(pages.count(), 1))) < n_pages
+    sample = labelled.where(is_picked).distinct()
+    blocks = sample.mapInArrow(_labelled_blocks, "features array<string>, is_content boolean")
+    examples = blocks.groupBy("features").agg(F.count("*"), F.count_if("is_content"))
+    return logistic_weights(sorted(examples.collect()), ridge)
 
 
-def _parse(pages: pa.Array) -> list[tuple]:
-    return list(zip(*(block_graph(html or "") for html in pages.to_pylist())))
+def _valid_text(text: Column) -> Column:
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
-def _label(batches: Iterable[pa.RecordBatch], strongest_edge: float) -> Iterator[pa.RecordBatch]:
+def _labelled_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        labels = []
-        for gains, edges in zip(batch["gains"], batch["edges"]):
-            ones, others, closeness = (part.to_numpy() for part in edges.values.flatten())
-            weights = (closeness * strongest_edge).astype(int)
-            ties = zip(ones.tolist(), others.tolist(), weights.tolist())
-            labels.append(source_side(gains.values.to_numpy().tolist(), ties))
-        kept = batch.drop_columns(["gains", "edges"])
-        yield kept.append_column("is_content", pa.array(labels, pa.list_(pa.bool_())))
+        features, labels = [], []
+        for page in batch.to_pylist():
+            graph = PageGraph(page["html"])
+            features += map(sorted, graph.features())
+            labels += block_labels(graph.texts, page["article"])
+        columns = [pa.array(features, pa.list_(pa.string())), pa.array(labels, pa.bool_())]
+        yield pa.record_batch(columns, ["features", "is_content"])

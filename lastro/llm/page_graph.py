@@ -1,183 +1,268 @@
-"""A page's blocks as a graph: where each block stands, what it looks like, and its neighbours."""
+"""A page's blocks as a graph: what can be said about each block, and which blocks lie close.
+
+Nothing here keeps or drops a block. Markup, place and shape all become named features, which a
+classifier weighs against each other, so a misleading class name is one piece of evidence only.
+"""
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect
-from itertools import product
+from collections import Counter
+from collections.abc import Iterator
+from functools import cache
+from itertools import accumulate
 
 from lastro.llm.html_blocks import Element, Page
 
-# Where a block stands: in marked furniture, or outside or inside the element that holds the most
-# running text. ARTICLE is INSIDE where the markup confirms that element.
-FURNITURE, OUTSIDE, INSIDE, ARTICLE = range(4)
-
-_WORD_COUNTS = (4, 10, 25, 60)
+_LENGTHS = (20, 60, 150, 350)
+_PART_LENGTHS = (100, 250, 500)
 _LINK_SHARES = (0.3, 0.7)
+_PARAGRAPH_CHARS = 100
+_LABEL_CHARS = 40
+_FARTHEST_NEIGHBOUR = 8
 
-# What a block looks like: its class of length, its class of link density, and whether it ends
-# like a sentence. A shape is an index into this list.
-SHAPES = list(product(range(len(_WORD_COUNTS) + 1), range(len(_LINK_SHARES) + 1), (False, True)))
-_SHAPE_NUMBERS = {shape: number for number, shape in enumerate(SHAPES)}
-
+_HEADINGS = {f"h{rank}": rank for rank in range(1, 7)}
 # Elements that structure a text and cannot be its container.
-_TEXT_TAGS = set(
-    "blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre th ul".split()
-)
+_TEXT_TAGS = {*_HEADINGS, *"blockquote dd dl dt figcaption figure li ol p pre th ul".split()}
+_RECORD_TAGS = ("article", "div", "li", "section")
 # Opening words that announce a part of the page as furniture.
 _FURNITURE_TITLE = re.compile(
     r"""\W*(\d+\ |reader\ )?(comments?|replies|responses)\W*\d*\W* | leave\ a\ (comment|reply)
       | related(\ (articles|links|posts|stories))?:? | advertisement | sponsored""",
     re.IGNORECASE | re.VERBOSE,
 )
-_CONTAINER_BONUS = {"article": 3.0, "content": 1.5}
-_HEADLINE_BONUS = 3.0
-_LONG_PARAGRAPH_WORDS = 25
-_FARTHEST_NEIGHBOUR = 8
 
+# What scales the first guesses at the article's start and at its container.
+_OPENING_SCALES = dict(h1=4.0, h2=2.0, furniture=0.0, suspect=0.3, linked=0.5, beside_links=0.1)
+_CONTAINER_SCALES = dict(article=3.0, content=1.5, opening=3.0, doubtful=0.1)
+_HEAD_START = 1.4
+_DOUBTS = {"furniture", "suspect", "doubtful", "form", "header", "record"}
 
-def block_graph(html: str) -> tuple[list[str], list[int], list[int], list[tuple[int, int, float]]]:
-    """The texts, places and shapes of a page's blocks, and edges (block, block, closeness)."""
-    page = Page(html)
-    places = _places(page)
-    shapes = [_shape(text, linked) for text, linked, _ in page.blocks]
-    return [text for text, _, _ in page.blocks], places, shapes, _edges(page, places)
-
-
-def _shape(text: str, linked: int) -> int:
-    length = bisect(_WORD_COUNTS, text.count(" ") + 1)
-    return _SHAPE_NUMBERS[length, bisect(_LINK_SHARES, linked / len(text)), text[-1] in ".!?…。"]
-
-
-def _places(page: Page) -> list[int]:
-    marks = _furniture_marks(page)
-    main = _main_container(page, marks)
-    containers = {main, *_continuations(page, main)}
-    inside = [False] * len(page.elements)
-    confirmed = [False] * len(page.elements)
-    for element in page.elements:
-        above = element.parent.index if element.parent else 0
-        inside[element.index] = inside[above] or element in containers
-        confirmed[element.index] = element.role in _CONTAINER_BONUS or confirmed[above]
-    within = ARTICLE if confirmed[main.index] else INSIDE
-
-    places = []
-    for _, _, element in page.blocks:
-        mark = marks[element.index]
-        is_title = element.tag in ("h1", "h2") and inside[element.index] and within == ARTICLE
-        if mark and not (mark == "header" and is_title):
-            places.append(FURNITURE)
-        else:
-            places.append(within if inside[element.index] else OUTSIDE)
-
-    # A headline just before the container belongs to it.
-    first = places.index(within) if within in places else 0
-    for n in range(max(first - 3, 0), first):
-        if places[n] == OUTSIDE and page.blocks[n][2].tag == "h1":
-            places[n] = within
-    return places
-
-
-def _continuations(page: Page, main: Element) -> set[Element]:
-    """Later twins of the main container that open with a long paragraph, as after an advert.
-
-    A twin has the same tag and classes, whatever its id. With no class, all attributes must match.
-    """
-    twins, latest, classes = set(), main.index, main.classes()
-    for text, _, element in page.blocks:
-        twin = element.parent
-        if element.tag == "p" and twin.index > latest and twin.parent is main.parent:
-            is_alike = twin.tag == main.tag and (
-                twin.classes() == classes if classes else twin.attributes == main.attributes
-            )
-            if is_alike and main.attributes and text.count(" ") >= _LONG_PARAGRAPH_WORDS:
-                twins.add(twin)
-        latest = max(latest, element.index)
-    return twins
-
-
-def _furniture_marks(page: Page) -> list[str]:
-    """For each element, the role that makes it or an ancestor furniture, or "".
-
-    An unmarked element that opens with a title such as "Comments" is suspect too. Suspicion does
-    not count if the element wraps the main one, or a headline together with most of the text.
-    """
-    chars = [0] * len(page.elements)
-    roles = [element.role for element in page.elements]
-    latest = 0
-    for text, _, element in page.blocks:
-        chars[element.index] += 0 if element.tag == "h1" else len(text)
-        # Elements are numbered as they open, so one after all that have had text has had none.
-        opened = element.parent if element.parent and element.parent.index > latest else element
-        is_part = opened.index > latest and opened.tag not in ("body", "html", "tr")
-        if is_part and len(text) < 40 and _FURNITURE_TITLE.fullmatch(text):
-            roles[opened.index] = roles[opened.index] or "suspect"
-        latest = max(latest, element.index)
-    holds = [{"h1": 1, "main": 2}.get(element.tag, 0) for element in page.elements]
-    for element in page.elements[:0:-1]:
-        chars[element.parent.index] += chars[element.index]
-        holds[element.parent.index] = max(holds[element.parent.index], holds[element.index])
-
-    marks = [""]
-    for element in page.elements[1:]:
-        n, role, inherited = element.index, roles[element.index], marks[element.parent.index]
-        wraps_page = holds[n] == 2 or holds[n] == 1 and 2 * chars[n] > chars[0]
-        marked = role == "furniture" or role in ("suspect", "header") and not wraps_page
-        marks.append(role if marked and inherited in ("", "header") else inherited)
-    return marks
-
-
-def _main_container(page: Page, marks: list[str]) -> Element:
-    """The element with the most unlinked text close below it, favouring the headline's."""
-    weights = [0.0] * len(page.elements)
-    n_blocks = [0] * len(page.elements)
-    for text, linked, element in page.blocks:
-        if not marks[element.index]:
-            weights[element.index] += len(text) - linked
-            n_blocks[element.index] += 1
-
-    has_title = [element.tag == "h1" and not marks[element.index] for element in page.elements]
-    best, best_score = page.elements[0], 0.0
-    for element in reversed(page.elements):
-        n = element.index
-        is_text, is_paragraph = element.tag in _TEXT_TAGS, n_blocks[n] <= 1
-        score = weights[n] * _CONTAINER_BONUS.get(element.role, 0.5 if is_paragraph else 1.0)
-        if has_title[n] and element.tag not in ("", "body", "html"):
-            score *= _HEADLINE_BONUS
-        if score > best_score and not is_text:
-            best, best_score = element, score
-        if above := element.parent:
-            weights[above.index] += weights[n] * (1.0 if is_text else 0.8 if is_paragraph else 0.5)
-            n_blocks[above.index] += n_blocks[n]
-            has_title[above.index] |= has_title[n] and is_paragraph
-
-    enclosing = best
-    while enclosing and enclosing.tag != "article":
-        enclosing = enclosing.parent
-    return enclosing or best
-
-
-def _edges(page: Page, places: list[int]) -> list[tuple[int, int, float]]:
-    """Tie each block to the one before it, and to its last sibling with the same tag.
-
-    Closeness falls with the distance in the tree, is halved between different tags, and is slight
-    across the border of furniture.
+
+class PageGraph:
+    """The `texts` of a page's blocks, with their `features()` and `edges()`.
+
+    A block's place is told relative to two guesses: the block that opens the article, and the
+    element with the most running text close below it.
     """
-    edges = []
-    last_sibling: dict[tuple, int] = {}
-    for n, (_, _, element) in enumerate(page.blocks):
-        is_furniture = places[n] == FURNITURE
-        if n:
-            previous = page.blocks[n - 1][2]
-            likeness = 1.0 if previous.tag == element.tag else 0.5
-            closeness = likeness / max(_distance(previous, element) - 1, 1)
-            across = is_furniture != (places[n - 1] == FURNITURE)
-            edges.append((n - 1, n, closeness / 8 if across else closeness))
-        kind = (element.parent, element.tag, is_furniture)
-        if last_sibling.get(kind, n) < n - 1:
-            edges.append((last_sibling[kind], n, 0.5))
-        last_sibling[kind] = n
-    return edges
+
+    def __init__(self, html: str) -> None:
+        page = self._page = Page(html)
+        self.texts = [text for text, _, _ in page.blocks]
+        self._chars = [0, *accumulate(map(len, self.texts))]
+        self._linked = [0, *accumulate(linked for _, linked, _ in page.blocks)]
+        is_prose = (len(text) - 3 * linked >= _PARAGRAPH_CHARS for text, linked, _ in page.blocks)
+        self._paragraphs = [0, *accumulate(is_prose)]
+        self._opening = self._guess_opening()
+        self._hints = self._markup_hints()
+        self._titled = self._under_furniture_titles()
+        self._main = self._guess_container()
+
+    def features(self) -> list[list[str]]:
+        ancestors, element = set(), self._main.parent
+        while element:
+            ancestors.add(element)
+            element = element.parent
+        # Outside the container, a part is the largest element around a block that lies beside it.
+        parts: list[Element] = []
+        for element in self._page.elements:
+            is_top = element.parent is None or element.parent in ancestors
+            parts.append(element if is_top else parts[element.parent.index])
+        describe = cache(lambda part: [] if part in ancestors else [*self._later_part(part)])
+
+        in_main = self._page.blocks[self._main.start : self._main.stop]
+        prose_tags = Counter(e.tag for text, _, e in in_main if len(text) >= _PARAGRAPH_CHARS)
+        usual_tag = max(prose_tags, key=prose_tags.get, default="p")
+
+        features = []
+        for n, (text, linked, element) in enumerate(self._page.blocks):
+            found = [*_shape(text, linked, element.tag, usual_tag), *self._hints[element.index]]
+            if self._titled[n]:
+                found.append("titled_furniture")
+            if n == self._opening:
+                found.append("opening")
+            if n >= self._main.stop:
+                found += ["after_main", *describe(parts[element.index])]
+            elif n >= self._main.start:
+                found.append("in_main")
+            else:
+                found.append("before_main" if n >= self._opening else "before_opening")
+            features.append(found)
+        return features
+
+    def edges(self) -> Iterator[tuple[int, int, float]]:
+        """Each block's closeness to the one before it, and to its last sibling with the same tag.
+
+        It falls with the distance in the tree, is halved between different tags, and is slight
+        where the markup sets the two apart.
+        """
+        last_sibling: dict[tuple, int] = {}
+        previous, previous_marks = None, None
+        for n, (_, _, element) in enumerate(self._page.blocks):
+            marks = (self._hints[element.index] & _DOUBTS, self._titled[n])
+            if previous:
+                likeness = 1.0 if previous.tag == element.tag else 0.5
+                closeness = likeness / max(_distance(previous, element) - 1, 1)
+                yield n - 1, n, closeness if marks == previous_marks else closeness / 8
+            kind = (element.parent, element.tag, marks)
+            if last_sibling.get(kind, n) < n - 1:
+                yield last_sibling[kind], n, 0.5
+            last_sibling[kind], previous, previous_marks = n, element, marks
+
+    def _guess_opening(self) -> int:
+        """The first of the most prominent headings or paragraphs that prose follows closely."""
+        roles, scopes = [frozenset()], [self._page.elements[0]]
+        for element in self._page.elements[1:]:
+            above = element.parent.index
+            roles.append(roles[above] | {element.role} if element.role else roles[above])
+            holds_prose = element.stop - element.start > 1 and _within(self._paragraphs, element)
+            scopes.append(element if holds_prose else scopes[above])
+
+        def prominence(n: int) -> float:
+            text, linked, element = self._page.blocks[n]
+            is_heading, scope = element.tag in _HEADINGS, scopes[element.index]
+            if not is_heading and self._paragraphs[n] == self._paragraphs[n + 1]:
+                return 0.0
+            following = (0.5, 2, 2.5)[min(self._paragraphs[scope.stop] - self._paragraphs[n], 2)]
+            steps_up = element.depth - scope.depth - (element.parent_tag == "header")
+            score = following / max(steps_up, 1) * (1.5 if scope.role in _CONTAINER_SCALES else 1)
+            traits = {element.tag, *roles[element.index]}
+            if 2 * linked > len(text):
+                traits.add("linked")
+            if (beside := element.parent or element) is not scope and self._has_links(beside):
+                traits.add("beside_links")
+            score *= math.prod(_OPENING_SCALES.get(trait, 1.0) for trait in sorted(traits))
+            return 0.0 if _is_furniture_title(text) else score
+
+        opening, to_beat = 0, 0.0
+        for n in range(len(self.texts)):
+            if (score := prominence(n)) > to_beat:
+                opening, to_beat = n, score * _HEAD_START
+        return opening
+
+    def _markup_hints(self) -> list[frozenset[str]]:
+        """For each element, what its own markup and that of its ancestors suggest."""
+        elements = self._page.elements
+        records = Counter(element.kind for element in elements if self._is_record(element))
+        kinds = Counter(element.kind for element in elements)
+        with_prose = (element for element in elements if _within(self._paragraphs, element))
+        unnamed = {element.kind for element in with_prose if element.role != "suspect"}
+
+        def hint(element: Element) -> str:
+            role, holds_opening = element.role, element.start <= self._opening < element.stop
+            if role in ("content", "furniture"):
+                return role
+            if holds_opening:
+                return "article" if "article" in (role, element.tag) else ""
+            if role in ("suspect", "doubtful"):
+                is_prose = _within(self._paragraphs, element) and not self._has_links(element)
+                is_peer = element.kind in unnamed and kinds[element.kind] > 1
+                return f"{role}_section" if is_prose and is_peer else role
+            is_repeated = records[element.kind] > 1 and self._is_record(element)
+            return "record" if is_repeated else "other_article" if role == "article" else role
+
+        hints = [frozenset()]
+        for element in elements[1:]:
+            inherited, own = hints[element.parent.index], hint(element)
+            hints.append(inherited | {own} if own else inherited)
+        return hints
+
+    def _is_record(self, element: Element) -> bool:
+        """Whether an element is a label and a little text, as a comment under its author's name."""
+        if element.tag not in _RECORD_TAGS or not 2 <= element.stop - element.start <= 4:
+            return False
+        label, _, first = self._page.blocks[element.start]
+        return _is_label(label) and _HEADINGS.get(first.tag, 6) > 3
+
+    def _under_furniture_titles(self) -> list[bool]:
+        """Whether each block lies in what a title such as "Comments" opens."""
+        titled, stop, rank = [], 0, 0
+        for n, (text, _, element) in enumerate(self._page.blocks):
+            if _HEADINGS.get(element.tag, 7) <= rank or n == self._opening:
+                stop = 0
+            if n >= stop and _is_furniture_title(text):
+                part, rank = element.parent or element, _HEADINGS.get(element.tag, 0)
+                opens_part = part.start == n and part.tag not in ("", "body", "html", "tr")
+                stop = (part if rank or opens_part else element).stop
+                rank = 0 if opens_part else rank
+            titled.append(n < stop)
+        return titled
+
+    def _guess_container(self) -> Element:
+        elements = self._page.elements
+        weights, is_opening = [0.0] * len(elements), [False] * len(elements)
+        for n, (text, linked, element) in enumerate(self._page.blocks):
+            is_doubtful = self._titled[n] or self._hints[element.index] & _DOUBTS
+            scale = _CONTAINER_SCALES["doubtful"] if is_doubtful else 1.0
+            if "furniture" not in self._hints[element.index]:
+                weights[element.index] += (len(text) - linked) * scale
+            is_opening[element.index] |= n == self._opening
+
+        best, best_score = elements[0], 0.0
+        for element in reversed(elements):
+            n, is_text = element.index, element.tag in _TEXT_TAGS
+            is_paragraph = element.stop - element.start <= 1
+            score = weights[n] * _CONTAINER_SCALES.get(element.role, 0.5 if is_paragraph else 1.0)
+            if is_opening[n] and element.tag not in ("", "body", "html"):
+                score *= _CONTAINER_SCALES["opening"]
+            if score > best_score and not is_text:
+                best, best_score = element, score
+            if above := element.parent:
+                fading = 1.0 if is_text else 0.8 if is_paragraph else 0.5
+                weights[above.index] += weights[n] * fading
+                if is_paragraph or element.tag == "header":
+                    is_opening[above.index] |= is_opening[n]
+
+        enclosing = best
+        while enclosing and enclosing.tag != "article":
+            enclosing = enclosing.parent
+        return enclosing or best
+
+    def _later_part(self, part: Element) -> Iterator[str]:
+        """What suggests that a part after the container goes on with the article, or does not."""
+        main, (label, _, first) = self._main, self._page.blocks[part.start]
+        yield f"part_length_{bisect(_PART_LENGTHS, _within(self._chars, part))}"
+        if part.parent is main.parent:
+            yield "part_is_twin" if part.kind == main.kind and part.kind[-1] else "part_is_sibling"
+        if part.parent.role == "content":
+            yield "part_within_content"
+        if part.role == "content":
+            yield "part_named_content"
+        if self._has_links(part):
+            yield "part_has_links"
+        if _HEADINGS.get(first.tag, 6) <= 3:
+            yield "part_has_heading"
+        elif _is_label(label):
+            yield "part_has_label"
+        if first.depth > part.depth + 1:
+            yield "part_is_nested"
+        elif first is part:
+            yield "part_is_bare"
+
+    def _has_links(self, element: Element) -> bool:
+        return 10 * _within(self._linked, element) > _within(self._chars, element)
+
+
+def _shape(text: str, linked: int, tag: str, usual_tag: str) -> Iterator[str]:
+    kind = "heading" if tag in _HEADINGS else "text_tag" if tag in _TEXT_TAGS else "other_tag"
+    yield "paragraph" if tag == usual_tag else kind
+    yield f"length_{bisect(_LENGTHS, len(text))}"
+    if links := bisect(_LINK_SHARES, linked / len(text)):
+        yield f"links_{links}"
+
+
+def _is_label(text: str) -> bool:
+    return len(text) < _LABEL_CHARS and text[-1] not in ".!?…。"
+
+
+def _is_furniture_title(text: str) -> bool:
+    return len(text) < _LABEL_CHARS and bool(_FURNITURE_TITLE.fullmatch(text))
+
+
+def _within(running_total: list[int], element: Element) -> int:
+    return running_total[element.stop] - running_total[element.start]
 
 
 def _distance(one: Element, other: Element) -> int:

@@ -5,14 +5,20 @@ from __future__ import annotations
 import html
 import re
 from itertools import combinations, product
+from operator import eq
 from random import Random
+from statistics import mean
+
+import pytest
 
 from lastro.llm import queries
+from lastro.llm.block_classifier import DEFAULT_WEIGHTS
 from lastro.llm.html_blocks import Page
-from lastro.llm.main_text import extract_main_text
+from lastro.llm.main_text import extract_main_text, fit_weights
 from lastro.llm.min_cut import source_side
 from tests.builders import frame, tuples
 from tests.llm import corpus
+from tests.llm.layouts import labelled_pages
 
 PAGE = "page_id long, url string, html string"
 
@@ -43,6 +49,22 @@ LAYOUTS = [
        <div class=row><h4>Ann</h4><p>{z}</p></div><div class=row><p>{x}</p></div>""",
 ]
 
+# Names that mislead, articles in several containers, and furniture within the article.
+AWKWARD_LAYOUTS = [
+    '<nav>{menu}</nav><article class="post comments-open"><h2>{title}</h2><p>{a}<p>{b}<p>{c}',
+    """<div class="layout sidebar-right"><article><h2>{title}</h2><p>{a}<p>{b}<p>{c}</article>
+       <aside><p>{y}</aside></div><footer>{x}</footer>""",
+    """<article><h1>{title}</h1><section id=related-work><p>{a}</section>
+       <section id=side-effects><h2>{b}</h2><p>{c}</section></article>""",
+    """<main><div class=lead><h1>{title}</h1><p>{a}</div><div class=rest><p>{b}<p>{c}</div></main>
+       <footer>{x}</footer>""",
+    """<div class=story><h1>{title}</h1><p>{a}</div><div class=ad>{x}</div>
+       <div class=story><h2>{b}</h2><p>{c}</div>""",
+    "<article><h1>{title}</h1><p>{a}<p>{b}<p>{c}<h3>2 Comments</h3><p>{y}<p>{z}</article>",
+    """<article><h1>{title}</h1><p>{a}</p><a class=ad href=/go>{x}</a><p>{b}</p><a hidden>{z}</a>
+       <p>{c}</p></article>""",
+]
+
 
 def texts_of(spark, pages, **options):
     rows = frame(spark, PAGE, ((n, None, page) for n, page in enumerate(pages)))
@@ -65,7 +87,7 @@ def test_the_cut_is_the_best_of_all_labellings():
 
 def test_articles_are_found_in_marked_and_unmarked_layouts(spark):
     random, pages, articles = Random(2), [], []
-    for layout in LAYOUTS * 6:
+    for layout in (LAYOUTS + AWKWARD_LAYOUTS) * 6:
         lengths = dict(title=5, a=70, b=random.randint(1, 30), c=45, x=9, y=40, z=30)
         parts = {name: corpus.prose(random, n) + "." for name, n in lengths.items()}
         pages.append(layout.format(menu=MENU, **parts))
@@ -73,7 +95,7 @@ def test_articles_are_found_in_marked_and_unmarked_layouts(spark):
     assert texts_of(spark, pages) == articles
 
 
-def test_an_article_continues_in_siblings_of_the_same_tag_and_classes(spark):
+def test_an_article_continues_in_a_sibling_whatever_its_name(spark):
     random = Random(4)
     title, a, b, c, d = (corpus.prose(random, n) + "." for n in (5, 60, 50, 55, 45))
     page = f"<div {{}}><h1>{title}</h1><p>{a}<p>{b}</div><div {{}}><p>{c}<p>{d}</div>"
@@ -84,8 +106,31 @@ def test_an_article_continues_in_siblings_of_the_same_tag_and_classes(spark):
     ]
     others = [("class=k1 id=p1", "class=k2 id=p2"), ("id=p1", "id=p2")]
     texts = texts_of(spark, [page.format(*pair) for pair in twins + others])
-    assert [len(text.split()) for text in texts] == [215, 215, 215, 115, 115]
-    assert texts == [f"{title} {a} {b} {c} {d}"] * 3 + [f"{title} {a} {b}"] * 2
+    assert texts == [f"{title} {a} {b} {c} {d}"] * 5
+
+
+def test_the_default_weights_are_those_that_training_gives(spark):
+    pages = labelled_pages(seed=1, n_pages=2000)
+    rows = frame(spark, "html string, article string", [*pages, pages[0], (None, None)])
+    assert fit_weights(rows) == pytest.approx(DEFAULT_WEIGHTS, abs=0.006)
+    assert fit_weights(rows.limit(0)) == {}
+
+
+def test_unseen_layouts_come_out_better_with_edges_than_without(spark):
+    pages, articles = zip(*labelled_pages(seed=3, n_pages=500))
+    with_edges, without = (
+        mean(map(eq, texts_of(spark, pages, **options), articles))
+        for options in ({}, {"smoothness": 0})
+    )
+    assert with_edges > 0.87 and with_edges > without + 0.05
+
+
+@pytest.mark.parametrize("name", ["x7", "comments-open", "sidebar", "related-work"])
+def test_no_name_for_its_containers_empties_an_article(spark, name):
+    title, a, b = (corpus.prose(Random(n), n) + "." for n in (5, 60, 50))
+    page = f"<nav>{MENU}</nav><div class={name}><{{}} id={name}><{{}}>{title}</{{}}><p>{a}<p>{b}"
+    pages = [page.format(tag, top, top) for tag in ("article", "div") for top in ("h1", "h2", "p")]
+    assert texts_of(spark, pages) == [f"{title} {a} {b}"] * 6
 
 
 def test_neighbours_pull_in_a_link_that_the_classifier_alone_drops(spark):
