@@ -6,34 +6,29 @@ ceil((j + 1) / w). Each slot takes the released block with the earliest deadline
 meets its deadline, so after any t slots a source has had t * w blocks, to within less than one.
 Sorting by deadline would not do: a large source would run ahead of its releases.
 
-With whole-number weights that order repeats after as many slots as they add up to. Sources of equal
-weight have the same releases and deadlines, so they form a tier and take their turns one after
-another. One period follows from the tiers alone, and each row finds its slot from it by joins.
+With whole-number weights that order repeats after as many slots as they add up to. Spark works out
+one period, however long, and each row finds its slot from it by joins.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import accumulate, batched
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lastro.llm.deadlines import slots_by_urgency
 from lastro.llm.frames import Carried, broadcast_if_small, with_offsets
 from lastro.operators.keyed import lookup
-from lastro.session import saved, work_folder
-from lastro.sources.filesystem import glob_literal
+from lastro.session import intermediates, saved
 
-# A period is written out in pieces of this many runs, so its length costs no memory.
-RUNS_PER_WRITE = 200_000
+# A heavy source's blocks are listed in pieces of this many, so that they are spread over tasks.
+BLOCKS_PER_PIECE = 100_000
 
 _BAD_WEIGHTS = "Weights must be whole numbers from 0, one for each source"
 
 Weights = Mapping[str | None, int] | DataFrame
-# Each tier's weight and its number of sources.
-Tiers = Sequence[tuple[int, int]]
 
 
 def mix_sources(
@@ -76,10 +71,8 @@ def mix_sources(
     items = saved(lookup(items, named, ["source"]).drop("source"))
 
     streams = _ranked_streams(items, listed)
-    counts = streams.groupBy("tier", "share").count().collect()
-    tiers = [(share, count) for _, share, count in sorted(counts)]
-    period = sum(share * count for share, count in tiers)
-    turns = _turn_table(docs.sparkSession, tiers)
+    period = streams.agg(F.sum("share")).first()[0] or 0
+    turns = _turn_table(streams, period)
 
     def with_slots(blocks: DataFrame) -> DataFrame:
         found = lookup(blocks.withColumn("turn", F.expr("block % share")), turns, ["rank", "turn"])
@@ -93,15 +86,12 @@ def mix_sources(
     ordered = with_offsets(ranked, ["rank", "draw", "row_key", "copy"], offset=placed_size)
     placed = ordered.withColumn("offset", F.col("offset") - F.col("start"))
     scheduled = with_slots(placed.withColumn("block", F.expr(f"offset DIV {block_size}")))
-    # A block's number times the period can exceed 64 bits.
-    wide_period = f"CAST({period} AS DECIMAL(18))"
     return given.join_back(
         scheduled.selectExpr(
             "row_key",
             f"coalesce(try_divide(share, {period}), 0) AS target_share",
             "block",
-            f"block * {wide_period} DIV share AS release",
-            f"((block + 1) * {wide_period} + share - 1) DIV share AS deadline",
+            *_release_and_deadline(period),
             "slot",
             f"slot * {block_size} + offset % {block_size} AS position",
             f"coalesce(slot < {end or 0}, false) AS in_mix",
@@ -109,37 +99,6 @@ def mix_sources(
     )
 
 
-def pfair_runs(tiers: Tiers) -> Iterator[tuple[int, int, int, int]]:
-    """One period, by earliest deadline among released blocks, as (source, turn, slot, length).
-
-    Sources are numbered through the tiers. In a run, `length` of them from `source` on have their
-    block number `turn` in the slots from `slot` on.
-    """
-    period = sum(weight * count for weight, count in tiers)
-    firsts = list(accumulate((count for _, count in tiers), initial=0))
-    served = [0] * len(tiers)
-    waiting = [(0, tier) for tier, (weight, count) in enumerate(tiers) if weight and count]
-    released: list[tuple[int, int]] = []
-    slot = 0
-    while slot < period:
-        while waiting and waiting[0][0] <= slot:
-            _, tier = heapq.heappop(waiting)
-            weight, count = tiers[tier]
-            deadline = -(-(served[tier] // count + 1) * period // weight)
-            heapq.heappush(released, (deadline, tier))
-        _, tier = released[0]
-        weight, count = tiers[tier]
-        turn, member = divmod(served[tier], count)
-        # The next release may bring an earlier deadline.
-        length = min(count - member, (waiting[0][0] if waiting else period) - slot)
-        yield firsts[tier] + member, turn, slot, length
-        slot += length
-        served[tier] += length
-        if member + length == count:
-            heapq.heappop(released)
-            heapq.heappush(waiting, ((turn + 1) * period // weight, tier))
-
-
 def tempered_weights(
     docs: DataFrame, temperature: float = 2.0, block_size: int = 8, size: str | None = None
 ) -> DataFrame:
@@ -147,7 +106,8 @@ def tempered_weights(
 
     A source up to the mean size is used whole. One that is k times as large counts as
     k ** (1 / temperature) times the mean. A weight is the number of blocks that hold that much.
-    Every source has its own, the null source too.
+    Every source has its own, the null source too. A repeated row counts each time, and an empty
+    table gives no weights.
     """
     given = Carried(docs)
     source = given["source"].cast("string").alias("source")
@@ -188,15 +148,25 @@ def _ranked_streams(items: DataFrame, listed: DataFrame) -> DataFrame:
     return saved(with_offsets(present, ["tier", "stream"], rank=F.lit(1), start=F.col("total")))
 
 
-def _turn_table(spark: SparkSession, tiers: Tiers) -> DataFrame:
+def _release_and_deadline(period: int) -> list[str]:
+    # A block's number times the period can exceed 64 bits.
+    wide_period = f"CAST({period} AS DECIMAL(18))"
+    return [
+        f"block * {wide_period} DIV share AS release",
+        f"((block + 1) * {wide_period} + share - 1) DIV share AS deadline",
+    ]
+
+
+def _turn_table(streams: DataFrame, period: int) -> DataFrame:
     """The `period_slot` of each `turn` that the source of each `rank` has in one period."""
-    names = ["source", "turn", "slot", "length"]
-    folder = work_folder(spark, "period")
-    for piece in batched(pfair_runs(tiers), RUNS_PER_WRITE) if tiers else [()]:
-        columns = [pa.array([run[n] for run in piece], pa.int64()) for n in range(len(names))]
-        spark.createDataFrame(pa.table(columns, names)).write.parquet(folder, mode="append")
-    runs = spark.read.parquet(glob_literal(folder))
-    steps = runs.withColumn("step", F.explode(F.expr("sequence(0, length - 1)")))
-    turns = steps.selectExpr("source + step AS rank", "turn", "slot + step AS period_slot")
-    # Saved, because Spark would otherwise plan joins by the size of the far fewer runs.
-    return broadcast_if_small(saved(turns))
+    firsts = f"explode(sequence(0, share - 1, {BLOCKS_PER_PIECE})) AS first"
+    numbers = f"explode(sequence(first, least(first + {BLOCKS_PER_PIECE}, share) - 1)) AS block"
+    tasks = streams.sparkSession.sparkContext.defaultParallelism
+    pieces = streams.selectExpr("rank", "share", firsts).repartition(tasks, "rank", "first")
+    blocks = pieces.selectExpr("rank", "share", numbers)
+    timed = blocks.selectExpr("rank", "block", *_release_and_deadline(period))
+    with intermediates(streams.sparkSession) as keep:
+        ranked = saved(with_offsets(timed, ["deadline", "rank"], urgency=F.lit(1)))
+        placed = ranked.join(slots_by_urgency(ranked, period), "urgency")
+        turns = keep(placed.selectExpr("rank", "block AS turn", "slot AS period_slot"))
+    return broadcast_if_small(turns)

@@ -3,13 +3,13 @@ from __future__ import annotations
 import math
 from collections import Counter
 from fractions import Fraction
+from random import Random
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from lastro.llm import mixing
-from lastro.llm.mixing import mix_sources, pfair_runs, tempered_weights
+from lastro.llm.mixing import mix_sources, tempered_weights
+from lastro.operators.ordered import MAX_GROUP_ROWS_SETTING
 from tests.builders import frame, tuples
 from tests.llm import corpus
 from tests.llm.corpus import documents
@@ -29,36 +29,30 @@ def schedule_slot_by_slot(weights, n_slots):
     return slots
 
 
-def period_of(tiers):
-    """Each slot's (source, block) in one period."""
-    slots = []
-    for source, turn, slot, length in pfair_runs(tiers):
-        assert slot == len(slots)
-        slots += [(source + step, turn) for step in range(length)]
-    return slots
-
-
 def sources(spark, sizes):
     names = [name for name, count in sizes.items() for _ in range(count)]
     return documents(spark, ((n, None, name) for n, name in enumerate(names)))
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.integers(0, 40), min_size=1, max_size=8).filter(any))
-def test_no_source_ever_strays_a_whole_block_from_its_share(weights):
-    period, order = sum(weights), period_of([(weight, 1) for weight in weights])
-    for source, weight in enumerate(weights):
-        slots = [slot for slot, (owner, _) in enumerate(order) if owner == source]
-        for t in range(period + 1):
-            assert abs(sum(slot < t for slot in slots) * period - t * weight) < period
-
-
-@settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 12), st.integers(1, 5)), max_size=5))
-def test_tiers_give_the_same_order_as_their_sources_one_by_one(tiers):
-    weights = [weight for weight, count in tiers for _ in range(count)]
-    expected = schedule_slot_by_slot(dict(enumerate(weights)), sum(weights))
-    assert period_of(tiers) == [block[:2] for block in expected]
+@pytest.mark.parametrize(
+    ("weights", "max_rows"),
+    [
+        ([1], 500),
+        ([44, *[1] * 20], 500),
+        ([90, 31, 31, 17, 8, 5, 5, 3, 2, 1, 1, 0], 500),
+        (Random(6).choices(range(1, 30), k=17), 150),
+    ],
+    ids=["alone", "one heavy", "mixed", "spread over tasks"],
+)
+def test_no_source_ever_strays_a_whole_block_from_its_share(spark, configure, weights, max_rows):
+    configure(MAX_GROUP_ROWS_SETTING, max_rows)
+    named, period = {str(n): weight for n, weight in enumerate(weights)}, sum(weights)
+    rows = mix_sources(sources(spark, named), named, block_size=1).orderBy("slot").collect()
+    found = [(row.source, row.block, row.release, row.deadline) for row in rows]
+    assert found == schedule_slot_by_slot(named, period)
+    for t in range(period + 1):
+        had = Counter(row.source for row in rows[:t])
+        assert all(abs(had[name] * period - t * weight) < period for name, weight in named.items())
 
 
 def test_the_mix_is_the_earliest_deadline_schedule_until_a_source_runs_out(spark, spread):
@@ -130,8 +124,8 @@ def test_each_of_many_skewed_sources_has_its_own_share(spark, spread):
     assert slots == set(range(len(slots)))
 
 
-def test_a_table_of_weights_with_a_period_written_in_pieces(spark, no_broadcasts, monkeypatch):
-    monkeypatch.setattr(mixing, "RUNS_PER_WRITE", 5)
+def test_a_table_of_weights_with_blocks_listed_in_pieces(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCKS_PER_PIECE", 2)
     weights = {"web": 7, None: 2, "books": 2, "code": 2, "wiki": 1}
     docs = sources(spark, {name: 2 * weight for name, weight in weights.items()})
     table = frame(spark, "source string, weight int", reversed(weights.items()))
