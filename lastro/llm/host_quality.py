@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lastro.llm.frames import Carried
 from lastro.llm.words import WORD
 from lastro.operators.keyed import lookup
+from lastro.operators.validation import computed_once
 from lastro.session import saved
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -91,8 +92,8 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         F.size("lines") - F.size(F.array_distinct("lines")),
         F.size(F.array_distinct(covered)),
     )
-    rows = rows.withColumns({name: value.cast("long") for name, value in zip(MEASURES, measures)})
-    return given.restore(rows, *MEASURES)
+    named = {name: value.cast("long") for name, value in zip(MEASURES, measures)}
+    return given.restore(computed_once(rows, named), *MEASURES)
 
 
 def judge_documents(
