@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro.llm.batches import bounds_of, hash_lists, map_texts, pieces
-from lastro.llm.frames import Carried, fetch, text_digest
+from lastro.llm.frames import Carried, fetch, text_digest, with_offsets
 from lastro.llm.tiling import greedy_tiles
 from lastro.llm.words import RunningHash, Words
 from lastro.operators.keyed import lookup
@@ -46,8 +46,8 @@ def flag_contamination(
     `min_match` tokens or more cover `min_coverage` of an item's tokens or more. `n_items` counts
     such items. item_id, coverage and `tiles` (in token numbers) describe the best covered one, on
     a tie that with the lowest id, and are null for clean documents. A seed in more than
-    `common_seed_items` items, as from a shared template, is left out of the join wherever that
-    cannot change the result.
+    `common_seed_items` items, as from a shared template, is joined once for the template at most
+    and not for each item. That changes no result.
 
     Texts are read whole. A null or empty document is clean, and an item with fewer than
     `min_match` tokens matches nothing. Items with equal texts count once, under their lowest id.
@@ -66,16 +66,16 @@ def flag_contamination(
     rows = given.rows.withColumn("digest", text_digest(given.text))
     texts = rows.select("digest", F.make_valid_utf8(given.text).alias("text"))
 
-    pairs = saved(_promising_pairs(texts, items, min_match, min_coverage, common_seed_items))
+    pairs = _promising_pairs(texts, items, min_match, min_coverage, common_seed_items)
     both = fetch(texts, pairs, "digest").join(items.drop("item_id"), "item")
     tiled = both.mapInArrow(
         partial(_tile, min_match=min_match),
-        f"digest binary, item binary, coverage double, tiles {_TILES}",
+        f"digest binary, item binary, n_items long, coverage double, tiles {_TILES}",
     )
     matches = tiled.where(F.col("coverage") >= min_coverage).join(items.drop("item_text"), "item")
     rank = F.struct(-F.col("coverage"), F.isnull("item_id"), "item_id", "item")
     leaks = matches.groupBy("digest").agg(
-        F.count("*").alias("n_items"),
+        F.sum("n_items").alias("n_items"),
         F.min_by(F.struct("item_id", "coverage", "tiles"), rank).alias("best"),
     )
 
@@ -90,7 +90,7 @@ def flag_contamination(
 def _promising_pairs(
     texts: DataFrame, items: DataFrame, min_match: int, min_coverage: float, common_seed_items: int
 ) -> DataFrame:
-    """The (digest, item) whose shared seeds could cover enough of the item."""
+    """The (digest, item) whose shared seeds could cover enough, each standing for `n_items`."""
 
     def reaches_threshold(starts: Column) -> Column:
         covered = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + min_match - 1)))
@@ -104,29 +104,61 @@ def _promising_pairs(
         .agg(F.collect_list("start").alias("starts"))
     )
 
-    # If an item's common seeds are not enough by themselves, a match needs one of its others too.
-    # The common ones are then taken as found instead of being joined.
-    common = seeds.groupBy("seed").agg((F.count("*") > common_seed_items).alias("is_common"))
-    marked = lookup(seeds, common, ["seed"])
-    granted = (
-        marked.where("is_common")
-        .groupBy("item", "n_tokens")
-        .agg(F.flatten(F.collect_list("starts")).alias("granted"))
-        .where(~reaches_threshold(F.col("granted")))
-        .drop("n_tokens")
+    # An item's common seeds are taken as found, and a match needs one of its other seeds too.
+    # Where they are enough by themselves, they are also joined as a template, in an item's stead.
+    uses = seeds.groupBy("seed").agg((F.count("*") > common_seed_items).alias("is_common"))
+    marked = lookup(seeds, uses, ["seed"])
+    common, rare = marked.where("is_common"), marked.where("NOT is_common")
+    layout = F.struct("n_tokens", F.sort_array(F.collect_list(F.struct("seed", "starts"))))
+    granted = saved(
+        common.groupBy("item", "n_tokens").agg(
+            F.flatten(F.collect_list("starts")).alias("granted"),
+            text_digest(F.to_json(layout)).alias("template"),
+        )
     )
-    needed = marked.join(granted, "item", "left").where("NOT is_common OR granted IS NULL")
+    templated = granted.where(reaches_threshold(F.col("granted"))).select("item", "template")
+    templates = common.join(templated, "item").withColumn("item", F.col("template"))
+    needed = rare.select(seeds.columns).union(templates.select(seeds.columns).distinct())
 
     bloom = texts.sparkSession.sparkContext.broadcast(_bloom_filter(seeds))
     sifted = map_texts(texts, lambda some: _seeds(some, min_match, bloom.value), _SEEDS)
     hits = sifted.select("digest", F.explode("seeds").alias("seed")).distinct()
     shared = (
-        hits.join(saved(needed.drop("is_common", "granted")), "seed")
+        hits.join(saved(needed), "seed")
         .groupBy("digest", "item", "n_tokens")
         .agg(F.flatten(F.collect_list("starts")).alias("starts"))
     )
     enough = reaches_threshold(F.coalesce(F.concat("starts", "granted"), "starts"))
-    return lookup(shared, granted, ["item"]).where(enough).select("digest", "item")
+    promising = lookup(shared, granted.select("item", "granted"), ["item"]).where(enough)
+    pairs = saved(promising.selectExpr("digest", "item", "1L AS n_items"))
+    if templated.isEmpty():
+        return pairs
+    return saved(_with_stand_ins(pairs, templated.join(items.select("item", "item_id"), "item")))
+
+
+def _with_stand_ins(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Replace each template in `pairs` by the first of its items that is not paired already.
+
+    Those items share nothing with the document but the template, so they would all tile alike.
+    """
+    order = ["template", "has_no_id", "item_id", "item"]
+    members = members.withColumn("has_no_id", F.isnull("item_id"))
+    members = saved(with_offsets(members, order, place=F.lit(1)))
+    spans = members.groupBy("template").agg(F.min("place").alias("low"), F.count("*").alias("size"))
+    paired = pairs.join(members, "item").groupBy("digest", "template")
+    rest = (
+        pairs.selectExpr("digest", "item AS template")
+        .join(spans, "template")
+        .join(paired.agg(F.collect_list("place").alias("taken")), ["digest", "template"], "left")
+        .withColumn("taken", F.coalesce("taken", F.array()))
+        .selectExpr(
+            "digest",
+            "array_min(array_except(sequence(low, low + size(taken)), taken)) AS place",
+            "size - size(taken) AS n_items",
+        )
+    )
+    stand_ins = rest.where("n_items > 0").join(members, "place").select(pairs.columns)
+    return stand_ins.unionByName(pairs.join(spans, F.expr("item = template"), "left_anti"))
 
 
 def _bloom_filter(seeds: DataFrame) -> np.ndarray:
@@ -168,6 +200,7 @@ def _tile(batches: Iterable[pa.RecordBatch], min_match: int) -> Iterator[pa.Reco
             {
                 "digest": pairs["digest"],
                 "item": pairs["item"],
+                "n_items": pairs["n_items"],
                 "coverage": np.divide(covered, [len(item) for item in items]),
                 "tiles": pa.array(tilings, pa.list_(tile)),
             }

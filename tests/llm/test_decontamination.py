@@ -9,6 +9,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from lastro.llm import decontamination
 from lastro.llm.decontamination import flag_contamination
 from lastro.llm.tiling import greedy_tiles
 from lastro.llm.words import scrambled
@@ -63,6 +64,29 @@ def test_the_seed_join_misses_no_pair(spark, spread, no_broadcasts, common_seed_
     assert found == [(n, *verdict(text)) for n, text in enumerate(texts)]
 
 
+def test_a_shared_template_is_tiled_once_per_document(spark, monkeypatch):
+    find, tiled = decontamination._promising_pairs, []
+
+    def watched(*arguments):
+        pairs = find(*arguments)
+        tiled.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(decontamination, "_promising_pairs", watched)
+    random = Random(4)
+    template = prose(random, 12)
+    items = [f"{template} {prose(random, 8)}" for _ in range(100)]
+    texts = [f"{prose(random, 9)} {template}" for _ in range(98)]
+    # The first item is tiled by itself here, to no more than the template's share.
+    texts += [items[7], f"{template} and {' '.join(items[0].split()[8:13])}"]
+    flagged = flag_contamination(
+        documents(spark, enumerate(texts)), frame(spark, ITEM, enumerate(items))
+    )
+    found = [row[1:] for row in tuples(flagged, "doc_id", "n_items", "item_id", "coverage")]
+    assert found == [(100, 0, 0.6)] * 98 + [(100, 7, 1.0), (100, 0, 0.6)]
+    assert tiled == [102]
+
+
 def test_reordered_and_restyled_leaks_among_odd_rows(spark):
     random = Random(3)
     a, b, c, d = (prose(random, 6) + "é" for _ in range(4))
