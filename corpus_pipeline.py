@@ -2,6 +2,7 @@
 
 Each stage takes the session, all that the stage before it kept and the folder of input tables.
 Its result is written to the shared folder, so a lost executor never costs more than one stage.
+A stage's working tables go when it ends, and a finished run leaves only the last result.
 
 All stages accept nulls in any column, empty and very long texts, repeated rows and empty tables,
 with the results that their operators state. Columns beyond those of `documents` pass through
@@ -10,7 +11,7 @@ whatever their names, except that the last stage replaces size, shard and slot.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ from lastro.llm.jaccard_join import drop_near_duplicates
 from lastro.llm.mixing import mix_sources, tempered_weights
 from lastro.llm.queries import N_SHARDS, read_table
 from lastro.llm.sharding import assign_shards
-from lastro.session import saved
+from lastro.session import intermediates
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,26 +32,35 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of exact or near copies."""
+    """Keep the document with the lowest id of each group of exact or near copies.
+
+    Null and empty texts and repeated rows are treated as `drop_near_duplicates` states.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half or more of a benchmark item."""
+    """Drop the documents that hold half or more of a benchmark item. Null and empty ones stay."""
     given = Carried(docs, keep=("text",))
     flagged = flag_contamination(given.rows, read_table(spark, sf_dir, "benchmark"))
     return given.restore(flagged.where("NOT contaminated"))
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources to tempered weights, leaving out the surplus of the large ones."""
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, temperature: float = 2.0) -> DataFrame:
+    """Interleave the sources to tempered weights, leaving out the surplus of the large ones.
+
+    A `temperature` of 1 leaves nothing out. Texts play no part, and the null source is one more.
+    """
     given = Carried(docs, keep=("doc_id", "source"))
-    mixed = mix_sources(given.rows, tempered_weights(docs))
+    mixed = mix_sources(given.rows, tempered_weights(docs, temperature))
     return given.restore(mixed.where("in_mix").orderBy("position"))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the stream, in the order it was stored in, so that each shard keeps the mix."""
+    """Cut the stream, in the order it was stored in, so that each shard keeps the mix.
+
+    Equal texts share a shard, and a null text counts as an empty one.
+    """
     return assign_shards(docs, N_SHARDS, order=None)
 
 
@@ -63,9 +73,17 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The documents in `sf_dir` that pass all stages, each with its size, shard and slot."""
+def run(spark: SparkSession, sf_dir: str, **options: Mapping[str, object]) -> DataFrame:
+    """The documents in `sf_dir` that pass all stages, each with its size, shard and slot.
+
+    `options` go to the stages of their names, as in `source_mix={"temperature": 1}`.
+    """
+    if unknown := options.keys() - dict(STAGES).keys():
+        raise ValueError(f"There is no stage {', '.join(sorted(unknown))}")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir))
+    with intermediates(spark) as keep_for_good:
+        for name, stage in STAGES:
+            with intermediates(spark) as keep_for_run:
+                keep = keep_for_good if name == STAGES[-1][0] else keep_for_run
+                docs = keep(stage(spark, docs, sf_dir, **options.get(name, {})))
     return docs
