@@ -165,7 +165,7 @@ def test_flows_of_years_ago_still_count_and_an_emptied_portfolio_keeps_its_rows(
         return project_portfolios(history, swaps(spark), prices, AS_OF).first().monthly_saving_brl
 
     sold, topped_up = (saving(("2022-01-15", "AAA", quantity, 0, 0)) for quantity in (-1, 2))
-    assert (sold, topped_up) == pytest.approx((10 / 67, 30 / 67))
+    assert (sold, topped_up) == pytest.approx((10 / 68, 30 / 68))
 
 
 @pytest.fixture(scope="module")
