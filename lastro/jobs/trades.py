@@ -175,9 +175,7 @@ def _unseen(typed: DataFrame, positions: Summary) -> DataFrame:
         parsed = saved(typed)
         return parsed, positions.source.read_matching(parsed.select(*key))
 
-    (parsed, stored), (last_seq,) = in_parallel(
-        typed.sparkSession,
-        look_up,
-        lambda: positions.refresh().read().agg(F.max("highest_seq")).first(),
+    (parsed, stored), last_seq = in_parallel(
+        typed.sparkSession, look_up, lambda: positions.refresh().highest("highest_seq")
     )
     return new_trades.unseen_trades(parsed, stored, key, last_seq or 0)

@@ -12,8 +12,6 @@ from lastro.operators.keyed import lookup
 from lastro.sources.tables import Load, Table
 from lastro.sources.versions import Version
 
-_LABEL = "through_"
-
 
 @dataclass(frozen=True)
 class Summary:
@@ -44,20 +42,24 @@ class Summary:
         combined with the stored summaries and the source is not read. After other upserts the
         groups that they touched are recomputed, and after a replacement all are.
         """
-        changes, label = self._changes(), f"{_LABEL}{self.source.version}"
+        if (changes := self._changes()) == []:
+            return self.table
+        label = "".join(map(_label, self.source.versions.published()[-1:]))
         if changes is None:
             self.table.replace(self.recomputed(), label)
-        elif added and changes == list(added.written) != []:
+        elif added and changes == list(added.written):
             self._absorb(added.loaded(), label)
-        elif changes:
+        else:
             self._recompute_touched(changes, label)
         return self.table
 
     def _changes(self) -> list[Version] | None:
         """The source's writes that the table has not seen, or None if they cannot be followed."""
-        labels = (version.label for version in self.table.versions.published())
-        seen = (int(label.removeprefix(_LABEL)) for label in labels if label.startswith(_LABEL))
-        changes = self.source.changes_since(max(seen, default=0))
+        labels = {write.label for write in self.table.versions.published()}
+        seen = [write for write in self.source.versions.published() if _label(write) in labels]
+        if labels and not seen:
+            return None
+        changes = self.source.changes_since(seen[-1].number if seen else 0)
         keeps_groups = set(self.table.spec.key) <= set(self.source.spec.key)
         return changes if keeps_groups or changes == [] else None
 
@@ -71,3 +73,7 @@ class Summary:
         fresh = self.combine(self.describe(self.source.read_matching(touched)))
         rows = lookup(touched, fresh.withColumn("_remains", F.lit(True)), group)
         self.table.upsert(rows, delete_where=F.col("_remains").isNull(), label=label)
+
+
+def _label(source_version: Version) -> str:
+    return f"through_{source_version.number}_{source_version.attempt}"

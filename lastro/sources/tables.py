@@ -87,6 +87,19 @@ class Table:
         merged = self._merged(layers, wanted or Selection())
         return merged.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
 
+    def highest(self, column: str) -> int | None:
+        """The greatest value that any layer has in a column, such as a load order.
+
+        The large bottom layer is asked only for values above those of the others, which its
+        statistics mostly answer.
+        """
+        scans = [self._scan(layer) for layer in self.versions.in_force()]
+        found = None
+        for some in filter(None, (scans[1:], scans[:1])):
+            rows = union_all(some).where("true" if found is None else f"{column} > {found}")
+            (found,) = rows.agg(F.coalesce(F.max(column), F.lit(found))).first()
+        return found
+
     def changes_since(self, version: int) -> list[Version] | None:
         """The upserts and appends after a version. None if some expired or all was replaced."""
         later = [write for write in self.versions.published() if write.number > version]
@@ -117,7 +130,7 @@ class Table:
         if key := self.spec.key:
             if taken := self.read_matching(rows.select(*key)).select(*key).first():
                 raise ConstraintViolation(f"{self.spec.name} already has the key {taken.asDict()}")
-        return self._write(rows, history.draft(label=label))
+        return self._add_layer(rows, history, label)
 
     def upsert(
         self,
@@ -146,13 +159,10 @@ class Table:
         if omitted := [name for name in self.spec.columns if name not in given]:
             stored = self.read_matching(batch.select(*key)).select(*key, *omitted)
             rows = lookup(rows.drop(*omitted), stored, key)
-        load = self._write(rows, history.draft(label=label))
-        if len(history.in_force()) >= MAX_LAYERS:
-            self.compact()
-        return load
+        return self._add_layer(rows, history, label)
 
     def compact(self) -> None:
-        """Merge the small layers if there are many. Upserts do this by themselves."""
+        """Merge the small layers if there are many. Upserts and appends do this by themselves."""
         layers = self.versions.in_force()
         if len(layers) <= MAX_LAYERS:
             return
@@ -175,6 +185,12 @@ class Table:
         version = history.labelled(label)
         return Load(self, version.number - 1, (version,)) if version else None
 
+    def _add_layer(self, rows: DataFrame, history: History, label: str) -> Load:
+        load = self._write(rows, history.draft(label=label))
+        if len(history.in_force()) >= MAX_LAYERS:
+            self.compact()
+        return load
+
     def _write(self, rows: DataFrame, draft: Version) -> Load:
         checked = constraints.as_declared(rows, self.spec)
         if self.spec.key:

@@ -58,7 +58,6 @@ def _write_costed_trades(batch: MicroBatch) -> None:
         }
     )
     positions.upsert(updated, label=batch.label)
-    arrived.compact()
 
 
 def start_position_values(

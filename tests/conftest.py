@@ -21,9 +21,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
-        # Lets all sessions share the code that they generate.
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "4",
         # Not UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Sao_Paulo",

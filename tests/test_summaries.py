@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from lastro.plans.defaults import AS_OF
 from lastro.schemas import TableSpec
 from lastro.sources import tables
 from lastro.sources.summaries import Summary
+from lastro.sources.tables import Table
 from tests import builders
 from tests.builders import frame, tuples
 
@@ -74,6 +76,12 @@ def test_merged_and_expired_layers_count_once(totals, items, monkeypatch):
     assert tuples(totals.refresh().read()) == [(1, 6), (2, 9)]
 
 
+def test_a_summary_of_another_table_at_the_same_version_is_not_trusted(totals, items, tmp_path):
+    restored = Table(totals.source.spark, str(tmp_path / "restored"), ITEMS)
+    restored.replace(items((4, 1, 1)))
+    assert tuples(replace(totals, source=restored).refresh().read()) == [(4, 1)]
+
+
 def test_trade_loads_continue_from_the_positions(spark, warehouse, monkeypatch, request):
     def sheet(*lines):
         return frame(spark, schemas.TRADE_SHEET.ddl, [(n, 1, *c) for n, c in enumerate(lines)])

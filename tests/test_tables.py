@@ -149,6 +149,13 @@ def test_keys_are_broadcast_only_while_they_are_few(table, rows, configure, monk
     assert ("Broadcast" in physical_plan(matching)) == (limit == 1000)
 
 
+def test_the_highest_value_is_found_in_whichever_layer_has_it(warehouse, table, rows):
+    assert (warehouse.table(LOG).highest("k"), table.highest("k")) == (None, 2)
+    for batch, highest in ((rows(), 2), (rows((0, "z")), 2), (rows((9, "z")), 9)):
+        table.upsert(batch)
+        assert table.highest("k") == highest
+
+
 def test_a_second_writer_is_noticed(table, rows):
     slow = table.versions.draft()
     table.upsert(rows((3, "z")))
