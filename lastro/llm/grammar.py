@@ -77,14 +77,17 @@ def re_pair(ids: np.ndarray, n_terminals: int) -> Grammar:
     rules = np.empty((0, 2), "<u4")
     widths = np.ones(n_terminals, "<u4")
     floor = len(sequence)
-    while len(sequence) > _MIN_COUNT:
-        keys = _pair_keys(sequence)
-        pairs, counts = _frequent(keys)
-        if not len(pairs):
+    # A pair that is too rare stays so. Only the others and those of new symbols are counted again.
+    watched = np.arange(len(sequence) - 1)
+    while len(watched) >= _MIN_COUNT:
+        keys = _pair_keys(sequence, watched)
+        frequent, counts = _frequent(keys)
+        if not len(frequent):
             break
         floor = min(floor, counts[0]) // _BAND_RATIO
-        pairs = pairs[counts >= floor][: 1 << 15]
-        places, ranks = _without_overlaps(*_occurrences(keys, pairs))
+        pairs = frequent[counts >= floor][: 1 << 15]
+        found, ranks, may_be_frequent = _occurrences(keys, pairs, frequent)
+        places, ranks = _without_overlaps(watched[found], ranks)
         useful = np.bincount(ranks, minlength=len(pairs)) > _MIN_COUNT // 2
         replaced = useful[ranks]
         places, ranks = places[replaced], ranks[replaced]
@@ -92,7 +95,13 @@ def re_pair(ids: np.ndarray, n_terminals: int) -> Grammar:
         added = pairs[useful].view(sequence.dtype).reshape(-1, 2)
         sequence = sequence.astype(_symbol_type(len(widths) + len(added)), copy=False)
         sequence[places] = (len(widths) - 1 + np.cumsum(useful))[ranks]
-        sequence = np.delete(sequence, places + 1)
+        is_watched = np.zeros(len(sequence), bool)
+        is_watched[watched] = may_be_frequent
+        is_watched[places - 1] = is_watched[places] = True
+        stays = np.ones(len(sequence), bool)
+        stays[places + 1] = False
+        kept = np.flatnonzero(stays)
+        sequence, watched = sequence.take(kept), np.flatnonzero(is_watched.take(kept[:-1]))
         rules = np.concatenate([rules, added])
         widths = np.concatenate([widths, widths[added[:, 0]] + widths[added[:, 1]]])
     return Grammar(n_terminals, rules, widths[n_terminals:], sequence)
@@ -117,10 +126,10 @@ def _unpack(data: bytes, count: int, n_symbols: int) -> np.ndarray:
     return symbols
 
 
-def _pair_keys(sequence: np.ndarray) -> np.ndarray:
-    """Every two neighbouring symbols, read as one number."""
-    twice_as_wide = f"<u{2 * sequence.itemsize}"
-    return np.ndarray(len(sequence) - 1, twice_as_wide, sequence, strides=sequence.strides).copy()
+def _pair_keys(sequence: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The two symbols from each place on, read as one number."""
+    pairs = np.column_stack([sequence.take(places), sequence[1:].take(places)])
+    return pairs.view(f"<u{2 * sequence.itemsize}").ravel()
 
 
 def _frequent(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,8 +143,11 @@ def _frequent(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return surplus[starts[order]], counts[order]
 
 
-def _occurrences(keys: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the pairs occur, and which. One that loses its table slot waits for a later pass."""
+def _occurrences(keys: np.ndarray, pairs: np.ndarray, frequent: np.ndarray) -> tuple:
+    """Where the pairs occur, which they are, and for every key whether it may be `frequent`.
+
+    A pair that loses its table slot waits for a later pass.
+    """
     bits = 8 * keys.itemsize
     golden_ratio = 0x9E3779B97F4A7C15 >> (64 - bits)
 
@@ -143,13 +155,14 @@ def _occurrences(keys: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.nd
         return (values * golden_ratio >> (bits - _TABLE_BITS)).astype(np.intp)
 
     taken, winners = np.unique(slots(pairs), return_index=True)
-    table = np.full(1 << _TABLE_BITS, -1, np.int16)
+    table = np.full(1 << _TABLE_BITS, -2, np.int16)
+    table[slots(frequent)] = -1
     table[taken] = winners
     found = table.take(slots(keys))
     places = np.flatnonzero(found >= 0)
     ranks = found[places].astype(np.intp)
     genuine = pairs[ranks] == keys[places]
-    return places[genuine], ranks[genuine]
+    return places[genuine], ranks[genuine], found >= -1
 
 
 def _without_overlaps(places: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
