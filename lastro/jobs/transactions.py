@@ -22,6 +22,7 @@ _KINDS = (
     (CORRECTED_SWAPS, manual.type_corrections, CORRECTION_ORIGIN),
 )
 _LABEL = "files_"
+_UNCOMMITTED = "uncommitted_files"
 
 
 def apply_files(uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -38,7 +39,7 @@ def apply_files(uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     with intermediates(warehouse.spark):
         runs = [write.label for write in log.versions.published() if write.label.startswith(_LABEL)]
-        if runs and not table.finished_load(runs[-1]):
+        if runs and not warehouse.quarantine(_UNCOMMITTED).versions.published().labelled(runs[-1]):
             _carry_out(files, _swaps(files), warehouse, runs[-1])
 
         waiting = saved(files.join(log.read().select("file_id"), "file_id", "left_anti"))
@@ -80,11 +81,11 @@ def _described(files: DataFrame) -> DataFrame:
 
 
 def _carry_out(files: DataFrame, swaps: DataFrame, warehouse: Warehouse, label: str) -> None:
-    """Act on one write of the log. The swaps come last, as their label marks it as done."""
+    """Act on one write of the log. The quarantine comes last, as its labels never expire."""
     decided = warehouse.table(schemas.FILE_TRANSACTIONS).finished_load(label).loaded()
     is_committed = F.col("outcome") == COMMITTED
-    failed = files.join(decided.where(~is_committed).select("file_id", "outcome"), "file_id")
-    warehouse.quarantine("uncommitted_files").append(failed, label)
     stamps = decided.where(is_committed).select("file_id", "processed_at")
     table = warehouse.table(schemas.SWAPS)
     table.upsert(swaps.join(stamps, "file_id"), order=FILE_ORDER, label=label)
+    failed = files.join(decided.where(~is_committed).select("file_id", "outcome"), "file_id")
+    warehouse.quarantine(_UNCOMMITTED).append(failed, label)

@@ -20,10 +20,12 @@ from tests.builders import LOAD_TIME, write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         # Not UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -33,6 +33,12 @@ def test_sql(odd_dir, capsys):
     assert "BBB4" in capsys.readouterr().out
 
 
+def test_sql_can_be_limited_to_a_year(spark, odd_dir, tmp_path):
+    years = "SELECT DISTINCT year(trade_date) AS y FROM stock_trades"
+    cli.main(["sql", odd_dir, years, "--year", "2024", "--save-to", f"{tmp_path}/years"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/years")) == [(2024,)]
+
+
 def test_stream(odd, tmp_path, warehouse):
     (tmp_path / "quote_payloads").mkdir()
     shutil.copy(odd.path(schemas.QUOTE_PAYLOADS), tmp_path / "quote_payloads")
