@@ -86,3 +86,13 @@ def test_the_sample_manifest(spark, sample_dir):
         groups[data] += row.size
     assert all(sorted(slots[n]) == list(range(len(slots[n]))) != [] for n in range(16))
     assert max(loads.values()) <= loads.total() / 16 + max(groups.values())
+
+    def shards_needed(capacity):
+        count, room = 0, 0
+        for data in dict.fromkeys(text.encode() for text in texts.values()):
+            count, room = (count + 1, capacity) if groups[data] > room else (count, room)
+            room -= groups[data]
+        return count
+
+    fullest = max(loads.values())
+    assert fullest == max(groups.values()) or shards_needed(fullest - 1) > 16
