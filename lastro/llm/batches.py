@@ -8,7 +8,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -43,6 +44,12 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], results:
     return rows.mapInArrow(run, StructType(rows.drop("text").schema.fields + added.fields))
 
 
+def dealt_in_turn(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group rows by a number from 0. The groups are few and large, so hashing would be uneven."""
+    tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_groups)
+    return rows.repartitionById(tasks, F.col(number)).groupBy(number)
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The index at which each run of equal rows begins."""
     begins = np.zeros(len(columns[0]), bool)

@@ -1,19 +1,17 @@
 """Removal of passages that occurred before, behind a count-min prefilter.
 
-Documents are dealt once into blocks of bounded size. The sketch has to grow with the corpus to stay
-selective, so it is never whole anywhere: a window's hash picks one of as many slices as there are
-blocks, and its counters lie in that slice.
-
-1. Each block sketches its windows. A block touches few of a slice's counters, so its sketch is
-   sparse: four bytes per window, an address that names one counter in each row.
-2. Each slice adds up its sketches and tells every block which of its addresses count 2 or more in
-   all rows. Counters only overestimate, so no repeated window is missed.
-3. Each block sends the first occurrence of just those windows, by 128-bit fingerprint.
+Documents are dealt once into blocks of bounded size.
+
+1. Each block counts its windows in a count-min sketch of saturating counters.
+2. The sketches are merged, and each block learns which of its counters are saturated. Counters only
+   overestimate, so all those of a repeated window are. So far no window has left its block.
+3. Each block sends the first occurrence of just the windows that are estimated as repeated, by
+   128-bit fingerprint, to the slice of all fingerprints that it falls in.
 4. Each slice groups them exactly and tells the blocks which are not the earliest.
 5. Each block cuts out the words that such windows cover.
 
-Blocks and slices exchange one packed message per pair. A block sends a window twice at most, so a
-passage that is everywhere costs its slice no more than two entries per block.
+Blocks and slices exchange one packed message per pair at most. A block sends a window once, so a
+passage that is everywhere costs its slice no more than one entry per block.
 
 Rows that agree in id and text would all fall in one block. Where they would overfill it, only one
 takes part: each window of the others repeats that one's, so they are cut wherever they lie.
@@ -26,16 +24,16 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lastro.llm.batches import Rows, bounds_of, pieces, ranges, run_starts
+from lastro.llm.batches import Rows, bounds_of, dealt_in_turn, pieces, ranges, run_starts
+from lastro.llm.count_min import COUNTER_MESSAGE, CountMin, SketchMerge, summed
 from lastro.llm.frames import LAST_ID, Carried, broadcast_if_small, text_bytes
-from lastro.llm.words import RunningHash, Words, odd_constants
+from lastro.llm.words import RunningHash, Words
 from lastro.operators.keyed import with_group_totals
 from lastro.session import saved
 
@@ -48,19 +46,24 @@ _OCCURRENCE = np.dtype([("high", "<u8"), ("low", "<u8"), ("rank", "<i8"), ("word
 # What a row is taken to weigh beside its text, so that blocks of empty texts are bounded too.
 _ROW_BYTES = 64
 
+# A usual word with its space. The sketch is sized by this before any window has been counted.
+_WORD_BYTES = 6
+
 
 def remove_repeated_passages(
     docs: DataFrame,
     window: int = 20,
-    sketch_depth: int = 3,
-    counters_per_window: float = 4.0,
+    sketch_depth: int = 2,
+    counters_per_window: float = 16.0,
     block_bytes: int = 6 << 20,
+    merge_fan_out: int = 256,
 ) -> DataFrame:
     """Cut from each `text` the words in any `window` of words that also starts earlier.
 
     Earlier is a smaller doc_id, or an earlier start in the same text. Words are split at ASCII
-    white space and compared unchanged, and all windows are judged on the whole input. The sketch's
-    shape and `block_bytes` change the cost, never the result.
+    white space and compared unchanged, and all windows are judged on the whole input. The sketch has
+    `sketch_depth` rows of about `counters_per_window`, and a task adds up parts of `merge_fan_out`
+    sketches at most. These and `block_bytes` change the cost, never the result.
 
     Returns every row with the shortened `text`, whose remaining layout is untouched, n_words,
     n_removed and `removed_spans`, the word numbers from `start` up to `end`. A null text stays
@@ -70,6 +73,8 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("A window must have at least one word")
+    if merge_fan_out < 2:
+        raise ValueError("A merge must add up at least two sketches")
     given = Carried(docs)
     others = given.without("text")
     rows = given.rows.select(
@@ -85,7 +90,8 @@ def remove_repeated_passages(
 
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil((size or 0) / block_bytes), cores)
-    steps = _Steps(window, n_blocks, sketch_depth, counters_per_window)
+    sketch = CountMin(sketch_depth, int(counters_per_window * (size or 0) / _WORD_BYTES) + 1)
+    steps = _Steps(window, n_blocks, SketchMerge.for_blocks(sketch, n_blocks, merge_fan_out))
     if any_overfills:
         rows, copies = _split_off_copies(rows, loads.where("overfills").select("draw"))
         emptied = copies.mapInArrow(lambda some: steps.cut_copies(some), _with_results(copies))
@@ -112,17 +118,14 @@ def _split_off_copies(rows: DataFrame, draws: DataFrame) -> tuple[DataFrame, Dat
 
 
 def _cleaned_in_blocks(rows: DataFrame, steps: _Steps) -> DataFrame:
-    tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), steps.n_slices)
-
     def each(members: DataFrame, number: str = "recipient") -> GroupedData:
-        """Blocks and slices are few and large, so they are dealt in turn and not by hash."""
-        return members.repartitionById(tasks, F.col(number)).groupBy(number)
+        return dealt_in_turn(members, number, steps.n_slices)
 
     # Block numbers rise with `draw`, so the order of tied rows does not depend on their count.
     block_number = F.shiftright(F.shiftright("draw", 32) * steps.n_slices, 31).cast("int")
     blocks = each(rows.withColumn("block", block_number), "block")
-    sketches = blocks.applyInArrow(lambda block: steps.sketch(block), _MESSAGE)
-    estimates = each(sketches).applyInArrow(lambda got: steps.merge(got), _MESSAGE)
+    sketches = blocks.applyInArrow(lambda block: steps.sketch(block), COUNTER_MESSAGE)
+    estimates = steps.merge.saturated_by_block(sketches)
     suspects = blocks.cogroup(each(estimates)).applyInArrow(
         lambda block, got: steps.suspects(block, got), _MESSAGE
     )
@@ -132,49 +135,30 @@ def _cleaned_in_blocks(rows: DataFrame, steps: _Steps) -> DataFrame:
     )
 
 
-def count_min_estimates(addresses: np.ndarray, depth: int, width: int) -> np.ndarray:
-    """Add 32-bit addresses to a count-min sketch and give each one's estimate, never too low."""
-    estimates = np.full(len(addresses), len(addresses))
-    for multiplier in odd_constants(depth, seed=4):
-        cells = ((addresses * multiplier >> 32) * width >> 32).view(np.int64)
-        np.minimum(estimates, np.bincount(cells, minlength=width)[cells], out=estimates)
-    return estimates
-
-
 @dataclass(frozen=True)
 class _Steps:
     """What a task does with one block or one slice."""
 
     window: int
     n_slices: int
-    sketch_depth: int
-    counters_per_window: float
+    merge: SketchMerge
 
     def sketch(self, block: pa.Table) -> pa.Table:
-        keys = []
+        hashes = []
         for piece in pieces(block):
             words = Words(piece["text"])
-            keys.append(self._keys(self._hashes(words, words.windows(self.window)[0], seed=0)))
-        keys = np.sort(np.concatenate(keys))
-        # Counting beyond 2 would tell nothing more.
-        keys = np.concatenate([keys[:2], keys[2:][keys[2:] != keys[:-2]]])
-        return _messages(block["block"][0].as_py(), keys >> 32, keys.astype("<u4"))
-
-    def merge(self, sketches: pa.Table) -> pa.Table:
-        senders, addresses = _opened(sketches, "<u4")
-        width = math.ceil(self.counters_per_window * len(addresses))
-        repeated = count_min_estimates(addresses, self.sketch_depth, width) > 1
-        return _messages(sketches["recipient"][0].as_py(), senders[repeated], addresses[repeated])
+            hashes.append(self._hashes(words, words.windows(self.window)[0], seed=0))
+        counters = self.merge.sketch.of(np.concatenate(hashes))
+        return self.merge.dealt(block["block"][0].as_py(), counters)
 
     def suspects(self, block: pa.Table, estimates: pa.Table) -> pa.Table:
-        slices, addresses = _opened(estimates, "<u4")
-        repeated = pd.Index(slices.view(np.uint64) << 32 | addresses).unique()
+        saturated = summed(estimates).saturated_cells()
         found, words_before = [], 0
         for piece in pieces(_in_order(block)):
             words = Words(piece["text"])
             firsts, counts = words.windows(self.window)
             hashes = self._hashes(words, firsts, seed=0)
-            chosen = np.flatnonzero(repeated.get_indexer(self._keys(hashes)) >= 0)
+            chosen = self.merge.sketch.estimated_repeated(hashes, saturated)
             some = np.empty(len(chosen), _OCCURRENCE)
             some["high"], some["low"] = hashes[chosen], self._hashes(words, firsts[chosen], seed=1)
             some["rank"] = np.repeat(piece["rank"].to_numpy(), counts)[chosen]
@@ -185,7 +169,7 @@ class _Steps:
         occurrences = np.concatenate(found)
         earliest, later = _earliest_and_later(occurrences)
         number, first = block["block"][0].as_py(), occurrences[earliest]
-        to_slices = _messages(number, self._keys(first["high"]) >> 32, first)
+        to_slices = _messages(number, self._slices(first["high"]), first)
         # Repeats within the block need no verdict. They go to a negative number of its own.
         settled = _messages(number, np.full(len(later), ~number), occurrences["word"][later])
         return pa.concat_tables([to_slices, settled])
@@ -209,9 +193,9 @@ class _Steps:
     def _hashes(self, words: Words, firsts: np.ndarray, seed: int) -> np.ndarray:
         return RunningHash(words.hashes(seed), seed)(firsts, self.window)
 
-    def _keys(self, hashes: np.ndarray) -> np.ndarray:
-        """Each window's slice, which rises with its hash, above its address in that slice."""
-        return ((hashes >> 32) * self.n_slices >> 32) << 32 | hashes & 0xFFFFFFFF
+    def _slices(self, hashes: np.ndarray) -> np.ndarray:
+        """Each window's slice, which rises with its hash."""
+        return (hashes >> 32) * self.n_slices >> 32
 
 
 def _later_occurrences(suspects: pa.Table) -> pa.Table:

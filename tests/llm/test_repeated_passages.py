@@ -3,11 +3,10 @@ from __future__ import annotations
 from hashlib import sha256
 from random import Random
 
-import numpy as np
 import pytest
 
 from lastro.llm import queries, repeated_passages
-from lastro.llm.repeated_passages import count_min_estimates, remove_repeated_passages
+from lastro.llm.repeated_passages import remove_repeated_passages
 from tests.builders import tuples
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
@@ -30,6 +29,7 @@ def scan_in_order(texts, window):
     [
         {"window": 20},
         {"window": 3, "block_bytes": 9000},
+        {"window": 4, "block_bytes": 15_000, "merge_fan_out": 3},
         {"window": 1},
         {"window": 6, "sketch_depth": 1, "counters_per_window": 0.01},
     ],
@@ -49,14 +49,6 @@ def test_removal_matches_a_plain_scan_whatever_the_sketch(spark, spread, options
         assert [n for span in row.removed_spans for n in range(*span)] == sorted(removed)
 
 
-def test_the_sketch_never_underestimates_and_filters_most_singletons():
-    addresses = np.random.default_rng(2).integers(0, 2**32, 50_000, np.uint32)
-    repeated = np.concatenate([addresses, addresses[:1000]])
-    estimates = count_min_estimates(repeated, depth=3, width=4 * len(repeated))
-    assert estimates[:1000].min() >= 2
-    assert 0 < (estimates[1000:50_000] > 1).mean() < 0.02
-
-
 def test_layout_ties_and_clashing_columns(spark):
     rows = [(1, "a b c"), (1, "a b c"), (2, " x\n\na b c y\tb c\n"), (None, "x a"), (3, None)]
     docs = corpus.with_clashing_columns(documents(spark, rows), "n_removed", "block")
