@@ -12,8 +12,9 @@ from lastro import schemas
 from lastro.jobs.quotes import upsert_prices
 from lastro.operators.quotes import loading
 from lastro.schemas import QUOTE_KEY
-from lastro.session import in_parallel
+from lastro.session import in_parallel, saved
 from lastro.sources.payloads import check_payloads
+from lastro.sources.tables import Table
 from lastro.sources.warehouse import Warehouse
 from lastro.streaming.runtime import MicroBatch, start_stream
 
@@ -35,8 +36,7 @@ def start_quotes(
         table = batch.warehouse.table(schemas.PRICES)
         windows = loading.open_windows(series, as_of or batch.warehouse.load_time.date())
         readable, unusable = check_payloads(batch.rows)
-        quotes = loading.quotes_in_windows(readable, windows)
-        fresh = _not_superseded(quotes, table.read(), batch.rows)
+        fresh = not_superseded(saved(loading.quotes_in_windows(readable, windows)), table)
         rejects = batch.warehouse.quarantine("streamed_payloads")
         in_parallel(
             batch.warehouse.spark,
@@ -47,13 +47,18 @@ def start_quotes(
     return [start_stream(payloads, "quotes", warehouse, write, every)]
 
 
-def _not_superseded(quotes: DataFrame, stored: DataFrame, payloads: DataFrame) -> DataFrame:
-    """The quotes for whose key no later payload has been stored.
+def not_superseded(quotes: DataFrame, prices: Table) -> DataFrame:
+    """The quotes for whose key no later payload has been stored. They are read several times.
 
-    Only prices from payloads after the batch's first can matter. That bound reaches the Parquet
-    scan, which skips nearly the whole table when payloads arrive roughly in order.
+    Only prices with these keys and from payloads after the batch's first can matter. Both
+    conditions reach the Parquet scan. The second skips nearly the whole table when payloads arrive
+    in order, and the first keeps a late one from reading all that was loaded since.
     """
-    first_payload_id = payloads.agg(F.min("payload_id")).first()[0]
+    (first_payload_id,), stored = in_parallel(
+        prices.spark,
+        quotes.agg(F.min("payload_id")).first,
+        lambda: prices.read_matching(quotes.select(*QUOTE_KEY)),
+    )
     rivals = stored.where(F.col("payload_id") > F.lit(first_payload_id))
     rivals = rivals.select(*QUOTE_KEY, F.col("payload_id").alias("rival_id"))
     is_latest = F.col("rival_id").isNull() | (F.col("rival_id") <= F.col("payload_id"))

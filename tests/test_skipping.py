@@ -19,6 +19,7 @@ from lastro.schemas import TableSpec
 from lastro.sources import skipping
 from lastro.sources.inputs import Inputs
 from lastro.sources.warehouse import Warehouse
+from lastro.streaming.quotes import not_superseded
 from tests import odd_rows
 from tests.builders import frame, tuples, write_tables
 from tests.comparison import physical_plan
@@ -108,6 +109,22 @@ def test_a_lookup_finds_its_keys_however_it_names_them(spark, warehouse, monkeyp
     assert table.read_matching(frame(spark, "name STRING", [(None,)])).isEmpty()
 
 
+def test_a_late_payload_is_compared_only_with_the_prices_of_its_own_years(spark, warehouse):
+    def quotes(payload_id: int, *days: date):
+        ddl = "payload_id LONG, quote_date DATE, asset STRING, currency STRING, quote_value DOUBLE"
+        return frame(spark, ddl, [(payload_id, day, "USD", "BRL", 5.0) for day in days])
+
+    older, newer, unknown = (date(2024, 3, day) for day in (1, 2, 3))
+    prices = warehouse.table(schemas.PRICES)
+    prices.replace(quotes(10, date(2023, 3, 1), older, newer))
+    prices.upsert(quotes(20, newer, date(2025, 3, 1)))
+    spoil(prices, keep="2024")
+
+    fresh = not_superseded(quotes(15, older, newer, unknown), prices)
+    assert tuples(fresh, "quote_date") == [(older,), (unknown,)]
+    assert not_superseded(quotes(15), prices).isEmpty()
+
+
 def test_lasting_layers_have_files_of_disjoint_key_ranges(sample, warehouse, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     adopt_trades(sample.stock_trades, warehouse)
