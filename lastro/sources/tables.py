@@ -255,14 +255,16 @@ class Load:
 
         It is 'inserted' for a new key, 'updated' for a stored key loaded again, else 'kept'.
         """
-        before = self.before()
-        kept = lookup(before, self.loaded(), self.table.spec.key, "left_anti")
-        rows = self._loaded_with_actions().unionByName(kept.withColumn("action", F.lit("kept")))
+        before, loaded, key = self.before(), self.loaded(), self.table.spec.key
+        # The whole table is read anyway, so a job that bounds the loaded keys would gain nothing.
+        kept, replaced = (lookup(before, loaded, key, how) for how in ("left_anti", "left_semi"))
+        changed = self._loaded_with_actions(replaced)
+        rows = changed.unionByName(kept.withColumn("action", F.lit("kept")))
         return rows.select(*before.columns, "action")
 
     def counts(self) -> DataFrame:
         """One row that counts the table's rows around an upsert that deleted nothing."""
-        actions = self._loaded_with_actions().select("action")
+        actions = self._loaded_with_actions(self.replaced()).select("action")
         stored, inserted, updated = (
             F.count_if(F.col("action") == action) for action in ("stored", "inserted", "updated")
         )
@@ -274,7 +276,7 @@ class Load:
             (stored + inserted).alias("rows_after"),
         )
 
-    def _loaded_with_actions(self) -> DataFrame:
+    def _loaded_with_actions(self, replaced: DataFrame) -> DataFrame:
         key = list(self.table.spec.key)
-        known = self.replaced().select(*key, F.lit("updated").alias("action"))
+        known = replaced.select(*key, F.lit("updated").alias("action"))
         return lookup(self.loaded(), known, key).fillna("inserted", ["action"])
