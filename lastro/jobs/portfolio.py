@@ -12,7 +12,7 @@ from lastro.operators.keyed import overlay
 from lastro.operators.portfolio import journal
 from lastro.operators.portfolio.allocation import check_allocation_sheet
 from lastro.schemas import EVENT, SWAP_COLUMNS
-from lastro.session import checkpointed, in_parallel
+from lastro.session import in_parallel, intermediates, saved
 from lastro.sources import layouts
 from lastro.sources.inputs import Inputs
 from lastro.sources.tables import Load
@@ -38,9 +38,16 @@ def load_allocation_sheet(sheet: DataFrame, warehouse: Warehouse) -> Load:
 
 def write_journal(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Replace the journal by that of all records, pending ledger and income included; return it."""
-    summaries = checkpointed(events.summarize_events(entries.valid_entries(inputs.ledger_entries)))
+    table = warehouse.table(schemas.JOURNAL)
+    with intermediates(warehouse.spark):
+        table.replace(journal.with_day_end_balances(saved(_movements(inputs))))
+    return table.read()
+
+
+def _movements(inputs: Inputs) -> DataFrame:
+    summaries = saved(events.summarize_events(entries.valid_entries(inputs.ledger_entries)))
     swap_layers = (inputs.crypto_swaps, events.unified_swaps(summaries))
-    movements = journal.movements(
+    return journal.movements(
         trades=inputs.stock_trades,
         incomes=known_incomes(inputs),
         swaps=overlay([swaps.select(*SWAP_COLUMNS) for swaps in swap_layers], EVENT),
@@ -48,6 +55,3 @@ def write_journal(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
         deposits=events.fiat_deposits(summaries),
         withdraws=check_withdrawals(upload_rows(inputs.export_files, layouts.WITHDRAWALS)).accepted,
     )
-    table = warehouse.table(schemas.JOURNAL)
-    table.replace(journal.with_day_end_balances(checkpointed(movements)))
-    return table.read()

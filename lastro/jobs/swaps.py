@@ -12,7 +12,7 @@ from lastro.jobs.ledger import LEDGER_ORIGIN
 from lastro.jobs.uploads import process_uploads, report_refused, typed_uploads
 from lastro.operators.exchanges import entries, events, fills, manual
 from lastro.operators.validation import Checked
-from lastro.session import checkpointed, in_parallel
+from lastro.session import checkpointed, in_parallel, intermediates, saved
 from lastro.sources import layouts
 from lastro.sources.tables import Load
 from lastro.sources.uploads import upload_rows
@@ -100,16 +100,17 @@ def append_reviewed_keys(files: DataFrame, warehouse: Warehouse, label: str = ""
 
 def screen_corrections(files: DataFrame, warehouse: Warehouse) -> Checked:
     """Write the corrections that fit the swap table and those with `violations` apart."""
-    rows = checkpointed(manual.with_swap_violations(upload_rows(files, layouts.CORRECTED_SWAPS)))
     is_sound = F.size("violations") == 0
-    sound, violating, _ = in_parallel(
-        warehouse.spark,
-        lambda: warehouse.dataset("sound_corrections").replace(
-            rows.where(is_sound).drop("violations")
-        ),
-        lambda: warehouse.quarantine("violating_corrections").replace(rows.where(~is_sound)),
-        lambda: report_refused(files, layouts.CORRECTED_SWAPS, warehouse),
-    )
+    with intermediates(warehouse.spark):
+        rows = saved(manual.with_swap_violations(upload_rows(files, layouts.CORRECTED_SWAPS)))
+        sound, violating, _ = in_parallel(
+            warehouse.spark,
+            lambda: warehouse.dataset("sound_corrections").replace(
+                rows.where(is_sound).drop("violations")
+            ),
+            lambda: warehouse.quarantine("violating_corrections").replace(rows.where(~is_sound)),
+            lambda: report_refused(files, layouts.CORRECTED_SWAPS, warehouse),
+        )
     return Checked(sound, violating)
 
 

@@ -9,8 +9,16 @@ from pyspark.sql import functions as F
 
 from lastro.jobs import ledger
 from lastro.plans import ledger as ledger_plans
-from lastro.plans import quotes, trades
-from lastro.session import checkpointed, in_parallel, intermediates, saved
+from lastro.plans import portfolio, quotes, swaps, trades
+from lastro.session import SHARED_FOLDER_SETTING, checkpointed, in_parallel, intermediates, saved
+
+PUBLISHED_DATASETS = {
+    ledger_plans.ledger_coverage_audit: {"routed_entries"},
+    portfolio.investment_journal: set(),
+    quotes.daily_refresh_run: {"routed_entries"},
+    swaps.swap_constraint_violations: {"sound_corrections"},
+    trades.caller_keyed_load: set(),
+}
 
 
 def tables_in(folder: Path) -> int:
@@ -47,15 +55,15 @@ def test_a_failed_block_leaves_nothing(spark, shared):
     assert saved(spark.range(2)).count() == 2
 
 
-@pytest.mark.parametrize(
-    "plan",
-    [ledger_plans.ledger_coverage_audit, quotes.daily_refresh_run, trades.caller_keyed_load],
-    ids=lambda plan: plan.__name__,
-)
+@pytest.mark.parametrize("plan", PUBLISHED_DATASETS, ids=lambda plan: plan.__name__)
 def test_a_job_leaves_only_its_outputs(spark, odd_dir, warehouse, shared, plan):
+    checkpoints = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    earlier = set(checkpoints.glob("*/rdd-*"))
     result = plan(spark, odd_dir, output_dir=warehouse.root)
+    assert set(checkpoints.glob("*/rdd-*")) <= earlier
     assert not any(shared.iterdir()) and result.collect()
-    assert {path.name for path in Path(warehouse.root).glob("datasets/*")} <= {"routed_entries"}
+    datasets = {path.name for path in Path(warehouse.root).glob("datasets/*")}
+    assert datasets <= PUBLISHED_DATASETS[plan]
 
 
 def test_validating_writes_the_valid_entries_once(odd, warehouse, shared):
