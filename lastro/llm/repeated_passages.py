@@ -61,9 +61,9 @@ def remove_repeated_passages(
     """Cut from each `text` the words in any `window` of words that also starts earlier.
 
     Earlier is a smaller doc_id, or an earlier start in the same text. Words are split at ASCII
-    white space and compared unchanged, and all windows are judged on the whole input. The sketch has
-    `sketch_depth` rows of about `counters_per_window`, and a task adds up parts of `merge_fan_out`
-    sketches at most. These and `block_bytes` change the cost, never the result.
+    white space and compared unchanged, and all windows are judged on the whole input. The sketch
+    has `sketch_depth` rows of about `counters_per_window`, and a task adds up parts of at most
+    `merge_fan_out` sketches. These and `block_bytes` change the cost, never the result.
 
     Returns every row with the shortened `text`, whose remaining layout is untouched, n_words,
     n_removed and `removed_spans`, the word numbers from `start` up to `end`. A null text stays
