@@ -18,14 +18,16 @@ from lastro.session import in_parallel, intermediates, saved
 from lastro.sources import layouts
 from lastro.sources.inputs import Inputs
 from lastro.sources.summaries import Summary
-from lastro.sources.tables import Load
+from lastro.sources.tables import Load, Table
 from lastro.sources.uploads import numbered_upload_rows
 from lastro.sources.warehouse import Warehouse
 
 
 def adopt_trades(trades: DataFrame, warehouse: Warehouse) -> None:
     """Start the trade table from earlier loaded `trades`, unless it exists."""
-    warehouse.table(schemas.TRADES).start_from(lambda: cost_basis.with_cost_basis(trades))
+    table = warehouse.table(schemas.TRADES)
+    if not table.version:
+        _replace_with_costed(trades, table)
 
 
 def rebuild_cost_basis(trades: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -34,7 +36,7 @@ def rebuild_cost_basis(trades: DataFrame, warehouse: Warehouse) -> DataFrame:
     `trades` may be the table itself. Each row keeps its load time.
     """
     table = warehouse.table(schemas.TRADES)
-    table.replace(cost_basis.with_cost_basis(trades.drop(*cost_basis.STATE)))
+    _replace_with_costed(trades.drop(*cost_basis.STATE), table)
     summaries.positions(warehouse).refresh()
     return table.read()
 
@@ -155,6 +157,12 @@ def known_incomes(inputs: Inputs) -> DataFrame:
     return overlay([table.read().select(*typed.columns), typed], schemas.INCOME_KEY)
 
 
+def _replace_with_costed(trades: DataFrame, table: Table) -> None:
+    with intermediates(table.spark):
+        # Unless it is saved, sampling for the table's key ranges runs the whole fold a second time.
+        table.replace(saved(cost_basis.with_cost_basis(trades)))
+
+
 def _add_trades(typed: DataFrame, spec: TableSpec, warehouse: Warehouse) -> Load:
     """Of the history this reads only the typed keys. The states come from the summary."""
     table, positions = warehouse.table(spec), summaries.positions(warehouse, spec)

@@ -18,6 +18,7 @@ PUBLISHED_DATASETS = {
     quotes.daily_refresh_run: {"routed_entries"},
     swaps.swap_constraint_violations: {"sound_corrections"},
     trades.caller_keyed_load: set(),
+    trades.rebuild_cost_basis: set(),
 }
 
 
@@ -66,6 +67,13 @@ def test_a_job_leaves_only_its_outputs(spark, odd_dir, warehouse, shared, plan):
     assert datasets <= PUBLISHED_DATASETS[plan]
 
 
+@pytest.mark.parametrize("plan", [trades.rebuild_cost_basis, trades.trades_in_period])
+def test_costs_are_not_folded_again_to_sample_key_ranges(spark, odd_dir, plans_run, plan):
+    plan(spark, odd_dir)
+    (fold,) = (run for run in plans_run if "_steps" in run)
+    assert "rangepartitioning" not in fold
+
+
 def test_validating_writes_the_valid_entries_once(odd, warehouse, shared):
     valid, _ = ledger.validate_ledger(odd.ledger_entries, warehouse)
     assert not any(shared.iterdir()) and tables_in(Path(warehouse.root)) == 2
