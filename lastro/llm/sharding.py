@@ -8,10 +8,11 @@ from itertools import pairwise
 from operator import or_
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro.llm.frames import Carried, text_bytes, text_digest, with_offsets
+from lastro.llm.stored_rows import numbered_in_place, stored_order, with_addresses
 from lastro.session import saved
 
 _PAGES_PER_FETCH = 96
@@ -34,6 +35,9 @@ def assign_shards(
     `n_shards`, and the cuts are that filling's. If shards are left over, as beside a huge group,
     the largest ones are halved, so a shard is empty only if there are too few groups.
 
+    In stored order the texts are not shuffled if no group has to be gathered from apart, as after
+    deduplication. Otherwise they are shuffled once. The result is the same either way.
+
     A null text is empty, null groups are one group, and a null in `order` comes last. Ties go by
     a fingerprint of the row, and repeated rows get neighbouring slots. Other columns pass through
     unless a result has their name. An empty table gives no rows.
@@ -41,16 +45,21 @@ def assign_shards(
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
     given = Carried(docs)
-    place = _stored_order() if order is None else F.struct(given[order].isNull(), given[order])
+    if order is None:
+        rows, place = with_addresses(given.rows), stored_order()
+    else:
+        rows, place = given.rows, F.struct(given[order].isNull(), given[order])
     label = given.text if group is None else F.to_json(F.struct(given[group]))
+    size = text_bytes(given.text) + 1
     items = saved(
-        given.rows.select(
+        rows.select(
             given.row_key,
             place.alias("place"),
             text_digest(label).alias("group"),
-            (text_bytes(given.text) + 1).alias("size"),
+            size.alias("size"),
             # Lets even the copies of one repeated row be spread over tasks.
             F.monotonically_increasing_id().alias("copy"),
+            *{"address"}.intersection(rows.columns),
         )
     )
     heads = saved(items.groupBy("group").agg(F.min("place").alias("head")))
@@ -70,10 +79,10 @@ def assign_shards(
 
     cuts = minimax_cuts(groups, n_shards, page_bytes)
     first_rows = [row.row_no for row in groups.where(F.col("start").isin(cuts)).collect()]
-    shard = F.size(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut <= F.col("offset")))
-    placed = laid_out.withColumn("shard", shard)
-    slot = F.col("row_no") - F.lit([0, *sorted(first_rows)])[F.col("shard")]
-    return given.join_back(placed.select("row_key", "size", "shard", slot.alias("slot")))
+    results = ("size", "shard", "slot")
+    if (numbered := numbered_in_place(rows, laid_out)) is not None:
+        return given.restore(_with_slots(numbered.withColumn("size", size), first_rows), *results)
+    return given.join_back(_with_slots(laid_out, first_rows).select("row_key", *results))
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
@@ -145,7 +154,9 @@ class _Boundaries:
         self._pages |= pages
 
 
-def _stored_order() -> Column:
-    """Sorts rows as a Spark job wrote them: by the number in the file's name, then within it."""
-    name, row = F.input_file_name(), F.monotonically_increasing_id()
-    return F.struct(F.length(name), name, F.input_file_block_start(), row)
+def _with_slots(numbered: DataFrame, first_rows: list[int]) -> DataFrame:
+    """Add `shard` and `slot`, given the `row_no` at which each shard after the first begins."""
+    starts = F.lit([0, *sorted(first_rows)]).cast("array<long>")
+    begun = F.filter(starts, lambda start: start <= F.col("row_no"))
+    placed = numbered.withColumn("shard", F.size(begun) - 1)
+    return placed.withColumn("slot", F.col("row_no") - starts[F.col("shard")])
