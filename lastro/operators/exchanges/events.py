@@ -1,7 +1,7 @@
 """From ledger entries to swaps, earnings and deposits.
 
 `summarize_events` reduces an event of any size to one fixed-size row using only mergeable
-aggregates. It therefore combines before the shuffle, and `merge_summaries` can add late legs to
+aggregates. Several tasks can therefore share one event, and `merge_summaries` can add late legs to
 an event without its earlier entries. Everything else here is a projection of that row.
 """
 
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from lastro.functions.amounts import negated, or_zero
 from lastro.operators.exchanges import entries as ledger
-from lastro.operators.exchanges.entries import operation_is
+from lastro.operators.exchanges.entries import CONTENT, operation_is
 from lastro.operators.keyed import last_per_key, union_all
+from lastro.operators.sizing import Workload
 from lastro.schemas import EVENT, SWAP_COLUMNS
 
 # The operations from which a stored swap can come.
@@ -38,15 +39,40 @@ _PICKS = {
     **dict.fromkeys(("last_convert", "airdrop", "reward", "deposit"), "max"),
 }
 
+# When tasks share events, an event's entries stay together within this many lines.
+_LINES_PER_PART = 4096
 
-def summarize_events(entries: DataFrame, only: Sequence[str] = ()) -> DataFrame:
+
+def summarize_events(
+    entries: DataFrame,
+    only: Sequence[str] = (),
+    earlier: DataFrame | None = None,
+    by_range: bool = False,
+) -> DataFrame:
     """One row per event of the valid `entries`, or of those with the operations in `only`.
 
     `is_clean` says that the event has two or three distinct swap legs, all of different
     operations. Each swap operation then has at most one leg, in any number of copies.
+
+    Summaries of the events' `earlier` entries are counted in. A job that runs now sizes the tasks,
+    which get their events by hash or `by_range`. Entries are shuffled and sorted before they are
+    widened into summaries, and there is no second shuffle unless an event outgrows a task.
     """
     chosen = entries.where(operation_is(*only)) if only else entries
-    return merge_summaries(chosen.select(*EVENT, "event_date", *_summary_of_one_entry()))
+    tasks, large = Workload.of(chosen, EVENT, ["line_id"])
+    rows = chosen.select(*EVENT, "event_date", "line_id", *CONTENT)
+    summary = _summary_of_one_entry()
+    if earlier is not None:
+        packed = earlier.select(*EVENT, "event_date", F.struct(*summary).alias("earlier"))
+        rows, is_entry = union_all([rows, packed]), F.col("earlier").isNull()
+        summary = {
+            name: F.when(is_entry, value).otherwise(F.col("earlier")[name])
+            for name, value in summary.items()
+        }
+    parts = EVENT if large is None else (*EVENT, F.expr(f"line_id DIV {_LINES_PER_PART}"))
+    dealt = (rows.repartitionByRange if by_range else rows.repartition)(tasks, *parts)
+    widened = [*EVENT, "event_date", *(value.alias(name) for name, value in summary.items())]
+    return merge_summaries(dealt.sortWithinPartitions(*EVENT).select(*widened))
 
 
 def merge_summaries(summaries: DataFrame) -> DataFrame:
@@ -181,7 +207,7 @@ def deposits_of(entries: DataFrame) -> DataFrame:
 
 
 @cache
-def _summary_of_one_entry() -> list[Column]:
+def _summary_of_one_entry() -> dict[str, Column]:
     # A digest stands in for the remark, so that a long one does not bloat the summary.
     content = F.struct("account", "coin", "coin_change", F.sha2("remark", 256).alias("remark"))
     movement = _movement(F.col("coin"), F.col("coin_change"))
@@ -201,13 +227,13 @@ def _summary_of_one_entry() -> list[Column]:
         "deposit": (ledger.is_fiat_deposit(), F.col("coin_change")),
     }
     line = F.col("line_id")
-    return [
-        F.lit(True).alias("legs_agree"),
-        *(F.when(is_leg, content).alias(leg) for leg, is_leg in legs.items()),
-        *(F.when(is_kind, 1).otherwise(0).alias(name) for name, is_kind in counted.items()),
-        *(F.when(is_kind, value).alias(name) for name, (is_kind, value) in picked.items()),
-        *(F.when(is_kind, line).alias(f"{name}_line") for name, (is_kind, _) in picked.items()),
-    ]
+    return {
+        "legs_agree": F.lit(True),
+        **{leg: F.when(is_leg, content) for leg, is_leg in legs.items()},
+        **{name: F.when(is_kind, 1).otherwise(0) for name, is_kind in counted.items()},
+        **{name: F.when(is_kind, value) for name, (is_kind, value) in picked.items()},
+        **{f"{name}_line": F.when(is_kind, line) for name, (is_kind, _) in picked.items()},
+    }
 
 
 @cache
