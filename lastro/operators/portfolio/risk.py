@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
+from operator import add
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastro.markets import CRYPTO, STOCKS, USDT
+from lastro.markets import CRYPTO, STOCKS, USD, USDT
+from lastro.operators import kernels
 from lastro.operators.keyed import lookup, union_all
 from lastro.operators.portfolio.value import valued_positions
 from lastro.operators.quotes import prices
+from lastro.operators.sizing import task_count
 from lastro.operators.timeline import fill_forward
 from lastro.operators.wallet.valuation import priced_coins
 from lastro.session import checkpointed
 
+# About how many daily losses, of 8 bytes each, the task of one block of users holds.
+MAX_BLOCK_LOSSES = 16_000_000
+
 _ASSET = ("asset_class", "asset")
-_STRETCH_DAYS = 128
 
 
 def value_at_risk(
@@ -33,33 +39,36 @@ def value_at_risk(
     one in `tail_one_in` of them, rounded up, give `value_at_risk` as their smallest loss and
     `expected_shortfall` as their mean. Gains are negative losses.
 
-    Holdings times days is never shuffled. A holding travels as one row per stretch of days, with
-    the stretch's moves in an array, and is expanded inside the task that sums the user's stretch.
+    Users are worked on in blocks. An asset's moves travel as one array, once to each block that
+    holds it, and a user's daily losses never leave the task that sums them.
     """
     holdings = checkpointed(_holdings(trades, swaps, quotations, as_of))
-    exposed = lookup(holdings, _falls(quotations, as_of, horizon_days), _ASSET, "inner")
-    # A fixed number of tasks, as sizing them by their input would overlook the expansion.
-    tasks = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    price_tasks, blocks = _task_counts(holdings, quotations, as_of)
+    block = F.pmod(F.xxhash64("user_id"), F.lit(blocks)).cast("int").alias("block")
+    held = holdings.groupBy(*_ASSET, block).agg(
+        F.collect_list(F.struct("user_id", "value_brl")).alias("holders")
+    )
     losses = (
-        exposed.repartition(tasks, "user_id", "stretch")
-        .select("*", F.posexplode("falls").alias("offset", "fall"))
-        .groupBy("user_id", "stretch", (F.col("first_day") + F.col("offset")).alias("day"))
-        .agg(F.sum(F.col("value_brl") * F.col("fall")).alias("loss"))
+        held.join(_falls(quotations, as_of, horizon_days, price_tasks), list(_ASSET))
+        .repartitionById(blocks, "block")
+        .select("falls", "holders.user_id", "holders.value_brl")
+        .mapInArrow(kernels.weighted_sums, "owner BIGINT, sums ARRAY<DOUBLE>")
+        .toDF("user_id", "losses")
     )
 
-    # A user has one row per day, so the calendar bounds these windows.
-    user = Window.partitionBy("user_id")
-    ranked = losses.withColumns(
-        {
-            "scenarios": F.count("*").over(user),
-            "rank": F.row_number().over(user.orderBy(F.desc("loss"))),
-        }
+    scenarios = F.size("losses").cast("long")
+    k = F.ceil(scenarios / tail_one_in).cast("int")
+    tails = losses.select(
+        "user_id",
+        scenarios.alias("scenarios"),
+        F.slice(F.sort_array("losses", asc=False), 1, k).alias("tail"),
     )
-    tail = ranked.where((F.col("rank") - 1) * tail_one_in < F.col("scenarios"))
-    risks = tail.groupBy("user_id", "scenarios").agg(
-        F.min("loss").alias("value_at_risk"),
-        F.avg("loss").alias("expected_shortfall"),
-        F.max("loss").alias("worst_loss"),
+    risks = tails.select(
+        "user_id",
+        "scenarios",
+        F.array_min("tail").alias("value_at_risk"),
+        (F.aggregate("tail", F.lit(0.0), add) / F.size("tail")).alias("expected_shortfall"),
+        F.array_max("tail").alias("worst_loss"),
     )
     worth = holdings.groupBy("user_id").agg(F.sum("value_brl").alias("value_brl"))
     return worth.join(risks, "user_id")
@@ -75,17 +84,25 @@ def _holdings(trades: DataFrame, swaps: DataFrame, quotations: DataFrame, as_of:
     return union_all(rows.toDF("user_id", *_ASSET, "value_brl") for rows in parts).dropna()
 
 
-def _falls(quotations: DataFrame, as_of: date, horizon_days: int) -> DataFrame:
-    """Per asset and stretch: the share of its BRL price lost over the horizon, day by day."""
+def _task_counts(holdings: DataFrame, quotations: DataFrame, as_of: date) -> tuple[int, int]:
+    """The tasks that the assets' daily prices need, and the blocks that the users' losses need."""
+    days = (F.datediff(F.lit(as_of), F.min("quote_date")) + 1).alias("days")
+    per_asset = prices.market_prices(quotations, as_of).groupBy("asset").agg(days)
+    priced_as = lookup(holdings.replace(USDT, USD, "asset"), per_asset, ["asset"])
+    per_user = priced_as.groupBy("user_id").agg(F.max("days").alias("losses"))
+    totals = union_all([per_asset, per_user]).agg(F.sum("days"), F.sum("losses")).first()
+    spark, (daily_prices, losses) = holdings.sparkSession, (total or 0 for total in totals)
+    blocks = max(math.ceil(losses / MAX_BLOCK_LOSSES), spark.sparkContext.defaultParallelism)
+    return task_count(spark, daily_prices), blocks
+
+
+def _falls(quotations: DataFrame, as_of: date, horizon_days: int, tasks: int) -> DataFrame:
+    """Per asset: the share of its BRL price lost over the horizon, day by day back from `as_of`."""
     earlier = F.lag("price", horizon_days).over(Window.partitionBy(*_ASSET).orderBy("day"))
-    moves = _daily_prices(quotations, as_of).withColumn("fall", 1 - F.try_divide("price", earlier))
-    stretch = F.floor(F.col("day") / _STRETCH_DAYS).alias("stretch")
-    in_order = F.sort_array(F.collect_list(F.struct("day", "fall")))
-    return (
-        moves.where(F.col("fall").isNotNull())
-        .groupBy(*_ASSET, stretch)
-        .agg(F.min("day").alias("first_day"), in_order["fall"].alias("falls"))
-    )
+    daily = _daily_prices(quotations, as_of).repartition(tasks, *_ASSET)
+    moves = daily.withColumn("fall", 1 - F.try_divide("price", earlier)).where("fall IS NOT NULL")
+    newest_first = F.sort_array(F.collect_list(F.struct("day", "fall")), asc=False)
+    return moves.groupBy(*_ASSET).agg(newest_first["fall"].alias("falls"))
 
 
 def _daily_prices(quotations: DataFrame, as_of: date) -> DataFrame:
