@@ -122,25 +122,31 @@ def consolidate_swaps(
     Corrections come first, so that reloading the ledger never undoes one. Fills and hand-written
     swaps only fill in events that nothing else has.
     """
-    from_fills = fills.check_unique_events(fills.fill_swaps(fills.check_fills(report).accepted))
     corrections = manual.check_corrections(upload_rows(files, layouts.CORRECTED_SWAPS))
     by_hand = manual.check_hand_swaps(upload_rows(files, layouts.HAND_SWAPS))
-    from_ledger = events.swaps_of(entries.valid_entries(ledger, *events.SWAP_SOURCES))
-    swaps = manual.strongest_swaps(
-        {
-            CORRECTION_ORIGIN: warehouse.stamp(corrections.accepted),
-            LEDGER_ORIGIN: warehouse.stamp(from_ledger),
-            "stored": stored,
-            "fills": warehouse.stamp(from_fills.accepted),
-            HAND_ORIGIN: warehouse.stamp(manual.first_hand_swaps(by_hand.accepted)),
-        }
-    )
     table = warehouse.table(schemas.SWAPS)
-    in_parallel(
-        warehouse.spark,
-        lambda: table.replace(swaps),
-        lambda: warehouse.quarantine("fill_swaps_sharing_a_key").replace(from_fills.rejected),
-    )
+    with intermediates(warehouse.spark):
+        # Unless they are saved, sampling for the table's key ranges works these out again.
+        from_ledger, orders = in_parallel(
+            warehouse.spark,
+            lambda: saved(events.swaps_of(entries.valid_entries(ledger, *events.SWAP_SOURCES))),
+            lambda: saved(fills.fill_swaps(fills.check_fills(report).accepted)),
+        )
+        from_fills = fills.check_unique_events(orders)
+        swaps = manual.strongest_swaps(
+            {
+                CORRECTION_ORIGIN: warehouse.stamp(corrections.accepted),
+                LEDGER_ORIGIN: warehouse.stamp(from_ledger),
+                "stored": stored,
+                "fills": warehouse.stamp(from_fills.accepted),
+                HAND_ORIGIN: warehouse.stamp(manual.first_hand_swaps(by_hand.accepted)),
+            }
+        )
+        in_parallel(
+            warehouse.spark,
+            lambda: table.replace(swaps, dealt=True),
+            lambda: warehouse.quarantine("fill_swaps_sharing_a_key").replace(from_fills.rejected),
+        )
     return table.read()
 
 
