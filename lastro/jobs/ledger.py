@@ -15,7 +15,7 @@ from lastro.jobs.uploads import process_uploads
 from lastro.operators.exchanges import entries, events, manual, routing, withdrawals
 from lastro.operators.validation import Checked
 from lastro.schemas import EVENT, TableSpec
-from lastro.session import checkpointed, in_parallel, intermediates, saved
+from lastro.session import checkpointed, in_parallel, intermediates, saved, unsorted_folders
 from lastro.sources import layouts
 from lastro.sources.tables import Load
 from lastro.sources.uploads import as_uploads
@@ -32,7 +32,8 @@ def parse_once(raw: DataFrame, write: Callable[..., DataFrame] = saved) -> Check
     The pass writes each kind to a folder of its own, so reading one does not open the other.
     """
     parsed = entries.parse_entries(raw).withColumn("is_valid", F.col("reason").isNull())
-    written = write(parsed, partition_by=["is_valid"])
+    with unsorted_folders(raw.sparkSession):
+        written = write(parsed, partition_by=["is_valid"])
     valid, invalid = (written.where(part).drop("is_valid") for part in ("is_valid", "NOT is_valid"))
     return Checked(entries.split_entries(valid).accepted, entries.split_entries(invalid).rejected)
 
