@@ -108,3 +108,12 @@ def test_a_small_load_does_not_shuffle_a_layered_table(odd, warehouse, request,
     above = [plan[: scan.start()] for plan in plans for scan in re.finditer(base, plan)]
     steps = r"Exchange|partial_max|BroadcastHashJoin.*LeftSemi"
     assert above and "Exchange" not in {re.findall(steps, part)[-1] for part in above}
+
+
+def test_reconciling_never_sorts_a_whole_input_split(spark, odd_dir, configure):
+    configure(MAX_GROUP_ROWS_SETTING, 64)
+    result = PLANS["ledger_reconciliation"](spark, odd_dir)
+    plan = physical_plan(result)
+    assert "Sort" not in plan[plan.rindex("Exchange") :]
+    expected = run_duckdb(equivalent_sql("ledger_reconciliation"), odd_dir)
+    assert_same_table(result.toArrow(), expected)
