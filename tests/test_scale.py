@@ -117,3 +117,12 @@ def test_reconciling_never_sorts_a_whole_input_split(spark, odd_dir, configure):
     assert "Sort" not in plan[plan.rindex("Exchange") :]
     expected = run_duckdb(equivalent_sql("ledger_reconciliation"), odd_dir)
     assert_same_table(result.toArrow(), expected)
+
+
+def test_unified_swaps_get_more_tasks_for_more_entries(books, configure, plans_run):
+    configure(MAX_GROUP_ROWS_SETTING, 10)
+    books.fill(legs=[(second, "Airdrop Assets", "SOL", 1) for second in range(130)])
+    assert books.run(PLANS["unified_swaps"], "candidates") == [(1,)] * 130
+    (plan,) = (plan for plan in plans_run if "SortAggregate" in plan)
+    assert re.search(r"Exchange hashpartitioning\(user_id\S+ event_id\S+ 13\)", plan)
+    assert "Sort" not in plan[plan.rindex("Exchange") :]
