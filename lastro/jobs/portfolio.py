@@ -12,7 +12,7 @@ from lastro.operators.keyed import overlay
 from lastro.operators.portfolio import journal
 from lastro.operators.portfolio.allocation import check_allocation_sheet
 from lastro.schemas import EVENT, SWAP_COLUMNS
-from lastro.session import in_parallel, intermediates, saved
+from lastro.session import in_parallel, intermediates, saved, unsorted_folders
 from lastro.sources import layouts
 from lastro.sources.inputs import Inputs
 from lastro.sources.tables import Load
@@ -40,12 +40,16 @@ def write_journal(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Replace the journal by that of all records, pending ledger and income included; return it."""
     table = warehouse.table(schemas.JOURNAL)
     with intermediates(warehouse.spark):
-        table.replace(journal.with_day_end_balances(saved(_movements(inputs))))
+        balanced = journal.with_day_end_balances(saved(_movements(inputs)))
+        with unsorted_folders(warehouse.spark):
+            table.replace(balanced)
     return table.read()
 
 
 def _movements(inputs: Inputs) -> DataFrame:
-    summaries = saved(events.summarize_events(entries.valid_entries(inputs.ledger_entries)))
+    operations = (*events.SWAP_SOURCES, *entries.REWARD_OPERATIONS, entries.DEPOSIT)
+    recorded = entries.valid_entries(inputs.ledger_entries, *operations)
+    summaries = saved(events.summarize_events(recorded))
     swap_layers = (inputs.crypto_swaps, events.unified_swaps(summaries))
     return journal.movements(
         trades=inputs.stock_trades,

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastro.functions.amounts import Exact
 from lastro.markets import BRL
 from lastro.operators.keyed import lookup, union_all
+from lastro.operators.sizing import Workload
 from lastro.operators.timeline import running_totals
 
 _ACCOUNT = ("user_id", "asset")
@@ -61,9 +62,24 @@ def movements(
 
 
 def with_day_end_balances(moved: DataFrame) -> DataFrame:
-    """Add the user's exact balance in the asset after that day. Undated movements come first."""
-    days = running_totals(moved, _ACCOUNT, "entry_date", Exact.of("amount"), "day_end_balance")
-    return lookup(moved, days, [*_ACCOUNT, "entry_date"])
+    """Add the user's exact balance in the asset after that day. Undated movements come first.
+
+    Movements are shuffled once, into a window over their account. A job that runs now finds the
+    accounts that are too large for a task. Those are summed per day, and the sums joined back.
+    """
+    tasks, large = Workload.of(moved, _ACCOUNT, ["user_id", "record_id", "entry_date", "leg"])
+    if large is None:
+        return _balanced_in_place(moved, tasks)
+    few, many = (lookup(moved, F.broadcast(large), _ACCOUNT, how) for how in ("anti", "semi"))
+    days = running_totals(many, _ACCOUNT, "entry_date", Exact.of("amount"), "day_end_balance")
+    return _balanced_in_place(few, tasks).unionByName(lookup(many, days, [*_ACCOUNT, "entry_date"]))
+
+
+def _balanced_in_place(moved: DataFrame, tasks: int) -> DataFrame:
+    whole, ticks, decimals = Exact.of("amount")
+    through_day = Window.partitionBy(*_ACCOUNT).orderBy("entry_date")
+    balance = Exact(F.sum(whole).over(through_day), F.sum(ticks).over(through_day), decimals)
+    return moved.repartition(tasks, *_ACCOUNT).withColumn("day_end_balance", balance.value)
 
 
 def _legs(

@@ -126,3 +126,11 @@ def test_unified_swaps_get_more_tasks_for_more_entries(books, configure, plans_r
     (plan,) = (plan for plan in plans_run if "SortAggregate" in plan)
     assert re.search(r"Exchange hashpartitioning\(user_id\S+ event_id\S+ 13\)", plan)
     assert "Sort" not in plan[plan.rindex("Exchange") :]
+
+
+@pytest.mark.parametrize("limit", [32, 500_000])
+def test_the_journal_joins_only_large_accounts(spark, odd_dir, configure, plans_run, limit):
+    configure(MAX_GROUP_ROWS_SETTING, limit)
+    journal = PLANS["investment_journal"](spark, odd_dir)
+    assert ("Join" in plans_run[-1]) == (limit == 32)
+    assert_same_table(journal.toArrow(), run_duckdb(equivalent_sql("investment_journal"), odd_dir))
