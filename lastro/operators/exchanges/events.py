@@ -18,7 +18,7 @@ from lastro.functions.amounts import negated, or_zero
 from lastro.operators.exchanges import entries as ledger
 from lastro.operators.exchanges.entries import CONTENT, operation_is
 from lastro.operators.keyed import last_per_key, union_all
-from lastro.operators.sizing import Workload
+from lastro.operators.sizing import Workload, is_among
 from lastro.schemas import EVENT, SWAP_COLUMNS
 
 # The operations from which a stored swap can come.
@@ -39,8 +39,8 @@ _PICKS = {
     **dict.fromkeys(("last_convert", "airdrop", "reward", "deposit"), "max"),
 }
 
-# When tasks share events, an event's entries stay together within this many lines.
-_LINES_PER_PART = 4096
+# A large event is cut into this many parts for each task, so that hashing deals them out evenly.
+_PARTS_PER_TASK = 16
 
 
 def summarize_events(
@@ -56,12 +56,17 @@ def summarize_events(
 
     Summaries of the events' `earlier` entries are counted in. A job that runs now sizes the tasks,
     which get their events by hash or `by_range`. Entries are shuffled and sorted before they are
-    widened into summaries, and there is no second shuffle unless an event outgrows a task.
+    widened into summaries. An event that outgrows a task is first summarised in parts, which
+    then take the place of its entries; all other events are shuffled only once.
     """
     chosen = entries.where(operation_is(*only)) if only else entries
     tasks, large = Workload.of(chosen, EVENT, ["line_id"])
     rows = chosen.select(*EVENT, "event_date", "line_id", *CONTENT)
     summary = _summary_of_one_entry()
+    if large is not None:
+        is_large = is_among(large)
+        rows, parts = rows.where(~is_large), _summaries_of_parts(rows.where(is_large), tasks)
+        earlier = parts if earlier is None else union_all([earlier, parts])
     if earlier is not None:
         packed = earlier.select(*EVENT, "event_date", F.struct(*summary).alias("earlier"))
         rows, is_entry = union_all([rows, packed]), F.col("earlier").isNull()
@@ -69,8 +74,7 @@ def summarize_events(
             name: F.when(is_entry, value).otherwise(F.col("earlier")[name])
             for name, value in summary.items()
         }
-    parts = EVENT if large is None else (*EVENT, F.expr(f"line_id DIV {_LINES_PER_PART}"))
-    dealt = (rows.repartitionByRange if by_range else rows.repartition)(tasks, *parts)
+    dealt = (rows.repartitionByRange if by_range else rows.repartition)(tasks, *EVENT)
     widened = [*EVENT, "event_date", *(value.alias(name) for name, value in summary.items())]
     return merge_summaries(dealt.sortWithinPartitions(*EVENT).select(*widened))
 
@@ -206,6 +210,16 @@ def deposits_of(entries: DataFrame) -> DataFrame:
     return fiat_deposits(summarize_events(entries, only=[ledger.DEPOSIT]))
 
 
+def _summaries_of_parts(entries: DataFrame, tasks: int) -> DataFrame:
+    """Several summaries per event, each of a share of its entries that fits a task."""
+    keys = (*EVENT, "part")
+    parted = entries.withColumn("part", F.pmod(F.xxhash64("line_id"), tasks * _PARTS_PER_TASK))
+    dealt = parted.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    summary = (value.alias(name) for name, value in _summary_of_one_entry().items())
+    widened = dealt.select(*keys, "event_date", *summary)
+    return widened.groupBy(*keys).agg(*_event_aggregates()).drop("part")
+
+
 @cache
 def _summary_of_one_entry() -> dict[str, Column]:
     # A digest stands in for the remark, so that a long one does not bloat the summary.

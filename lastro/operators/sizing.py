@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.operators.ordered import max_group_rows
@@ -40,6 +40,16 @@ class Workload(NamedTuple):
         return cls(task_count(rows.sparkSession, total), large)
 
 
+def is_among(large: DataFrame) -> Column:
+    """True for the rows of a workload's `large` groups, null keys included, and never null.
+
+    A job that runs now lists their hashes, of which there are fewer than tasks. A small group that
+    shares such a hash counts as large, with all its rows.
+    """
+    digest = F.xxhash64(*large.columns)
+    return digest.isin([value for (value,) in large.select(digest).collect()])
+
+
 def task_count(spark: SparkSession, rows: int) -> int:
     """Enough tasks to give each at most `max_group_rows`, in whole waves over the cores."""
     cores, needed = spark.sparkContext.defaultParallelism, math.ceil(rows / max_group_rows(spark))
