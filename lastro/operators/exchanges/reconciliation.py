@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions.amounts import Exact, exact_sum, negated
+from lastro.functions.amounts import Exact, negated, or_zero
 from lastro.functions.parsing import epoch_seconds, with_century
 from lastro.operators.exchanges import entries as ledger
 from lastro.operators.exchanges.events import summarize_events
 from lastro.operators.keyed import lookup, union_all
+from lastro.operators.sizing import Workload, is_among
 from lastro.operators.timeline import nearest_in_time
-from lastro.operators.wallet.balances import recorded_movements
+from lastro.operators.wallet.balances import HOLDING, recorded_movements
 from lastro.session import checkpointed_together
 
 
 def reconcile_coins(entries: DataFrame) -> DataFrame:
-    """Per user and coin, what the valid entries moved and how much of it the tables explain."""
+    """Per user and coin, what the valid entries moved and how much of it the tables explain.
+
+    Small jobs that run now size the tasks, so that more users and coins make more tasks.
+    """
     change = F.col("coin_change")
     is_transfer = ledger.operation_is(*ledger.TRANSFER_OPERATIONS)
     raw = entries.select(
@@ -25,11 +31,38 @@ def reconcile_coins(entries: DataFrame) -> DataFrame:
     recorded = recorded_movements(summarize_events(entries))
     movements = union_all([raw, recorded.withColumnRenamed("change", "recorded")])
 
-    sums = {f"{name}_total": exact_sum(name) for name in ("ledger", "recorded", "transfer")}
+    amounts = {f"{name}_total": Exact.of(name) for name in ("ledger", "recorded", "transfer")}
     not_transferred = F.when(F.col("transfer").isNull(), F.col("ledger"))
-    sums["unexplained"] = exact_sum(F.coalesce(-F.col("recorded"), not_transferred))
-    totals = (amount.alias(name) for name, amount in sums.items())
-    return movements.groupBy("user_id", "coin").agg(*totals)
+    amounts["unexplained"] = Exact.of(F.coalesce(-F.col("recorded"), not_transferred))
+    return _totals_per_holding(movements, amounts, Workload.of(entries, HOLDING, ["line_id"]))
+
+
+def _totals_per_holding(
+    rows: DataFrame, amounts: Mapping[str, Exact], workload: Workload
+) -> DataFrame:
+    """The exact sums of `amounts` per user and coin; 0 over nothing.
+
+    Rows are dealt out before they are summed, or a task would keep sums for every holding in its
+    input split. A large holding is first summed in parts, one for each task that its rows are in.
+    """
+    tasks, large = workload
+    if large is not None:
+        keys = (*HOLDING, "part")
+        parted = rows.withColumn("part", F.when(is_among(large), F.spark_partition_id()))
+        subtotals = (
+            F.struct(F.sum(whole).alias("whole"), F.sum(ticks).alias("ticks")).alias(name)
+            for name, (whole, ticks, _) in amounts.items()
+        )
+        rows = parted.repartition(tasks, *keys).groupBy(*keys).agg(*subtotals)
+        amounts = {
+            name: Exact(F.col(name)["whole"], F.col(name)["ticks"], amount.decimals)
+            for name, amount in amounts.items()
+        }
+    totals = (
+        or_zero(Exact(F.sum(whole), F.sum(ticks), decimals).value).alias(name)
+        for name, (whole, ticks, decimals) in amounts.items()
+    )
+    return rows.repartition(tasks, *HOLDING).groupBy(*HOLDING).agg(*totals)
 
 
 def reconcile_withdrawals(
